@@ -1,0 +1,67 @@
+"""Spans of time in which a person's records follow each other closely."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stepledger.functions.dates import seconds_since_year_one
+from stepledger.streaming.jobs import cached
+from stepledger.streaming.tables import RETRACTED, KeyedTable
+
+_SCHEMA = "id bigint, first timestamp_ntz, last timestamp_ntz, records bigint, days array<date>"
+
+
+class SpanTable(KeyedTable):
+    """Per person, the runs of arrivals that are at most ``gap`` apart.
+
+    Spark's session windows need a watermark and gather a key's records in one task. Spans take
+    arrivals however late, and each task first reduces its own to one row per person and ``gap``
+    of time, so the clock bounds what a shared account can send to one task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, gap: timedelta):
+        super().__init__(spark, root, StructType.fromDDL(_SCHEMA), ["id", "first"])
+        self._gap = gap
+
+    def extend(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Take in rows of ``id``, ``received_at`` and ``date_for``; a late one may join spans."""
+        slot = F.floor(seconds_since_year_one(F.col("received_at")) / self._gap.total_seconds())
+        slots = arrivals.groupBy("id", slot.alias("slot")).agg(
+            F.min("received_at").alias("first"),
+            F.max("received_at").alias("last"),
+            F.count("*").alias("records"),
+            F.collect_set("date_for").alias("days"),
+        )
+        with cached(slots.drop("slot")) as arrived:
+            stored = self.read(before=batch_id, among=arrived.select("id"))
+            stored = stored.withColumn("stored_as", F.col("first"))
+            spans = stored.unionByName(arrived, allowMissingColumns=True)
+            self.upsert(self._changes(spans), batch_id)
+
+    def _changes(self, spans: DataFrame) -> DataFrame:
+        """Join the spans that touch. A grown span is upserted, and those it swallowed retracted."""
+        in_order = Window.partitionBy("id").orderBy("first")
+        reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self._gap
+        grown = (
+            spans.withColumn("opens", F.col("first") > reach)
+            .withColumn("span", F.count_if("opens").over(in_order))
+            .groupBy("id", "span")
+            .agg(
+                F.min("first").alias("start"),
+                F.max("last").alias("last"),
+                F.sum("records").alias("records"),
+                F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+                F.collect_list("stored_as").alias("stored_as"),
+                F.bool_or(F.col("stored_as").isNull()).alias("has_grown"),
+            )
+            .where("has_grown")
+        )
+        keys = F.explode(F.array_union("stored_as", F.array("start")))
+        is_swallowed = F.col("first") != F.col("start")
+        return grown.withColumn("first", keys).select(
+            "id", "first", "last", "records", "days", is_swallowed.alias(RETRACTED)
+        )
