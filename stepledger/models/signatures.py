@@ -1,0 +1,70 @@
+"""A record's signature: what it shows of the wearer and the device rather than of the day."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stepledger.functions.numbers import finite
+from stepledger.models.linear import inverse_spread, moments
+from stepledger.operators.shares import total_minutes
+from stepledger.schemas import MINUTES_PER_DAY, STEP_COUNTER_LIMIT
+
+# Ratios to fewer steps than this are mostly rounding.
+_LEAST_STEPS = 200
+
+# No trait is taken to be steadier than this share of its variance over everyone.
+_LEAST_WITHIN_SHARE = 0.02
+
+
+def is_final() -> Column:
+    """Whether a dated record arrived after its day, and so is no count-so-far."""
+    return F.col("received_at").cast("date") > F.col("date_for")
+
+
+def traits() -> dict[str, Column]:
+    """Numbers about a dated record that tell wearers apart; null where it cannot show one."""
+    counted = F.col("total_steps").between(_LEAST_STEPS, STEP_COUNTER_LIMIT - 1)
+    steps = F.when(counted, F.col("total_steps").cast("double"))
+    tracked = F.when(counted & total_minutes().between(1, MINUTES_PER_DAY), total_minutes())
+    steps_while_tracked = F.when(tracked.isNotNull(), steps)
+    clock = (F.hour("received_at") + F.minute("received_at") / 60) * math.pi / 12
+    return {
+        "steps": F.when(is_final(), steps),
+        "log_steps": F.when(is_final(), F.log(steps)),
+        "log_calories": F.when(is_final(), F.log("calories")),
+        "log_stride": F.log(finite("total_distance") / steps),
+        "log_minutes_per_step": F.log((tracked - F.col("sedentary_minutes")) / steps),
+        "very_active_per_step": F.col("very_active_minutes") / steps_while_tracked,
+        "fairly_active_per_step": F.col("fairly_active_minutes") / steps_while_tracked,
+        "sync_time_sine": F.when(is_final(), F.sin(clock)),
+        "sync_time_cosine": F.when(is_final(), F.cos(clock)),
+        "pads_dates": (F.length("activity_date") == len("MM/DD/YYYY")).cast("double"),
+        "tracks_all_day": F.when(is_final(), tracked == MINUTES_PER_DAY).cast("double"),
+    }
+
+
+def learn_projection(days: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+    """The mean traits, and a matrix that turns deviations from them into a signature.
+
+    ``days`` holds traits of accounts with one tracker each. This is linear discriminant analysis:
+    one wearer's signatures scatter by about 1 along every axis, so distances between signatures
+    can be compared. None if no day has all the traits.
+    """
+    complete = days.dropna(subset=names)
+    overall = moments(complete, names)
+    if overall is None:
+        return None
+    wearers = complete.groupBy("id").agg(
+        F.count("*").alias("days"), *(F.avg(name).alias(name) for name in names)
+    )
+    scale = inverse_spread(overall)
+    total = overall.covariance * np.outer(scale, scale)
+    between = moments(wearers, names, weight="days").covariance * np.outer(scale, scale)
+    within = total - between + _LEAST_WITHIN_SHARE * (total + np.eye(len(names)) / 10)
+    whitening = np.linalg.inv(np.linalg.cholesky(within)).T
+    _, axes = np.linalg.eigh(whitening.T @ total @ whitening)
+    return overall.mean, scale[:, None] * whitening @ (axes * np.copysign(1, axes.sum(axis=0)))

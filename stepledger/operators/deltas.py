@@ -28,17 +28,17 @@ def lag_deltas(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """
     series = SlicedSeries(project_measures(rows), ["id"])
     paired = series.with_previous(None if earlier is None else _last_rows(earlier))
-    changes = _changes(paired, F.col("previous"))
+    changes = changes_from(paired, F.col("previous"))
     surplus = series.surplus_copies()
     if surplus is None:
         return changes
-    return changes.unionByName(_changes(repeat_rows(surplus, "copies"), F.struct(*TOTALS)))
+    return changes.unionByName(changes_from(repeat_rows(surplus, "copies"), F.struct(*TOTALS)))
 
 
 def day_to_day_deltas(days: DataFrame, *kept: str) -> DataFrame:
     """``lag_deltas`` for one row per id and date, where the calendar bounds every series."""
     previous = F.lag(F.struct(*TOTALS)).over(by_person())
-    return _changes(days.withColumn("previous", previous), F.col("previous"), *kept)
+    return changes_from(days.withColumn("previous", previous), F.col("previous"), *kept)
 
 
 def project_measures(rows: DataFrame) -> DataFrame:
@@ -51,12 +51,9 @@ def fill_measures(rows: DataFrame) -> DataFrame:
     return rows.fillna(0, subset=list(TOTALS))
 
 
-def _last_rows(rows: DataFrame) -> DataFrame:
-    last = F.max(F.struct("date_for", *TOTALS)).alias("last")
-    return project_measures(rows).groupBy("id").agg(last).select("id", "last.*")
+def changes_from(rows: DataFrame, previous: Column, *kept: str) -> DataFrame:
+    """The key and totals, their changes from the struct ``previous``, and the kept columns."""
 
-
-def _changes(rows: DataFrame, previous: Column, *kept: str) -> DataFrame:
     def change(name: str) -> Column:
         difference = F.try_subtract(F.col(name), previous[name])
         if name == "total_distance":
@@ -64,3 +61,8 @@ def _changes(rows: DataFrame, previous: Column, *kept: str) -> DataFrame:
         return F.coalesce(difference, F.lit(0)).alias(f"{name}_diff")
 
     return rows.select("id", "date_for", *TOTALS, *map(change, TOTALS), *kept)
+
+
+def _last_rows(rows: DataFrame) -> DataFrame:
+    last = F.max(F.struct("date_for", *TOTALS)).alias("last")
+    return project_measures(rows).groupBy("id").agg(last).select("id", "last.*")

@@ -13,7 +13,7 @@ from stepledger.operators.skew import lookup
 from stepledger.storage.scratch import materialize
 
 
-def with_position(rows: DataFrame, *order: Column) -> DataFrame:
+def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Number the rows from 1 as ``position``, in an order that has no ties.
 
     The rows are sorted into ranges and numbered within each. Only the size of each range is

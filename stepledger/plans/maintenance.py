@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepledger.errors import RejectedInput
 from stepledger.functions.columns import all_of
 from stepledger.operators.days import ARRIVAL_ORDER, DAY_KEY
 from stepledger.operators.deltas import (
@@ -60,7 +61,7 @@ def backfill(
     Changes reach back to each person's last record before the range.
     """
     if first > last:
-        raise ValueError(f"the range starts on {first}, after its end on {last}")
+        raise RejectedInput(f"the range starts on {first}, after its end on {last}")
     target.create()
     history, day = since(dated(records), start_date), F.col("date_for")
     rows = daily_deltas(history.where(day.between(first, last)), history.where(day < first))

@@ -64,17 +64,16 @@ WAREHOUSE_COLUMNS = tuple(field.column for field in WAREHOUSE_FIELDS)
 
 TOTALS = ("total_steps", "total_distance", "calories")
 DIFFS = tuple(f"{name}_diff" for name in TOTALS)
-MINUTES = (
-    "very_active_minutes",
-    "fairly_active_minutes",
-    "lightly_active_minutes",
-    "sedentary_minutes",
-)
+ACTIVE_MINUTES = ("very_active_minutes", "fairly_active_minutes", "lightly_active_minutes")
+MINUTES = (*ACTIVE_MINUTES, "sedentary_minutes")
 MEASURES = TOTALS + MINUTES
 
 MINUTES_PER_DAY = 1440
 STEP_GOAL = 10_000
 
+# What a tracker reports when its step counter has overflowed.
+STEP_COUNTER_LIMIT = 65_535
+
 
 def ddl(fields: tuple[Field, ...]) -> str:
     """The Spark schema of a table that holds the fields under their column names."""

@@ -55,7 +55,7 @@ class FileTree:
         """
         location = Location(spark, root)
         if not location.exists():
-            raise FileNotFoundError(location.uri)
+            raise FileNotFoundError(f"there is nothing at {location.uri}")
         root = location.uri
         if location.is_file():
             root, _, name = root.rpartition("/")
