@@ -41,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         text = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
-        _add_options(subcommands.add_parser(name, help=text.splitlines()[0], description=text), command)
+        subparser = subcommands.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_options(subparser, command)
     return parser
 
 

@@ -118,7 +118,8 @@ def profile(spark: SparkSession, source: str, output: str) -> None:
 def replay(spark: SparkSession, archive: str, target: str, quarantine: str) -> None:
     """Append the rows of result or archive CSV files that the warehouse lacks."""
     result = maintenance.replay_archives(spark, archive, Warehouse(spark, target), quarantine)
-    print(result.appended.count(), "rows appended,", result.rejected_files.count(), "files rejected")
+    print(result.appended.count(), "rows appended")
+    print(result.rejected_files.count(), "files rejected")
 
 
 def backfill(spark: SparkSession, records: str, target: str, first: date, last: date) -> None:

@@ -27,17 +27,19 @@ def blank_to_null(text: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def parse_number(text: Column, kind: str) -> Column:
-    """The value of trimmed decimal text as ``int``, ``bigint`` or ``double``.
+def parse_double(text: Column) -> Column:
+    """The value of trimmed decimal text; null for other text and beyond the range of a double."""
+    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
 
-    ``12``, ``12.0`` and ``1.2e1`` are all twelve. The result is null where the value does not
-    belong to the type: nothing is rounded or clamped.
+
+def parse_whole_number(text: Column) -> Column:
+    """The value of trimmed decimal text as a ``bigint``: ``12``, ``12.0`` and ``1.2e1`` are 12.
+
+    Nothing is rounded or clamped. A fraction, a number out of range and other text give null.
     """
-    if kind == "double":
-        return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
-    plain = F.substring_index(text, ".", 1).try_cast(kind)
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
     return F.when(text.rlike(_PLAIN_WHOLE_TEXT), plain).when(
-        text.rlike(DECIMAL_TEXT), _whole_decimal(text).try_cast(kind)
+        text.rlike(DECIMAL_TEXT), _whole_decimal(text).try_cast("bigint")
     )
 
 

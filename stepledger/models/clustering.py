@@ -1,4 +1,4 @@
-"""Clustering the signatures of one cell of a shared account.
+"""Clustering the records of one cell of a shared account by their traits.
 
 This module is sent to the executors with each job, so it imports nothing from the package.
 """
@@ -7,47 +7,89 @@ from __future__ import annotations
 
 import numpy as np
 
-# Not every tracker sends every day, so there are more of them than records on a typical day.
-_TRACKERS_PER_DAILY_RECORD = 1.5
+# Clustering starts with too many clusters, since not every tracker sends every day.
+_CLUSTERS_PER_DAILY_RECORD = 2.5
+_LEAST_RECORDS = 8
+_SEED_CANDIDATES = 4
+_ITERATIONS = 8
+
+# Two clusters are one tracker if they lie within this squared distance and share few days.
+_SAME_TRACKER = 25.0
+_MOST_SHARED_DAYS = 0.4
 
-# Squared distances: centres nearer than the first are one tracker, and a record beyond the
-# second is an outlier that should not attract a centre more than any other stranger does.
-_SAME_TRACKER = 4.0
+# A record further off than this attracts a new cluster no more than any other stranger does.
 _STRANGER = 40.0
 
-_SEED_CANDIDATES = 8
-_LEAST_RECORDS = 8
-_ITERATIONS = 12
 
+def whiten(traits: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+    """The traits on axes along which one wearer's records scatter by 1."""
+    return np.einsum("nt,at->na", traits, np.linalg.inv(np.linalg.cholesky(scatter)))
 
-def cluster_trackers(signatures: np.ndarray, is_certain: np.ndarray, days: np.ndarray) -> np.ndarray:
-    """A label per record, by robust k-means on the records whose signature is complete."""
-    known = signatures[is_certain] if is_certain.any() else signatures
-    _, day, per_day = np.unique(days, return_inverse=True, return_counts=True)
-    expected = int(np.ceil(np.median(per_day[day]) * _TRACKERS_PER_DAILY_RECORD))
-    centres = _seed(known, max(1, min(expected, len(known) // _LEAST_RECORDS)))
-    for _ in range(_ITERATIONS):
-        distances = _squared_distances(known, centres)
-        labels, weights = distances.argmin(axis=1), 1 / (known.shape[1] + distances.min(axis=1))
-        totals = np.bincount(labels, weights)
-        sums = np.column_stack([np.bincount(labels, weights * axis) for axis in known.T])
-        centres = sums[totals > 0] / totals[totals > 0, None]
-        is_repeat = np.tril(_squared_distances(centres, centres) < _SAME_TRACKER, -1).any(axis=1)
-        centres = centres[~is_repeat]
-    return _squared_distances(signatures, centres).argmin(axis=1)
-
-
-def _seed(points: np.ndarray, count: int) -> np.ndarray:
-    """Greedy k-means++: each centre is the best of a few points far from the earlier centres."""
+
+def cluster_trackers(traits: np.ndarray, scatter: np.ndarray, dates: np.ndarray) -> np.ndarray:
+    """A tracker label per record. Those with NaN traits are matched on the traits they have."""
+    is_shown = ~np.isnan(traits)
+    is_complete = is_shown.all(axis=1)
+    labels = np.zeros(len(traits), dtype=np.int64)
+    if not is_complete.any():
+        return labels
+    _, days, per_day = np.unique(dates, return_inverse=True, return_counts=True)
+    signatures = whiten(traits[is_complete], scatter)
+    wanted = np.median(per_day[days]) * _CLUSTERS_PER_DAILY_RECORD
+    clusters = _k_means(signatures, min(wanted, len(signatures) / _LEAST_RECORDS))
+    labels[is_complete] = _join_alternating(signatures, clusters, days[is_complete])
+
+    centres = _means(traits[is_complete], labels[is_complete])
+    for shown in np.unique(is_shown[~is_complete], axis=0):
+        alike, part = (is_shown == shown).all(axis=1), scatter[np.ix_(shown, shown)]
+        own, known = whiten(traits[alike][:, shown], part), whiten(centres[:, shown], part)
+        labels[alike] = _squared_distances(own, known).argmin(axis=1)
+    return labels
+
+
+def _k_means(points: np.ndarray, count: float) -> np.ndarray:
+    """Greedy k-means++, then iterations in which far records count for little."""
     random = np.random.default_rng(0)
-    centres, nearest = [], np.full(len(points), _STRANGER)
-    while len(centres) < count and nearest.sum() > 0:
+    seeds, nearest = [], np.full(len(points), _STRANGER)
+    while len(seeds) < count and nearest.sum() > 0:
         candidates = points[random.choice(len(points), _SEED_CANDIDATES, p=nearest / nearest.sum())]
         outcomes = np.minimum(_squared_distances(candidates, points), nearest)
         best = outcomes.sum(axis=1).argmin()
-        centres.append(candidates[best])
+        seeds.append(candidates[best])
         nearest = outcomes[best]
-    return np.array(centres)
+    centres = np.array(seeds)
+    for _ in range(_ITERATIONS):
+        distances = _squared_distances(points, centres)
+        labels = _renumber(distances.argmin(axis=1))
+        centres = _means(points, labels, 1 / (points.shape[1] + distances.min(axis=1)))
+    return labels
+
+
+def _join_alternating(points: np.ndarray, labels: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Join near clusters that take turns: one tracker sends one record a day, two send two."""
+    while True:
+        centres = _means(points, labels)
+        active = np.zeros((len(centres), days.max() + 1))
+        active[labels, days] = 1
+        shared = active @ active.T
+        distances = _squared_distances(centres, centres)
+        fewer_days = np.minimum.outer(shared.diagonal(), shared.diagonal())
+        distances[shared > _MOST_SHARED_DAYS * fewer_days] = np.inf
+        own, partner = np.arange(len(centres)), distances.argmin(axis=1)
+        joins = (partner[partner] == own) & (distances.min(axis=1) <= _SAME_TRACKER)
+        if not joins.any():
+            return labels
+        labels = _renumber(np.where(joins, np.minimum(own, partner), own)[labels])
+
+
+def _renumber(labels: np.ndarray) -> np.ndarray:
+    return np.unique(labels, return_inverse=True)[1]
+
+
+def _means(points: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1) -> np.ndarray:
+    weighted = np.c_[points, np.ones(len(points))].T * weights
+    sums = np.column_stack([np.bincount(labels, axis) for axis in weighted])
+    return sums[:, :-1] / sums[:, -1:]
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

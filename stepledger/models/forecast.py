@@ -74,11 +74,9 @@ def _with_weekday_effect(weekdays: DataFrame) -> DataFrame:
     part_of_week = Window.partitionBy("id", F.col("weekday") >= 5)
     days, excess, shared = F.col("typical_days"), F.col("excess"), F.col("shared_effect")
     mean = F.try_divide(F.sum("log_sum").over(person), F.sum(days).over(person))
+    shared_days = F.sum(days).over(part_of_week) + _WEEKEND_PRIOR_DAYS
     return (
         weekdays.withColumn("excess", F.coalesce(F.col("log_sum") - days * mean, F.lit(0)))
-        .withColumn(
-            "shared_effect",
-            F.sum(excess).over(part_of_week) / (F.sum(days).over(part_of_week) + _WEEKEND_PRIOR_DAYS),
-        )
+        .withColumn("shared_effect", F.sum(excess).over(part_of_week) / shared_days)
         .withColumn("effect", shared + (excess - days * shared) / (days + _WEEKDAY_PRIOR_DAYS))
     )

@@ -29,9 +29,7 @@ class KdTree:
             held = members.pop(node)
             if len(held) > 1:
                 axes[node] = held.var(axis=0).argmax()
-                values = np.sort(held[:, axes[node]])
-                above_least = min(np.searchsorted(values, values[0], "right"), len(values) - 1)
-                cuts[node] = values[max(len(values) // 2, above_least)]
+                cuts[node] = _middle(np.sort(held[:, axes[node]]))
             goes_right = held[:, axes[node]] >= cuts[node]
             members[2 * node], members[2 * node + 1] = held[~goes_right], held[goes_right]
         return cls(depth, axes, cuts)
@@ -98,6 +96,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def _middle(values: np.ndarray) -> float:
+    """The mean, which falls between two clusters if there are two, kept to the middle third."""
+    cut = np.clip(values.mean(), values[len(values) // 3], values[2 * len(values) // 3])
+    return max(cut, np.nextafter(values[0], np.inf))
+
+
 def _group(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)

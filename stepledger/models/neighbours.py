@@ -20,9 +20,8 @@ _LARGEST_CELL = 32_768
 
 def similar_people(records: DataFrame, peers: int = 5) -> DataFrame:
     """For everyone with steps on all seven weekdays, the peers with the nearest weekday means."""
-    means = (
-        F.avg(F.when(F.weekday("date_for") == weekday, F.col("total_steps"))) for weekday in range(7)
-    )
+    steps = F.col("total_steps")
+    means = (F.avg(F.when(F.weekday("date_for") == weekday, steps)) for weekday in range(7))
     profiles = step_days(records).groupBy("id").agg(F.array(*means).alias("vector"))
     return nearest_neighbours(profiles.where(F.size(F.array_compact("vector")) == 7), peers)
 
@@ -63,8 +62,8 @@ def _nearest_points(points: DataFrame, count: int) -> DataFrame:
     A point first searches its own cell, which tells how far its neighbours can be at most. It
     then asks just the cells that come within that reach.
     """
-    size = points.count()
-    cells = max(size // _LARGEST_CELL, min(shuffle_width(points.sparkSession), size // _SMALLEST_CELL))
+    size, tasks = points.count(), shuffle_width(points.sparkSession)
+    cells = max(size // _LARGEST_CELL, min(tasks, size // _SMALLEST_CELL))
     tree = fit_cells(points, size, max(cells - 1, 0).bit_length())
 
     def ask(held: pa.Table) -> pa.Table:

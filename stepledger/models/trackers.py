@@ -5,25 +5,26 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.models import clustering
 from stepledger.models.cells import cell_of, fit_cells
-from stepledger.models.clustering import cluster_trackers
+from stepledger.models.clustering import cluster_trackers, whiten
 from stepledger.models.kdtree import as_matrix
-from stepledger.models.signatures import is_final, learn_projection, traits
+from stepledger.models.traits import is_final, learn_traits
 from stepledger.operators.days import ARRIVAL_ORDER, DAY_KEY, latest_version
 from stepledger.operators.deltas import changes_from
 from stepledger.operators.ranking import with_position
 from stepledger.operators.records import having, identified, with_finite_distance
 from stepledger.operators.skew import lookup
-from stepledger.schemas import MEASURES, MINUTES, TOTALS
+from stepledger.schemas import DIFFS, MEASURES, MINUTES, TOTALS
 from stepledger.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(clustering)
 
 _RECORD = (*ARRIVAL_ORDER, "activity_date", *MEASURES)
+_KEPT = (*DAY_KEY, *ARRIVAL_ORDER, *TOTALS)
 _LEAST_DAYS = 7
 
 
@@ -31,48 +32,43 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
     """Each dated record of a shared account with its ``tracker``, and its changes in that series.
 
     An account is shared if most of its days have final records that disagree on the minutes; a
-    correction does not. Its records are clustered by signature, and a tracker is named after its
-    first record. ``is_certain`` is false for a record that shows too little of its wearer.
+    correction does not. Its records are clustered by traits such as stride, calories and time of
+    sync, weighted by how steady each is in ordinary accounts. A tracker is named after its first
+    record. Where ``has_all_traits`` is false, as on an unworn day, the match is less sure.
 
-    A large account is first divided into cells of similar signatures, of about ``cell_records``
+    A large account is first divided into cells of similar records, of about ``cell_records``
     and never over twice that. A tracker on the border of two cells comes out as two series.
     """
-    days = materialize(_account_days(identified(records)))
-    accounts = materialize(days.where("is_shared").groupBy("id").agg(F.sum("size").alias("size")))
-    names = list(traits())
-    projection = learn_projection(days.where(~F.col("is_shared")).withColumns(traits()), names)
-
     deliveries = identified(records).select(*DAY_KEY, *_RECORD)
+    days = materialize(_account_days(deliveries))
+    accounts = days.where("is_shared").groupBy("id").agg(F.sum("size").alias("size"))
+    model = learn_traits(days.where(~F.col("is_shared")))
+    scatter = model.scatter
+
     shared = having(lookup(deliveries, accounts, ["id"]), "size").distinct()
-    signed = materialize(
-        with_finite_distance(shared)
-        .withColumn("traits", F.array(*traits().values()))
-        .select(
-            *DAY_KEY,
-            *ARRIVAL_ORDER,
-            *TOTALS,
-            "size",
-            (F.size(F.array_compact("traits")) == len(names)).alias("is_certain"),
-            _signature(*(projection or (np.zeros(len(names)), np.eye(len(names))))).alias("vector"),
-        )
+    described = materialize(
+        with_finite_distance(shared).select(*_KEPT, "size", model.standardised().alias("traits"))
     )
 
     def name_trackers(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("record_id")
-        labels = cluster_trackers(
-            as_matrix(cell["vector"]), cell["is_certain"].to_numpy(), cell["date_for"].to_numpy()
-        )
+        labels = cluster_trackers(as_matrix(cell["traits"]), scatter, cell["date_for"].to_numpy())
         _, first, tracker = np.unique(labels, return_index=True, return_inverse=True)
-        return cell.select(kept).append_column("tracker", cell["record_id"].take(first[tracker]))
+        return cell.append_column("tracker", cell["record_id"].take(first[tracker]))
 
-    kept = [name for name in signed.columns if name not in ("size", "vector")]
-    schema = signed.select(*kept, F.col("record_id").alias("tracker")).schema
-    tracked = _in_cells(signed, cell_records).groupBy("id", "cell", "part")
+    cells = _in_cells(described, scatter, cell_records)
+    schema = cells.withColumn("tracker", F.col("record_id")).schema
     series = Window.partitionBy("tracker").orderBy("date_for", *ARRIVAL_ORDER)
-    paired = tracked.applyInArrow(name_trackers, schema).withColumn(
-        "previous", F.lag(F.struct(*TOTALS)).over(series)
+    paired = (
+        cells.groupBy("id", "cell", "part")
+        .applyInArrow(name_trackers, schema)
+        .withColumn("previous", F.lag(F.struct(*TOTALS)).over(series))
+        .withColumn("has_all_traits", F.forall("traits", lambda trait: trait.isNotNull()))
+    )
+    changes = changes_from(paired, F.col("previous"), "record_id", "tracker", "has_all_traits")
+    return changes.select(
+        "id", "tracker", "record_id", "date_for", *TOTALS, *DIFFS, "has_all_traits"
     )
-    return changes_from(paired, F.col("previous"), "record_id", "tracker", "is_certain")
 
 
 def _account_days(rows: DataFrame) -> DataFrame:
@@ -92,27 +88,25 @@ def _account_days(rows: DataFrame) -> DataFrame:
     )
 
 
-def _signature(mean: np.ndarray, projection: np.ndarray) -> Column:
-    """A record's ``traits`` as a signature, with missing ones at their mean."""
+def _in_cells(described: DataFrame, scatter: np.ndarray, cell_records: int) -> DataFrame:
+    """Add the ``cell`` within the account, and the ``part`` that bounds an overfull one."""
 
     @F.arrow_udf("array<double>")
-    def project(values: pa.Array) -> pa.Array:
-        signatures = (np.nan_to_num(as_matrix(values) - mean) @ projection).round(3) + 0.0
-        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(mean), signatures.ravel())
-
-    return project("traits")
-
-
-def _in_cells(signed: DataFrame, cell_records: int) -> DataFrame:
-    """Add the ``cell`` within the account, and the ``part`` that bounds an overfull one."""
-    count, largest = signed.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(1))).first()
+    def signature(traits: pa.Array) -> pa.Array:
+        values = whiten(np.nan_to_num(as_matrix(traits)), scatter).round(3)
+        return pa.ListArray.from_arrays(np.arange(len(traits) + 1) * len(scatter), values.ravel())
+
+    count, largest = described.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
+    if largest <= cell_records:
+        return described.withColumns({"cell": F.lit(0), "part": F.lit(0)})
+    signed = described.withColumn("vector", signature("traits"))
     tree = fit_cells(signed, count, ((largest - 1) // cell_records).bit_length())
+    placed = signed.withColumn("leaf", cell_of(tree)).drop("vector")
     halvings = F.greatest(F.ceil(F.log2(F.col("size") / cell_records)), F.lit(0))
     leaves_per_cell = F.pow(2, F.greatest(tree.depth - halvings, F.lit(0)))
-    placed = with_position(signed.withColumn("leaf", cell_of(tree)), "id", "leaf", "vector", "record_id")
-    return placed.withColumns(
-        {
-            "cell": F.floor(F.col("leaf") / leaves_per_cell),
-            "part": F.when(halvings > 0, F.floor(F.col("position") / (2 * cell_records))),
-        }
+    cells = with_position(placed, "id", "leaf", "traits", "record_id").withColumn(
+        "cell", F.floor(F.col("leaf") / leaves_per_cell)
     )
+    starts = cells.groupBy("id", "cell").agg(F.min("position").alias("start"))
+    part = F.floor((F.col("position") - F.col("start")) / (2 * cell_records))
+    return lookup(cells, starts, ["id", "cell"]).withColumn("part", part)

@@ -1,11 +1,12 @@
-"""A record's signature: what it shows of the wearer and the device rather than of the day."""
+"""A record's traits: what it shows of the wearer and the device rather than of the day."""
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.functions.numbers import finite
@@ -20,6 +21,20 @@ _LEAST_STEPS = 200
 _LEAST_WITHIN_SHARE = 0.02
 
 
+class TraitModel(NamedTuple):
+    """How traits are standardised, and how one wearer's standardised traits scatter."""
+
+    mean: np.ndarray
+    scale: np.ndarray
+    scatter: np.ndarray
+
+    def standardised(self) -> Column:
+        """A dated record's traits as an array, rounded so that reruns see the same numbers."""
+        terms = zip(traits().values(), self.mean.tolist(), self.scale.tolist(), strict=True)
+        scores = ((value - mean) * scale for value, mean, scale in terms)
+        return F.array(*(F.rint(score * 1000) / 1000 for score in scores))
+
+
 def is_final() -> Column:
     """Whether a dated record arrived after its day, and so is no count-so-far."""
     return F.col("received_at").cast("date") > F.col("date_for")
@@ -47,24 +62,18 @@ def traits() -> dict[str, Column]:
     }
 
 
-def learn_projection(days: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
-    """The mean traits, and a matrix that turns deviations from them into a signature.
-
-    ``days`` holds traits of accounts with one tracker each. This is linear discriminant analysis:
-    one wearer's signatures scatter by about 1 along every axis, so distances between signatures
-    can be compared. None if no day has all the traits.
-    """
-    complete = days.dropna(subset=names)
-    overall = moments(complete, names)
-    if overall is None:
-        return None
-    wearers = complete.groupBy("id").agg(
-        F.count("*").alias("days"), *(F.avg(name).alias(name) for name in names)
-    )
-    scale = inverse_spread(overall)
-    total = overall.covariance * np.outer(scale, scale)
-    between = moments(wearers, names, weight="days").covariance * np.outer(scale, scale)
-    within = total - between + _LEAST_WITHIN_SHARE * (total + np.eye(len(names)) / 10)
-    whitening = np.linalg.inv(np.linalg.cholesky(within)).T
-    _, axes = np.linalg.eigh(whitening.T @ total @ whitening)
-    return overall.mean, scale[:, None] * whitening @ (axes * np.copysign(1, axes.sum(axis=0)))
+def learn_traits(days: DataFrame) -> TraitModel:
+    """Learn from accounts with one tracker each how traits vary, overall and within a wearer."""
+    columns = traits()
+    names, identity = list(columns), np.eye(len(columns))
+    complete = days.withColumns(columns).dropna(subset=names)
+    wearer = Window.partitionBy("id")
+    deviations = {f"own_{name}": F.col(name) - F.avg(name).over(wearer) for name in names}
+    found = moments(complete.withColumns(deviations), [*names, *deviations])
+    if found is None:
+        return TraitModel(np.zeros(len(names)), np.zeros(len(names)), identity)
+    overall, own = slice(len(names)), slice(len(names), None)
+    scale = inverse_spread(found)[overall]
+    total, within = (found.covariance[at, at] * np.outer(scale, scale) for at in (overall, own))
+    scatter = within + _LEAST_WITHIN_SHARE * (total + identity / 10)
+    return TraitModel(found.mean[overall], scale, scatter)

@@ -139,7 +139,8 @@ def _fit(days: DataFrame) -> _Mixture:
         belonging *= counts / belonging.sum(axis=1, keepdims=True)
         # One made-up day at each current mean keeps a kind defined when no day belongs to it.
         shares = (belonging.sum(axis=0) + 1) / (counts.sum() + len(_KINDS))
-        means = ((belonging.T @ values + means) / (belonging.T @ is_known + 1)).clip(lowest, highest)
+        means = (belonging.T @ values + means) / (belonging.T @ is_known + 1)
+        means = means.clip(lowest, highest)
         variances = np.einsum("ck,ckm->m", belonging, squares) / ((counts * is_known).sum(0) + 1)
         spreads = np.sqrt(variances).clip(min=_LEAST_SPREAD)
     return _Mixture(shares, means, spreads)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -12,8 +13,8 @@ from stepledger.errors import RejectedInput
 from stepledger.functions.columns import all_of, evaluated_once
 from stepledger.functions.dates import parse_activity_date
 from stepledger.functions.json_text import json_object
-from stepledger.functions.numbers import blank_to_null, finite, parse_number
-from stepledger.schemas import MEASURES, NUMBER_FIELDS
+from stepledger.functions.numbers import blank_to_null, finite, parse_double, parse_whole_number
+from stepledger.schemas import MEASURES, NUMBER_FIELDS, Field
 
 OK = "ok"
 UNREADABLE = "unreadable"
@@ -53,17 +54,15 @@ def check_records(rows: DataFrame, status_without_record: str = MALFORMED) -> Da
     columns are null unless it is ``ok``.
     """
     raw = F.col("raw")
-    texts = {field.column: blank_to_null(raw[field.key]) for field in NUMBER_FIELDS}
-    parsed = rows.withColumns(texts).withColumns(
-        {field.column: parse_number(F.col(field.column), field.kind) for field in NUMBER_FIELDS}
-        | {"date_for": parse_activity_date(raw["ActivityDate"])}
+    texts = {field: raw[field.key] for field in NUMBER_FIELDS}
+    parsed = with_numbers(rows, texts).withColumn(
+        "date_for", parse_activity_date(raw["ActivityDate"])
     )
-    fits = all_of(F.col(name).isNotNull() | text.isNull() for name, text in texts.items())
     status = (
         F.when(raw.isNull(), status_without_record)
         .when(raw["ActivityDate"].isNull(), NO_DATE)
         .when(F.col("date_for").isNull(), BAD_DATE)
-        .when(~fits, BAD_VALUE)
+        .when(~F.col("numbers_fit"), BAD_VALUE)
         .otherwise(OK)
     )
     return parsed.withColumn("status", evaluated_once(status)).select(
@@ -73,6 +72,27 @@ def check_records(rows: DataFrame, status_without_record: str = MALFORMED) -> Da
     )
 
 
+def with_numbers(rows: DataFrame, texts: Mapping[Field, Column]) -> DataFrame:
+    """Add each field's text as its typed column, and whether all ``numbers_fit`` or are blank."""
+    whole_fields = [field for field in texts if field.kind != "double"]
+    # One loop instead of an expression per field, whose code would be too long for the JVM's JIT.
+    wholes = F.transform(
+        F.array(*(F.trim(texts[field]) for field in whole_fields)), parse_whole_number
+    )
+    typed = {
+        field.column: F.col("wholes")[whole_fields.index(field)].try_cast(field.kind)
+        if field in whole_fields
+        else parse_double(F.trim(text))
+        for field, text in texts.items()
+    }
+    fit = all_of(
+        F.col(field.column).isNotNull() | blank_to_null(text).isNull()
+        for field, text in texts.items()
+    )
+    parsed = rows.withColumn("wholes", evaluated_once(wholes)).withColumns(typed)
+    return parsed.withColumn("numbers_fit", fit).drop("wholes")
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the typed columns to rows whose ``payload`` should be a JSON record."""
     parsed = lines.withColumn("raw", evaluated_once(json_object(F.col("payload"))))

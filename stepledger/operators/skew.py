@@ -4,28 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.session import shuffle_width
 
 # Data is thought of as equal shares, a few per task. A key is heavy if it fills a share.
-MAX_SHARES = 1 << 16
 SAMPLED_PER_SHARE = 16
 _SHARES_PER_TASK = 4
+_MAX_SHARES = 65_536
 _SMALLEST_SHARE = 1024
 
 _COPIES_PER_CHUNK = 10_000
 
 
 def share_sample(rows: DataFrame) -> DataFrame:
-    """About ``SAMPLED_PER_SHARE`` rows per share. It steers work to tasks, never a result.
+    """A random sample, drawn in one scan. It steers work to tasks and never affects a result.
 
-    The session sets the number of shares, so the sample does not grow with the data.
+    It holds at most ``SAMPLED_PER_SHARE`` rows per share. The session sets the number of shares,
+    up to 65,536, so the sample does not grow with the data.
     """
-    shares = min(_SHARES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SHARES)
-    share = max(rows.count() / shares, _SMALLEST_SHARE)
-    return rows.sample(fraction=SAMPLED_PER_SHARE / share, seed=1)
+    shares = min(_SHARES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SHARES)
+    place = F.row_number().over(Window.partitionBy(F.floor("draw")).orderBy("draw"))
+    return (
+        rows.sample(fraction=SAMPLED_PER_SHARE / _SMALLEST_SHARE, seed=1)
+        .withColumn("draw", F.rand(seed=1 << 32) * shares)
+        .withColumn("place", place)
+        .where(F.col("place") <= SAMPLED_PER_SHARE)
+        .drop("draw", "place")
+    )
 
 
 def key_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
@@ -37,7 +44,7 @@ def key_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that holds for the keys that fill about a share of the rows or more."""
     counts = share_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys)).count()
-    heavy = counts.where(F.col("count") >= SAMPLED_PER_SHARE).limit(2 * MAX_SHARES)
+    heavy = counts.where(F.col("count") >= SAMPLED_PER_SHARE)
     return key_among(keys, (row[0] for row in heavy.collect()))
 
 

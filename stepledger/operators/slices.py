@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stepledger.functions.columns import all_of
-from stepledger.operators.skew import MAX_SHARES, SAMPLED_PER_SHARE, key_among, share_sample
+from stepledger.operators.skew import SAMPLED_PER_SHARE, key_among, share_sample
 
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -31,8 +31,9 @@ class SlicedSeries:
         self._order = [name for name in rows.columns if name not in keys]
         self._rows = rows.select(*self._keys, *self._order)
         self._row = F.struct(*self._rows.columns)
-        self._cuts = self._draw_cuts()
-        self._floods = [cut for cut in self._cuts if cut.draws > 1]
+        drawn = self._draw()
+        self._cuts = [cut for cut in drawn if cut.repeats == 0]
+        self._floods = [cut for cut in drawn if cut.repeats == 1]
 
     @property
     def is_cut(self) -> bool:
@@ -73,22 +74,22 @@ class SlicedSeries:
         flood = self._rows.where(self._is_flood())
         return flood.groupBy(*flood.columns).agg((F.count("*") - 1).alias("copies"))
 
-    def _draw_cuts(self) -> list[Row]:
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
-        drawn = share_sample(self._rows).withColumn("place", place)
-        return (
-            drawn.where(F.col("place") % SAMPLED_PER_SHARE == 0)
-            .groupBy(*self._rows.columns)
-            .agg(F.count("*").alias("draws"))
-            .orderBy(*self._rows.columns)
-            .limit(2 * MAX_SHARES)
-            .select(
-                F.to_json(self._row, _LOSSLESS_JSON).alias("text"),
-                F.xxhash64(*self._keys).alias("series"),
-                "draws",
-            )
-            .collect()
+    def _draw(self) -> list[Row]:
+        """One sampled row per share that a series fills, in order; equal rows count ``repeats``."""
+        series = Window.partitionBy(*self._keys).orderBy(*self._order)
+        place = F.col("place")
+        drawn = (
+            share_sample(self._rows)
+            .withColumns({"place": F.row_number().over(series), "rank": F.rank().over(series)})
+            .where(place % SAMPLED_PER_SHARE == 0)
         )
+        cut = F.struct(
+            F.to_json(self._row, _LOSSLESS_JSON).alias("text"),
+            F.xxhash64(*self._keys).alias("series"),
+            F.floor((place - F.col("rank")) / SAMPLED_PER_SHARE).alias("repeats"),
+        )
+        in_order = F.sort_array(F.collect_list(F.struct(self._row, cut.alias("cut"))))
+        return drawn.agg(in_order["cut"]).collect()[0][0]
 
     def _is_flood(self) -> Column:
         nearest = F.get(self._literal(self._floods), self._count_before(self._floods))

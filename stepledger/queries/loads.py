@@ -35,7 +35,7 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load_keep_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the new days and the watermark day again, with its late records; gives the added rows."""
+    """Load the new days and, for its late records, the watermark day; gives the added rows."""
     return _appended(Dataset(spark, data_dir), LoadMode.KEEP_BOUNDARY)
 
 
@@ -58,7 +58,7 @@ def consecutive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archived batches into the warehouse without doubling rows; gives the added rows."""
+    """Replay the archives into the warehouse without doubling rows; gives the added rows."""
     data = Dataset(spark, data_dir)
     archive, target = data.unpack("run_archives"), data.warehouse_copy()
     return maintenance.replay_archives(spark, archive, target, data.folder("quarantine")).appended

@@ -26,7 +26,7 @@ def similar_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjusted_step_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person and date effects on steps, so that people tracked at different times compare fairly."""
+    """Person and date effects on steps, so people tracked at different times compare fairly."""
     return ratings.adjusted_ratings(Dataset(spark, data_dir).records())
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -18,3 +21,21 @@ def core_count(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """Into how many tasks the session cuts a large shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Have Spark list many small folders with one task per core instead of one per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

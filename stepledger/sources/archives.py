@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepledger.functions.columns import all_of
 from stepledger.functions.dates import parse_load_date
-from stepledger.functions.numbers import blank_to_null, parse_number
-from stepledger.operators.records import Screened
+from stepledger.functions.numbers import blank_to_null
+from stepledger.operators.records import Screened, with_numbers
 from stepledger.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_FIELDS
 from stepledger.sources.csv_files import explode_cells, split_header
 from stepledger.storage.scratch import materialize
@@ -21,21 +20,15 @@ def screen_archives(files: DataFrame) -> Screened:
     columns. Both results keep the columns of ``files`` other than ``file_text``.
     """
     origin = [name for name in files.columns if name != "file_text"]
-    cells = {field: blank_to_null(F.get("cells", at)) for at, field in enumerate(WAREHOUSE_FIELDS)}
-    typed = explode_cells(split_header(files), *origin).withColumns(
-        {field.column: _typed(cell, field.kind) for field, cell in cells.items()}
-    )
-    fits = (F.size("cells") == len(cells)) & all_of(
-        F.col(field.column).isNotNull() | cell.isNull() for field, cell in cells.items()
+    person, day, *numbers = (F.get("cells", at) for at in range(len(WAREHOUSE_FIELDS)))
+    cells = explode_cells(split_header(files), *origin)
+    typed = with_numbers(cells, dict(zip(WAREHOUSE_FIELDS[2:], numbers, strict=True))).withColumns(
+        {"id": blank_to_null(person), "date_for": parse_load_date(F.trim(day))}
     )
+    date_fits = F.col("date_for").isNotNull() | blank_to_null(day).isNull()
+    fits = (F.size("cells") == len(WAREHOUSE_FIELDS)) & date_fits & F.col("numbers_fit")
     lines = materialize(typed.select(*origin, *WAREHOUSE_COLUMNS, fits.alias("fits")))
     rejected = materialize(
         lines.where(~F.col("fits")).groupBy(*origin).agg(F.count("*").alias("bad_lines"))
     )
     return Screened(lines.drop("fits").join(rejected, "file_path", "left_anti"), rejected)
-
-
-def _typed(cell: Column, kind: str) -> Column:
-    if kind == "string":
-        return cell
-    return parse_load_date(cell) if kind == "date" else parse_number(cell, kind)

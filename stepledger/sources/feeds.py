@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stepledger.schemas import EXPORT_NAME
-from stepledger.session import core_count
+from stepledger.session import core_count, default_settings, listing_settings
 from stepledger.storage.location import Location
 
 # A backlog is worked off in micro-batches of about this much input per core.
@@ -32,12 +32,13 @@ def export_feed(spark: SparkSession, root: str, batch_bytes: int | None = None)
     folders whose names start with ``_`` or ``.`` are taken to hold unfinished work.
     """
     root = Location(spark, root).uri
-    files = (
-        _reader(spark, batch_bytes)
-        .format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(root, recursiveFileLookup=True, pathGlobFilter=EXPORT_NAME)
-    )
+    with default_settings(spark, listing_settings(spark)):
+        files = (
+            _reader(spark, batch_bytes)
+            .format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .load(root, recursiveFileLookup=True, pathGlobFilter=EXPORT_NAME)
+        )
     return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.col("content").alias("file_bytes"),

@@ -47,7 +47,8 @@ def baseline_alerts(
             {"baseline_steps": total / days, "direction": direction}
         )
         flagged = having(judged, "direction").select(*schema.names).distinct()
-        alerts.append(flagged.join(alerts.read(before=batch_id), "record_id", "left_anti"), batch_id)
+        raised = alerts.read(before=batch_id)
+        alerts.append(flagged.join(raised, "record_id", "left_anti"), batch_id)
 
     moving = identified(records.where(steps > 0)).select("record_id", "id", "date_for", steps)
     return StreamJob(sink.for_each_batch(moving, flag), alerts.read)

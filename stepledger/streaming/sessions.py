@@ -52,9 +52,10 @@ def silence_alerts(
     def update(arrivals: DataFrame, batch_id: int) -> None:
         spells.extend(arrivals, batch_id)
         due = _silences(spells.read(), silence).withColumn(RETRACTED, F.lit(False))
-        raised = alerts.read(before=batch_id).select(*_ALERT_KEY, F.struct("resumed_at").alias("was"))
+        ending = F.struct("resumed_at")
+        raised = alerts.read(before=batch_id).select(*_ALERT_KEY, ending.alias("was"))
         compared = due.join(raised, _ALERT_KEY, "full").fillna({RETRACTED: True})
-        has_changed = F.col(RETRACTED) | ~F.col("was").eqNullSafe(F.struct("resumed_at"))
+        has_changed = F.col(RETRACTED) | ~F.col("was").eqNullSafe(ending)
         alerts.upsert(compared.where(has_changed).drop("was"), batch_id)
 
     # Records without an id raise no alert, but they move the clock.

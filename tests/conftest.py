@@ -11,6 +11,16 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import write_awkward_dataset
 from tests.support.builders import write_dataset
 
+# Tests run many tiny jobs, whose time goes into planning and compiling.
+_QUICK_START = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=_QUICK_START)
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         # A zone with daylight saving time shows any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -31,7 +31,8 @@ JSON_TEXTS = (
     *("", " ", "null", "12", '"text"', "[]", " [ ] ", "{}", "[{}]", "[null]", "[1]", '[""]'),
     *("[[]]", "[[{}]]", "[{},]", "[{}][{}]", "[{}],[{}]", "[{}] x", "{},{}", "{} {}", "{}}", "[{}"),
     *("{'Id':1}", "{Id:1}", '{"Id":01}', '{"Id":1.}', '{"Id":+1}', '{"Id":NaN}', '{"x":-Infinity}'),
-    *('{"x":"\\q"}', '{"Id":"\\q"}', '{"x":"a\tb"}', '{"x":1,}', '{"x":1 /* note */}', "﻿{}"),
+    *('{"x":"\\q"}', '{"Id":"\\q"}', '{"x":"a\tb"}', '{"x":1,}', '{"x":1 /* note */}'),
+    "\N{BOM}{}",
     *('[]],"values":[[]', '{}],"corrupt":null,"values":[{},{}', '{"x":tru}', '{"Id":1.0.0}'),
     '{"ActivityDate":"x","ActivityDate":"6/20/2016","Id":1,"Id":2,"values":[],"corrupt":"yes"}',
     '{"ActivityDate":"6/20/2016","ActivityDate":null}',
@@ -46,6 +47,7 @@ JSON_TEXTS = (
 def write_awkward_dataset(folder: Path) -> str:
     rng = random.Random(7)
     objects = [_json_record(rng) for _ in range(400)]
+    stamps = ["20160313_023000", "20160601_235959", "20160631_000000"] * 9
     return write_dataset(
         folder,
         activity_records=awkward_records(rng),
@@ -56,10 +58,7 @@ def write_awkward_dataset(folder: Path) -> str:
         landing_files=[(path, _arrival(rng), content) for path, content in _landing(rng, objects)],
         handoff_files=[(f"_in/batch {at}/.part.csv", _handoff_text(rng)) for at in range(25)]
         + [("empty.csv", ""), ("header.csv", "Id, ActivityDate\r\n"), ("blank.csv", " \n\n")],
-        run_archives=[
-            (f"{at}.csv", stamp, _archive_text(rng))
-            for at, stamp in enumerate(["20160313_023000", "20160601_235959", "20160631_000000"] * 9)
-        ]
+        run_archives=[(f"{at}.csv", stamp, _archive_text(rng)) for at, stamp in enumerate(stamps)]
         + [("none.csv", "latest", ""), ("late.csv", "20160601_235960", "header")],
     )
 
@@ -122,13 +121,14 @@ def _stored_row(rng: random.Random) -> tuple:
 
 def _json_record(rng: random.Random) -> str:
     odd_numbers = (*(f'"{text}"' for text in NUMBER_TEXTS), "null", "true", "[1]", '{"a":1}')
-    bare_numbers = ("12.0", "1.2e1", "12.5", "1e400", "9007199254740993.0", "1.00000000000000000001")
+    unquoted = ("12.0", "1.2e1", "12.5", "1e400", "9007199254740993.0", "1.00000000000000000001")
     values = {
-        field.key: _sometimes(rng, rng.randrange(4), *odd_numbers, *bare_numbers * 4)
+        field.key: _sometimes(rng, rng.randrange(4), *odd_numbers, *unquoted * 4)
         for field in RECORD_FIELDS
     }
     odd_dates = (text.replace("\n", "\\n") for text in DATE_TEXTS)
-    values["ActivityDate"] = f'"{_sometimes(rng, date_text(day(rng.randrange(-4, 3))), *odd_dates)}"'
+    text = _sometimes(rng, date_text(day(rng.randrange(-4, 3))), *odd_dates)
+    values["ActivityDate"] = f'"{text}"'
     pairs = [f'"{key}" : {value}' for key, value in values.items() if rng.random() < 0.95]
     return "{" + ",".join(rng.sample(pairs, len(pairs))) + "}"
 
@@ -141,7 +141,8 @@ def _landing(rng: random.Random, objects: list[str]) -> list[tuple[str, bytes]]:
     for content, fault in zip(contents[-len(faults) :], faults, strict=True):
         at = rng.randrange(len(content))
         contents.append(fault + content[:at] + fault + content[at:] + fault)
-    contents.append('[{"�":"� \U0001f45f"}]'.encode() + b"\x80")
+    real = "\N{REPLACEMENT CHARACTER}"
+    contents.append(f'[{{"{real}":"{real} \N{ATHLETIC SHOE}"}}]'.encode() + b"\x80")
     contents.append(b"\x01a\x01b\x01\xffb\xef\xbf\xbd")
     files = [(f"site {at}/50% + #1?/{EXPORT_NAME}", content) for at, content in enumerate(contents)]
     other = b'[{"Other":1\xff}]'

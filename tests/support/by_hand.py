@@ -123,9 +123,10 @@ def archived_rows(text: str) -> list[tuple] | None:
             raise ValueError(cell)
         return date.fromisoformat(cell) if kind == "date" else number(cell, kind)
 
+    kinds = [field.kind for field in WAREHOUSE_FIELDS]
     try:
         return [
-            tuple(typed(cell, field.kind) for cell, field in zip(row, WAREHOUSE_FIELDS, strict=True))
+            tuple(typed(cell, kind) for cell, kind in zip(row, kinds, strict=True))
             for row in csv_rows(text)[1:]
         ]
     except ValueError:

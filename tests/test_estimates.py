@@ -46,7 +46,8 @@ def test_quantiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
     assert sorted(row[:3] for row in rows) == sorted((*k, len(v)) for k, v in groups.items())
     for week, name, count, *bands in rows:
         for fraction, band in zip((0.05, 0.25, 0.5, 0.75, 0.95), bands, strict=True):
-            below, up_to = bisect_left(groups[week, name], band), bisect_right(groups[week, name], band)
+            values = groups[week, name]
+            below, up_to = bisect_left(values, band), bisect_right(values, band)
             assert below < up_to
             assert below <= (fraction + 0.01) * count and up_to >= (fraction - 0.01) * count
 

@@ -122,7 +122,7 @@ def test_calorie_model_is_the_least_squares_fit(spark, sample_dir, tmp_path):
 
 
 def test_calorie_model_with_collinear_features_or_no_history(spark, tmp_path):
-    rows = [record(1, day(n), 100 * n, calories=1500 + 7 * n, minutes=(n, 2 * n, 5, 0)) for n in range(6)]
+    rows = [record(1, day(n), 100 * n, 1.0, 1500 + 7 * n, (n, 2 * n, 5, 0)) for n in range(6)]
     records = records_frame(spark, rows)
     fitted = calories.expected_calories(records, day(5), str(tmp_path))
     assert_same_rows(fitted, [(1, day(5), 1535, 1535.0)])
@@ -277,7 +277,7 @@ def test_corrections_do_not_make_an_account_shared(spark):
 
 def test_every_record_of_a_shared_account_is_kept_once(spark, awkward_dir, empty_dir):
     # Two of the made-up series have the id 7.
-    expected = duckdb_on(awkward_dir).sql(f"SELECT DISTINCT id, record_id FROM {DATED} WHERE id = 7")
+    own = duckdb_on(awkward_dir).sql(f"SELECT DISTINCT id, record_id FROM {DATED} WHERE id = 7")
     result = models.split_shared_accounts(spark, awkward_dir)
-    assert_same_rows(result.select("id", "record_id"), expected.fetchall())
+    assert_same_rows(result.select("id", "record_id"), own.fetchall())
     assert models.split_shared_accounts(spark, empty_dir).isEmpty()
