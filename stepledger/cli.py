@@ -17,6 +17,7 @@ from stepledger.session import build_session
 
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
+    int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     LoadMode: {"type": LoadMode, "choices": list(LoadMode)},
 }

@@ -16,7 +16,7 @@ from stepledger.plans.load import load_exports, load_month_by_month, load_record
 from stepledger.queries.index import all_queries
 from stepledger.schemas import DELIVERY_SCHEMA, LINE_SCHEMA, START_DATE
 from stepledger.sources.exports import is_json, read_exports
-from stepledger.sources.feeds import export_feed, parquet_feed
+from stepledger.sources.feeds import parquet_feed
 from stepledger.sources.tree import FileTree
 from stepledger.storage.database import DatabaseWarehouse
 from stepledger.storage.outputs import publish_parquet
@@ -182,17 +182,17 @@ def stream(
     job: str,
     source: str,
     output: str,
-    every: str | None = None,
+    every_seconds: int = 0,
     target: str | None = None,
 ) -> None:
-    """Run a streaming job on a folder: until it has caught up, or at intervals given by --every.
+    """Run a streaming job on a folder, until it has caught up or else --every-seconds.
 
     The jobs are export-ingest, line-quality, drop-redeliveries, daily-deltas, person-averages,
     sliding-activity, sync-sessions, silence-alerts, and baseline-alerts, which needs --target.
     """
-    sink = StreamSink(output, every)
+    sink = StreamSink(output, every_seconds)
     if job == "export-ingest":
-        started = ingest.ingest_exports(export_feed(spark, source), sink)
+        started = ingest.ingest_exports(spark, source, sink)
     elif job == "line-quality":
         started = ingest.line_quality(parquet_feed(spark, source, LINE_SCHEMA), sink)
     elif job == "baseline-alerts" and target:

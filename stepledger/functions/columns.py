@@ -34,14 +34,6 @@ def row_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
-def map_of_last(keys: Column, values: Column) -> Column:
-    """A map from each key to the value at its last place; null beyond the last value."""
-    distinct = F.array_distinct(keys)
-    return F.map_from_arrays(
-        distinct, F.transform(distinct, lambda key: F.get(values, last_place(keys, key)))
-    )
-
-
 def last_place(keys: Column, key: Column | str) -> Column:
     """The last place of a key in an array, from 0; null if it is not there."""
     from_end = F.array_position(F.reverse(keys), key)

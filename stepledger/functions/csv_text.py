@@ -51,7 +51,7 @@ def inferred_type(cell: Column) -> Column:
     """Aggregate: the narrowest type that suits every trimmed cell; ``string`` without cells."""
     whole = F.when(cell.rlike(INTEGER_TEXT), cell.try_cast("bigint"))
     narrowest = (
-        F.when(whole.try_cast("int").isNotNull(), CELL_TYPES.index("int"))
+        F.when(whole.between(-(2**31), 2**31 - 1), CELL_TYPES.index("int"))
         .when(whole.isNotNull(), CELL_TYPES.index("bigint"))
         .when(cell.rlike(DECIMAL_TEXT), CELL_TYPES.index("double"))
         .when(cell.isNotNull(), CELL_TYPES.index("string"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stepledger.functions.columns import map_of_last
+from stepledger.functions.columns import last_place
 from stepledger.schemas import NUMBER_FIELDS, RECORD_FIELDS
 
 # The two shapes in which an object is read. Values stay text until they are checked and typed.
@@ -67,9 +67,11 @@ def json_value_kinds(text: Column) -> Column:
 
 def last_values(record: Column) -> Column:
     """An object read with ``ALL_KEYS``, keeping only the last value of a key given twice."""
-    keys = F.map_keys(record)
-    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, map_of_last(keys, F.map_values(record))).otherwise(record)
+    keys, values = F.map_keys(record), F.map_values(record)
+    distinct = F.array_distinct(keys)
+    last = F.transform(distinct, lambda key: F.get(values, last_place(keys, key)))
+    has_repeats = F.size(distinct) < F.size(keys)
+    return F.when(has_repeats, F.map_from_arrays(distinct, last)).otherwise(record)
 
 
 def _keep_digits(text: Column) -> Column:

@@ -12,7 +12,7 @@ from stepledger.models import clustering
 from stepledger.models.cells import cell_of, fit_cells
 from stepledger.models.clustering import cluster_trackers, whiten
 from stepledger.models.kdtree import as_matrix
-from stepledger.models.traits import is_final, learn_traits
+from stepledger.models.traits import has_all_traits, is_final, learn_traits
 from stepledger.operators.days import ARRIVAL_ORDER, DAY_KEY, latest_version
 from stepledger.operators.deltas import changes_from
 from stepledger.operators.ranking import with_position
@@ -47,7 +47,7 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
 
     shared = having(lookup(deliveries, accounts, ["id"]), "size").distinct()
     described = materialize(
-        with_finite_distance(shared).select(*_KEPT, "size", model.standardised().alias("traits"))
+        model.standardise(with_finite_distance(shared)).select(*_KEPT, "size", "traits")
     )
 
     def name_trackers(cell: pa.Table) -> pa.Table:
@@ -63,7 +63,7 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
         cells.groupBy("id", "cell", "part")
         .applyInArrow(name_trackers, schema)
         .withColumn("previous", F.lag(F.struct(*TOTALS)).over(series))
-        .withColumn("has_all_traits", F.forall("traits", lambda trait: trait.isNotNull()))
+        .withColumn("has_all_traits", has_all_traits())
     )
     changes = changes_from(paired, F.col("previous"), "record_id", "tracker", "has_all_traits")
     return changes.select(

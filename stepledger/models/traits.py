@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepledger.functions.columns import evaluated_once
 from stepledger.functions.numbers import finite
 from stepledger.models.linear import inverse_spread, moments
 from stepledger.operators.shares import total_minutes
@@ -28,11 +29,12 @@ class TraitModel(NamedTuple):
     scale: np.ndarray
     scatter: np.ndarray
 
-    def standardised(self) -> Column:
-        """A dated record's traits as an array, rounded so that reruns see the same numbers."""
-        terms = zip(traits().values(), self.mean.tolist(), self.scale.tolist(), strict=True)
-        scores = ((value - mean) * scale for value, mean, scale in terms)
-        return F.array(*(F.rint(score * 1000) / 1000 for score in scores))
+    def standardise(self, rows: DataFrame) -> DataFrame:
+        """Add dated records' standardised ``traits``, rounded so that reruns see the same ones."""
+        terms = enumerate(zip(self.mean.tolist(), self.scale.tolist(), strict=True))
+        scores = ((F.col("traits")[at] - mean) * scale for at, (mean, scale) in terms)
+        rounded = F.array(*(F.rint(score * 1000) / 1000 for score in scores))
+        return _with_traits(rows).withColumn("traits", rounded)
 
 
 def is_final() -> Column:
@@ -40,35 +42,18 @@ def is_final() -> Column:
     return F.col("received_at").cast("date") > F.col("date_for")
 
 
-def traits() -> dict[str, Column]:
-    """Numbers about a dated record that tell wearers apart; null where it cannot show one."""
-    counted = F.col("total_steps").between(_LEAST_STEPS, STEP_COUNTER_LIMIT - 1)
-    steps = F.when(counted, F.col("total_steps").cast("double"))
-    tracked = F.when(counted & total_minutes().between(1, MINUTES_PER_DAY), total_minutes())
-    steps_while_tracked = F.when(tracked.isNotNull(), steps)
-    clock = (F.hour("received_at") + F.minute("received_at") / 60) * math.pi / 12
-    return {
-        "steps": F.when(is_final(), steps),
-        "log_steps": F.when(is_final(), F.log(steps)),
-        "log_calories": F.when(is_final(), F.log("calories")),
-        "log_stride": F.log(finite("total_distance") / steps),
-        "log_minutes_per_step": F.log((tracked - F.col("sedentary_minutes")) / steps),
-        "very_active_per_step": F.col("very_active_minutes") / steps_while_tracked,
-        "fairly_active_per_step": F.col("fairly_active_minutes") / steps_while_tracked,
-        "sync_time_sine": F.when(is_final(), F.sin(clock)),
-        "sync_time_cosine": F.when(is_final(), F.cos(clock)),
-        "pads_dates": (F.length("activity_date") == len("MM/DD/YYYY")).cast("double"),
-        "tracks_all_day": F.when(is_final(), tracked == MINUTES_PER_DAY).cast("double"),
-    }
+def has_all_traits() -> Column:
+    """Whether none of a row's ``traits`` is null."""
+    return F.forall("traits", lambda trait: trait.isNotNull())
 
 
 def learn_traits(days: DataFrame) -> TraitModel:
     """Learn from accounts with one tracker each how traits vary, overall and within a wearer."""
-    columns = traits()
-    names, identity = list(columns), np.eye(len(columns))
-    complete = days.withColumns(columns).dropna(subset=names)
-    wearer = Window.partitionBy("id")
+    names = list(_traits())
+    identity, wearer = np.eye(len(names)), Window.partitionBy("id")
+    values = {name: F.col("traits")[at] for at, name in enumerate(names)}
     deviations = {f"own_{name}": F.col(name) - F.avg(name).over(wearer) for name in names}
+    complete = _with_traits(days).where(has_all_traits()).withColumns(values)
     found = moments(complete.withColumns(deviations), [*names, *deviations])
     if found is None:
         return TraitModel(np.zeros(len(names)), np.zeros(len(names)), identity)
@@ -77,3 +62,34 @@ def learn_traits(days: DataFrame) -> TraitModel:
     total, within = (found.covariance[at, at] * np.outer(scale, scale) for at in (overall, own))
     scatter = within + _LEAST_WITHIN_SHARE * (total + identity / 10)
     return TraitModel(found.mean[overall], scale, scatter)
+
+
+def _with_traits(rows: DataFrame) -> DataFrame:
+    counted = F.col("total_steps").between(_LEAST_STEPS, STEP_COUNTER_LIMIT - 1)
+    usable = {
+        "is_final": is_final(),
+        "steps": F.when(counted, F.col("total_steps").cast("double")),
+        "tracked": F.when(counted & total_minutes().between(1, MINUTES_PER_DAY), total_minutes()),
+        "clock": (F.hour("received_at") + F.minute("received_at") / 60) * math.pi / 12,
+    }
+    traits = evaluated_once(F.array(*_traits().values()))
+    return rows.withColumns(usable).withColumn("traits", traits).drop(*usable)
+
+
+def _traits() -> dict[str, Column]:
+    """Numbers that tell wearers apart; null where a record cannot show one."""
+    final, steps, tracked, clock = map(F.col, ("is_final", "steps", "tracked", "clock"))
+    steps_while_tracked = F.when(tracked.isNotNull(), steps)
+    return {
+        "steps": F.when(final, steps),
+        "log_steps": F.when(final, F.log(steps)),
+        "log_calories": F.when(final, F.log("calories")),
+        "log_stride": F.log(finite("total_distance")) - F.log(steps),
+        "log_minutes_per_step": F.log((tracked - F.col("sedentary_minutes")) / steps),
+        "very_active_per_step": F.col("very_active_minutes") / steps_while_tracked,
+        "fairly_active_per_step": F.col("fairly_active_minutes") / steps_while_tracked,
+        "sync_time_sine": F.when(final, F.sin(clock)),
+        "sync_time_cosine": F.when(final, F.cos(clock)),
+        "pads_dates": (F.length("activity_date") == len("MM/DD/YYYY")).cast("double"),
+        "tracks_all_day": F.when(final, tracked == MINUTES_PER_DAY).cast("double"),
+    }

@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepledger.functions.columns import sum_of
+from stepledger.functions.columns import all_of, sum_of
 from stepledger.functions.numbers import finite
+from stepledger.operators.records import Screened, with_date
 from stepledger.schemas import MEASURES, MINUTES, MINUTES_PER_DAY, START_DATE
 
 
-def broken_rules(start_date: date = START_DATE) -> Column:
-    """The names of the rules that a record with ``date_for`` breaks. Null measures break none."""
+def split_by_plausibility(records: DataFrame, start_date: date = START_DATE) -> Screened:
+    """Each record once, as the plausible ones and the others with the ``rules`` that they break."""
+    rules, rows = _rules(start_date), with_date(records)
+    is_clean = all_of(~is_broken.eqNullSafe(True) for is_broken in rules.values())
+    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    return Screened(
+        rows.where(is_clean).distinct(), rows.where(~is_clean).distinct().withColumn("rules", names)
+    )
+
+
+def _rules(start_date: date) -> dict[str, Column]:
+    """Whether a record breaks each rule. A null measure breaks none."""
     day, distance = F.col("date_for"), F.col("total_distance")
     known_minutes = sum_of(F.coalesce(F.col(name).cast("bigint"), F.lit(0)) for name in MINUTES)
-    rules = {
+    return {
         "no_id": F.col("id").isNull(),
         "bad_date": day.isNull(),
         "before_start": day < start_date,
@@ -26,4 +37,3 @@ def broken_rules(start_date: date = START_DATE) -> Column:
         "over_full_day": known_minutes > MINUTES_PER_DAY,
         "steps_without_distance": (F.col("total_steps") > 0) & (distance == 0),
     }
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))

@@ -7,16 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepledger.functions.columns import evaluated_once
 from stepledger.operators.days import versioned_person_days
-from stepledger.operators.plausibility import broken_rules
-from stepledger.operators.records import (
-    TYPED_COLUMNS,
-    check_lines,
-    is_sound,
-    split_by_status,
-    with_date,
-)
+from stepledger.operators.plausibility import split_by_plausibility
+from stepledger.operators.records import TYPED_COLUMNS, check_lines, is_sound, split_by_status
 from stepledger.schemas import START_DATE
 from stepledger.storage.outputs import publish_parquet
 from stepledger.storage.scratch import materialize
@@ -47,10 +40,9 @@ def screen_plausibility(
 
     Returns one row per quarantined record and rule.
     """
-    judged = with_date(records).withColumn("rules", evaluated_once(broken_rules(start_date)))
-    is_clean = F.size("rules") == 0
-    publish_parquet(judged.where(is_clean).drop("rules").distinct(), output)
-    flagged = publish_parquet(judged.where(~is_clean).distinct(), quarantine)
+    clean, flagged = split_by_plausibility(records, start_date)
+    publish_parquet(clean, output)
+    flagged = publish_parquet(flagged, quarantine)
     return flagged.select("record_id", F.explode("rules").alias("rule_name"), "id")
 
 

@@ -87,7 +87,9 @@ def load_month_by_month(
     arrival = F.col("arrival_month")
     arrived = records.withColumn("arrival_month", month_start(F.col("received_at").cast("date")))
     accepted, rejected = screen_records(arrived)
-    accepted = materialize(accepted.select(arrival, "id", "date_for", *TOTALS))
+    # Records are stored by arrival. Mixed, every month's run has work for all the tasks.
+    used = accepted.select(arrival, "id", "date_for", *TOTALS, "record_id")
+    accepted = materialize(used.hint("rebalance", "record_id").drop("record_id"))
     rejected = materialize(rejected)
     for month in sorted(accepted.agg(F.collect_set(arrival)).first()[0]):
         visible = Screened(accepted.where(arrival <= month), rejected.where(arrival <= month))
@@ -105,10 +107,10 @@ def run_load(
 ) -> LoadResult:
     """Append the dated records that the target lacks, with their changes.
 
-    The batch is staged in the archive and loaded from there, so both hold the same rows. The
-    append is the one step that counts: a run that stops before it has changed nothing, and the
-    next run publishes the archive of one that stopped after it. A run that finds nothing new,
-    or cannot read the target, writes nothing.
+    The batch is computed once, archived, and then committed to the target. That commit is the one
+    step that counts: a run that stops before it has changed nothing, and the next run publishes
+    the archive of one that stopped after it. A run that finds nothing new, or cannot read the
+    target, writes nothing.
     """
     target.create()
     last_run = target.last_run()
@@ -125,9 +127,9 @@ def run_load(
         return LoadResult(None, target.read().limit(0))
 
     stamp = archive.new_stamp(started_at, after=last_run)
-    batch = archive.stage(daily_deltas(fresh, earlier), stamp)
-    archive.set_aside(source.rejected, stamp)
-    target.append(batch, stamp)
+    with target.appending(daily_deltas(fresh, earlier), stamp) as batch:
+        archive.stage(batch, stamp)
+        archive.set_aside(source.rejected, stamp)
     archive.publish(stamp)
     log.info("run %s is loaded and archived", stamp)
-    return LoadResult(stamp, archive.read(stamp))
+    return LoadResult(stamp, batch)

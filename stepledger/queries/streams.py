@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.sources.dataset import Dataset
-from stepledger.sources.feeds import export_feed
 from stepledger.streaming import baselines, deltas, ingest, sessions, totals
 from stepledger.streaming.jobs import StreamJob, StreamSink
 
@@ -15,8 +14,8 @@ from stepledger.streaming.jobs import StreamJob, StreamSink
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the JSON exports, picked up as the files land."""
     data = Dataset(spark, data_dir)
-    files = export_feed(spark, data.unpack("landing_files"))
-    return ingest.ingest_exports(files, StreamSink(data.folder("stream"))).finish()
+    root, sink = data.unpack("landing_files"), StreamSink(data.folder("stream"))
+    return ingest.ingest_exports(spark, root, sink).finish()
 
 
 def stream_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

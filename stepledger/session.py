@@ -23,11 +23,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Have Spark list many small folders with one task per core instead of one per folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in, for the length of a block, those of the settings that the session leaves open."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepledger.functions.columns import evaluated_once, last_place, map_of_last
+from stepledger.functions.columns import evaluated_once, last_place
 from stepledger.functions.csv_text import csv_cells, csv_lines
 from stepledger.functions.numbers import blank_to_null
 from stepledger.operators.records import check_records
@@ -57,6 +57,10 @@ def handoff_records(files: DataFrame) -> DataFrame:
 
 def inferred_table(files: DataFrame) -> DataFrame:
     """The CSV files as one table with the columns of all headers and inferred types."""
-    lines = explode_cells(split_header(files), "header")
-    cells = F.transform("cells", blank_to_null)
-    return widen(lines.select(map_of_last(F.col("header"), cells).alias("raw")), "raw")
+    header, keys = F.col("header"), F.array_distinct("header")
+    placed = split_header(files).withColumns(
+        {"keys": keys, "places": F.transform(keys, lambda key: last_place(header, key))}
+    )
+    cells = F.transform("places", lambda place: blank_to_null(F.get("cells", place)))
+    lines = explode_cells(placed, "keys", "places")
+    return widen(lines.select(F.map_from_arrays("keys", cells).alias("raw")), "raw")

@@ -43,8 +43,14 @@ def parse_files(files: DataFrame, shape: str = RECORD_KEYS) -> DataFrame:
 def read_exports(
     spark: SparkSession, root: str, shape: str = RECORD_KEYS, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """Parse every export under a root, as ``parse_files`` does; a large one gives several rows."""
-    tree = FileTree.scan(spark, root).where(is_export())
+    """Parse every export under a root; see ``parse_tree``."""
+    return parse_tree(FileTree.scan(spark, root).where(is_export()), shape, piece_bytes)
+
+
+def parse_tree(
+    tree: FileTree, shape: str = RECORD_KEYS, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Read and parse a tree's files as ``parse_files`` does; a large one gives several rows."""
     is_large = F.col("size_bytes") > piece_bytes
     parsed = parse_files(tree.where(~is_large).read(), shape)
     if tree.largest_file <= piece_bytes:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from stepledger.schemas import EXPORT_NAME
-from stepledger.session import core_count, default_settings, listing_settings
+from stepledger.session import core_count
+from stepledger.sources.exports import is_export
+from stepledger.sources.tree import LISTING_SCHEMA, FileTree
 from stepledger.storage.location import Location
+from stepledger.storage.outputs import STAGING
+from stepledger.storage.scratch import scratch_scope
 
 # A backlog is worked off in micro-batches of about this much input per core.
 _BATCH_BYTES_PER_CORE = 64 << 20
@@ -22,32 +25,41 @@ def parquet_feed(
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
     folder, _, name = location.uri.rpartition("/")
     watched = f"{folder}/{{{name}}}" if location.is_file() else location.uri
-    return _reader(spark, batch_bytes).schema(schema).parquet(watched)
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=batch_bytes or _BATCH_BYTES_PER_CORE * core_count(spark),
+        # A file keeps the time at which it was made, which may be long before it lands.
+        maxFileAge="36500d",
+    )
+    return reader.parquet(watched)
 
 
-def export_feed(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
-    """The relative ``file_path`` and the ``file_bytes`` of each export that lands under a root.
+class ExportFeed:
+    """A stream of notices, one for each export that lands under ``root``.
 
-    Uploads must appear whole, for instance by a rename. As with all of Spark's file streams,
-    folders whose names start with ``_`` or ``.`` are taken to hold unfinished work.
+    Pointed at the tree itself, Spark's file source would list and remember every export in one
+    process, and would miss empty ones. Here the executors list the tree and add the new exports
+    to a log in ``folder``, which the stream reads. Uploads must appear whole, as by a rename.
     """
-    root = Location(spark, root).uri
-    with default_settings(spark, listing_settings(spark)):
-        files = (
-            _reader(spark, batch_bytes)
-            .format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(root, recursiveFileLookup=True, pathGlobFilter=EXPORT_NAME)
-        )
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("content").alias("file_bytes"),
-    )
 
+    def __init__(self, spark: SparkSession, root: str, folder: str):
+        self.spark = spark
+        self.root = root
+        self._notices = Location(spark, folder)
+        self._notices.make_folder()
 
-def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    # A file keeps the time at which it was made, which may be long before it lands.
-    return spark.readStream.options(
-        maxFileAge="36500d",
-        maxBytesPerTrigger=batch_bytes or _BATCH_BYTES_PER_CORE * core_count(spark),
-    )
+    def poll(self) -> None:
+        """Give notice of the exports that have landed since the last poll."""
+        known = self.spark.read.schema(LISTING_SCHEMA).option("recursiveFileLookup", True)
+        with scratch_scope():
+            landed = FileTree.scan(self.spark, self.root).where(is_export()).listing
+            new = landed.join(known.parquet(self._notices.uri), "file_path", "left_anti")
+            if not new.isEmpty():
+                name = uuid.uuid4().hex
+                staged = self._notices / STAGING / name
+                new.write.parquet(staged.uri)
+                staged.move_to(self._notices / name)
+
+    def notices(self) -> DataFrame:
+        """The stream of each export's ``file_path`` and ``size_bytes``."""
+        return parquet_feed(self.spark, self._notices.uri, LISTING_SCHEMA)

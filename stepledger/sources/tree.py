@@ -22,12 +22,14 @@ from stepledger.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(tree_tasks)
 
+LISTING_SCHEMA = "file_path string, size_bytes bigint"
+
 # Files above this size are read as several pieces, by several tasks.
 PIECE_BYTES = 4 << 20
 
 _TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
-_RECEIPT = "file_path string, size_bytes bigint, sha256 string"
+_RECEIPT = f"{LISTING_SCHEMA}, sha256 string"
 
 
 def file_name(path: Column | str = "file_path") -> Column:
@@ -42,7 +44,13 @@ class FileTree:
     root: str
     listing: DataFrame
     largest_file: int
-    tasks: int
+    weight: int
+
+    @classmethod
+    def of(cls, root: str, listing: DataFrame) -> FileTree:
+        """The files of a listing that was taken earlier."""
+        root = Location(listing.sparkSession, root).uri
+        return cls(root, listing, *listing.agg(*_sizes()).first())
 
     @classmethod
     def scan(
@@ -67,19 +75,15 @@ class FileTree:
         size = F.col("size_bytes")
         while True:
             seen = Observation()
-            entries = folders.mapInArrow(walk, "file_path string, size_bytes bigint").observe(
-                seen,
-                F.count_if(size.isNull()).alias("unlisted"),
-                F.max(size).alias("largest"),
-                F.sum(size + _OPEN_COST_BYTES).alias("weight"),
+            entries = folders.mapInArrow(walk, LISTING_SCHEMA).observe(
+                seen, F.count_if(size.isNull()).alias("unlisted"), *_sizes()
             )
             entries = materialize(entries)
             passes.append(entries.where(size.isNotNull()))
-            largest = max(largest, seen.get["largest"] or 0)
-            weight += seen.get["weight"] or 0
+            largest = max(largest, seen.get["largest"])
+            weight += seen.get["weight"]
             if not seen.get["unlisted"]:
-                tasks = max(core_count(spark), math.ceil(weight / _TASK_BYTES))
-                return cls(root, reduce(DataFrame.union, passes), largest, tasks)
+                return cls(root, reduce(DataFrame.union, passes), largest, weight)
             folders = entries.where(size.isNull()).select("file_path")
             folders = folders.repartition(shuffle_width(spark), "file_path")
 
@@ -103,7 +107,7 @@ class FileTree:
         return (
             self.listing.select("file_path", F.explode(starts).alias("start"))
             .withColumn("end", F.col("start") + piece_bytes)
-            .repartition(self.tasks, "file_path", "start")
+            .repartition(self._task_count())
             .mapInArrow(
                 partial(tree_tasks.read_pieces, self.root, cut),
                 "file_path string, start bigint, file_bytes binary",
@@ -117,8 +121,11 @@ class FileTree:
         copy = partial(tree_tasks.copy, self.root, folder.uri)
         return materialize(self._paths().mapInArrow(copy, _RECEIPT))
 
+    def _task_count(self) -> int:
+        return max(core_count(self.listing.sparkSession), math.ceil(self.weight / _TASK_BYTES))
+
     def _paths(self) -> DataFrame:
-        return self.listing.select("file_path").repartition(self.tasks, "file_path")
+        return self.listing.select("file_path").repartition(self._task_count())
 
 
 def write_tree(files: DataFrame, root: str) -> DataFrame:
@@ -127,3 +134,12 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     folder.make_folder()
     write = partial(tree_tasks.write, folder.uri)
     return materialize(files.select("file_path", "file_bytes").mapInArrow(write, _RECEIPT))
+
+
+def _sizes() -> tuple[Column, Column]:
+    """Aggregates: the largest file's size, and the cost of reading all files, counted in bytes."""
+    size = F.col("size_bytes")
+    return (
+        F.coalesce(F.max(size), F.lit(0)).alias("largest"),
+        F.coalesce(F.sum(size + _OPEN_COST_BYTES), F.lit(0)).alias("weight"),
+    )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepledger.schemas import WAREHOUSE_FIELDS
+from stepledger.schemas import WAREHOUSE_FIELDS, WAREHOUSE_SCHEMA
 from stepledger.storage.location import Location
 from stepledger.storage.outputs import REJECTED, STAGING, read_csv, write_csv
 
@@ -38,11 +39,9 @@ class RunArchive:
                 return stamp
             moment += timedelta(seconds=1)
 
-    def stage(self, rows: DataFrame, stamp: str) -> DataFrame:
-        """Write a run's batch, and read it back."""
-        folder = self._staged(stamp).uri
-        write_csv(rows, folder, WAREHOUSE_FIELDS)
-        return read_csv(self.spark, folder, WAREHOUSE_FIELDS)
+    def stage(self, rows: DataFrame, stamp: str) -> None:
+        """Write a run's batch where readers of the archive do not see it yet."""
+        write_csv(rows, self._staged(stamp).uri, WAREHOUSE_FIELDS)
 
     def set_aside(self, rejected: DataFrame, stamp: str) -> None:
         """Keep the input that a run could not use."""
@@ -65,9 +64,10 @@ class RunArchive:
 
     def read_all(self) -> DataFrame:
         """The batches of all published runs, each row with its ``run_stamp``."""
-        folders = [self._published(stamp).uri for stamp in self.stamps()]
-        stamp = F.regexp_extract("_metadata.file_path", f"/{RUN_PREFIX}([^/]+)/[^/]+$", 1)
-        return read_csv(self.spark, folders, WAREHOUSE_FIELDS).select(stamp.alias("run_stamp"), "*")
+        runs = [self.read(stamp).withColumn("run_stamp", F.lit(stamp)) for stamp in self.stamps()]
+        if not runs:
+            return self.spark.createDataFrame([], f"{WAREHOUSE_SCHEMA}, run_stamp string")
+        return reduce(DataFrame.union, runs)
 
     def read_rejected(self, stamp: str) -> DataFrame:
         """What a run set aside."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from stepledger.errors import StorageError
 from stepledger.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_FIELDS
+from stepledger.storage.scratch import materialize
 from stepledger.storage.warehouse import LoadTarget, as_warehouse_rows
 
 _SQL_TYPES = {
@@ -68,8 +69,10 @@ class DatabaseWarehouse(LoadTarget):
     def last_run(self) -> str | None:
         return self._fetch(f"SELECT MAX(RunStamp) AS newest FROM {self._runs}")[0]
 
-    def append(self, rows: DataFrame, run_stamp: str | None = None) -> DataFrame:
-        rows = as_warehouse_rows(rows)
+    @contextmanager
+    def appending(self, rows: DataFrame, run_stamp: str | None = None) -> Iterator[DataFrame]:
+        rows = materialize(as_warehouse_rows(rows))
+        yield rows
         staging = f"{self._table}_{uuid.uuid4().hex[:12]}"
         self._execute(f"CREATE TABLE {staging} ({_DEFINITION})")
         try:
@@ -79,7 +82,6 @@ class DatabaseWarehouse(LoadTarget):
             self._move(staging, rows.count(), run_stamp)
         finally:
             self._execute(f"DROP TABLE {staging}")
-        return rows
 
     def _move(self, staging: str, expected: int, run_stamp: str | None) -> None:
         staged = self._fetch(f"SELECT COUNT(*) AS staged FROM {staging}")[0]

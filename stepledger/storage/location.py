@@ -38,13 +38,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self, label: str) -> Location:
-        """Make a new folder in this one, which is removed when the Spark application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, destination: Location) -> None:
         """Rename this file or folder; fails if the destination is taken."""
         self._files.mkdirs(destination._path.getParent())
@@ -70,3 +63,17 @@ class Location:
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark.sparkContext._jvm, class_name)
+
+
+class TemporaryFolder(Location):
+    """A folder that is made here under a random name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

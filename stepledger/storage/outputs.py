@@ -65,6 +65,6 @@ def write_csv(rows: DataFrame, folder: str, fields: tuple[Field, ...]) -> None:
     named.write.csv(folder, header=True, escape='"')
 
 
-def read_csv(spark: SparkSession, folder: str | list[str], fields: tuple[Field, ...]) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, fields: tuple[Field, ...]) -> DataFrame:
     """Read what ``write_csv`` wrote; fails on a line that does not match the fields."""
     return spark.read.csv(folder, schema=ddl(fields), header=True, escape='"', mode="FAILFAST")

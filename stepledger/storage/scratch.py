@@ -3,22 +3,38 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.errors import StorageError
-from stepledger.storage.location import Location
+from stepledger.storage.location import TemporaryFolder
+
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file:{tempfile.gettempdir()}"
-    return Location(spark, shared).make_temporary_folder(f"stepledger-{label}").uri
+    folder = TemporaryFolder(spark, shared, f"stepledger-{label}")
+    if (scope := _scope.get(None)) is not None:
+        scope.callback(folder.discard)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in a block when it ends, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ effect when one small commit file lists that folder. A table has one writer at a
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Container, Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Container, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,19 @@ from stepledger.storage.location import Location
 _COMMITS = "_commits"
 _PART = "part"
 
-Marks = Mapping[str, int | str]
+Marks = dict[str, int | str]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Commit:
     version: int
     schema: dict
     adopted: list[str]
     folders: dict[str, int]
-    marks: dict[str, int | str]
+    marks: Marks
+
+    def followed_by(self, **changes: object) -> _Commit:
+        return dataclasses.replace(self, version=self.version + 1, **changes)
 
     def within(self, partitions: Container[int] | None) -> set[str]:
         wanted = set(self.folders.values()) if partitions is None else partitions
@@ -85,30 +89,32 @@ class Table:
         """The value that the latest write with this mark gave it."""
         return self._head().marks.get(name)
 
+    @contextmanager
+    def appending(self, rows: DataFrame, marks: Marks | None = None) -> Iterator[DataFrame]:
+        """Write the rows and give them as stored. They join the table if the block succeeds."""
+        head = self._head()
+        added = self._write(rows, head)
+        yield self._scan(head, self._paths(added))
+        marks = head.marks | (marks or {})
+        self._commit(head.followed_by(folders=head.folders | added, marks=marks))
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add the rows, and return them as stored."""
-        return self._add(self._head(), rows, marks)
+        with self.appending(rows, marks) as stored:
+            return stored
 
-    def replace(
-        self, rows: DataFrame, partitions: Container[int] | None = None, marks: Marks | None = None
-    ) -> DataFrame:
-        """Put the rows in place of what ``read`` gives for the partitions; return them as stored.
+    def replace(self, rows: DataFrame, partitions: Container[int] | None = None) -> None:
+        """Put the rows in place of what ``read`` gives for the partitions.
 
         Replaced files stay where they are, for readers that still use them.
         """
         head = self._head()
         replaced = head.within(partitions)
         kept = {folder: part for folder, part in head.folders.items() if folder not in replaced}
-        return self._add(_Commit(head.version, head.schema, [], kept, head.marks), rows, marks)
-
-    def _add(self, head: _Commit, rows: DataFrame, marks: Marks | None) -> DataFrame:
-        added = self._write(rows, StructType.fromJson(head.schema))
-        folders, marks = head.folders | added, head.marks | dict(marks or {})
-        self._commit(_Commit(head.version + 1, head.schema, head.adopted, folders, marks))
-        return self._scan(head, self._paths(added))
+        self._commit(head.followed_by(adopted=[], folders=kept | self._write(rows, head)))
 
-    def _write(self, rows: DataFrame, schema: StructType) -> dict[str, int]:
-        name = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, head: _Commit) -> dict[str, int]:
+        schema, name = StructType.fromJson(head.schema), f"data/{uuid.uuid4().hex}"
         folder = self._root / name
         (
             rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
@@ -142,5 +148,5 @@ class Table:
         return _Commit(**json.loads(self._commit_file(self._seen).read_text()))
 
     def _commit(self, commit: _Commit) -> None:
-        self._commit_file(commit.version).write_new_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.version).write_new_text(json.dumps(dataclasses.asdict(commit)))
         self._seen = commit.version

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import date
 from typing import Protocol
 
@@ -15,6 +16,8 @@ from stepledger.storage.table import Table
 
 _LAST_RUN = "last_run"
 
+PendingAppend = AbstractContextManager[DataFrame]
+
 
 class LoadTarget(Protocol):
     """What a load needs of the table that it appends to."""
@@ -30,12 +33,20 @@ class LoadTarget(Protocol):
     def newest_date(self) -> date | None:
         """The greatest stored date; none for a table without dates."""
 
-    def append(self, rows: DataFrame, run_stamp: str | None = None) -> DataFrame:
-        """Add all of the rows or none, note the run with them, and return them."""
-
     def last_run(self) -> str | None:
         """The stamp of the latest run that appended."""
 
+    def appending(self, rows: DataFrame, run_stamp: str | None = None) -> PendingAppend:
+        """Compute the rows and give them as they will be stored.
+
+        If the block succeeds, all of them are added and the run is noted with them. If not, none.
+        """
+
+    def append(self, rows: DataFrame, run_stamp: str | None = None) -> DataFrame:
+        """Add all of the rows or none, and return them as stored."""
+        with self.appending(rows, run_stamp) as stored:
+            return stored
+
 
 class Warehouse(LoadTarget):
     """The warehouse as Parquet in a folder, partitioned by month and sorted by date.
@@ -68,12 +79,12 @@ class Warehouse(LoadTarget):
         newest_month = self._table.read(sorted(self._table.partitions())[-1:])
         return newest_month.agg(F.max("date_for")).first()[0]
 
-    def append(self, rows: DataFrame, run_stamp: str | None = None) -> DataFrame:
-        return self._table.append(rows, {_LAST_RUN: run_stamp} if run_stamp else None)
-
     def last_run(self) -> str | None:
         return self._table.mark(_LAST_RUN)
 
+    def appending(self, rows: DataFrame, run_stamp: str | None = None) -> PendingAppend:
+        return self._table.appending(rows, {_LAST_RUN: run_stamp} if run_stamp else None)
+
     def replace(self, rows: DataFrame) -> None:
         """Put the rows in place of the whole table, all or nothing."""
         self._table.replace(rows)

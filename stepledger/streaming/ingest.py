@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stepledger.functions.dates import hour_start
 from stepledger.operators.records import (
@@ -16,30 +19,63 @@ from stepledger.operators.records import (
     keep_evidence,
     split_by_status,
 )
-from stepledger.schemas import RECORD_COLUMNS
-from stepledger.sources.exports import export_records, parse_files
+from stepledger.schemas import NUMBER_FIELDS, RECORD_COLUMNS, ddl
+from stepledger.session import core_count
+from stepledger.sources.exports import export_records, parse_tree
+from stepledger.sources.feeds import ExportFeed
+from stepledger.sources.tree import FileTree
+from stepledger.storage.scratch import scratch_scope
 from stepledger.streaming.jobs import StreamJob, StreamSink
+from stepledger.streaming.tables import BatchTable
+
+_CHECKED_SCHEMA = (
+    "file_path string, position bigint, raw string, status string, "
+    f"id bigint, date_for date, {ddl(NUMBER_FIELDS[1:])}"
+)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ExportIngest(StreamJob):
+    """A stream of exports. While someone waits for it, it keeps looking for new ones."""
 
+    feed: ExportFeed
+    every_seconds: int | None
 
-def ingest_exports(files: DataFrame, sink: StreamSink) -> StreamJob:
-    """Append the typed records of arriving exports, each with its file and position.
+    def finish(self) -> DataFrame:
+        while self.every_seconds and not self.query.awaitTermination(self.every_seconds):
+            self.feed.poll()
+        return super().finish()
 
-    The table is partitioned by status, so one write also sets unreadable files and unsound
-    records aside.
+
+def ingest_exports(spark: SparkSession, root: str, sink: StreamSink) -> ExportIngest:
+    """Append the typed records of each export that lands under a root, with file and position.
+
+    The same write sets unreadable files and unsound records aside, under their ``status``.
     """
-    job = sink.append(keep_evidence(export_records(parse_files(files))), "records", "status")
-    return StreamJob(
-        job.query,
-        lambda: split_by_status(job.read()).accepted.drop("raw"),
-        lambda: split_by_status(job.read()).rejected,
+    feed = ExportFeed(spark, root, sink.table("notices"))
+    table = BatchTable(spark, sink.table("records"), StructType.fromDDL(_CHECKED_SCHEMA))
+
+    def take_in(notices: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            parsed = parse_tree(FileTree.of(root, notices))
+            table.append(keep_evidence(export_records(parsed)), batch_id)
+
+    feed.poll()
+    return ExportIngest(
+        sink.for_each_batch(feed.notices(), take_in),
+        lambda: split_by_status(table.read()).accepted.drop("raw"),
+        lambda: split_by_status(table.read()).rejected,
+        feed=feed,
+        every_seconds=sink.every_seconds,
     )
 
 
 def line_quality(lines: DataFrame, sink: StreamSink) -> StreamJob:
     """Count the lines of each clock hour of arrival by what is wrong with them."""
     faults = (MALFORMED, NO_DATE, BAD_DATE, BAD_VALUE)
+    # A micro-batch is often a few small files, and parsing a line costs far more than moving it.
     hours = (
-        check_lines(lines)
+        check_lines(lines.repartition(core_count(lines.sparkSession), "line_id"))
         .groupBy(hour_start(F.col("received_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("line_count"),

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stepledger.session import default_settings, listing_settings
+from stepledger.session import default_settings
 from stepledger.streaming.tables import KeyedTable
 
 # State grows with the number of records or people, so by default it lives on disk, not the heap.
@@ -40,21 +40,20 @@ class StreamJob:
 class StreamSink:
     """Where a job keeps its checkpoint and tables, and how often it runs.
 
-    ``every`` is an interval such as ``"5 minutes"``. Without one, the job works off what has
-    arrived and then ends.
+    Without ``every_seconds``, the job works off what has arrived and then ends.
     """
 
     folder: str
-    every: str | None = None
+    every_seconds: int | None = None
 
     def table(self, name: str) -> str:
         """The folder of one of the job's tables."""
         return f"{self.folder}/{name}"
 
-    def append(self, rows: DataFrame, name: str, *partition_by: str) -> StreamJob:
+    def append(self, rows: DataFrame, name: str) -> StreamJob:
         """Append a stream to a Parquet table, exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.table(name))
-        query = self._start(rows, writer.partitionBy(*partition_by))
+        query = self._start(rows, writer)
         reader = rows.sparkSession.read.schema(rows.schema)
         return StreamJob(query, lambda: reader.parquet(self.table(name)))
 
@@ -70,11 +69,12 @@ class StreamSink:
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        trigger = {"availableNow": True}
+        if self.every_seconds:
+            trigger = {"processingTime": f"{self.every_seconds} seconds"}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
         # A stream copies the session's settings when it starts.
-        spark = rows.sparkSession
-        with default_settings(spark, _STATE_DEFAULTS | listing_settings(spark)):
+        with default_settings(rows.sparkSession, _STATE_DEFAULTS):
             return writer.start()
 
 

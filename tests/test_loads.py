@@ -164,7 +164,7 @@ def test_monthly_loads_end_alike_after_a_stop(spark, target, archive):
 
     deliveries = [sent(0, 10, 6), sent(5, 30, 6), sent(2, 99, 7), sent(70, 70, 8), sent(5, 50, 8)]
     records = records_frame(spark, deliveries)
-    with stopping(Warehouse, "append", on_call=2), pytest.raises(Stop):
+    with stopping(RunArchive, "set_aside", on_call=2), pytest.raises(Stop):
         load_month_by_month(records, target, archive)
     runs = load_month_by_month(records, target, archive)
 

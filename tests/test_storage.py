@@ -10,7 +10,7 @@ from stepledger.errors import StorageError
 from stepledger.storage.archive import RunArchive
 from stepledger.storage.location import Location
 from stepledger.storage.outputs import current_folder, publish_parquet
-from stepledger.storage.scratch import materialize
+from stepledger.storage.scratch import materialize, scratch_folder, scratch_scope
 from stepledger.storage.table import Table
 from tests.support.builders import stored_frame
 from tests.support.compare import assert_same_rows
@@ -22,6 +22,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert paths and all(path.startswith(Location(spark, shared).uri) for path in paths)
 
 
+def test_a_scope_frees_its_own_scratch_folders_only(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    after = scratch_folder(spark, "after")
+    assert [Location(spark, path).exists() for path in (before, inside, after)] == [1, 0, 1]
+
+
 def test_a_failed_run_leaves_the_output_and_its_neighbours_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for size in (5, 3):

@@ -1,6 +1,8 @@
 """The streams give the same tables however their input is batched, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 from stepledger.queries import streams, streams_sql
 from stepledger.schemas import DELIVERY_SCHEMA, EXPORT_NAME, LINE_SCHEMA
 from stepledger.sources.dataset import Dataset
-from stepledger.sources.feeds import export_feed, parquet_feed
+from stepledger.sources.feeds import parquet_feed
 from stepledger.storage.location import Location
 from stepledger.streaming import baselines, deltas, ingest, sessions, totals
 from stepledger.streaming.jobs import StreamSink
@@ -144,24 +146,28 @@ def test_exports_that_land_while_running_or_stopped_are_taken_once(spark, tmp_pa
         write_files(tmp_path / "upload", {EXPORT_NAME: content})
         (tmp_path / "upload").rename(tmp_path / "landing" / site)
 
-    def start(every):
-        files = export_feed(spark, write_files(tmp_path / "landing", {}))
-        return ingest.ingest_exports(files, StreamSink(str(tmp_path / "job"), every))
-
-    job = start("100 milliseconds")
-    try:
-        for site in ("a", "b"):
-            land(site, [{"Id": 1}, {"Id": 2, "ActivityDate": "6/6/2016"}])
-            job.query.processAllAvailable()
-    finally:
-        job.query.stop()
+    def start(every_seconds):
+        root = write_files(tmp_path / "landing", {})
+        return ingest.ingest_exports(spark, root, StreamSink(str(tmp_path / "job"), every_seconds))
+
+    job = start(1)
+    with ThreadPoolExecutor() as background:
+        waiting = background.submit(job.finish)
+        try:
+            for count, site in enumerate(("a", "_b"), 1):
+                land(site, [{"Id": 1}, {"Id": 2, "ActivityDate": "6/6/2016"}])
+                deadline = time.monotonic() + 120
+                while job.read().count() < count:
+                    assert time.monotonic() < deadline and not waiting.done()
+        finally:
+            job.query.stop()
     land("c", [{"Id": 3, "ActivityDate": "6/7/2016"}])
-    land("d", "[{")
+    land("d", "")
 
     job = start(None)
     assert_same_rows(
         job.finish().select("file_path", "position", "id"),
-        [(f"a/{EXPORT_NAME}", 2, 2), (f"b/{EXPORT_NAME}", 2, 2), (f"c/{EXPORT_NAME}", 1, 3)],
+        [(f"a/{EXPORT_NAME}", 2, 2), (f"_b/{EXPORT_NAME}", 2, 2), (f"c/{EXPORT_NAME}", 1, 3)],
     )
     statuses = sorted(row.status for row in job.read_rejected().collect())
     assert statuses == ["no_date", "no_date", "unreadable"]
