@@ -125,5 +125,53 @@ def arrival_lateness(records: DataFrame) -> DataFrame:
     )
 
 
+def load_gaps(stored: DataFrame, lookback_days: int = 14, slack_percent: int = 10) -> DataFrame:
+    """Per loaded date, whether it ``is_short`` of people and whether it ``is_repeated``.
+
+    An interrupted load leaves a date with fewer people than the days before it have, and an
+    overlapping or retried one stores most of its people several times.
+    """
+    people, usual = F.col("people"), F.col("usual_people")
+    dates = (
+        having(stored, *DAY_KEY)
+        .groupBy(*DAY_KEY)
+        .count()
+        .groupBy("date_for")
+        .agg(F.count("*").alias("people"), F.count_if(F.col("count") > 1).alias("repeated_people"))
+    )
+    age = F.col("age")
+    compared = (
+        dates.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))))
+        .groupBy(F.date_add("date_for", age).alias("date_for"))
+        .agg(
+            *(F.max(F.when(age == 0, F.col(name))).alias(name) for name in dates.columns[1:]),
+            F.median(F.when(age > 0, people)).alias("usual_people"),
+        )
+    )
+    return (
+        having(compared, "people")
+        .withColumn("is_short", (100 * people < (100 - slack_percent) * usual).eqNullSafe(True))
+        .withColumn("is_repeated", 2 * F.col("repeated_people") > people)
+    )
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """The contents that landed under several paths, whose records a load takes as often.
+
+    ``files`` has ``file_path`` and ``file_bytes``. Only digests are shuffled.
+    """
+    size = F.length("file_bytes").cast("bigint")
+    return (
+        files.where(size > 0)
+        .groupBy(F.sha2("file_bytes", 256).alias("sha256"), size.alias("size_bytes"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("file_path").alias("first_path"),
+            F.max("file_path").alias("last_path"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
 def _delay() -> Column:
     return F.datediff(F.col("received_at").cast("date"), "date_for")

@@ -18,12 +18,14 @@ from stepledger.schemas import DELIVERY_SCHEMA, LINE_SCHEMA, START_DATE
 from stepledger.sources.exports import is_json, read_exports
 from stepledger.sources.feeds import parquet_feed
 from stepledger.sources.tree import FileTree
+from stepledger.storage.catalog import CatalogWarehouse
 from stepledger.storage.database import DatabaseWarehouse
 from stepledger.storage.outputs import publish_parquet
 from stepledger.storage.warehouse import LoadTarget, Warehouse
 from stepledger.streaming import baselines, deltas, ingest, sessions, totals
 from stepledger.streaming.jobs import StreamSink
 
+CATALOG = "catalog"
 DEFAULT_TABLE = "activity_days"
 
 _DATABASE_LOGIN = {"user": "STEPLEDGER_DB_USER", "password": "STEPLEDGER_DB_PASSWORD"}
@@ -67,7 +69,7 @@ def load(
 ) -> None:
     """Load the new days of the JSON exports into the archive and the warehouse.
 
-    The target is a folder, or a JDBC URL together with --table.
+    The target is a folder, or else a JDBC URL or the word "catalog" together with --table.
     """
     result = load_exports(
         spark, source, _target(spark, target, table), archive, start_date, mode, strict
@@ -142,13 +144,9 @@ def repair(spark: SparkSession, target: str, quarantine: str) -> None:
 def export(spark: SparkSession, source: str, output: str, table: str = DEFAULT_TABLE) -> None:
     """Publish a checked copy of the warehouse, organised by date.
 
-    The source is a folder, a JDBC URL together with --table, or the name of a catalog table.
+    The source is a folder, or else a JDBC URL or the word "catalog" together with --table.
     """
-    is_name = not any(mark in source for mark in "/:")
-    totals_by_date = export_warehouse(
-        spark, source if is_name else _target(spark, source, table), output
-    )
-    totals_by_date.orderBy("date_for").show()
+    export_warehouse(spark, _target(spark, source, table), output).orderBy("date_for").show()
 
 
 def gate(spark: SparkSession, source: str, output: str, since: date = START_DATE) -> None:
@@ -224,6 +222,8 @@ COMMANDS = (
 
 
 def _target(spark: SparkSession, where: str, table: str) -> LoadTarget:
+    if where == CATALOG:
+        return CatalogWarehouse(spark, table)
     if not where.startswith("jdbc:"):
         return Warehouse(spark, where)
     login = {key: os.environ[name] for key, name in _DATABASE_LOGIN.items() if name in os.environ}

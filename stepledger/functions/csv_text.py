@@ -19,7 +19,7 @@ _QUOTED_CELL = r' *+"(?:[^"]++|"")*+" *+'
 
 def csv_lines(text: Column) -> Column:
     """The text's lines that are not blank."""
-    return F.filter(F.split(text, r"\r?\n"), lambda line: F.trim(line) != "")
+    return F.filter(F.split(text, r"\r?\n|\r\z"), lambda line: F.trim(line) != "")
 
 
 def csv_cells(line: Column) -> Column:

@@ -91,4 +91,7 @@ def _fit(people: DataFrame, segments: int) -> Segmentation:
         .select(array_to_vector(F.array(*scaling.standardised())).alias("features"))
     )
     fitted = KMeans(k=segments, seed=1, maxIter=100, tol=0.005).fit(vectors)
-    return scaling._replace(centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
+    model = scaling._replace(centres=[centre.tolist() for centre in fitted.clusterCenters()])
+    members = people.groupBy(model.segment()).agg(F.avg("total_steps")).collect()
+    by_steps = sorted(members, key=lambda segment: (segment[1], segment[0]))
+    return model._replace(centres=[model.centres[number - 1] for number, _ in by_steps])

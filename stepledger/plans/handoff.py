@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import date
 from typing import NamedTuple
@@ -48,13 +49,8 @@ def extract(spark: SparkSession, source: str, handoff: str, watermark: date) ->
         return False
 
     publish_parquet(keep_evidence(rejected), f"{handoff}/{REJECTED}")
-    # Keys may differ in case alone, which the CSV writer refuses as column names. The lines are
-    # written as text instead, and each part file begins with the header.
-    header = F.lit(keys)
-    line = csv_line(F.transform(header, lambda key: F.col("raw")[key]))
-    text = F.concat_ws("\n", F.when(row_in_partition() == 0, csv_line(header)), line)
     with replacing(spark, handoff) as folder:
-        accepted.select(text).write.option("maxRecordsPerFile", 0).text(folder)
+        _write_handoff(accepted, keys, folder)
     return True
 
 
@@ -78,3 +74,15 @@ def _sound_records(spark: SparkSession, handoff: str, output: str) -> DataFrame:
     accepted, rejected = split_by_status(checked)
     publish_parquet(rejected, f"{output}/{REJECTED}")
     return accepted
+
+
+def _write_handoff(records: DataFrame, keys: list[str], folder: str) -> None:
+    """Write each ``raw`` map as a CSV line, in part files that each begin with the header.
+
+    The lines are written as text, since the CSV writer refuses keys that differ in case alone.
+    """
+    # Readers trim headers, so a key with spaces around it keeps its JSON quotes.
+    header = F.lit([key if key == key.strip(" ") else json.dumps(key) for key in keys])
+    line = csv_line(F.transform(F.lit(keys), lambda key: F.col("raw")[key]))
+    text = F.concat_ws("\n", F.when(row_in_partition() == 0, csv_line(header)), line)
+    records.select(text).write.option("maxRecordsPerFile", 0).text(folder)

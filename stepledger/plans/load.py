@@ -19,8 +19,11 @@ from stepledger.operators.watermarks import (
     increment_per_person,
 )
 from stepledger.schemas import START_DATE, TOTALS
-from stepledger.sources.exports import export_records, read_exports
+from stepledger.sources.export_index import ExportIndex
+from stepledger.sources.exports import export_records, is_export, parse_tree
+from stepledger.sources.tree import FileTree
 from stepledger.storage.archive import RunArchive
+from stepledger.storage.outputs import INDEX
 from stepledger.storage.scratch import materialize
 from stepledger.storage.warehouse import LoadTarget
 
@@ -53,13 +56,22 @@ def load_exports(
     """Load the JSON exports under the folder ``source``.
 
     Unreadable files and unsound records are set aside with the run's archive. With ``strict``
-    they stop the load before it writes anything.
+    they stop the load before it archives or appends anything. Exports that earlier runs found to
+    end before the watermark are not read again, unless the mode looks further back.
     """
-    checked = materialize(keep_evidence(export_records(read_exports(spark, source))))
+    tree = FileTree.scan(spark, source).where(is_export())
+    target.create()
+    index = ExportIndex(spark, f"{archive}/{INDEX}")
+    if mode in (LoadMode.OVERLAP, LoadMode.KEEP_BOUNDARY):
+        tree = index.due(tree, target.newest_date())
+    checked = materialize(keep_evidence(export_records(parse_tree(tree))))
     screened = split_by_status(checked)
     if strict:
         screened.require_clean()
-    return run_load(screened, target, RunArchive(spark, archive), start_date, mode)
+    result = run_load(screened, target, RunArchive(spark, archive), start_date, mode)
+    if result.run_stamp:
+        index.update(tree, checked)
+    return result
 
 
 def load_records(

@@ -75,3 +75,9 @@ def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived run: what it held, what never reached the warehouse and what it loaded again."""
     data = Dataset(spark, data_dir)
     return audits.reconcile_archives(data.files("run_archives"), data.stored_days())
+
+
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that landed more than once with the same content, and so load twice."""
+    exports = Dataset(spark, data_dir).table("landing_files").where(is_export())
+    return audits.resent_files(exports)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepledger.analytics import audits
 from stepledger.functions.dates import month_start, parse_run_stamp
 from stepledger.operators.watermarks import LoadMode
 from stepledger.plans import export, load, maintenance
@@ -96,6 +97,11 @@ def export_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_warehouse(spark, data.warehouse_copy(), data.folder("export"))
 
 
+def warehouse_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which loaded dates an interrupted load left short, and which were loaded more than once."""
+    return audits.load_gaps(Dataset(spark, data_dir).stored_days())
+
+
 def _appended(data: Dataset, mode: LoadMode) -> DataFrame:
     target, archive = data.warehouse_copy(), data.folder("archive")
     return load.load_records(data.records(), target, archive, mode=mode).appended

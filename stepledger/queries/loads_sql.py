@@ -93,3 +93,18 @@ SELECT date_for, count(*) AS row_count, count(DISTINCT id) AS people,
     sum(calories)::BIGINT AS calories_sum
 FROM warehouse_days GROUP BY date_for
 """
+
+WAREHOUSE_LOAD_GAPS = """
+WITH dates AS (
+    SELECT date_for, count(*) AS people, count(*) FILTER (stored > 1) AS repeated_people
+    FROM (
+        SELECT id, date_for, count(*) AS stored FROM warehouse_days
+        WHERE id IS NOT NULL AND date_for IS NOT NULL GROUP BY ALL)
+    GROUP BY date_for)
+SELECT *,
+    median(people::DOUBLE) OVER (ORDER BY date_for
+        RANGE BETWEEN INTERVAL 14 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS usual_people,
+    coalesce(10 * people < 9 * usual_people, false) AS is_short,
+    2 * repeated_people > people AS is_repeated
+FROM dates
+"""

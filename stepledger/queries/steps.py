@@ -45,7 +45,8 @@ def scan_csv_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_landing_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative path and size of every file in the raw tree."""
-    return FileTree.scan(spark, Dataset(spark, data_dir).unpack("landing_files")).listing
+    tree = FileTree.scan(spark, Dataset(spark, data_dir).unpack("landing_files"))
+    return tree.listing.select("file_path", "size_bytes")
 
 
 def scan_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:

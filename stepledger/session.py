@@ -13,6 +13,11 @@ def build_session(app_name: str = "stepledger") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -61,5 +61,5 @@ class ExportFeed:
                 staged.move_to(self._notices / name)
 
     def notices(self) -> DataFrame:
-        """The stream of each export's ``file_path`` and ``size_bytes``."""
+        """The stream of the exports' entries in the tree's listing."""
         return parquet_feed(self.spark, self._notices.uri, LISTING_SCHEMA)

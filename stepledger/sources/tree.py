@@ -22,14 +22,14 @@ from stepledger.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(tree_tasks)
 
-LISTING_SCHEMA = "file_path string, size_bytes bigint"
+LISTING_SCHEMA = "file_path string, size_bytes bigint, changed_ns bigint"
 
 # Files above this size are read as several pieces, by several tasks.
 PIECE_BYTES = 4 << 20
 
 _TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
-_RECEIPT = f"{LISTING_SCHEMA}, sha256 string"
+_RECEIPT = "file_path string, size_bytes bigint, sha256 string"
 
 
 def file_name(path: Column | str = "file_path") -> Column:
@@ -39,7 +39,7 @@ def file_name(path: Column | str = "file_path") -> Column:
 
 @dataclass(frozen=True)
 class FileTree:
-    """The files under a root. ``listing`` has their relative ``file_path`` and ``size_bytes``."""
+    """The files under a root. ``listing`` has their relative paths, sizes and times of change."""
 
     root: str
     listing: DataFrame

@@ -46,12 +46,12 @@ def walk(root: str, skip: str | None, folders_per_task: int, batches: Batches) -
                 if path == PARTIAL_FOLDER or (skip and re.fullmatch(skip, entry.base_name)):
                     continue
                 if entry.is_file:
-                    yield path, entry.size
+                    yield path, entry.size, entry.mtime_ns
                 elif entry.type == fs.FileType.Directory:
                     folders.append(path)
-        yield from ((folder, None) for folder in folders)
+        yield from ((folder, None, None) for folder in folders)
 
-    return _batches(entries(), file_path=pa.string(), size_bytes=pa.int64())
+    return _batches(entries(), file_path=pa.string(), size_bytes=pa.int64(), changed_ns=pa.int64())
 
 
 def read_whole(root: str, batches: Batches) -> Batches:

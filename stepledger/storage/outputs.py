@@ -22,9 +22,10 @@ CURRENT = "current"
 STAGING = "_staging"
 REPLACED = "_replaced"
 REJECTED = "_rejected"
+INDEX = "_index"
 
 # Names of the files and folders that writers keep beside the data.
-BOOKKEEPING = rf"{STAGING}|{REPLACED}|{REJECTED}|_temporary|_SUCCESS|\..*\.crc"
+BOOKKEEPING = rf"{STAGING}|{REPLACED}|{REJECTED}|{INDEX}|_temporary|_SUCCESS|\..*\.crc"
 
 
 def current_folder(output: str) -> str:

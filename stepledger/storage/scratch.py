@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.errors import StorageError
+from stepledger.session import is_single_machine
 from stepledger.storage.location import TemporaryFolder
 
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
@@ -17,10 +18,9 @@ _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file:{tempfile.gettempdir()}"
     folder = TemporaryFolder(spark, shared, f"stepledger-{label}")

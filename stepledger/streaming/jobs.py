@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stepledger.session import default_settings
+from stepledger.session import core_count, default_settings, is_single_machine
 from stepledger.streaming.tables import KeyedTable
 
 # State grows with the number of records or people, so by default it lives on disk, not the heap.
@@ -74,7 +74,7 @@ class StreamSink:
             trigger = {"processingTime": f"{self.every_seconds} seconds"}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
         # A stream copies the session's settings when it starts.
-        with default_settings(rows.sparkSession, _STATE_DEFAULTS):
+        with default_settings(rows.sparkSession, _stream_defaults(rows.sparkSession)):
             return writer.start()
 
 
@@ -86,3 +86,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a state store per core is enough; Spark would open two hundred."""
+    if not is_single_machine(spark):
+        return _STATE_DEFAULTS
+    return _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(core_count(spark))}

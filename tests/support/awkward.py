@@ -38,6 +38,7 @@ JSON_TEXTS = (
     '{"ActivityDate":"6/20/2016","ActivityDate":null}',
     '{"activitydate":"6/20/2016","":0,"a.b":"`"}',
     '{"\\u0041ctivityDate":"6\\/21\\/2016","Id":3,"Note":"a \\"b\\",\\r\\nc \\\\"}',
+    '{"ActivityDate":"6/23/2016","Id":4," Id":"other","Calories ":9}',
     '{"ActivityDate":20160620}',
     '{"ActivityDate":["6/20/2016"]}',
     '\n {"Nested":{"ActivityDate":"x","k":1,"k":[{},{}]},"ActivityDate":"6/22/2016"}\r\n\t',
@@ -57,7 +58,8 @@ def write_awkward_dataset(folder: Path) -> str:
         ],
         landing_files=[(path, _arrival(rng), content) for path, content in _landing(rng, objects)],
         handoff_files=[(f"_in/batch {at}/.part.csv", _handoff_text(rng)) for at in range(25)]
-        + [("empty.csv", ""), ("header.csv", "Id, ActivityDate\r\n"), ("blank.csv", " \n\n")],
+        + [("empty.csv", ""), ("header.csv", "Id, ActivityDate\r\n"), ("blank.csv", " \n\n")]
+        + [("cut.csv", "ActivityDate,Id\r\n6/6/2016,5\r")],
         run_archives=[(f"{at}.csv", stamp, _archive_text(rng)) for at, stamp in enumerate(stamps)]
         + [("none.csv", "latest", ""), ("late.csv", "20160601_235960", "header")],
     )

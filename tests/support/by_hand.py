@@ -91,7 +91,7 @@ def sound(records: Iterable[object]) -> list[tuple]:
 
 
 def csv_rows(text: str) -> list[list[str]]:
-    lines = (line for line in re.split(r"\r?\n", text) if line.strip(" "))
+    lines = (line for line in re.split(r"\r?\n|\r\Z", text) if line.strip(" "))
     csv.field_size_limit(len(text) + 1)
     return [[cell.strip(" ") for cell in row] for row in csv.reader(lines, skipinitialspace=True)]
 

@@ -28,8 +28,10 @@ def contents(root):
 def test_a_tree_is_listed_whole_over_several_passes(spark, tmp_path):
     files = {f"{a}/{b}/_deep/.{a}{b}": "x" * b for a in "abc" for b in range(3)} | {"top": "xy"}
     tree = FileTree.scan(spark, write_files(tmp_path / "a tree", files), folders_per_task=1)
-    assert_same_rows(tree.listing, [(path, len(text)) for path, text in files.items()])
-    assert rows_of(FileTree.scan(spark, str(tmp_path / "a tree" / "top")).listing) == [("top", 2)]
+    sizes = [(path, len(text)) for path, text in files.items()]
+    assert_same_rows(tree.listing.select("file_path", "size_bytes"), sizes)
+    lone = FileTree.scan(spark, str(tmp_path / "a tree" / "top"))
+    assert rows_of(lone.listing.select("file_path", "size_bytes")) == [("top", 2)]
 
 
 def test_ingesting_again_replaces_files_and_adds_no_copies(spark, tmp_path):

@@ -56,6 +56,19 @@ def test_ingest_landing_tree(spark, data_dir):
     assert_same_rows(files.ingest_landing_tree(spark, data_dir), expected)
 
 
+def test_resent_exports(spark, data_dir):
+    paths = defaultdict(list)
+    for file in table(data_dir, "landing_files"):
+        if file["file_bytes"] and dict(by_hand.exports([file])):
+            paths[file["file_bytes"]].append(file["file_path"])
+    expected = [
+        (hashlib.sha256(content).hexdigest(), len(content), len(under), min(under), max(under))
+        for content, under in paths.items()
+        if len(under) > 1
+    ]
+    assert_same_rows(files.resent_exports(spark, data_dir), expected)
+
+
 def test_incremental_load(spark, data_dir):
     newest = newest_stored(data_dir)
     used = [r for r in by_hand.sound(export_objects(data_dir)) if r[1] >= (newest or START_DATE)]

@@ -11,6 +11,7 @@ from stepledger.plans.load import load_exports, load_month_by_month, load_record
 from stepledger.plans.maintenance import replay_archives
 from stepledger.schemas import EXPORT_NAME
 from stepledger.storage.archive import RunArchive
+from stepledger.storage.catalog import CatalogWarehouse
 from stepledger.storage.location import Location
 from stepledger.storage.warehouse import Warehouse
 from tests.support.builders import day, record, records_frame, stored_frame, write_files
@@ -108,6 +109,33 @@ def test_the_archive_is_stamped_csv_beside_what_was_set_aside(spark, tmp_path, t
     )
 
 
+def test_spent_exports_are_skipped_until_they_change(spark, tmp_path, target, archive):
+    def load(**exports):
+        undated = {"Id": 0}
+        files = {f"{name}/{EXPORT_NAME}": [undated, *rows] for name, rows in exports.items()}
+        stamp, appended = load_exports(spark, write_files(tmp_path / "in", files), target, archive)
+        set_aside = RunArchive(spark, archive).read_rejected(stamp).collect()
+        opened = {row.file_path[0] for row in set_aside}
+        return opened, sorted(row.total_steps_diff for row in appended.collect())
+
+    first, second, third, fourth = (exported(1, f"4/{n}/2016", n * n, 1, 1) for n in range(1, 5))
+    assert load(a=[first], b=[second]) == ({"a", "b"}, [0, 3])
+    assert load(c=[third]) == ({"b", "c"}, [5])
+    assert load(a=[first, fourth]) == ({"a", "c"}, [7])
+
+
+def test_loads_into_a_catalog_table(spark, archive):
+    target = CatalogWarehouse(spark, "loaded_days")
+    records = [record(1, day(0), 10), record(1, day(3), 40)]
+    stamps = [
+        load_records(records_frame(spark, seen), target, archive).run_stamp
+        for seen in (records[:1], records, records)
+    ]
+    assert stamps[1:] == [target.last_run(), None]
+    changes = spark.table("loaded_days").select("id", "date_for", "total_steps_diff")
+    assert_same_rows(changes, [("1", day(0), 0), ("1", day(3), 30)])
+
+
 def test_a_load_with_nothing_new_writes_nothing(spark, tmp_path, target, archive):
     source = write_files(tmp_path / "landing", {EXPORT_NAME: EARLY})
     load_exports(spark, source, target, archive)
@@ -119,9 +147,11 @@ def test_a_load_with_nothing_new_writes_nothing(spark, tmp_path, target, archive
 @pytest.mark.parametrize("content", ['[{"Id": 1', [exported(1, "2016-04-02", 1, 1, 1)]])
 def test_a_strict_load_refuses_bad_input(spark, tmp_path, target, archive, content):
     source = write_files(tmp_path / "landing", {EXPORT_NAME: EARLY, f"b/{EXPORT_NAME}": content})
+    target.create()
+    before = files_under(tmp_path)
     with pytest.raises(RejectedInput, match=f"b/{EXPORT_NAME}"):
         load_exports(spark, source, target, archive, strict=True)
-    assert [path.name for path in tmp_path.iterdir()] == ["landing"]
+    assert files_under(tmp_path) == before
 
 
 def test_a_missing_source_is_an_error(spark, tmp_path, target, archive):
