@@ -132,12 +132,14 @@ def identified(records: DataFrame) -> DataFrame:
     return dated(having(records, "id"))
 
 
-def screen_records(records: DataFrame) -> Screened:
-    """Typed records as those with a valid date, and the others with their ``status``."""
-    text = F.col("activity_date")
-    status = F.when(text.isNull(), NO_DATE).otherwise(BAD_DATE)
-    undated = records.where(parse_activity_date(text).isNull())
-    return Screened(dated(records), undated.withColumn("status", status))
+def screen_records(records: DataFrame, require_id: bool = False) -> Screened:
+    """Typed records as those with a valid date, and an id if required, and the others."""
+    status = F.when(F.col("activity_date").isNull(), NO_DATE)
+    status = status.when(F.col("date_for").isNull(), BAD_DATE)
+    if require_id:
+        status = status.when(F.col("id").isNull(), NO_ID)
+    rejected = having(with_date(records).withColumn("status", status), "status")
+    return Screened(identified(records) if require_id else dated(records), rejected)
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

@@ -78,7 +78,7 @@ def upsert_records(
     """
     target.create()
     stored = target.read()
-    accepted, rejected = screen_records(records).requiring_id()
+    accepted, rejected = screen_records(records, require_id=True)
     publish_parquet(rejected, f"{quarantine}/records")
     _set_aside_keyless(stored, f"{quarantine}/stored")
 

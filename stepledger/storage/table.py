@@ -46,8 +46,8 @@ class Table:
     """A table in a folder.
 
     ``partition`` gives each row a whole number; partitions can be read and replaced on their
-    own. ``sort_by`` orders the rows in each file. A write can leave *marks*, such as the number
-    of a micro-batch, which commit with its rows and so tell a retry whether it is still due.
+    own. ``sort_by`` orders the rows in each file. An append can leave *marks*, such as the stamp
+    of its run, which commit with its rows and so tell the next run how far the last one got.
     """
 
     def __init__(
@@ -74,12 +74,15 @@ class Table:
         if set(self._root.names()) - {_COMMITS}:
             raise StorageError(f"{self._root.uri} holds files but is not a table")
         adopted = [Location(self.spark, adopt).uri] if adopt else []
+        if adopt and (lacking := set(schema.names) - set(self.spark.read.parquet(adopt).columns)):
+            raise StorageError(f"{adopt} lacks the columns {', '.join(sorted(lacking))}")
         self._commit(_Commit(0, schema.toNullable().jsonValue(), adopted, {}, {}))
 
     def read(self, partitions: Container[int] | None = None) -> DataFrame:
         """The rows of some partitions, or of all; later writes do not change the returned frame."""
         head = self._head()
-        return self._scan(head, head.adopted + self._paths(head.within(partitions)))
+        rows = self._scan(head, self._paths(head.within(partitions)))
+        return rows.unionByName(self._scan(head, head.adopted)) if head.adopted else rows
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""

@@ -22,11 +22,11 @@ def daily_deltas(records: DataFrame, sink: StreamSink) -> StreamJob:
     spark = records.sparkSession
     day_schema = day_to_day_deltas(identified(records), *ARRIVAL_ORDER).schema
     days = KeyedTable(spark, sink.table("days"), day_schema, DAY_KEY)
-    rejected_schema = screen_records(records).requiring_id().rejected.schema
+    rejected_schema = screen_records(records).rejected.schema
     set_aside = BatchTable(spark, sink.table("rejected"), rejected_schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived, rejected = screen_records(batch).requiring_id()
+        arrived, rejected = screen_records(batch, require_id=True)
         set_aside.append(rejected, batch_id)
         stored = days.read(before=batch_id, among=batch.select("id").distinct())
         days.upsert(_revised_days(stored, arrived), batch_id)

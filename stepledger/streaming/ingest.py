@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,5 +96,14 @@ def drop_redeliveries(records: DataFrame, sink: StreamSink) -> StreamJob:
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
-    """The stream without redeliveries. Its state is one key per record, spread evenly."""
-    return records.dropDuplicates(["record_id"])
+    """The stream without redeliveries. Its state is one key per record.
+
+    Spark would shuffle every copy to the task that holds its key, so each task first drops the
+    copies that it sees close together. That takes the weight out of a storm of redeliveries.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch.column("record_id").to_numpy(), return_index=True)[1])
+
+    return records.mapInArrow(thin_out, records.schema).dropDuplicates(["record_id"])

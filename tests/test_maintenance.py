@@ -103,6 +103,15 @@ def test_export_of_a_catalog_table_replaces_the_earlier_copy(spark, tmp_path, ta
     assert [path.name for path in output.glob("current/*=*")] == ["date_for=2016-04-01"]
 
 
+def test_an_export_can_start_a_new_warehouse(spark, tmp_path, target):
+    export.export_warehouse(spark, target, str(tmp_path / "copy"))
+    restored = Warehouse(spark, str(tmp_path / "restored"), current_folder(str(tmp_path / "copy")))
+    restored.create()
+    restored.append(stored_frame(spark, [APRIL]))
+    assert_same_rows(restored.read(), [*STORED, APRIL])
+    assert restored.newest_date() == day(2)
+
+
 def test_export_publishes_nothing_if_the_source_changes_meanwhile(spark, tmp_path, target):
     shifting = target.read().withColumn("total_distance_diff", F.now().cast("double"))
     with pytest.raises(ControlTotalsDiffer):

@@ -81,6 +81,12 @@ def test_adopted_data_is_never_changed(spark, tmp_path):
     assert table.read().count() == 1 and sorted(Path(tmp_path / "old").iterdir()) == before
 
 
+def test_data_with_other_columns_is_not_adopted(spark, tmp_path):
+    spark.range(3).toDF("other").write.parquet(str(tmp_path / "old"))
+    with pytest.raises(StorageError, match="lacks the columns id"):
+        Table(spark, str(tmp_path / "new")).create(spark.range(0).schema, str(tmp_path / "old"))
+
+
 def test_run_stamps_are_never_used_twice(spark, tmp_path):
     archive, started = RunArchive(spark, str(tmp_path)), datetime(2016, 5, 9, 23, 59, 59)
     assert archive.new_stamp(started) == "20160509_235959"
