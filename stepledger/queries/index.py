@@ -20,10 +20,12 @@ from stepledger.queries import (
     streams,
 )
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _MODULES = (loads, files, records, series, dashboard, population, streams, estimates, models, steps)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: query

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from stepledger.queries.index import Query
 from tests.support.awkward import write_awkward_dataset
 from tests.support.builders import write_dataset
 
 # Tests run many tiny jobs, whose time goes into planning and compiling.
 _QUICK_START = {
+    "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
@@ -65,3 +70,28 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three datasets in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def all_results(
+    spark: SparkSession, sample_dir: str, awkward_dir: str, empty_dir: str
+) -> Callable[[Query], dict[str, Future[DataFrame]]]:
+    """Run a query on the three datasets side by side, once, since small jobs leave cores idle."""
+
+    def compute(query: Query, folder: str) -> DataFrame:
+        result = query(spark, folder)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    @cache
+    def run(query: Query) -> dict[str, Future[DataFrame]]:
+        with ThreadPoolExecutor() as pool:
+            folders = (sample_dir, awkward_dir, empty_dir)
+            return {folder: pool.submit(compute, query, folder) for folder in folders}
+
+    return run
+
+
+@pytest.fixture
+def result_of(all_results: Callable, data_dir: str) -> Callable[[Query], DataFrame]:
+    """A query's result on the dataset whose turn it is."""
+    return lambda query: all_results(query)[data_dir].result()

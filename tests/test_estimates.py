@@ -20,10 +20,10 @@ def many_people(spark, count):
     return people.withColumn("id", F.col("id").cast("bigint")).repartition(8)
 
 
-def test_active_people_are_within_five_percent(spark, data_dir):
+def test_active_people_are_within_five_percent(result_of, data_dir):
     sql = f"SELECT date_for, list(DISTINCT id) FROM {DATED} WHERE id IS NOT NULL GROUP BY ALL"
     people = dict(duckdb_on(data_dir).sql(sql).fetchall())
-    rows = rows_of(estimates.approx_active_people(spark, data_dir))
+    rows = rows_of(result_of(estimates.approx_active_people))
     assert sorted(row[0] for row in rows) == sorted(people)
     for last, *counts in rows:
         for length, estimate in zip((1, 7, 28), counts, strict=True):
@@ -37,12 +37,12 @@ def test_active_people_beyond_the_exact_range_of_the_sketch(spark):
     assert abs(row.people_28 - 200_000) <= 0.03 * 200_000
 
 
-def test_quantiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
+def test_quantiles_are_values_within_one_percent_of_their_rank(result_of, data_dir):
     sql = f"""
         SELECT date_trunc('week', date_for)::DATE, measure, list(cell ORDER BY cell)
         FROM {DATED} UNPIVOT (cell FOR measure IN ({", ".join(TOTALS)})) GROUP BY ALL"""
     groups = {(week, name): cells for week, name, cells in duckdb_on(data_dir).sql(sql).fetchall()}
-    rows = rows_of(estimates.approx_measure_quantiles(spark, data_dir))
+    rows = rows_of(result_of(estimates.approx_measure_quantiles))
     assert sorted(row[:3] for row in rows) == sorted((*k, len(v)) for k, v in groups.items())
     for week, name, count, *bands in rows:
         for fraction, band in zip((0.05, 0.25, 0.5, 0.75, 0.95), bands, strict=True):
@@ -52,12 +52,12 @@ def test_quantiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
             assert below <= (fraction + 0.01) * count and up_to >= (fraction - 0.01) * count
 
 
-def test_shared_accounts_are_found_with_exact_counts(spark, data_dir):
+def test_shared_accounts_are_found_with_exact_counts(result_of, data_dir):
     sql = """
         SELECT id, count(*) FROM activity_records WHERE id IS NOT NULL GROUP BY id
         HAVING 100 * count(*) >= (SELECT count(id) FROM activity_records)"""
     expected = duckdb_on(data_dir).sql(sql).fetchall()
-    assert_same_rows(estimates.approx_shared_accounts(spark, data_dir), expected)
+    assert_same_rows(result_of(estimates.approx_shared_accounts), expected)
 
 
 def test_an_account_of_exactly_one_percent_among_many_small_ones(spark):
@@ -68,8 +68,8 @@ def test_an_account_of_exactly_one_percent_among_many_small_ones(spark):
     assert rows_of(sketches.shared_accounts(records)) == [(-1, 1000)]
 
 
-def test_the_sample_holds_whole_series(spark, data_dir):
-    rows = rows_of(estimates.sample_people(spark, data_dir))
+def test_the_sample_holds_whole_series(result_of, data_dir):
+    rows = rows_of(result_of(estimates.sample_people))
     chosen = {row[1] for row in rows}
     sql = f"SELECT record_id, id, activity_date, {MEASURES} FROM activity_records"
     assert None not in chosen

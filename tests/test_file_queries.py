@@ -48,15 +48,15 @@ def without_invalid_bytes(file):
     return file["file_bytes"].decode("utf-8", "ignore").encode()
 
 
-def test_ingest_landing_tree(spark, data_dir):
+def test_ingest_landing_tree(result_of, data_dir):
     expected = [
         (file["file_path"], len(file["file_bytes"]), hashlib.sha256(file["file_bytes"]).hexdigest())
         for file in table(data_dir, "landing_files")
     ]
-    assert_same_rows(files.ingest_landing_tree(spark, data_dir), expected)
+    assert_same_rows(result_of(files.ingest_landing_tree), expected)
 
 
-def test_resent_exports(spark, data_dir):
+def test_resent_exports(result_of, data_dir):
     paths = defaultdict(list)
     for file in table(data_dir, "landing_files"):
         if file["file_bytes"] and dict(by_hand.exports([file])):
@@ -66,17 +66,17 @@ def test_resent_exports(spark, data_dir):
         for content, under in paths.items()
         if len(under) > 1
     ]
-    assert_same_rows(files.resent_exports(spark, data_dir), expected)
+    assert_same_rows(result_of(files.resent_exports), expected)
 
 
-def test_incremental_load(spark, data_dir):
+def test_incremental_load(result_of, data_dir):
     newest = newest_stored(data_dir)
     used = [r for r in by_hand.sound(export_objects(data_dir)) if r[1] >= (newest or START_DATE)]
     expected = [row for row in by_hand.changes(used) if row[1] != newest]
-    assert_same_rows(loads.incremental_load(spark, data_dir), by_hand.with_text_id(expected))
+    assert_same_rows(result_of(loads.incremental_load), by_hand.with_text_id(expected))
 
 
-def test_extract_new_records(spark, data_dir):
+def test_extract_new_records(result_of, data_dir):
     watermark = newest_stored(data_dir) or START_DATE
     expected = [
         (person, record["ActivityDate"], *measures)
@@ -84,24 +84,24 @@ def test_extract_new_records(spark, data_dir):
         for person, day, *measures in by_hand.sound([record])
         if day >= watermark
     ]
-    assert_same_rows(files.extract_new_records(spark, data_dir), expected)
+    assert_same_rows(result_of(files.extract_new_records), expected)
 
 
-def test_transform_handoff_files(spark, data_dir):
+def test_transform_handoff_files(result_of, data_dir):
     expected = by_hand.changes(by_hand.sound(handoff_objects(data_dir)))
-    assert_same_rows(files.transform_handoff_files(spark, data_dir), expected)
+    assert_same_rows(result_of(files.transform_handoff_files), expected)
 
 
-def test_activity_profile(spark, data_dir):
+def test_activity_profile(result_of, data_dir):
     def shares(minutes):
         total = 0 if None in minutes else sum(minutes)
         return [part / total * 100 if total else 0.0 for part in minutes]
 
     expected = [(*row[:2], *shares(row[5:])) for row in by_hand.sound(handoff_objects(data_dir))]
-    assert_same_rows(files.activity_profile(spark, data_dir), expected)
+    assert_same_rows(result_of(files.activity_profile), expected)
 
 
-def test_source_file_gate(spark, data_dir):
+def test_source_file_gate(result_of, data_dir):
     watermark = newest_stored(data_dir) or START_DATE
 
     def gate(objects):
@@ -115,10 +115,10 @@ def test_source_file_gate(spark, data_dir):
 
     exports = by_hand.exports(table(data_dir, "landing_files"))
     expected = [(path, *gate(objects)) for path, objects in exports]
-    assert_same_rows(files.source_file_gate(spark, data_dir), expected)
+    assert_same_rows(result_of(files.source_file_gate), expected)
 
 
-def test_recover_invalid_utf8(spark, data_dir):
+def test_recover_invalid_utf8(result_of, data_dir):
     expected = []
     for file in table(data_dir, "landing_files"):
         clean = without_invalid_bytes(file)
@@ -126,10 +126,10 @@ def test_recover_invalid_utf8(spark, data_dir):
         if dropped and file["file_path"].endswith(".json"):
             count = None if objects is None else len(objects)
             expected.append((file["file_path"], dropped, hashlib.sha256(clean).hexdigest(), count))
-    assert_same_rows(files.recover_invalid_utf8(spark, data_dir), expected)
+    assert_same_rows(result_of(files.recover_invalid_utf8), expected)
 
 
-def test_json_union_schema(spark, data_dir):
+def test_json_union_schema(result_of, data_dir):
     objects, paths, kinds = 0, defaultdict(set), defaultdict(Counter)
     for file in table(data_dir, "landing_files"):
         if not file["file_path"].endswith(".json"):
@@ -144,10 +144,10 @@ def test_json_union_schema(spark, data_dir):
         + (seen[type(None)], seen[by_hand.Number], seen[str], seen[bool] + seen[list] + seen[dict])
         for key, seen in kinds.items()
     ]
-    assert_same_rows(files.json_union_schema(spark, data_dir), expected)
+    assert_same_rows(result_of(files.json_union_schema), expected)
 
 
-def test_csv_inferred_schema(spark, data_dir):
+def test_csv_inferred_schema(result_of, data_dir):
     expected = []
     for file in table(data_dir, "handoff_files"):
         header, *rows = by_hand.csv_rows(file["file_text"]) or [[]]
@@ -155,25 +155,25 @@ def test_csv_inferred_schema(spark, data_dir):
             cells = [row[at] for row in rows if at < len(row) and row[at]]
             counts = (len(cells), len(rows) - len(cells))
             expected.append((file["file_path"], at + 1, name, by_hand.cell_type(cells), *counts))
-    assert_same_rows(files.csv_inferred_schema(spark, data_dir), expected)
+    assert_same_rows(result_of(files.csv_inferred_schema), expected)
 
 
-def test_validate_json_lines(spark, data_dir):
+def test_validate_json_lines(result_of, data_dir):
     expected = []
     for line in table(data_dir, "activity_lines"):
         status, values = by_hand.check(by_hand.strict_json(line["payload"]))
         expected.append((line["line_id"], status, *values))
-    assert_same_rows(files.validate_json_lines(spark, data_dir), expected)
+    assert_same_rows(result_of(files.validate_json_lines), expected)
 
 
-def test_resume_interrupted_load(spark, data_dir):
+def test_resume_interrupted_load(result_of, data_dir):
     texts = (file["file_text"] for file in table(data_dir, "run_archives"))
     archived = Counter(row for text in texts for row in by_hand.archived_rows(text) or [])
     expected = (archived - Counter(stored_rows(data_dir))).elements()
-    assert_same_rows(loads.resume_interrupted_load(spark, data_dir), expected)
+    assert_same_rows(result_of(loads.resume_interrupted_load), expected)
 
 
-def test_archive_reconciliation(spark, data_dir):
+def test_archive_reconciliation(result_of, data_dir):
     def started(stamp):
         try:
             return datetime(*map(int, re.fullmatch(r"(....)(..)(..)_(..)(..)(..)", stamp).groups()))
@@ -193,38 +193,38 @@ def test_archive_reconciliation(spark, data_dir):
             + (sum(row not in stored for row in rows), sum(row[:2] in seen for row in rows))
         )
         seen |= {row[:2] for row in rows}
-    assert_same_rows(files.archive_reconciliation(spark, data_dir), expected)
+    assert_same_rows(result_of(files.archive_reconciliation), expected)
 
 
-def test_stream_export_ingest(spark, data_dir):
+def test_stream_export_ingest(result_of, data_dir):
     expected = placed_records(table(data_dir, "landing_files"))
-    assert_same_rows(streams.stream_export_ingest(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_export_ingest), expected)
 
 
-def test_stream_line_quality(spark, data_dir):
+def test_stream_line_quality(result_of, data_dir):
     hours = defaultdict(Counter)
     for line in table(data_dir, "activity_lines"):
         status, _ = by_hand.check(by_hand.strict_json(line["payload"]))
         hours[line["received_at"].replace(minute=0, second=0, microsecond=0)][status] += 1
     statuses = ("malformed", "no_date", "bad_date", "bad_value", "ok")
     expected = [(hour, seen.total(), *(seen[s] for s in statuses)) for hour, seen in hours.items()]
-    assert_same_rows(streams.stream_line_quality(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_line_quality), expected)
 
 
-def test_scan_json_array(spark, data_dir):
+def test_scan_json_array(result_of, data_dir):
     expected = placed_records(table(data_dir, "landing_files"))
-    assert_same_rows(steps.scan_json_array(spark, data_dir), expected)
+    assert_same_rows(result_of(steps.scan_json_array), expected)
 
 
-def test_scan_json_lenient_utf8(spark, data_dir):
+def test_scan_json_lenient_utf8(result_of, data_dir):
     landed = table(data_dir, "landing_files")
     damaged = [file for file in landed if without_invalid_bytes(file) != file["file_bytes"]]
-    assert_same_rows(steps.scan_json_lenient_utf8(spark, data_dir), placed_records(damaged))
+    assert_same_rows(result_of(steps.scan_json_lenient_utf8), placed_records(damaged))
 
 
-def test_scan_json_union_schema(spark, data_dir):
+def test_scan_json_union_schema(result_of, data_dir):
     objects = export_objects(data_dir)
-    wide = steps.scan_json_union_schema(spark, data_dir).toArrow()
+    wide = result_of(steps.scan_json_union_schema).toArrow()
     keys = sorted({key for record in objects for key in record})
     assert sorted(name.rstrip("_") for name in wide.column_names[2:]) == keys
     assert wide.num_rows == len(objects)

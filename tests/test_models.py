@@ -45,12 +45,12 @@ def assert_least_squares(effects, days):
     assert abs(shift.sum()) <= 0.05 * len(days)
 
 
-def test_similar_people_are_the_true_nearest(spark, data_dir):
+def test_similar_people_are_the_true_nearest(result_of, data_dir):
     days = fetch(data_dir, STEP_DAYS)
     weekdays = [value.weekday() for value in days.date_for]
     means = days.assign(weekday=weekdays).groupby(["id", "weekday"]).total_steps.mean()
     profiles = {person: list(own) for person, own in means.groupby("id") if len(own) == 7}
-    assert_same_rows(models.similar_people(spark, data_dir), brute_force_peers(profiles))
+    assert_same_rows(result_of(models.similar_people), brute_force_peers(profiles))
 
 
 @pytest.mark.parametrize("size", [1, 3, 900])
@@ -64,8 +64,8 @@ def test_nearest_neighbours_with_ties_and_a_crowd_of_equal_profiles(spark, size)
     assert_same_rows(nearest_neighbours(frame, 5), brute_force_peers(profiles))
 
 
-def test_ratings_leave_no_mean_residual(spark, data_dir):
-    effects = models.adjusted_step_ratings(spark, data_dir).toPandas()
+def test_ratings_leave_no_mean_residual(result_of, data_dir):
+    effects = result_of(models.adjusted_step_ratings).toPandas()
     assert_least_squares(effects, fetch(data_dir, STEP_DAYS))
 
 
@@ -130,7 +130,7 @@ def test_calorie_model_with_collinear_features_or_no_history(spark, tmp_path):
     assert [row.expected_calories for row in untaught.collect()] == [None] * 6
 
 
-def test_forecast_has_a_week_for_each_active_person(spark, data_dir):
+def test_forecast_has_a_week_for_each_active_person(result_of, data_dir):
     days = fetch(data_dir, STEP_DAYS)
     expected = [
         (person, date(2016, 9, 19 + ahead), own.total_steps.mean())
@@ -138,7 +138,7 @@ def test_forecast_has_a_week_for_each_active_person(spark, data_dir):
         if len(own) >= 14 and own.date_for.max() >= date(2016, 9, 12)
         for ahead in range(7)
     ]
-    rows = rows_of(models.steps_forecast(spark, data_dir))
+    rows = rows_of(result_of(models.steps_forecast))
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= row[3] < math.inf for row in rows)
 
@@ -155,10 +155,10 @@ def test_forecast_beats_the_mean_without_seeing_the_future(spark, sample_dir):
     assert_same_rows(forecast.forecast_steps(past, last_known), rows_of(result))
 
 
-def test_dropout_risk_covers_the_recently_active(spark, data_dir):
+def test_dropout_risk_covers_the_recently_active(result_of, data_dir):
     days = fetch(data_dir, PERSON_DAYS)
     recent = days[days.date_for.between(date(2016, 8, 1), date(2016, 8, 28))]
-    rows = rows_of(models.dropout_risk(spark, data_dir))
+    rows = rows_of(result_of(models.dropout_risk))
     assert_same_rows([row[:2] for row in rows], recent.groupby("id").size().items())
     assert all(0 <= risk <= 1 for _, _, risk in rows)
 
@@ -176,13 +176,13 @@ def test_dropout_risk_ranks_leavers_first_without_seeing_the_future(spark, sampl
     assert_same_rows(models.dropout_risk(spark, sample_dir), rows_of(result))
 
 
-def test_imputation_covers_missing_and_held_out_days(spark, data_dir):
+def test_imputation_covers_missing_and_held_out_days(result_of, data_dir):
     expected = [
         (row.id, row.date_for, pd.notna(row.total_steps))
         for row in fetch(data_dir, PERSON_DAYS).itertuples()
         if pd.isna(row.total_steps) or row.date_for.day % 10 == 0
     ]
-    rows = rows_of(models.impute_missing_steps(spark, data_dir))
+    rows = rows_of(result_of(models.impute_missing_steps))
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= row[3] < math.inf for row in rows)
 
@@ -231,9 +231,9 @@ def test_wear_is_recognised_relative_to_each_person(spark):
     assert [found[99, day(offset)] for offset in range(3)] == ["unknown", "unknown", "unworn"]
 
 
-def test_wear_gives_every_person_day_a_verdict(spark, data_dir):
+def test_wear_gives_every_person_day_a_verdict(result_of, data_dir):
     days = fetch(data_dir, PERSON_DAYS)
-    rows = models.detect_unworn_days(spark, data_dir).collect()
+    rows = result_of(models.detect_unworn_days).collect()
     assert_same_rows([row[:2] for row in rows], zip(days.id, days.date_for))
     assert all(row.wear != "worn" for row in rows if row.total_steps == 0)
     assert all(0 <= row.worn_probability <= 1 for row in rows if row.wear != "unknown")

@@ -39,5 +39,5 @@ STATED_IN_SQL = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(result_of, data_dir, query, sql):
+    assert_matches_sql(result_of(query), sql, data_dir)
