@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stepledger.analytics import dashboard
 from stepledger.analytics.profiles import export_gate
 from stepledger.errors import RejectedInput
 from stepledger.operators.watermarks import LoadMode
@@ -14,13 +15,13 @@ from stepledger.plans import cleaning, handoff, landing, maintenance
 from stepledger.plans.export import export_warehouse
 from stepledger.plans.load import load_exports, load_month_by_month, load_records, read_watermark
 from stepledger.queries.index import all_queries
-from stepledger.schemas import DELIVERY_SCHEMA, LINE_SCHEMA, START_DATE
+from stepledger.schemas import DELIVERY_SCHEMA, LINE_SCHEMA, START_DATE, WAREHOUSE_FIELDS
 from stepledger.sources.exports import is_json, read_exports
 from stepledger.sources.feeds import parquet_feed
 from stepledger.sources.tree import FileTree
 from stepledger.storage.catalog import CatalogWarehouse
 from stepledger.storage.database import DatabaseWarehouse
-from stepledger.storage.outputs import publish_parquet
+from stepledger.storage.outputs import publish_csv, publish_parquet
 from stepledger.storage.warehouse import LoadTarget, Warehouse
 from stepledger.streaming import baselines, deltas, ingest, sessions, totals
 from stepledger.streaming.jobs import StreamSink
@@ -100,10 +101,15 @@ def catch_up(
 
 
 def extract(
-    spark: SparkSession, source: str, target: str, output: str, table: str = DEFAULT_TABLE
+    spark: SparkSession,
+    source: str,
+    target: str,
+    output: str,
+    table: str = DEFAULT_TABLE,
+    start_date: date = START_DATE,
 ) -> None:
     """Write the exports' records from the warehouse's watermark on as a CSV hand-off."""
-    since = read_watermark(_target(spark, target, table)).first().watermark
+    since = read_watermark(_target(spark, target, table), start_date).first().watermark
     handoff.extract(spark, source, output, since)
 
 
@@ -117,6 +123,11 @@ def profile(spark: SparkSession, source: str, output: str) -> None:
     handoff.profile(spark, source, output)
 
 
+def leaderboard(spark: SparkSession, source: str, output: str) -> None:
+    """Write each person's mean steps, distance and calories in a CSV hand-off, by steps."""
+    handoff.rank_people(spark, source, output).orderBy("position").show()
+
+
 def replay(spark: SparkSession, archive: str, target: str, quarantine: str) -> None:
     """Append the rows of result or archive CSV files that the warehouse lacks."""
     result = maintenance.replay_archives(spark, archive, Warehouse(spark, target), quarantine)
@@ -149,6 +160,17 @@ def export(spark: SparkSession, source: str, output: str, table: str = DEFAULT_T
     export_warehouse(spark, _target(spark, source, table), output).orderBy("date_for").show()
 
 
+def listing(spark: SparkSession, target: str, first: date, last: date, output: str) -> None:
+    """Write every person's stored results for a range of dates as CSV, by person and date."""
+    stored = Warehouse(spark, target).read_dates(first, last)
+    publish_csv(dashboard.daily_listing(stored, first, last), output, WAREHOUSE_FIELDS)
+
+
+def trend(spark: SparkSession, target: str, person: str, output: str) -> None:
+    """Write one person's calories and distance over time."""
+    publish_parquet(dashboard.person_trend(Warehouse(spark, target).read(), person), output).show()
+
+
 def gate(spark: SparkSession, source: str, output: str, since: date = START_DATE) -> None:
     """Report whether a strict load would refuse each export, find nothing new or load it."""
     verdicts = publish_parquet(export_gate(read_exports(spark, source), since), output)
@@ -216,8 +238,12 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 COMMANDS = (
-    *(ingest_tree, create, watermark, load, load_typed, catch_up, extract, transform, profile),
-    *(replay, backfill, upsert, repair, export, gate, recover, validate, screen, stream, query),
+    *(create, watermark, load, load_typed, catch_up),
+    *(ingest_tree, extract, transform, replay),
+    *(backfill, upsert, repair, export),
+    *(profile, leaderboard, listing, trend),
+    *(gate, recover, validate, screen),
+    *(stream, query),
 )
 
 

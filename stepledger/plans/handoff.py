@@ -1,4 +1,4 @@
-"""The load as separate tasks that pass CSV to each other: extract, transform and profile."""
+"""The task that writes a CSV hand-off, and the tasks that work from one."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stepledger.functions.columns import row_in_partition
 from stepledger.functions.csv_text import csv_line
 from stepledger.functions.json_text import ALL_KEYS
+from stepledger.operators.averages import leaderboard
 from stepledger.operators.deltas import daily_deltas
 from stepledger.operators.records import keep_evidence, split_by_status
 from stepledger.operators.shares import activity_profile
@@ -68,6 +69,11 @@ def profile(spark: SparkSession, handoff: str, output: str) -> Profile:
     )
 
 
+def rank_people(spark: SparkSession, handoff: str, output: str) -> DataFrame:
+    """Replace ``output`` with each person's averages and position by steps, and read them back."""
+    return publish_parquet(leaderboard(_sound_records(spark, handoff, output)), output)
+
+
 def _sound_records(spark: SparkSession, handoff: str, output: str) -> DataFrame:
     """Parse the hand-off once, and set its unsound records aside under the output."""
     checked = materialize(keep_evidence(handoff_records(read_csv_files(spark, handoff))))

@@ -7,8 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stepledger.schemas import WAREHOUSE_FIELDS, WAREHOUSE_SCHEMA
+from stepledger.session import no_rows
 from stepledger.storage.location import Location
 from stepledger.storage.outputs import REJECTED, STAGING, read_csv, write_csv
 
@@ -66,7 +68,7 @@ class RunArchive:
         """The batches of all published runs, each row with its ``run_stamp``."""
         runs = [self.read(stamp).withColumn("run_stamp", F.lit(stamp)) for stamp in self.stamps()]
         if not runs:
-            return self.spark.createDataFrame([], f"{WAREHOUSE_SCHEMA}, run_stamp string")
+            return no_rows(self.spark, StructType.fromDDL(f"{WAREHOUSE_SCHEMA}, run_stamp string"))
         return reduce(DataFrame.union, runs)
 
     def read_rejected(self, stamp: str) -> DataFrame:

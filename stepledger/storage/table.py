@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stepledger.errors import StorageError
+from stepledger.session import no_rows
 from stepledger.storage.location import Location
 
 _COMMITS = "_commits"
@@ -132,8 +133,10 @@ class Table:
         return [f"{self._root.uri}/{folder}" for folder in sorted(folders)]
 
     def _scan(self, head: _Commit, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(StructType.fromJson(head.schema)).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        schema = StructType.fromJson(head.schema)
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _commit_file(self, version: int) -> Location:
         return self._root / f"{_COMMITS}/{version:010d}.json"

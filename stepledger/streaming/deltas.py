@@ -28,7 +28,8 @@ def daily_deltas(records: DataFrame, sink: StreamSink) -> StreamJob:
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived, rejected = screen_records(batch, require_id=True)
         set_aside.append(rejected, batch_id)
-        stored = days.read(before=batch_id, among=batch.select("id").distinct())
+        people = batch.select("id").distinct()
+        stored = days.current(days.read_with_batch(before=batch_id).join(people, "id", "left_semi"))
         days.upsert(_revised_days(stored, arrived), batch_id)
 
     return StreamJob(

@@ -37,11 +37,21 @@ class SpanTable(KeyedTable):
             F.collect_set("date_for").alias("days"),
         )
         with cached(slots.drop("slot")) as arrived:
-            stored = self.read(before=batch_id, among=arrived.select("id"))
-            stored = stored.withColumn("stored_as", F.col("first"))
+            stored = self._within_reach(arrived, batch_id).withColumn("stored_as", F.col("first"))
             spans = stored.unionByName(arrived, allowMissingColumns=True)
             self.upsert(self._changes(spans), batch_id)
 
+    def _within_reach(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The stored spans that the arrivals might touch. The scan skips files of older ones.
+
+        A span's end never moves back, so if one of its versions is in reach, its newest is too.
+        """
+        earliest = arrived.agg((F.min("first") - self._gap).cast("string")).first()[0]
+        recent = self.read_with_batch(before=batch_id).where(
+            F.col("last") >= F.lit(earliest).cast("timestamp_ntz")
+        )
+        return self.current(recent.join(arrived, "id", "left_semi"))
+
     def _changes(self, spans: DataFrame) -> DataFrame:
         """Join the spans that touch. A grown span is upserted, and those it swallowed retracted."""
         in_order = Window.partitionBy("id").orderBy("first")

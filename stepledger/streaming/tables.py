@@ -58,12 +58,13 @@ class KeyedTable(BatchTable):
         super().__init__(spark, root, StructType(list(schema)).add(RETRACTED, "boolean"))
         self._keys = list(keys)
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch. ``among`` narrows them by some key columns."""
-        rows = self.read_with_batch(before)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        return self._condense(rows).where(~F.col(RETRACTED)).drop("batch", RETRACTED)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before a given batch."""
+        return self.current(self.read_with_batch(before))
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The current rows among some of ``read_with_batch``, which must hold each key's newest."""
+        return self._condense(versions).where(~F.col(RETRACTED)).drop("batch", RETRACTED)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the rows of their keys. A row whose ``is_retracted`` is true removes its key."""

@@ -35,6 +35,12 @@ def test_one_load_and_the_separate_tasks_store_the_same_rows(spark, tmp_path, ru
     one, two = (Warehouse(spark, str(tmp_path / name)).read() for name in ("one", "two"))
     assert_same_rows(one, rows_of(two))
 
+    assert "4.667" in run("leaderboard --source @handoff --output @averages")
+    assert "2016-04-02" in run("trend --target @one --person 1 --output @trend")
+    run("listing --target @one --first 2016-04-03 --last 2016-05-12 --output @listing")
+    (part,) = (tmp_path / "listing" / "current").glob("*.csv")
+    assert part.read_text().splitlines()[1:] == ["1,2016-04-03,9,0.0,0,5,0.0,0"]
+
 
 def test_maintaining_an_adopted_table(run):
     records = "--records %activity_records.parquet --target @days"
@@ -55,6 +61,7 @@ def test_maintaining_an_adopted_table(run):
         ("screen --records %activity_records.parquet --output @out --quarantine @bad", "no_id"),
         ("stream --job export-ingest --source @raw --output @out", "2016-04-03"),
         ("stream --job person-averages --source %activity_records.parquet --output @out", "42073"),
+        ("watermark --target catalog --table fresh_days", "03/24/2016"),
         ("query --name high_watermark --data %", "06/04/2016"),
     ],
 )
