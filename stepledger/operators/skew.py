@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepledger.session import shuffle_width
+from stepledger.session import core_count, shuffle_width
 
 # Data is thought of as equal shares, a few per task. A key is heavy if it fills a share.
 SAMPLED_PER_SHARE = 16
@@ -64,7 +64,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     chunks = rows.where(count > 0).withColumn("done", F.explode(starts))
     size = F.least(count - done, F.lit(_COPIES_PER_CHUNK)).cast("int")
     return (
-        chunks.repartition(shuffle_width(rows.sparkSession), *chunks.columns)
+        chunks.repartition(core_count(rows.sparkSession), *chunks.columns)
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), size)))
         .drop(times, "done", "copy")
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stepledger.session import core_count, default_settings, is_single_machine
+from stepledger.storage.scratch import scratch_scope
 from stepledger.streaming.tables import KeyedTable
 
 # State grows with the number of records or people, so by default it lives on disk, not the heap.
@@ -66,7 +66,12 @@ class StreamSink:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch to a function. After a stop, the last one may come again."""
-        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle))
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_id)
+
+        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(run))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True}
@@ -78,16 +83,6 @@ class StreamSink:
             return writer.start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows while they are read several times."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     """On one machine, a state store per core is enough; Spark would open two hundred."""
     if not is_single_machine(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stepledger.functions.dates import seconds_since_year_one
-from stepledger.streaming.jobs import cached
+from stepledger.storage.scratch import materialize
 from stepledger.streaming.tables import RETRACTED, KeyedTable
 
 _SCHEMA = "id bigint, first timestamp_ntz, last timestamp_ntz, records bigint, days array<date>"
@@ -36,10 +36,9 @@ class SpanTable(KeyedTable):
             F.count("*").alias("records"),
             F.collect_set("date_for").alias("days"),
         )
-        with cached(slots.drop("slot")) as arrived:
-            stored = self._within_reach(arrived, batch_id).withColumn("stored_as", F.col("first"))
-            spans = stored.unionByName(arrived, allowMissingColumns=True)
-            self.upsert(self._changes(spans), batch_id)
+        arrived = materialize(slots.drop("slot"))
+        stored = self._within_reach(arrived, batch_id).withColumn("stored_as", F.col("first"))
+        self.upsert(self._changes(arrived.unionByName(stored, allowMissingColumns=True)), batch_id)
 
     def _within_reach(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The stored spans that the arrivals might touch. The scan skips files of older ones.
