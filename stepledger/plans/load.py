@@ -56,13 +56,13 @@ def load_exports(
     """Load the JSON exports under the folder ``source``.
 
     Unreadable files and unsound records are set aside with the run's archive. With ``strict``
-    they stop the load before it archives or appends anything. Exports that earlier runs found to
-    end before the watermark are not read again, unless the mode looks further back.
+    they stop the load before it writes anything. Exports that earlier runs found to end before
+    the watermark are not read again, unless the mode looks further back.
     """
     tree = FileTree.scan(spark, source).where(is_export())
-    target.create()
     index = ExportIndex(spark, f"{archive}/{INDEX}")
-    if mode in (LoadMode.OVERLAP, LoadMode.KEEP_BOUNDARY):
+    if index.exists() and mode in (LoadMode.OVERLAP, LoadMode.KEEP_BOUNDARY):
+        target.create()
         tree = index.due(tree, target.newest_date())
     checked = materialize(keep_evidence(export_records(parse_tree(tree))))
     screened = split_by_status(checked)

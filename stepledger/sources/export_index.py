@@ -25,6 +25,10 @@ class ExportIndex:
         reader = spark.read.schema(f"{LISTING_SCHEMA}, newest date")
         self._entries = reader.parquet(current.uri) if current.exists() else None
 
+    def exists(self) -> bool:
+        """Whether an earlier load has left an index."""
+        return self._entries is not None
+
     def due(self, tree: FileTree, watermark: date | None) -> FileTree:
         """The exports that are new, have changed, or reach the watermark."""
         if self._entries is None or watermark is None:

@@ -35,6 +35,8 @@ def test_one_load_and_the_separate_tasks_store_the_same_rows(spark, tmp_path, ru
     one, two = (Warehouse(spark, str(tmp_path / name)).read() for name in ("one", "two"))
     assert_same_rows(one, rows_of(two))
 
+    run("profile --source @handoff --output @profile")
+    assert spark.read.csv(str(tmp_path / "profile/shares/current"), header=True).count() == 3
     assert "4.667" in run("leaderboard --source @handoff --output @averages")
     assert "2016-04-02" in run("trend --target @one --person 1 --output @trend")
     run("listing --target @one --first 2016-04-03 --last 2016-05-12 --output @listing")
@@ -42,6 +44,14 @@ def test_one_load_and_the_separate_tasks_store_the_same_rows(spark, tmp_path, ru
     assert part.read_text().splitlines()[1:] == ["1,2016-04-03,9,0.0,0,5,0.0,0"]
 
 
+def test_catching_up_and_streaming_against_the_warehouse(run):
+    records = "%activity_records.parquet"
+    run(f"catch-up --records {records} --target @days --archive @archive")
+    assert "12/31/2016" in run("watermark --target @days")
+    job = f"stream --job baseline-alerts --source {records} --output @alerts --target @days"
+    assert "baseline_steps" in run(job)
+
+
 def test_maintaining_an_adopted_table(run):
     records = "--records %activity_records.parquet --target @days"
     run("create --target @days --starting-from %warehouse_days.parquet")
@@ -61,6 +71,7 @@ def test_maintaining_an_adopted_table(run):
         ("screen --records %activity_records.parquet --output @out --quarantine @bad", "no_id"),
         ("stream --job export-ingest --source @raw --output @out", "2016-04-03"),
         ("stream --job person-averages --source %activity_records.parquet --output @out", "42073"),
+        ("stream --job line-quality --source %activity_lines.parquet --output @out", "02:00:00"),
         ("watermark --target catalog --table fresh_days", "03/24/2016"),
         ("query --name high_watermark --data %", "06/04/2016"),
     ],
