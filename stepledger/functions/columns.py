@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,6 +19,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` or its lambdas read it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, or if there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

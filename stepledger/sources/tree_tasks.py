@@ -33,7 +33,7 @@ _LONGEST_SEPARATOR = 256
 
 def walk(root: str, skip: str | None, folders_per_task: int, batches: Batches) -> Batches:
     """List the given folders and a bounded number below them; hand the other folders back."""
-    files, base = _open_root(root)
+    files, base = open_root(root)
 
     def entries() -> Iterator[tuple]:
         folders = deque(path for (path,) in _rows(batches))
@@ -56,7 +56,7 @@ def walk(root: str, skip: str | None, folders_per_task: int, batches: Batches) -
 
 def read_whole(root: str, batches: Batches) -> Batches:
     """The bytes of each given file."""
-    files, base = _open_root(root)
+    files, base = open_root(root)
 
     def contents() -> Iterator[tuple]:
         for (path,) in _rows(batches):
@@ -68,7 +68,7 @@ def read_whole(root: str, batches: Batches) -> Batches:
 
 def read_pieces(root: str, cut: Cut, batches: Batches) -> Batches:
     """For each given byte range, the self-contained piece that ``cut`` takes from its file."""
-    files, base = _open_root(root)
+    files, base = open_root(root)
 
     def pieces() -> Iterator[tuple]:
         for path, start, end in _rows(batches):
@@ -111,14 +111,14 @@ def json_piece(file: pa.NativeFile, start: int, end: int) -> bytes | None:
 
 def write(root: str, batches: Batches) -> Batches:
     """Store the given bytes under the given paths."""
-    files, base = _open_root(root)
+    files, base = open_root(root)
     return _receipts(_store(files, base, path, [content]) for path, content in _rows(batches))
 
 
 def copy(source: str, destination: str, batches: Batches) -> Batches:
     """Stream the given files from one tree to the same paths in another."""
-    source_files, source_base = _open_root(source)
-    files, base = _open_root(destination)
+    source_files, source_base = open_root(source)
+    files, base = open_root(destination)
 
     def chunks(path: str) -> Iterator[bytes]:
         with source_files.open_input_file(f"{source_base}/{path}") as file:
@@ -151,7 +151,7 @@ def _next_boundary(file: pa.NativeFile, offset: int, separator: re.Pattern) -> i
     return size
 
 
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
+def open_root(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path behind a Hadoop URI."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":

@@ -16,15 +16,19 @@ from stepledger.storage.location import TemporaryFolder
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+def scratch_folder(spark: SparkSession, label: str, *, lasting: bool = False) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir``.
+
+    It is freed with the surrounding ``scratch_scope``. Without one, or if it is ``lasting``, it
+    stays until the application ends.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_single_machine(spark):
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file:{tempfile.gettempdir()}"
     folder = TemporaryFolder(spark, shared, f"stepledger-{label}")
-    if (scope := _scope.get(None)) is not None:
+    if not lasting and (scope := _scope.get(None)) is not None:
         scope.callback(folder.discard)
     return folder.uri
 
@@ -37,9 +41,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into scratch Parquet and read them from there."""
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Compute the rows once into scratch Parquet and read them from there.
+
+    Very large rows need ``rows_per_file``, because a reader holds thousands of rows at a time.
+    """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
