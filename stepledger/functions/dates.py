@@ -10,6 +10,7 @@ WATERMARK_FORMAT = "MM/dd/yyyy"
 RUN_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 LOAD_DATE_FORMAT = "yyyy-MM-dd"
 
+_EPOCH = "1970-01-01"
 _YEAR = "(?!0000)[0-9]{4}"
 _ACTIVITY_DATE = rf"\A[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}\z"
 _LOAD_DATE = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
@@ -74,6 +75,12 @@ def hour_start(moment: Column) -> Column:
     return midnight + F.make_dt_interval(F.lit(0), F.hour(moment))
 
 
-def seconds_since_year_one(moment: Column) -> Column:
-    """A zoneless time as a count of whole seconds."""
-    return (moment - F.lit("0001-01-01").cast("timestamp_ntz")).cast("bigint")
+def to_microseconds(moment: Column) -> Column:
+    """A zoneless time as a count of microseconds since 1970."""
+    seconds = (moment - F.lit(_EPOCH).cast("timestamp_ntz")).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_microseconds(count: Column) -> Column:
+    """The zoneless time that ``to_microseconds`` gave a count for."""
+    return F.timestamp_add("MICROSECOND", count, F.lit(_EPOCH).cast("timestamp_ntz"))

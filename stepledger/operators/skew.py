@@ -48,9 +48,15 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     return key_among(keys, (row[0] for row in heavy.collect()))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that has one row per key, salting the keys that are heavy in ``rows``."""
-    salts = F.when(heavy_keys(rows, keys), shuffle_width(rows.sparkSession)).otherwise(1)
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], heavy: Column | None = None
+) -> DataFrame:
+    """Left-join a table that has one row per key, salting the keys that are heavy in ``rows``.
+
+    A stream cannot be sampled, so for one the ``heavy`` keys must be given.
+    """
+    heavy = heavy_keys(rows, keys) if heavy is None else heavy
+    salts = F.when(heavy, shuffle_width(rows.sparkSession)).otherwise(1)
     # The salt is the same when a task is run again, and still spreads exact copies.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

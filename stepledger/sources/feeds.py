@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from stepledger.session import core_count
+from stepledger.session import core_count, is_single_machine, with_defaults
 from stepledger.sources.exports import is_export
 from stepledger.sources.tree import LISTING_SCHEMA, FileTree
 from stepledger.storage.location import Location
@@ -16,6 +18,15 @@ from stepledger.storage.scratch import scratch_scope
 # A backlog is worked off in micro-batches of about this much input per core.
 _BATCH_BYTES_PER_CORE = 64 << 20
 
+# State grows with the number of records or people, so by default it lives on disk, not the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def parquet_feed(
     spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
@@ -25,13 +36,19 @@ def parquet_feed(
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
     folder, _, name = location.uri.rpartition("/")
     watched = f"{folder}/{{{name}}}" if location.is_file() else location.uri
-    reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=batch_bytes or _BATCH_BYTES_PER_CORE * core_count(spark),
-        # A file keeps the time at which it was made, which may be long before it lands.
-        maxFileAge="36500d",
-    )
-    return reader.parquet(watched)
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * core_count(spark)
+    return _reader(spark, schema).option("maxBytesPerTrigger", batch_bytes).parquet(watched)
+
+
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A stream gets a session of its own, so that its defaults never show in the caller's."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # A state store per core is enough there; Spark would open two hundred.
+        defaults["spark.sql.shuffle.partitions"] = str(core_count(spark))
+    reader = with_defaults(spark, defaults).readStream.schema(schema)
+    # A file keeps the time at which it was made, which may be long before it lands.
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 class ExportFeed:
@@ -40,11 +57,13 @@ class ExportFeed:
     Pointed at the tree itself, Spark's file source would list and remember every export in one
     process, and would miss empty ones. Here the executors list the tree and add the new exports
     to a log in ``folder``, which the stream reads. Uploads must appear whole, as by a rename.
+    Each file of the log is one micro-batch, and names exports of about ``batch_bytes`` in all.
     """
 
-    def __init__(self, spark: SparkSession, root: str, folder: str):
+    def __init__(self, spark: SparkSession, root: str, folder: str, batch_bytes: int | None = None):
         self.spark = spark
         self.root = root
+        self._batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * core_count(spark)
         self._notices = Location(spark, folder)
         self._notices.make_folder()
 
@@ -54,12 +73,13 @@ class ExportFeed:
         with scratch_scope():
             landed = FileTree.scan(self.spark, self.root).where(is_export()).listing
             new = landed.join(known.parquet(self._notices.uri), "file_path", "left_anti")
-            if not new.isEmpty():
+            if batches := math.ceil(FileTree.of(self.root, new).weight / self._batch_bytes):
                 name = uuid.uuid4().hex
                 staged = self._notices / STAGING / name
-                new.write.parquet(staged.uri)
+                new.repartition(batches, "file_path").write.parquet(staged.uri)
                 staged.move_to(self._notices / name)
 
     def notices(self) -> DataFrame:
         """The stream of the exports' entries in the tree's listing."""
-        return parquet_feed(self.spark, self._notices.uri, LISTING_SCHEMA)
+        reader = _reader(self.spark, LISTING_SCHEMA).option("maxFilesPerTrigger", 1)
+        return reader.parquet(self._notices.uri)

@@ -4,19 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stepledger.operators.days import loaded_days
 from stepledger.operators.records import having, identified, with_numeric_id
-from stepledger.operators.skew import lookup
+from stepledger.operators.skew import heavy_keys, lookup
 from stepledger.storage.scratch import materialize
+from stepledger.streaming.ingest import first_deliveries
 from stepledger.streaming.jobs import StreamJob, StreamSink
-from stepledger.streaming.tables import BatchTable
-
-_ALERT_SCHEMA = (
-    "record_id bigint, id bigint, date_for date, total_steps int, "
-    "baseline_steps double, direction string"
-)
 
 
 def baseline_alerts(
@@ -24,10 +18,9 @@ def baseline_alerts(
 ) -> StreamJob:
     """Append one alert for each record whose steps are over ``factor`` times off the baseline.
 
-    A baseline is the mean of a person's days in ``stored``, taken when the job starts.
+    A baseline is the mean of a person's days in ``stored``, taken when the job starts. Records
+    are flagged first, so the state that stops a second alert holds only the flagged ones.
     """
-    schema = StructType.fromDDL(_ALERT_SCHEMA)
-    alerts = BatchTable(records.sparkSession, sink.table("alerts"), schema)
     steps, total, days = F.col("total_steps"), F.col("total"), F.col("days")
     baselines = materialize(
         with_numeric_id(
@@ -42,13 +35,10 @@ def baseline_alerts(
         steps * days * factor < total, "low"
     )
 
-    def flag(batch: DataFrame, batch_id: int) -> None:
-        judged = lookup(batch, baselines, ["id"]).withColumns(
-            {"baseline_steps": total / days, "direction": direction}
-        )
-        flagged = having(judged, "direction").select(*schema.names).distinct()
-        raised = alerts.read(before=batch_id)
-        alerts.append(flagged.join(raised, "record_id", "left_anti"), batch_id)
-
     moving = identified(records.where(steps > 0)).select("record_id", "id", "date_for", steps)
-    return StreamJob(sink.for_each_batch(moving, flag), alerts.read)
+    # The accounts that fill the warehouse are the ones that will fill the stream.
+    shared = heavy_keys(with_numeric_id(stored), ["id"])
+    judged = lookup(moving, baselines, ["id"], shared).select(
+        *moving.columns, (total / days).alias("baseline_steps"), direction.alias("direction")
+    )
+    return sink.append(first_deliveries(having(judged, "direction")), "alerts")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepledger.operators.days import ARRIVAL_ORDER, DAY_KEY, by_person, latest_days
-from stepledger.operators.deltas import day_to_day_deltas, fill_measures
-from stepledger.operators.records import identified, screen_records
+from stepledger.functions.dates import to_microseconds
+from stepledger.operators.days import DAY_KEY
+from stepledger.operators.deltas import changes_from, fill_measures
+from stepledger.operators.records import having, screen_records, with_finite_distance
 from stepledger.schemas import TOTALS
+from stepledger.storage.scratch import materialize
+from stepledger.streaming.folds import fold_by_person
+from stepledger.streaming.histories import latest_days, revised_days
 from stepledger.streaming.jobs import StreamJob, StreamSink
 from stepledger.streaming.tables import BatchTable, KeyedTable
 
@@ -16,41 +22,45 @@ from stepledger.streaming.tables import BatchTable, KeyedTable
 def daily_deltas(records: DataFrame, sink: StreamSink) -> StreamJob:
     """Upsert each person-day's latest record with its changes, and revise the day after it.
 
-    The table keeps missing totals as null, and each day's arrival, so that a later batch can tell
-    an older version from a correction. Records without an id or a valid date are set aside.
+    A person's state holds each day's totals and arrival, so that a later batch can tell an older
+    version from a correction. Records without an id or a valid date are set aside.
     """
     spark = records.sparkSession
-    day_schema = day_to_day_deltas(identified(records), *ARRIVAL_ORDER).schema
-    days = KeyedTable(spark, sink.table("days"), day_schema, DAY_KEY)
-    rejected_schema = screen_records(records).rejected.schema
-    set_aside = BatchTable(spark, sink.table("rejected"), rejected_schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived, rejected = screen_records(batch, require_id=True)
-        set_aside.append(rejected, batch_id)
-        people = batch.select("id").distinct()
-        stored = days.current(days.read_with_batch(before=batch_id).join(people, "id", "left_semi"))
-        days.upsert(_revised_days(stored, arrived), batch_id)
-
-    return StreamJob(
-        sink.for_each_batch(records, merge),
-        lambda: fill_measures(days.read()).drop(*ARRIVAL_ORDER),
-        set_aside.read,
+    accepted, rejected = screen_records(records, require_id=True)
+    revised = _revised_days(accepted)
+    days = KeyedTable(spark, sink.table("days"), revised.schema, DAY_KEY)
+    set_aside = BatchTable(spark, sink.table("rejected"), rejected.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        set_aside.append(having(batch, "rejected").select("rejected.*"), batch_id)
+        days.upsert(having(batch, "revised").select("revised.*"), batch_id)
+
+    both = revised.select(F.struct("*").alias("revised")).unionByName(
+        rejected.select(F.struct("*").alias("rejected")), allowMissingColumns=True
     )
+    return StreamJob(sink.for_each_batch(both, store, "update"), days.read, set_aside.read)
 
 
-def _revised_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The days that the arrivals add or replace, and the days that follow these."""
-    columns = (*DAY_KEY, *ARRIVAL_ORDER, *TOTALS)
-    versions = stored.select(*columns, F.lit(True).alias("is_stored")).unionByName(
-        arrived.select(*columns, F.lit(False).alias("is_stored"))
+def _revised_days(records: DataFrame) -> DataFrame:
+    """The days that each micro-batch adds or replaces, and the days that follow these."""
+    versions = with_finite_distance(records).select(
+        "id",
+        F.unix_date("date_for").cast("bigint").alias("day"),
+        to_microseconds(F.col("received_at")).alias("arrival"),
+        "record_id",
+        *(F.col(name).cast("double") for name in TOTALS),
     )
-    # Between a stored day and its redelivery, is_stored decides: nothing has changed.
-    days = latest_days(versions, *ARRIVAL_ORDER, "is_stored", *TOTALS)
-    is_unaffected = F.col("is_stored") & F.lag("is_stored", default=True).over(by_person())
-    return (
-        day_to_day_deltas(days, *ARRIVAL_ORDER, "is_stored")
-        .withColumn("is_unaffected", is_unaffected)
-        .where(~F.col("is_unaffected"))
-        .drop("is_stored", "is_unaffected")
+    totals = ", ".join(f"{name} double, previous_{name} double" for name in TOTALS)
+    revised = fold_by_person(
+        versions, latest_days, partial(revised_days, TOTALS), f"id bigint, day bigint, {totals}"
     )
+
+    def typed(prefix: str) -> list[Column]:
+        kinds = dict(records.dtypes)
+        return [F.col(prefix + name).cast(kinds[name]).alias(name) for name in TOTALS]
+
+    previous = F.struct(*typed("previous_")).alias("previous")
+    day = F.date_from_unix_date(F.col("day").cast("int")).alias("date_for")
+    paired = revised.select("id", day, *typed(""), previous)
+    return fill_measures(changes_from(paired, F.col("previous")))

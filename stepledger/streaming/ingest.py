@@ -49,12 +49,14 @@ class ExportIngest(StreamJob):
         return super().finish()
 
 
-def ingest_exports(spark: SparkSession, root: str, sink: StreamSink) -> ExportIngest:
+def ingest_exports(
+    spark: SparkSession, root: str, sink: StreamSink, batch_bytes: int | None = None
+) -> ExportIngest:
     """Append the typed records of each export that lands under a root, with file and position.
 
     The same write sets unreadable files and unsound records aside, under their ``status``.
     """
-    feed = ExportFeed(spark, root, sink.table("notices"))
+    feed = ExportFeed(spark, root, sink.table("notices"), batch_bytes)
     table = BatchTable(spark, sink.table("records"), StructType.fromDDL(_CHECKED_SCHEMA))
 
     def take_in(notices: DataFrame, batch_id: int) -> None:

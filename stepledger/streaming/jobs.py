@@ -5,22 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stepledger.session import core_count, default_settings, is_single_machine
 from stepledger.storage.scratch import scratch_scope
 from stepledger.streaming.tables import KeyedTable
 
-# State grows with the number of records or people, so by default it lives on disk, not the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -58,7 +48,7 @@ class StreamSink:
         return StreamJob(query, lambda: reader.parquet(self.table(name)))
 
     def upsert(self, groups: DataFrame, name: str, keys: Sequence[str]) -> StreamJob:
-        """Keep a streaming aggregation in a table, writing only the groups that changed."""
+        """Keep the rows that a stream updates in a table, writing only those that changed."""
         table = KeyedTable(groups.sparkSession, self.table(name), groups.schema, keys)
         return StreamJob(self.for_each_batch(groups, table.upsert, "update"), table.read)
 
@@ -78,13 +68,4 @@ class StreamSink:
         if self.every_seconds:
             trigger = {"processingTime": f"{self.every_seconds} seconds"}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        # A stream copies the session's settings when it starts.
-        with default_settings(rows.sparkSession, _stream_defaults(rows.sparkSession)):
-            return writer.start()
-
-
-def _stream_defaults(spark: SparkSession) -> dict[str, str]:
-    """On one machine, a state store per core is enough; Spark would open two hundred."""
-    if not is_single_machine(spark):
-        return _STATE_DEFAULTS
-    return _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(core_count(spark))}
+        return writer.start()

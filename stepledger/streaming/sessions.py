@@ -2,39 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from stepledger.functions.dates import from_microseconds, to_microseconds
 from stepledger.operators.records import having, with_date
+from stepledger.streaming.folds import fold_by_person
+from stepledger.streaming.histories import NO_DAY, changed_pauses, changed_sessions, joined_spans
 from stepledger.streaming.ingest import first_deliveries
 from stepledger.streaming.jobs import StreamJob, StreamSink
-from stepledger.streaming.spans import SpanTable
 from stepledger.streaming.tables import RETRACTED, KeyedTable
 
-_ALERT_KEY = ["id", "last_seen"]
-_ALERT_SCHEMA = "id bigint, last_seen timestamp_ntz, resumed_at timestamp_ntz"
-
 
 def sync_sessions(
     records: DataFrame, sink: StreamSink, gap: timedelta = timedelta(minutes=30)
 ) -> StreamJob:
-    """Keep each person's upload sessions, with how many records and days each brought."""
-    sessions = SpanTable(records.sparkSession, sink.table("sessions"), gap)
-    arrivals = with_date(having(records, "id")).select("record_id", "id", "received_at", "date_for")
-
-    def read() -> DataFrame:
-        return sessions.read().select(
-            "id",
-            F.col("first").alias("session_start"),
-            F.col("last").alias("session_end"),
-            "records",
-            F.size("days").cast("bigint").alias("days_covered"),
-        )
+    """Keep each person's upload sessions, with how many records and days each brought.
 
-    return StreamJob(sink.for_each_batch(first_deliveries(arrivals), sessions.extend), read)
+    Spark's session windows need a watermark and gather a key's records in one task. These take
+    arrivals however late, and a late one may join two sessions.
+    """
+    arrivals = with_date(having(records, "id")).select("record_id", "id", "received_at", "date_for")
+    changed = _fold_spans(
+        first_deliveries(arrivals),
+        F.coalesce(F.unix_date("date_for"), F.lit(NO_DAY)),
+        gap,
+        changed_sessions,
+        "first bigint, last bigint, records bigint, days bigint",
+    )
+    sessions = changed.select(
+        "id",
+        from_microseconds(F.col("first")).alias("session_start"),
+        from_microseconds(F.col("last")).alias("session_end"),
+        "records",
+        F.col("days").alias("days_covered"),
+        RETRACTED,
+    )
+    return sink.upsert(sessions, "sessions", ["id", "session_start"])
 
 
 def silence_alerts(
@@ -42,33 +50,52 @@ def silence_alerts(
 ) -> StreamJob:
     """Keep an alert for each time that a tracker sent nothing for longer than ``silence``.
 
-    The clock is the newest arrival of any record, so a silence is reported while it lasts. The
-    tracker's return completes the alert, and a record delivered out of order may withdraw it.
+    The job stores where each spell of arrivals ends, and the newest end is its clock. An end is an
+    alert from the micro-batch on that moves the clock far enough past it, so a silence is reported
+    while it lasts, at no cost for the trackers that are silent. The tracker's return completes
+    the alert, and a record delivered out of order may withdraw it.
     """
-    spark = records.sparkSession
-    spells = SpanTable(spark, sink.table("spells"), silence)
-    alerts = KeyedTable(spark, sink.table("alerts"), StructType.fromDDL(_ALERT_SCHEMA), _ALERT_KEY)
-
-    def update(arrivals: DataFrame, batch_id: int) -> None:
-        spells.extend(arrivals, batch_id)
-        due = _silences(spells.read(), silence).withColumn(RETRACTED, F.lit(False))
-        ending = F.struct("resumed_at")
-        raised = alerts.read(before=batch_id).select(*_ALERT_KEY, ending.alias("was"))
-        compared = due.join(raised, _ALERT_KEY, "full").fillna({RETRACTED: True})
-        has_changed = F.col(RETRACTED) | ~F.col("was").eqNullSafe(ending)
-        alerts.upsert(compared.where(has_changed).drop("was"), batch_id)
-
-    # Records without an id raise no alert, but they move the clock.
-    arrivals = records.select("id", "received_at", F.lit(None).cast("date").alias("date_for"))
-    return StreamJob(sink.for_each_batch(arrivals, update), alerts.read)
+    last, following, last_seen = F.col("last"), F.col("next"), F.col("last_seen")
+    ends = _fold_spans(
+        having(records, "id"), F.lit(NO_DAY), silence, changed_pauses, "last bigint, next bigint"
+    ).select(
+        "id",
+        from_microseconds(last).alias("last_seen"),
+        F.when(following > last, from_microseconds(following)).alias("resumed_at"),
+        RETRACTED,
+    )
+    table = KeyedTable(records.sparkSession, sink.table("pauses"), ends.schema, ["id", "last_seen"])
+    # Records without an id raise no alert, but the newest of each batch moves the clock.
+    nameless = records.where(F.col("id").isNull()).select(
+        "id", F.col("received_at").alias("last_seen"), F.lit(False).alias(RETRACTED)
+    )
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        own_end = F.when(F.col("id").isNotNull(), last_seen)
+        rows = batch.groupBy("id", own_end, "resumed_at", RETRACTED)
+        table.upsert(rows.agg(F.max(last_seen).alias("last_seen")).select(ends.columns), batch_id)
 
-def _silences(spells: DataFrame, silence: timedelta) -> DataFrame:
-    """The gaps between each person's spells, and after the last if it ended long enough ago."""
-    now = spells.agg(F.max("last")).scalar()
-    resumed_at = F.lead("first").over(Window.partitionBy("id").orderBy("first"))
-    return (
-        having(spells, "id")
-        .select("id", F.col("last").alias("last_seen"), resumed_at.alias("resumed_at"))
-        .where(F.col("last_seen") + silence < now)
+    def read() -> DataFrame:
+        stored = table.read()
+        now = stored.agg(F.max(last_seen)).scalar()
+        return having(stored, "id").where(last_seen + silence < now)
+
+    both = ends.unionByName(nameless, allowMissingColumns=True)
+    return StreamJob(sink.for_each_batch(both, store, "update"), read)
+
+
+def _fold_spans(
+    arrivals: DataFrame, day: Column, gap: timedelta, changes: Callable, columns: str
+) -> DataFrame:
+    """The changes to each person's runs of arrivals that are at most ``gap`` apart."""
+    moment = to_microseconds(F.col("received_at"))
+    spans = arrivals.select(
+        "id",
+        moment.alias("first"),
+        moment.alias("last"),
+        day.alias("day"),
+        F.lit(1).cast("bigint").alias("records"),
     )
+    condense = partial(joined_spans, gap // timedelta(microseconds=1))
+    changed = fold_by_person(spans, condense, changes, f"id bigint, {columns}, is_gone boolean")
+    return changed.withColumnRenamed("is_gone", RETRACTED)

@@ -1,4 +1,4 @@
-"""Tables that micro-batches write to.
+"""Tables that micro-batches write their results to.
 
 Each batch writes the partition that bears its number. A batch that comes again after a stop
 replaces what it wrote before, so nothing is doubled.
@@ -30,10 +30,9 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
-        return self.read_with_batch(before).drop("batch")
+        return self._versions(before).drop("batch")
 
-    def read_with_batch(self, before: int | None = None) -> DataFrame:
-        """As ``read``, with the number of each row's ``batch``."""
+    def _versions(self, before: int | None = None) -> DataFrame:
         rows = self._table.read().drop("written_by")
         return rows if before is None else rows.where(F.col("batch") < before)
 
@@ -55,16 +54,14 @@ class KeyedTable(BatchTable):
     """One current row per key. A batch writes only what it changed, and readers take the newest."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, root, StructType(list(schema)).add(RETRACTED, "boolean"))
+        fields = [field for field in schema if field.name != RETRACTED]
+        super().__init__(spark, root, StructType(fields).add(RETRACTED, "boolean"))
         self._keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a given batch."""
-        return self.current(self.read_with_batch(before))
-
-    def current(self, versions: DataFrame) -> DataFrame:
-        """The current rows among some of ``read_with_batch``, which must hold each key's newest."""
-        return self._condense(versions).where(~F.col(RETRACTED)).drop("batch", RETRACTED)
+        newest = self._condense(self._versions(before))
+        return newest.where(~F.col(RETRACTED)).drop("batch", RETRACTED)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the rows of their keys. A row whose ``is_retracted`` is true removes its key."""

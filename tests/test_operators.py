@@ -18,7 +18,7 @@ from stepledger.operators.records import dated
 from stepledger.operators.revisions import revision_history
 from stepledger.operators.skew import SAMPLED_PER_SHARE, lookup, repeat_rows, share_sample
 from stepledger.operators.slices import SlicedSeries
-from stepledger.session import default_settings, shuffle_width
+from stepledger.session import shuffle_width
 from tests.support import by_hand
 from tests.support.builders import day, frame, record, records_frame, stored_frame
 from tests.support.compare import assert_same_rows, rows_of
@@ -42,8 +42,11 @@ def as_at_scale(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with default_settings(spark, overrides):
-        yield
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    yield
+    for name in overrides:
+        spark.conf.unset(name)
 
 
 def largest_task_share(rows):

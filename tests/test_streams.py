@@ -134,13 +134,46 @@ def test_a_silence_is_raised_completed_and_withdrawn(spark, tmp_path):
 
 
 def test_a_stop_between_two_tables_of_a_batch_is_made_good(spark, tmp_path):
+    feed = Feed(spark, tmp_path, deltas.daily_deltas)
+    feed.run(record(1, day(1), 100))
+    with stopping(Location, "write_new_text", on_call=2), pytest.raises(StreamingQueryException):
+        feed.run(record(1, day(0), 30), record(None, day(0)))
+    job = feed.start()
+    assert_same_rows(job.finish().select("total_steps_diff"), [(0,), (70,)])
+    assert job.read_rejected().count() == 1
+
+
+def test_a_stop_between_the_state_and_the_table_is_made_good(spark, tmp_path):
     feed = Feed(spark, tmp_path, sessions.silence_alerts)
     feed.run(record(1, None, received_at=NOON))
-    with stopping(Location, "write_new_text", on_call=2), pytest.raises(StreamingQueryException):
+    with stopping(Location, "write_new_text"), pytest.raises(StreamingQueryException):
         feed.run(record(2, None, received_at=NOON + timedelta(days=9)))
     assert rows_of(feed.run()) == [(1, NOON, None)]
 
 
+@pytest.mark.parametrize(
+    "job", [deltas.daily_deltas, sessions.sync_sessions, sessions.silence_alerts]
+)
+def test_one_record_touches_one_history_and_reads_no_earlier_result(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job)
+    feed.run(*(record(person, day(offset)) for person in range(50) for offset in range(9)))
+    for path in (tmp_path / "job").rglob("*.parquet"):
+        path.write_bytes(b"deliberately damaged for this test")
+    feed.deliver([record(7, day(9), received_at=datetime(2016, 10, 2))])
+    query = feed.start().query
+    query.awaitTermination()
+    (batch,) = (progress for progress in query.recentProgress if progress.numInputRows)
+    assert {state.numRowsUpdated for state in batch.stateOperators} == {1}
+
+
+def test_a_backlog_of_exports_is_cut_by_their_size(spark, tmp_path):
+    export = [{"Id": 1, "ActivityDate": "6/6/2016", "Note": "x" * 100_000}]
+    root = write_files(tmp_path / "in", {f"{site}/{EXPORT_NAME}": export for site in range(12)})
+    job = ingest.ingest_exports(spark, root, StreamSink(str(tmp_path / "job")), 500_000)
+    assert job.finish().count() == 12
+    assert len(list((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+
+
 def test_exports_that_land_while_running_or_stopped_are_taken_once(spark, tmp_path):
     def land(site, content):
         write_files(tmp_path / "upload", {EXPORT_NAME: content})
