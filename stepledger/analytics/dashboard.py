@@ -14,9 +14,10 @@ from stepledger.schemas import STEP_GOAL, WAREHOUSE_COLUMNS
 from stepledger.storage.scratch import materialize
 
 
-def daily_listing(stored: DataFrame, first: date, last: date) -> DataFrame:
-    """The stored rows dated in a range, by person and date."""
-    in_range = stored.where(F.col("date_for").between(first, last))
+def daily_listing(stored: DataFrame, first: date, last: date | None = None) -> DataFrame:
+    """The stored rows dated in a range, or from a day on, by person and date."""
+    day = F.col("date_for")
+    in_range = stored.where(day.between(first, last) if last else day >= first)
     return in_range.select(*WAREHOUSE_COLUMNS).orderBy(*DAY_KEY, "total_steps")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from stepledger.analytics import dashboard
 from stepledger.analytics.profiles import export_gate
 from stepledger.errors import RejectedInput
 from stepledger.operators.watermarks import LoadMode
-from stepledger.plans import cleaning, handoff, landing, maintenance
+from stepledger.plans import cleaning, erasure, handoff, landing, maintenance, results
 from stepledger.plans.export import export_warehouse
 from stepledger.plans.load import load_exports, load_month_by_month, load_records, read_watermark
 from stepledger.queries.index import all_queries
@@ -118,6 +119,14 @@ def transform(spark: SparkSession, source: str, output: str) -> None:
     handoff.transform(spark, source, output)
 
 
+def load_results(
+    spark: SparkSession, source: str, target: str, archive: str, table: str = DEFAULT_TABLE
+) -> None:
+    """Archive and append the results of transform, without the watermark day, just once."""
+    result = results.load_results(spark, source, _target(spark, target, table), archive)
+    print(result.appended.count(), "rows appended")
+
+
 def profile(spark: SparkSession, source: str, output: str) -> None:
     """Write the intensity shares and the changes of a CSV hand-off as CSV."""
     handoff.profile(spark, source, output)
@@ -128,9 +137,11 @@ def leaderboard(spark: SparkSession, source: str, output: str) -> None:
     handoff.rank_people(spark, source, output).orderBy("position").show()
 
 
-def replay(spark: SparkSession, archive: str, target: str, quarantine: str) -> None:
-    """Append the rows of result or archive CSV files that the warehouse lacks."""
-    result = maintenance.replay_archives(spark, archive, Warehouse(spark, target), quarantine)
+def replay(
+    spark: SparkSession, archive: str, target: str, quarantine: str, table: str = DEFAULT_TABLE
+) -> None:
+    """Append the rows of archived CSV files that the warehouse lacks."""
+    result = maintenance.replay_archives(spark, archive, _target(spark, target, table), quarantine)
     print(result.appended.count(), "rows appended")
     print(result.rejected_files.count(), "files rejected")
 
@@ -152,6 +163,17 @@ def repair(spark: SparkSession, target: str, quarantine: str) -> None:
     print(maintenance.repair(Warehouse(spark, target), quarantine).count(), "rows altered")
 
 
+def erase(
+    spark: SparkSession, ids: str, target: str, archive: str, handoffs: str, output: str
+) -> None:
+    """Erase people, given as ids with commas between, from the warehouse and its CSV files."""
+    if not re.fullmatch(r"-?\d+(,-?\d+)*", ids):
+        raise RejectedInput(f"{ids} is no list of ids")
+    people = [int(person) for person in ids.split(",")]
+    report = erasure.erase_people(people, Warehouse(spark, target), archive, handoffs)
+    publish_parquet(report, output).groupBy("store").sum("removed_records", "kept_records").show()
+
+
 def export(spark: SparkSession, source: str, output: str, table: str = DEFAULT_TABLE) -> None:
     """Publish a checked copy of the warehouse, organised by date.
 
@@ -160,15 +182,25 @@ def export(spark: SparkSession, source: str, output: str, table: str = DEFAULT_T
     export_warehouse(spark, _target(spark, source, table), output).orderBy("date_for").show()
 
 
-def listing(spark: SparkSession, target: str, first: date, last: date, output: str) -> None:
+def listing(
+    spark: SparkSession,
+    target: str,
+    first: date,
+    last: date,
+    output: str,
+    table: str = DEFAULT_TABLE,
+) -> None:
     """Write every person's stored results for a range of dates as CSV, by person and date."""
-    stored = Warehouse(spark, target).read_dates(first, last)
+    stored = _target(spark, target, table).read_dates(first, last)
     publish_csv(dashboard.daily_listing(stored, first, last), output, WAREHOUSE_FIELDS)
 
 
-def trend(spark: SparkSession, target: str, person: str, output: str) -> None:
+def trend(
+    spark: SparkSession, target: str, person: str, output: str, table: str = DEFAULT_TABLE
+) -> None:
     """Write one person's calories and distance over time."""
-    publish_parquet(dashboard.person_trend(Warehouse(spark, target).read(), person), output).show()
+    stored = _target(spark, target, table).read()
+    publish_parquet(dashboard.person_trend(stored, person), output).show()
 
 
 def gate(spark: SparkSession, source: str, output: str, since: date = START_DATE) -> None:
@@ -239,8 +271,8 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 COMMANDS = (
     *(create, watermark, load, load_typed, catch_up),
-    *(ingest_tree, extract, transform, replay),
-    *(backfill, upsert, repair, export),
+    *(ingest_tree, extract, transform, load_results),
+    *(replay, backfill, upsert, repair, erase, export),
     *(profile, leaderboard, listing, trend),
     *(gate, recover, validate, screen),
     *(stream, query),

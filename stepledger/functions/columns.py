@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -24,6 +25,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def constant_array(values: list, kind: str) -> Column:
+    """A list as one constant, which is far cheaper to plan than a literal for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, or if there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -35,18 +35,34 @@ def csv_cells(line: Column) -> Column:
 
 
 def csv_line(cells: Column) -> Column:
-    """One line holding the cells. Nulls are empty, and line breaks are spelled as in JSON."""
+    """One line holding the cells, from which ``restored_cell`` gives each back exactly.
+
+    Nulls are empty and empty texts quoted. Backslashes, line breaks and spaces at a cell's ends
+    are spelled as in JSON.
+    """
 
     def quote(cell: Column) -> Column:
         escaped = cell
-        for character, spelling in (('"', '""'), ("\r", r"\r"), ("\n", r"\n")):
+        for character, spelling in (("\\", r"\\"), ('"', '""'), ("\r", r"\r"), ("\n", r"\n")):
             escaped = F.replace(escaped, F.lit(character), F.lit(spelling))
+        escaped = F.regexp_replace(escaped, r"\A | \z", r"\\u0020")
         quoted = F.concat(F.lit('"'), escaped, F.lit('"'))
-        return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
+        return F.when(cell.rlike(r'[",\r\n\\]|\A\z|\A | \z'), quoted).otherwise(cell)
 
     return F.array_join(F.transform(cells, quote), ",", null_replacement="")
 
 
+def restored_cell(cell: Column) -> Column:
+    """The text that ``csv_line`` was given for one of a line's ``csv_cells``."""
+
+    def unescape(part: Column) -> Column:
+        for spelling, character in ((r"\r", "\r"), (r"\n", "\n"), (r"\u0020", " ")):
+            part = F.replace(part, F.lit(spelling), F.lit(character))
+        return part
+
+    return F.array_join(F.transform(F.split(cell, r"\\\\"), unescape), "\\")
+
+
 def inferred_type(cell: Column) -> Column:
     """Aggregate: the narrowest type that suits every trimmed cell; ``string`` without cells."""
     whole = F.when(cell.rlike(INTEGER_TEXT), cell.try_cast("bigint"))

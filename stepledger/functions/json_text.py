@@ -7,6 +7,8 @@ value of the wanted shape, or the result is null.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,22 +26,24 @@ _OPTIONS = {
 }
 
 _WHOLE_KEYS = "|".join(field.key for field in NUMBER_FIELDS if field.kind != "double")
-_WHOLE_FIELD_AS_FLOAT = (
-    rf'("(?:{_WHOLE_KEYS})"\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
-)
+_FLOAT = r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+_WHOLE_FIELD_AS_FLOAT = rf'("(?:{_WHOLE_KEYS})"\s*+:\s*+){_FLOAT}'
+_NEXT_FLOAT = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+){_FLOAT}'
+_FLOAT_TAG = f"{uuid.uuid4().hex[:16]}#"
 _STRING = r'"((?:[^"\\]++|\\.)*+")'
 _STRING_TAG = "s"
 
 
 def json_object(text: Column, shape: str = RECORD_KEYS) -> Column:
     """The text's object; null unless the text is exactly one JSON object."""
-    return _only_value(_keep_digits(text), text, shape, is_array=False)
+    record = _only_value(_keep_digits(text, shape), text, shape, is_array=False)
+    return _untagged(record) if shape == ALL_KEYS else record
 
 
 def json_objects(text: Column, shape: str = RECORD_KEYS) -> Column:
     """The text's objects; null unless the text is exactly one JSON array of objects."""
-    return _only_value(_keep_digits(text), text, shape, is_array=True)
+    records = _only_value(_keep_digits(text, shape), text, shape, is_array=True)
+    return F.transform(records, _untagged) if shape == ALL_KEYS else records
 
 
 def json_value_kinds(text: Column) -> Column:
@@ -74,11 +78,24 @@ def last_values(record: Column) -> Column:
     return F.when(has_repeats, F.map_from_arrays(distinct, last)).otherwise(record)
 
 
-def _keep_digits(text: Column) -> Column:
-    """Quote whole-number fields written as floats, whose digits a double could not all hold."""
+def _keep_digits(text: Column, shape: str) -> Column:
+    """Quote the floats whose digits matter, since the parser would pass them through a double.
+
+    Where all keys are read, that is every float at any depth, and a tag lets it be undone.
+    """
+    if shape == ALL_KEYS:
+        return F.regexp_replace(text, _NEXT_FLOAT, f'$1"{_FLOAT_TAG}$2"')
     return F.regexp_replace(text, _WHOLE_FIELD_AS_FLOAT, '$1"$2"')
 
 
+def _untagged(record: Column) -> Column:
+    def restore(_: Column, value: Column) -> Column:
+        as_written = F.regexp_replace(value, f'"?{_FLOAT_TAG}([-+.0-9eE]++)"?', "$1")
+        return F.when(value.contains(_FLOAT_TAG), as_written).otherwise(value)
+
+    return F.transform_values(record, restore)
+
+
 def _only_value(text: Column, original: Column, shape: str, is_array: bool) -> Column:
     """Parse the text between two seals: it is one value if it comes out as the middle of three.
 

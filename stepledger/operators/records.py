@@ -41,7 +41,7 @@ class Screened(NamedTuple):
 
     def require_clean(self) -> None:
         """Fail if anything was rejected, other than records that simply have no date."""
-        fault = self.rejected.where(F.col("status") != NO_DATE).first()
+        fault = self.rejected.where(is_fault()).first()
         if fault is not None:
             raise RejectedInput(f"strict mode refuses {fault.asDict()}")
 
@@ -104,6 +104,11 @@ def is_sound() -> Column:
     return F.col("status") == OK
 
 
+def is_fault() -> Column:
+    """Whether a checked record or file stops a strict job."""
+    return ~F.col("status").isin(OK, NO_DATE)
+
+
 def keep_evidence(checked: DataFrame) -> DataFrame:
     """Reduce ``raw`` to JSON text, kept only for the records that someone has to look into."""
     return checked.withColumn("raw", F.when(~is_sound(), F.to_json("raw")))

@@ -32,6 +32,11 @@ class LoadMode(StrEnum):
     PER_PERSON = "per-person"
     """As ``EXACT``, with a watermark of its own for each person."""
 
+    @property
+    def looks_back(self) -> bool:
+        """Whether records from before the watermark matter."""
+        return self in (LoadMode.EXACT, LoadMode.PER_PERSON)
+
 
 class Increment(NamedTuple):
     """The records that a load appends, and the earlier ones that precede them."""

@@ -1,49 +1,57 @@
-"""Records with differing keys as one table that has a column for each key."""
+"""Records with differing keys as one table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepledger.errors import RejectedInput
 from stepledger.functions.csv_text import inferred_type
 from stepledger.functions.numbers import blank_to_null
+from stepledger.operators.skew import lookup
 from stepledger.schemas import RECORD_FIELDS
 from stepledger.storage.scratch import materialize
 
-# The most columns that Spark's CSV reader takes by default.
-MAX_COLUMNS = 20_480
-
 _KNOWN_ORDER = {field.key: at for at, field in enumerate(RECORD_FIELDS)}
+_RECORD = ("file_path", "position")
+_VALUE_OF_KIND = {"int": "whole", "bigint": "whole", "double": "number", "string": "text"}
 
 
 def union_of_keys(rows: DataFrame, record: str) -> list[str]:
-    """All keys of a map column: those of the record format first, then the others by name."""
-    keys = rows.select(F.explode(F.map_keys(record)).alias("key")).distinct()
-    return [row.key for row in _collect_columns(keys)]
+    """A header for a map column: the keys of the record format first, then the others by name."""
+    found = rows.select(F.explode(F.map_keys(record))).distinct().collect()
+    keys = (row[0] for row in found)
+    return sorted(keys, key=lambda key: (_KNOWN_ORDER.get(key, len(_KNOWN_ORDER)), key))
 
 
-def widen(rows: DataFrame, record: str) -> DataFrame:
-    """Replace a map of texts with a column per key, of the narrowest type that suits its values.
+def typed_cells(records: DataFrame) -> DataFrame:
+    """A row for each ``key`` of each record's ``raw`` map of texts, however many keys there are.
 
-    Spark's column names ignore case, so a key that repeats an earlier name gets underscores.
+    ``kind`` is the narrowest type that suits the key's values in all records. Beside its ``text``,
+    a value is given as ``whole`` or ``number`` if its kind is one. A record without keys gives one
+    row without a key.
     """
-    rows = materialize(rows)
-    cells = rows.select(F.explode(record).alias("key", "text"))
-    kinds = cells.groupBy("key").agg(inferred_type(blank_to_null(F.col("text"))).alias("kind"))
-    columns = [name for name in rows.columns if name != record]
-    taken = {name.lower() for name in columns}
-    for key, kind in _collect_columns(kinds):
-        name, text = key, F.col(record)[key]
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns.append((text if kind == "string" else blank_to_null(text).cast(kind)).alias(name))
-    return rows.select(*columns)
-
-
-def _collect_columns(keys: DataFrame) -> list[Row]:
-    found = keys.limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise RejectedInput(f"the records have over {MAX_COLUMNS} keys, too many for one table")
-    return sorted(found, key=lambda row: (_KNOWN_ORDER.get(row.key, len(_KNOWN_ORDER)), row.key))
+    cells = materialize(records.select(*_RECORD, F.explode_outer("raw").alias("key", "text")))
+    value, kind = blank_to_null(F.col("text")), F.col("kind")
+    kinds = cells.groupBy("key").agg(inferred_type(value).alias("kind"))
+    return lookup(cells, kinds, ["key"]).select(
+        *_RECORD,
+        "key",
+        kind,
+        "text",
+        F.when(kind.isin("int", "bigint"), value.try_cast("bigint")).alias("whole"),
+        F.when(kind == "double", value.try_cast("double")).alias("number"),
+    )
+
+
+def as_columns(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``typed_cells`` as a row per record, with a column of its kind for each of the given keys."""
+    key = F.col("key")
+    kinds = dict(cells.where(key.isin(list(keys))).select(key, "kind").distinct().collect())
+    columns = [F.count("key").alias("key_count")]
+    for name in keys:
+        kind = kinds.get(name, "string")
+        value = F.max(F.when(key == name, F.col(_VALUE_OF_KIND[kind])))
+        columns.append(value.cast(kind).alias(name))
+    return cells.groupBy(*_RECORD).agg(*columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from datetime import date
 from typing import NamedTuple
@@ -10,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepledger.functions.columns import row_in_partition
+from stepledger.functions.columns import constant_array, row_in_partition
 from stepledger.functions.csv_text import csv_line
 from stepledger.functions.json_text import ALL_KEYS
 from stepledger.operators.averages import leaderboard
@@ -19,9 +18,15 @@ from stepledger.operators.records import keep_evidence, split_by_status
 from stepledger.operators.shares import activity_profile
 from stepledger.operators.wide import union_of_keys
 from stepledger.schemas import CHANGE_FIELDS, SHARE_FIELDS
-from stepledger.sources.csv_files import handoff_records, read_csv_files
+from stepledger.sources.csv_files import csv_pieces, csv_tree, handoff_records
 from stepledger.sources.exports import export_records, read_exports
-from stepledger.storage.outputs import REJECTED, publish_csv, publish_parquet, replacing
+from stepledger.storage.outputs import (
+    REJECTED,
+    mark_output,
+    publish_csv,
+    publish_parquet,
+    replacing,
+)
 from stepledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -38,18 +43,19 @@ def extract(spark: SparkSession, source: str, handoff: str, watermark: date) ->
     """Write the sound export records dated from the watermark on as the new CSV hand-off.
 
     The hand-off has a column for every key of those records. What could not be used is set aside
-    under ``_rejected``. Returns whether there was a record; without one, nothing is written.
+    under ``_rejected``. Returns whether there was a record; without one, the last hand-off stays.
     """
     checked = export_records(read_exports(spark, source, ALL_KEYS))
     is_old = F.coalesce(F.col("date_for") < watermark, F.lit(False))
     due = checked.where(~is_old).select("file_path", "position", "raw", "status")
     accepted, rejected = split_by_status(materialize(due))
+    mark_output(spark, handoff)
+    publish_parquet(keep_evidence(rejected), f"{handoff}/{REJECTED}")
     keys = union_of_keys(accepted, "raw")
     if not keys:
-        log.info("no record is dated %s or later; nothing was written", watermark)
+        log.info("no record is dated %s or later; no hand-off was written", watermark)
         return False
 
-    publish_parquet(keep_evidence(rejected), f"{handoff}/{REJECTED}")
     with replacing(spark, handoff) as folder:
         _write_handoff(accepted, keys, folder)
     return True
@@ -75,8 +81,11 @@ def rank_people(spark: SparkSession, handoff: str, output: str) -> DataFrame:
 
 
 def _sound_records(spark: SparkSession, handoff: str, output: str) -> DataFrame:
-    """Parse the hand-off once, and set its unsound records aside under the output."""
-    checked = materialize(keep_evidence(handoff_records(read_csv_files(spark, handoff))))
+    """Parse the hand-off once, and set its unsound records aside; fails if it has no file."""
+    tree = csv_tree(spark, handoff)
+    if tree.is_empty:
+        raise FileNotFoundError(f"there is no hand-off file under {tree.root}")
+    checked = materialize(keep_evidence(handoff_records(csv_pieces(tree))))
     accepted, rejected = split_by_status(checked)
     publish_parquet(rejected, f"{output}/{REJECTED}")
     return accepted
@@ -87,8 +96,7 @@ def _write_handoff(records: DataFrame, keys: list[str], folder: str) -> None:
 
     The lines are written as text, since the CSV writer refuses keys that differ in case alone.
     """
-    # Readers trim headers, so a key with spaces around it keeps its JSON quotes.
-    header = F.lit([key if key == key.strip(" ") else json.dumps(key) for key in keys])
-    line = csv_line(F.transform(F.lit(keys), lambda key: F.col("raw")[key]))
+    header = constant_array(keys, "string")
+    line = csv_line(F.transform(header, lambda key: F.col("raw")[key]))
     text = F.concat_ws("\n", F.when(row_in_partition() == 0, csv_line(header)), line)
     records.select(text).write.option("maxRecordsPerFile", 0).text(folder)

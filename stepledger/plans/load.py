@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, time
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepledger.functions.dates import month_start
-from stepledger.operators.deltas import daily_deltas
-from stepledger.operators.records import Screened, keep_evidence, screen_records, split_by_status
+from stepledger.functions.dates import month_number
+from stepledger.operators.deltas import daily_deltas, project_measures
+from stepledger.operators.records import (
+    Screened,
+    keep_evidence,
+    screen_records,
+    since,
+    split_by_status,
+)
 from stepledger.operators.watermarks import (
     LoadMode,
     high_watermark,
@@ -23,12 +32,15 @@ from stepledger.sources.export_index import ExportIndex
 from stepledger.sources.exports import export_records, is_export, parse_tree
 from stepledger.sources.tree import FileTree
 from stepledger.storage.archive import RunArchive
+from stepledger.storage.location import Location
 from stepledger.storage.outputs import INDEX
-from stepledger.storage.scratch import materialize
+from stepledger.storage.scratch import materialize, scratch_folder
 from stepledger.storage.warehouse import LoadTarget
 
 log = logging.getLogger(__name__)
 
+_MONTH_FOLDERS = ["arrival_month", "month"]
+
 
 class LoadResult(NamedTuple):
     """The stamp of a run and the rows that it appended; no stamp if it had nothing to do."""
@@ -60,15 +72,18 @@ def load_exports(
     the watermark are not read again, unless the mode looks further back.
     """
     tree = FileTree.scan(spark, source).where(is_export())
-    index = ExportIndex(spark, f"{archive}/{INDEX}")
-    if index.exists() and mode in (LoadMode.OVERLAP, LoadMode.KEEP_BOUNDARY):
-        target.create()
-        tree = index.due(tree, target.newest_date())
+    index, runs = ExportIndex(spark, f"{archive}/{INDEX}"), RunArchive(spark, archive)
+    run = None
+    if index.exists() and not mode.looks_back:
+        run = LoadRun.begin(target, runs)
+        tree = index.due(tree, run.watermark, strict)
     checked = materialize(keep_evidence(export_records(parse_tree(tree))))
     screened = split_by_status(checked)
     if strict:
         screened.require_clean()
-    result = run_load(screened, target, RunArchive(spark, archive), start_date, mode)
+    if mode == LoadMode.PER_PERSON:
+        screened = screened.requiring_id()
+    result = (run or LoadRun.begin(target, runs)).load(screened, start_date, mode)
     if result.run_stamp:
         index.update(tree, checked)
     return result
@@ -81,9 +96,14 @@ def load_records(
     start_date: date = START_DATE,
     mode: LoadMode = LoadMode.OVERLAP,
 ) -> LoadResult:
-    """Load typed records, setting aside those without a valid date."""
-    runs = RunArchive(records.sparkSession, archive)
-    return run_load(screen_records(records), target, runs, start_date, mode)
+    """Load typed records, setting aside those without a valid date.
+
+    The records are scanned twice: for the few columns and dates that count, and for the rejects.
+    """
+    run = LoadRun.begin(target, RunArchive(records.sparkSession, archive))
+    accepted, rejected = screen_records(records, require_id=mode == LoadMode.PER_PERSON)
+    needed = project_measures(since(accepted, run.first_needed(start_date, mode)))
+    return run.load(Screened(materialize(needed), rejected), start_date, mode)
 
 
 def load_month_by_month(
@@ -91,57 +111,90 @@ def load_month_by_month(
 ) -> RunArchive:
     """Catch up with one load per month of arrival, each seeing what had arrived by its end.
 
-    Runs are stamped with their month. After a stop, the months that are loaded already find
-    nothing new, so a restart ends with the same target.
+    The records are copied once, by month of arrival and of activity, so that a run reads only the
+    months from its watermark on. Runs are stamped with their month, and set aside what arrived
+    since the run before. After a stop, the months that are loaded already find nothing new, so a
+    restart ends with the same target.
     """
-    target.create()
-    runs = RunArchive(records.sparkSession, archive)
-    arrival = F.col("arrival_month")
-    arrived = records.withColumn("arrival_month", month_start(F.col("received_at").cast("date")))
+    spark = records.sparkSession
+    runs, arrival = RunArchive(spark, archive), F.col("arrival_month")
+    arrived = records.withColumn("arrival_month", month_number(F.col("received_at").cast("date")))
     accepted, rejected = screen_records(arrived)
-    # Records are stored by arrival. Mixed, every month's run has work for all the tasks.
-    used = accepted.select(arrival, "id", "date_for", *TOTALS, "record_id")
-    accepted = materialize(used.hint("rebalance", "record_id").drop("record_id"))
-    rejected = materialize(rejected)
-    for month in sorted(accepted.agg(F.collect_set(arrival)).first()[0]):
-        visible = Screened(accepted.where(arrival <= month), rejected.where(arrival <= month))
-        run_load(visible, target, runs, start_date, started_at=datetime.combine(month, time()))
+    used = accepted.select("id", "date_for", *TOTALS, arrival)
+    used = used.withColumn("month", _month_folder(F.col("date_for"), start_date))
+    copy = Location(spark, scratch_folder(spark, "months")) / "records"
+    used.hint("rebalance", *_MONTH_FOLDERS).write.parquet(copy.uri, partitionBy=_MONTH_FOLDERS)
+    accepted, rejected = spark.read.schema(used.schema).parquet(copy.uri), materialize(rejected)
+
+    for month in sorted(int(name.partition("=")[2]) for name in copy.names() if "=" in name):
+        run = LoadRun.begin(target, runs, datetime(*divmod(month, 100), 1))
+        first_month = _month_folder(F.lit(run.first_needed(start_date)), start_date)
+        visible = accepted.where((arrival <= month) & (F.col("month") >= first_month))
+        month_of_last_run = int((run.last_run or "0")[:6])
+        unseen = (arrival == month) | arrival.between(month_of_last_run + 1, month)
+        run.load(Screened(visible, rejected.where(unseen)), start_date)
     return runs
 
 
-def run_load(
-    source: Screened,
-    target: LoadTarget,
-    archive: RunArchive,
-    start_date: date = START_DATE,
-    mode: LoadMode = LoadMode.OVERLAP,
-    started_at: datetime | None = None,
-) -> LoadResult:
-    """Append the dated records that the target lacks, with their changes.
+def _month_folder(day: Column, start_date: date) -> Column:
+    """A day's month; stray days from before the start share the start's folder."""
+    return month_number(F.greatest(day, F.lit(start_date)))
+
 
-    The batch is computed once, archived, and then committed to the target. That commit is the one
+@dataclass(frozen=True)
+class LoadRun:
+    """One run of a load, which knows how far the runs before it got.
+
+    A batch is computed once, archived, and then committed to the target. That commit is the one
     step that counts: a run that stops before it has changed nothing, and the next run publishes
     the archive of one that stopped after it. A run that finds nothing new, or cannot read the
     target, writes nothing.
     """
-    target.create()
-    last_run = target.last_run()
-    if last_run:
-        archive.publish(last_run)
 
-    if mode == LoadMode.PER_PERSON:
-        source = source.requiring_id()
-        fresh, earlier = increment_per_person(source.accepted, target.read(), start_date)
-    else:
-        fresh, earlier = increment_after(source.accepted, target.newest_date(), mode, start_date)
-    if fresh.isEmpty():
-        log.info("no record is new; nothing was written")
-        return LoadResult(None, target.read().limit(0))
-
-    stamp = archive.new_stamp(started_at, after=last_run)
-    with target.appending(daily_deltas(fresh, earlier), stamp) as batch:
-        archive.stage(batch, stamp)
-        archive.set_aside(source.rejected, stamp)
-    archive.publish(stamp)
-    log.info("run %s is loaded and archived", stamp)
-    return LoadResult(stamp, batch)
+    target: LoadTarget
+    archive: RunArchive
+    last_run: str | None
+    watermark: date | None
+    stamp: str
+
+    @classmethod
+    def begin(
+        cls, target: LoadTarget, archive: RunArchive, started_at: datetime | None = None
+    ) -> LoadRun:
+        """Create a missing target, finish the last run and read the watermark."""
+        target.create()
+        if last_run := target.last_run():
+            archive.publish(last_run)
+        stamp = archive.new_stamp(started_at, after=last_run)
+        return cls(target, archive, last_run, target.newest_date(), stamp)
+
+    def first_needed(self, start_date: date, mode: LoadMode = LoadMode.OVERLAP) -> date:
+        """The date before which no record has any bearing on the run."""
+        return start_date if mode.looks_back or self.watermark is None else self.watermark
+
+    def load(
+        self, source: Screened, start_date: date, mode: LoadMode = LoadMode.OVERLAP
+    ) -> LoadResult:
+        """Append the dated records that the target lacks, with their changes."""
+        if mode == LoadMode.PER_PERSON:
+            fresh, earlier = increment_per_person(source.accepted, self.target.read(), start_date)
+        else:
+            fresh, earlier = increment_after(source.accepted, self.watermark, mode, start_date)
+        if fresh.isEmpty():
+            return self.nothing_new()
+        set_aside = partial(self.archive.set_aside, source.rejected, self.stamp)
+        return self.commit(daily_deltas(fresh, earlier), set_aside)
+
+    def commit(self, rows: DataFrame, just_before: Callable[[], None]) -> LoadResult:
+        """Archive and append a batch."""
+        with self.target.appending(rows, self.stamp) as batch:
+            self.archive.stage(batch, self.stamp)
+            just_before()
+        self.archive.publish(self.stamp)
+        log.info("run %s is loaded and archived", self.stamp)
+        return LoadResult(self.stamp, batch)
+
+    def nothing_new(self) -> LoadResult:
+        """End without a batch."""
+        log.info("no record is new; nothing was appended")
+        return LoadResult(None, self.target.read().limit(0))

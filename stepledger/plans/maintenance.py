@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stepledger.errors import RejectedInput
 from stepledger.functions.columns import all_of
-from stepledger.operators.days import ARRIVAL_ORDER, DAY_KEY
+from stepledger.operators.days import ARRIVAL_ORDER, DAY_KEY, by_person
 from stepledger.operators.deltas import (
     daily_deltas,
     day_to_day_deltas,
@@ -27,7 +27,7 @@ from stepledger.sources.archives import screen_archives
 from stepledger.sources.csv_files import read_csv_files
 from stepledger.storage.outputs import publish_parquet
 from stepledger.storage.scratch import materialize
-from stepledger.storage.warehouse import Warehouse
+from stepledger.storage.warehouse import LoadTarget, Warehouse
 
 
 class Replay(NamedTuple):
@@ -38,7 +38,7 @@ class Replay(NamedTuple):
 
 
 def replay_archives(
-    spark: SparkSession, archive: str, target: Warehouse, quarantine: str
+    spark: SparkSession, archive: str, target: LoadTarget, quarantine: str
 ) -> Replay:
     """Finish interrupted loads: append each archived row as often as the target is short of it.
 
@@ -73,18 +73,36 @@ def upsert_records(
 ) -> DataFrame:
     """Merge new, late and corrected records into the target, leaving one row per person and day.
 
-    A day's latest record wins over what is stored, and all changes are computed again. Returns
-    the merged table with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
+    A day's latest record wins over what is stored. The first merge tidies the whole table and
+    computes all changes again. Until another job writes to it, later merges compute only those of
+    the merged days and the days after them, and rewrite only the months in which a row differs.
+    Returns the merged table with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
     """
     target.create()
     stored = target.read()
     accepted, rejected = screen_records(records, require_id=True)
     publish_parquet(rejected, f"{quarantine}/records")
-    _set_aside_keyless(stored, f"{quarantine}/stored")
-
     incoming = with_finite_distance(since(accepted, start_date)).select(
         F.col("id").cast("string"), "date_for", *ARRIVAL_ORDER, *TOTALS, F.lit(True).alias("is_new")
     )
+    if not target.is_tidy():
+        _set_aside_keyless(stored, f"{quarantine}/stored")
+        merged = _merged_days(incoming, stored)
+        target.replace_with_tidy(merged)
+        return merged
+
+    theirs = stored.join(incoming.select("id").distinct(), "id", "left_semi")
+    is_merged = F.col("action") != "kept"
+    is_affected = is_merged | F.lag(is_merged).over(by_person())
+    affected = _merged_days(incoming, theirs).withColumn("is_affected", is_affected)
+    affected = materialize(affected.where("is_affected").drop("is_affected"))
+    unchanged = target.read_months_of(affected)
+    target.replace_days(materialize(affected.join(unchanged, list(WAREHOUSE_COLUMNS), "left_anti")))
+    others = stored.join(affected, list(DAY_KEY), "left_anti").withColumn("action", F.lit("kept"))
+    return others.unionByName(affected)
+
+
+def _merged_days(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     existing = fill_measures(project_measures(having(stored, *DAY_KEY)))
     candidates = incoming.unionByName(
         existing.withColumn("is_new", F.lit(False)), allowMissingColumns=True
@@ -99,9 +117,7 @@ def upsert_records(
         .otherwise("kept")
     )
     winners = days.select(*DAY_KEY, "winner.*", action.alias("action"))
-    merged = materialize(fill_measures(day_to_day_deltas(winners, "action")))
-    target.replace(merged)
-    return merged
+    return fill_measures(day_to_day_deltas(winners, "action"))
 
 
 def repair(target: Warehouse, quarantine: str) -> DataFrame:
@@ -123,9 +139,8 @@ def repair(target: Warehouse, quarantine: str) -> DataFrame:
         F.col("before")[name].eqNullSafe(F.col(name)) for name in values
     )
     repaired = day_to_day_deltas(days, "stored_rows", "before")
-    repaired = materialize(repaired.withColumn("was_right", was_right).drop("before"))
-    target.replace(repaired)
-    return repaired.where(~F.col("was_right")).drop("was_right")
+    target.replace_with_tidy(repaired)
+    return repaired.where(~was_right).drop("before")
 
 
 def _set_aside_keyless(stored: DataFrame, quarantine: str) -> None:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stepledger.analytics import audits, profiles
 from stepledger.plans import cleaning, handoff, landing
-from stepledger.schemas import RECORD_COLUMNS
+from stepledger.schemas import RECORD_COLUMNS, RECORD_FIELDS, ddl
+from stepledger.session import no_rows
 from stepledger.sources.csv_files import handoff_records, read_csv_files
 from stepledger.sources.dataset import Dataset
 from stepledger.sources.exports import is_export, is_json, parse_files
@@ -23,7 +25,8 @@ def extract_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exports' records from the watermark on as a CSV hand-off; gives them read back."""
     data = Dataset(spark, data_dir)
     folder = data.folder("handoff")
-    handoff.extract(spark, data.unpack("landing_files"), folder, data.watermark())
+    if not handoff.extract(spark, data.unpack("landing_files"), folder, data.watermark()):
+        return no_rows(spark, StructType.fromDDL(ddl(RECORD_FIELDS)))
     records = handoff_records(read_csv_files(spark, folder))
     return records.withColumn("activity_date", F.col("raw.ActivityDate")).select(*RECORD_COLUMNS)
 
@@ -31,13 +34,13 @@ def extract_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_handoff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the changes of the CSV hand-off's records as CSV; gives them read back."""
     data = Dataset(spark, data_dir)
-    return handoff.transform(spark, data.unpack("handoff_files"), data.folder("results"))
+    return handoff.transform(spark, data.handoff(), data.folder("results"))
 
 
 def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hand-off's intensity shares beside its changes; gives the shares read back."""
     data = Dataset(spark, data_dir)
-    return handoff.profile(spark, data.unpack("handoff_files"), data.folder("profile")).shares
+    return handoff.profile(spark, data.handoff(), data.folder("profile")).shares
 
 
 def source_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:

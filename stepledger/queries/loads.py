@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepledger.analytics import audits
+from stepledger.analytics import audits, dashboard
 from stepledger.functions.dates import month_start, parse_run_stamp
 from stepledger.operators.watermarks import LoadMode
-from stepledger.plans import export, load, maintenance
+from stepledger.plans import erasure, export, handoff, load, maintenance, results
 from stepledger.schemas import WAREHOUSE_COLUMNS
 from stepledger.sources.dataset import Dataset
 
@@ -58,6 +58,36 @@ def consecutive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.read_all().select(run_month.alias("run_month"), *WAREHOUSE_COLUMNS)
 
 
+def load_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hand-off's transformed results, without the watermark day; gives the added rows."""
+    data = Dataset(spark, data_dir)
+    folder, archive = data.folder("results"), data.folder("archive")
+    handoff.transform(spark, data.handoff(), folder)
+    return results.load_results(spark, folder, data.warehouse_copy(), archive).appended
+
+
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, first: date = date(2016, 3, 25), person: str = "4207315886"
+) -> DataFrame:
+    """Bring a catalog table up to date; gives the listing and one person's trend, read from it."""
+    data = Dataset(spark, data_dir)
+    target = data.catalog_copy()
+    load.load_records(data.records(), target, data.folder("archive"), mode=LoadMode.EXACT)
+    stored = target.read()
+    listing = dashboard.daily_listing(stored, first).select(F.lit("listing").alias("report"), "*")
+    trend = dashboard.person_trend(stored, person).withColumn("report", F.lit("trend"))
+    return listing.unionByName(trend, allowMissingColumns=True)
+
+
+def erase_people(
+    spark: SparkSession, data_dir: str, ids: tuple[int, ...] = (4207315886, 9348821576)
+) -> DataFrame:
+    """Erase people from the warehouse, the archives and the hand-offs; gives what each one lost."""
+    data = Dataset(spark, data_dir)
+    folders = data.unpack("run_archives"), data.unpack("handoff_files")
+    return erasure.erase_people(ids, data.warehouse_copy(), *folders)
+
+
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archives into the warehouse without doubling rows; gives the added rows."""
     data = Dataset(spark, data_dir)

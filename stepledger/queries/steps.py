@@ -32,15 +32,15 @@ def scan_json_lenient_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_json_union_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records of the readable exports as one table with a column for every key."""
+    """All records of the readable exports under the union of their keys, a row per value."""
     files = Dataset(spark, data_dir).files("landing_files")
-    return exports.union_table(exports.parse_files(files.where(exports.is_export()), ALL_KEYS))
+    return exports.union_cells(exports.parse_files(files.where(exports.is_export()), ALL_KEYS))
 
 
 def scan_csv_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-off's CSV files as one table with trimmed cells and inferred types."""
+    """The trimmed cells of the hand-off's CSV files, each with its column's inferred type."""
     folder = Dataset(spark, data_dir).unpack("handoff_files")
-    return csv_files.inferred_table(csv_files.read_csv_files(spark, folder))
+    return csv_files.inferred_cells(csv_files.csv_pieces(csv_files.csv_tree(spark, folder)))
 
 
 def scan_landing_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,8 @@ def filter_drop_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any record is dated on or after the watermark."""
-    return filter_since_watermark(spark, data_dir).agg((F.count("*") > 0).alias("has_rows"))
+    first = filter_since_watermark(spark, data_dir).limit(1)
+    return first.agg((F.count("*") > 0).alias("has_rows"))
 
 
 def latest_date_top1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stepledger.functions.dates import parse_load_date
 from stepledger.functions.numbers import blank_to_null
 from stepledger.operators.records import Screened, with_numbers
+from stepledger.operators.skew import lookup
 from stepledger.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_FIELDS
 from stepledger.sources.csv_files import explode_cells, split_header
 from stepledger.storage.scratch import materialize
@@ -31,4 +32,8 @@ def screen_archives(files: DataFrame) -> Screened:
     rejected = materialize(
         lines.where(~F.col("fits")).groupBy(*origin).agg(F.count("*").alias("bad_lines"))
     )
-    return Screened(lines.drop("fits").join(rejected, "file_path", "left_anti"), rejected)
+    accepted = lines.drop("fits")
+    if not rejected.isEmpty():
+        judged = lookup(accepted, rejected.select("file_path", "bad_lines"), ["file_path"])
+        accepted = judged.where(F.col("bad_lines").isNull()).drop("bad_lines")
+    return Screened(accepted, rejected)

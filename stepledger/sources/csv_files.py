@@ -2,28 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepledger.functions.columns import evaluated_once, last_place
 from stepledger.functions.csv_text import csv_cells, csv_lines
 from stepledger.functions.numbers import blank_to_null
 from stepledger.operators.records import check_records
-from stepledger.operators.wide import widen
+from stepledger.operators.wide import typed_cells
 from stepledger.schemas import RECORD_FIELDS
 from stepledger.sources import tree_tasks
-from stepledger.sources.tree import PIECE_BYTES, FileTree
-from stepledger.storage.outputs import BOOKKEEPING
+from stepledger.sources.tree import PIECE_BYTES, FileTree, file_name
+from stepledger.storage import outputs
+from stepledger.storage.location import Location
+from stepledger.storage.scratch import materialize
 
+_CHECKSUM_NAME, _CHECKSUM_OPENING = r"\..*\.crc", "crc\0"
+# What the library's own folders hold beside their CSV files, and where their unpublished ones are.
+_NOT_CSV = f"{outputs.REJECTED}|{outputs.INDEX}|_SUCCESS|{_CHECKSUM_NAME}|{tree_tasks.OWN_PREFIX}.*"
+_UNPUBLISHED = f"{outputs.STAGING}|{outputs.REPLACED}"
 
-def read_csv_files(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The ``file_path`` and ``file_text`` of the files under a root; fails if it is missing.
 
-    A large file comes as several rows, each of which starts with the file's header line.
+def csv_tree(spark: SparkSession, root: str, *, unpublished: bool = False) -> FileTree:
+    """The files to read under a root; fails if the root is missing.
+
+    Of the library's own outputs and archives, these are the published CSV files, and an output
+    that has none counts as missing. ``unpublished`` adds their staged and replaced ones. Any
+    other tree is read whole, whatever its names.
+    """
+    folder = Location(spark, root)
+    is_output = (folder / outputs.OUTPUT_MARKER).exists()
+    if not is_output and not (folder / outputs.ARCHIVE_MARKER).exists():
+        return FileTree.scan(spark, root)
+    if unpublished:
+        return FileTree.scan(spark, root, skip=_NOT_CSV)
+    published = outputs.current_folder(root) if is_output else root
+    return FileTree.scan(spark, published, skip=f"{_NOT_CSV}|{_UNPUBLISHED}")
+
+
+def csv_pieces(tree: FileTree, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``file_path``, ``start`` and ``file_text``; each piece begins with its file's header line.
+
+    The checksum files that Hadoop keeps beside local files, known by name and content, give none.
     """
-    tree = FileTree.scan(spark, root, skip=BOOKKEEPING)
-    pieces = tree.read_pieces(tree_tasks.csv_piece, piece_bytes)
-    return pieces.select("file_path", F.col("file_bytes").cast("string").alias("file_text"))
+    pieces = tree.read_pieces(tree_tasks.csv_piece, tree.ranges(piece_bytes))
+    text = F.col("file_bytes").cast("string")
+    is_checksum = file_name().rlike(f"^{_CHECKSUM_NAME}$") & text.startswith(_CHECKSUM_OPENING)
+    return pieces.where(~is_checksum).select("file_path", "start", text.alias("file_text"))
+
+
+def read_csv_files(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The ``file_path`` and ``file_text`` of a ``csv_tree``; a large file comes as several rows."""
+    return csv_pieces(csv_tree(spark, root), piece_bytes).drop("start")
 
 
 def split_header(files: DataFrame) -> DataFrame:
@@ -55,12 +85,23 @@ def handoff_records(files: DataFrame) -> DataFrame:
     return check_records(lines.select("file_path", F.struct(*cells).alias("raw")))
 
 
-def inferred_table(files: DataFrame) -> DataFrame:
-    """The CSV files as one table with the columns of all headers and inferred types."""
-    header, keys = F.col("header"), F.array_distinct("header")
-    placed = split_header(files).withColumns(
-        {"keys": keys, "places": F.transform(keys, lambda key: last_place(header, key))}
+def inferred_cells(pieces: DataFrame) -> DataFrame:
+    """The trimmed ``typed_cells`` of the records in ``csv_pieces``, under each file's header."""
+    header, keys, count = F.col("header"), F.array_distinct("header"), F.col("count")
+    places = F.transform(keys, lambda key: last_place(header, key))
+    placed = materialize(
+        split_header(pieces).withColumns({"keys": keys, "places": places, "count": F.size("lines")})
+    )
+    before = F.sum(count).over(Window.partitionBy("file_path").orderBy("start")) - count
+    counted = placed.select("file_path", "start", before.alias("before"))
+    lines = placed.join(counted, ["file_path", "start"]).select(
+        "file_path", "before", "keys", "places", F.posexplode("lines").alias("at", "line")
     )
     cells = F.transform("places", lambda place: blank_to_null(F.get("cells", place)))
-    lines = explode_cells(placed, "keys", "places")
-    return widen(lines.select(F.map_from_arrays("keys", cells).alias("raw")), "raw")
+    return typed_cells(
+        lines.withColumn("cells", evaluated_once(csv_cells(F.col("line")))).select(
+            "file_path",
+            (F.col("before") + F.col("at") + 1).alias("position"),
+            F.map_from_arrays("keys", cells).alias("raw"),
+        )
+    )

@@ -6,6 +6,7 @@ their own in scratch space.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +18,8 @@ from stepledger.schemas import DELIVERY_SCHEMA, LINE_SCHEMA, WAREHOUSE_SCHEMA
 from stepledger.session import core_count
 from stepledger.sources.feeds import parquet_feed
 from stepledger.sources.tree import write_tree
+from stepledger.storage.catalog import CatalogWarehouse
+from stepledger.storage.location import Location
 from stepledger.storage.scratch import scratch_folder
 from stepledger.storage.warehouse import Warehouse
 
@@ -69,12 +72,27 @@ class Dataset:
         write_tree(files, root)
         return root
 
+    def handoff(self) -> str:
+        """The hand-off as a folder. A table without files stands for one without records."""
+        root = self.unpack("handoff_files")
+        if not Location(self.spark, root).names():
+            Location(self.spark, f"{root}/empty.csv").write_new_text("")
+        return root
+
     def warehouse_copy(self) -> Warehouse:
         """A warehouse of the caller's own that starts with the stored rows."""
         warehouse = Warehouse(self.spark, self.folder("warehouse"), self._path("warehouse_days"))
         warehouse.create()
         return warehouse
 
+    def catalog_copy(self) -> CatalogWarehouse:
+        """A catalog table of the caller's own that starts with the stored rows."""
+        name = f"activity_days_{uuid.uuid4().hex}"
+        warehouse = CatalogWarehouse(self.spark, name, self.folder("catalog"))
+        warehouse.create()
+        warehouse.append(self.stored_days())
+        return warehouse
+
     def new_warehouse(self) -> Warehouse:
         """A warehouse of the caller's own that does not exist yet."""
         return Warehouse(self.spark, self.folder("warehouse"))

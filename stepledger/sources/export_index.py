@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepledger.operators.records import is_fault
 from stepledger.sources.tree import LISTING_SCHEMA, FileTree
 from stepledger.storage.location import Location
 from stepledger.storage.outputs import current_folder, publish_parquet
@@ -22,23 +23,25 @@ class ExportIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         current = Location(spark, current_folder(folder))
-        reader = spark.read.schema(f"{LISTING_SCHEMA}, newest date")
+        reader = spark.read.schema(f"{LISTING_SCHEMA}, newest date, has_fault boolean")
         self._entries = reader.parquet(current.uri) if current.exists() else None
 
     def exists(self) -> bool:
         """Whether an earlier load has left an index."""
         return self._entries is not None
 
-    def due(self, tree: FileTree, watermark: date | None) -> FileTree:
-        """The exports that are new, have changed, or reach the watermark."""
+    def due(self, tree: FileTree, watermark: date | None, strict: bool = False) -> FileTree:
+        """The exports that are new, have changed, reach the watermark or, if strict, had faults."""
         if self._entries is None or watermark is None:
             return tree
         spent = self._entries.where(F.coalesce(F.col("newest") < watermark, F.lit(True)))
-        return FileTree.of(tree.root, tree.listing.join(spent, tree.listing.columns, "left_anti"))
+        return tree.without(spent.where(~F.col("has_fault")) if strict else spent)
 
     def update(self, parsed: FileTree, checked: DataFrame) -> None:
         """Enter the exports that were parsed, given their checked records."""
-        newest = checked.groupBy("file_path").agg(F.max("date_for").alias("newest"))
+        newest = checked.groupBy("file_path").agg(
+            F.max("date_for").alias("newest"), F.bool_or(is_fault()).alias("has_fault")
+        )
         entries = parsed.listing.join(newest, "file_path", "left")
         if self._entries is not None:
             others = self._entries.join(parsed.listing, "file_path", "left_anti")

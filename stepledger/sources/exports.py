@@ -6,6 +6,8 @@ of objects. An unreadable file gives no records at all.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from stepledger.functions.columns import evaluated_once
 from stepledger.functions.json_text import ALL_KEYS, RECORD_KEYS, json_objects, last_values
 from stepledger.functions.utf8 import drop_invalid_utf8
 from stepledger.operators.records import UNREADABLE, check_records, having
-from stepledger.operators.wide import widen
+from stepledger.operators.wide import typed_cells
 from stepledger.schemas import EXPORT_NAME
 from stepledger.sources import tree_tasks
 from stepledger.sources.tree import PIECE_BYTES, FileTree, file_name
@@ -61,33 +63,46 @@ def parse_tree(
 def _parse_in_pieces(tree: FileTree, shape: str, piece_bytes: int) -> DataFrame:
     """Parse large files with many tasks each.
 
-    If every piece of a file is readable, so is the file, with just these records. If only the
-    last is not, the cuts were all sound and the file is unreadable. Otherwise a cut may have
-    fallen inside a value, and the file is parsed again as a whole.
+    Cuts fall on the commas of the outermost array only. A file is thus readable exactly if all its
+    pieces are, and none of several is empty, as one beside a stray comma would be.
     """
-    pieces = materialize(parse_files(tree.read_pieces(tree_tasks.json_piece, piece_bytes), shape))
-    file = Window.partitionBy("file_path")
-    count = F.col("count")
-    first_failure = F.min(F.when(count.isNull(), F.col("start"))).over(file)
+    ranges = _with_json_state(tree, piece_bytes)
+    pieces = materialize(parse_files(tree.read_pieces(tree_tasks.json_piece, ranges), shape))
+    file, count = Window.partitionBy("file_path"), F.col("count")
+    is_sound = count.isNotNull() & ((count > 0) | (F.count("*").over(file) == 1))
     verdicts = materialize(
-        pieces.select("file_path", "start", F.array_size("records").alias("count")).select(
+        pieces.select("file_path", "start", F.array_size("records").alias("count"))
+        .withColumn("is_sound", is_sound)
+        .select(
             "file_path",
             "start",
             (F.sum(count).over(file.orderBy("start")) - count).alias("records_before"),
-            F.when(first_failure.isNull(), "readable")
-            .when(first_failure == F.max("start").over(file), "unreadable")
-            .otherwise("open")
-            .alias("verdict"),
+            F.bool_and("is_sound").over(file).alias("readable"),
         )
     )
-    verdict, is_first = F.col("verdict"), F.col("start") == 0
-    readable = pieces.drop("records_before").join(
-        verdicts.where(verdict == "readable"), ["file_path", "start"]
+    sound = pieces.drop("records_before").join(verdicts.where("readable"), ["file_path", "start"])
+    broken = verdicts.where("NOT readable AND start = 0")
+    return sound.unionByName(broken, allowMissingColumns=True).drop("start", "readable")
+
+
+def _with_json_state(tree: FileTree, piece_bytes: int) -> DataFrame:
+    """Byte ranges, each with whether it starts ``quoted`` and at which ``depth`` of brackets."""
+    surveys = tree.ranges(piece_bytes).mapInArrow(
+        partial(tree_tasks.survey_json, tree.root),
+        "file_path string, start long, end long, quotes long, "
+        "opened_if_outside long, opened_if_inside long",
+    )
+
+    def before(amount: Column) -> Column:
+        return F.sum(amount).over(Window.partitionBy("file_path").orderBy("start")) - amount
+
+    inside = F.col("quoted") == 1
+    opened = F.when(inside, F.col("opened_if_inside")).otherwise(F.col("opened_if_outside"))
+    return tree.spread(
+        surveys.withColumn("quoted", before(F.col("quotes")) % 2).select(
+            "file_path", "start", "end", "quoted", before(opened).alias("depth")
+        )
     )
-    unreadable = verdicts.where((verdict == "unreadable") & is_first)
-    undecided = tree.only(verdicts.where((verdict == "open") & is_first))
-    settled = readable.unionByName(unreadable, allowMissingColumns=True).drop("start", "verdict")
-    return settled.unionByName(parse_files(undecided.read(), shape))
 
 
 def raw_records(parsed: DataFrame) -> DataFrame:
@@ -112,6 +127,6 @@ def export_records(parsed: DataFrame) -> DataFrame:
     return check_records(raw_records(parsed), status_without_record=UNREADABLE)
 
 
-def union_table(parsed: DataFrame) -> DataFrame:
-    """Records parsed with ``ALL_KEYS`` as one table: a column per key, null where it is absent."""
-    return widen(having(raw_records(parsed), "position"), "raw")
+def union_cells(parsed: DataFrame) -> DataFrame:
+    """The ``typed_cells`` of records parsed with ``ALL_KEYS``, whatever keys each one has."""
+    return typed_cells(having(raw_records(parsed), "position"))

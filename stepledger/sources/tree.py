@@ -23,13 +23,13 @@ from stepledger.storage.scratch import materialize
 cloudpickle.register_pickle_by_value(tree_tasks)
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, changed_ns bigint"
+RECEIPT_SCHEMA = "file_path string, size_bytes bigint, sha256 string"
 
 # Files above this size are read as several pieces, by several tasks.
 PIECE_BYTES = 4 << 20
 
 _TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
-_RECEIPT = "file_path string, size_bytes bigint, sha256 string"
 
 
 def file_name(path: Column | str = "file_path") -> Column:
@@ -91,41 +91,46 @@ class FileTree:
         """The files whose path and size meet the condition."""
         return replace(self, listing=self.listing.where(condition))
 
-    def only(self, files: DataFrame) -> FileTree:
-        """The files whose ``file_path`` is among the given ones."""
-        return replace(self, listing=self.listing.join(files, "file_path", "left_semi"))
+    def without(self, listed: DataFrame) -> FileTree:
+        """The files that are not in another listing with the same size and time of change."""
+        return FileTree.of(self.root, self.listing.join(listed, self.listing.columns, "left_anti"))
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the listing had no file when it was taken."""
+        return self.weight == 0
 
     def read(self) -> DataFrame:
         """One row per file: ``file_path`` and ``file_bytes``."""
         read = partial(tree_tasks.read_whole, self.root)
         return self._paths().mapInArrow(read, "file_path string, file_bytes binary")
 
-    def read_pieces(self, cut: tree_tasks.Cut, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-        """One row per piece of a file: ``file_path``, ``start`` and ``file_bytes``."""
+    def ranges(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """Byte ranges that cover the files, dealt to tasks: ``file_path``, ``start``, ``end``."""
         last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
         starts = F.sequence(F.lit(0).cast("bigint"), last_byte, F.lit(piece_bytes))
-        return (
-            self.listing.select("file_path", F.explode(starts).alias("start"))
-            .withColumn("end", F.col("start") + piece_bytes)
-            .repartition(self._task_count())
-            .mapInArrow(
-                partial(tree_tasks.read_pieces, self.root, cut),
-                "file_path string, start bigint, file_bytes binary",
-            )
-        )
+        ranges = self.listing.select("file_path", F.explode(starts).alias("start"))
+        return self.spread(ranges.withColumn("end", F.col("start") + piece_bytes))
+
+    def read_pieces(self, cut: tree_tasks.Cut, ranges: DataFrame) -> DataFrame:
+        """The piece that ``cut`` takes for each range: ``file_path``, ``start``, ``file_bytes``."""
+        read = partial(tree_tasks.read_pieces, self.root, cut)
+        return ranges.mapInArrow(read, "file_path string, start bigint, file_bytes binary")
 
     def copy_to(self, destination: str) -> DataFrame:
         """Copy the files to the same paths under another root; returns their sizes and digests."""
         folder = Location(self.listing.sparkSession, destination)
         folder.make_folder()
         copy = partial(tree_tasks.copy, self.root, folder.uri)
-        return materialize(self._paths().mapInArrow(copy, _RECEIPT))
+        return materialize(self._paths().mapInArrow(copy, RECEIPT_SCHEMA))
 
-    def _task_count(self) -> int:
-        return max(core_count(self.listing.sparkSession), math.ceil(self.weight / _TASK_BYTES))
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal rows that stand for files or ranges to as many tasks as reading the tree needs."""
+        tasks = max(core_count(rows.sparkSession), math.ceil(self.weight / _TASK_BYTES))
+        return rows.repartition(tasks)
 
     def _paths(self) -> DataFrame:
-        return self.listing.select("file_path").repartition(self._task_count())
+        return self.spread(self.listing.select("file_path"))
 
 
 def write_tree(files: DataFrame, root: str) -> DataFrame:
@@ -133,7 +138,7 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     folder = Location(files.sparkSession, root)
     folder.make_folder()
     write = partial(tree_tasks.write, folder.uri)
-    return materialize(files.select("file_path", "file_bytes").mapInArrow(write, _RECEIPT))
+    return materialize(files.select("file_path", "file_bytes").mapInArrow(write, RECEIPT_SCHEMA))
 
 
 def _sizes() -> tuple[Column, Column]:

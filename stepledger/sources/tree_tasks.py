@@ -6,6 +6,7 @@ This module is sent to the executors with each job, so it imports nothing from t
 from __future__ import annotations
 
 import hashlib
+import io
 import posixpath
 import re
 import uuid
@@ -13,22 +14,24 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
-Cut = Callable[[pa.NativeFile, int, int], bytes | None]
+Cut = Callable[..., bytes | None]
 
+# What the library keeps for itself at the root of a tree has a name that starts like this.
+OWN_PREFIX = ".stepledger-"
 # Files are written here first and then renamed, so a lost task leaves no half-written file.
-PARTIAL_FOLDER = ".stepledger-partial"
+PARTIAL_FOLDER = f"{OWN_PREFIX}partial"
 
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 16 << 20
 _READ_BYTES = 64 << 10
 
-_LINE_END = re.compile(rb"\n")
-_BETWEEN_OBJECTS = re.compile(rb"\}\s{0,64},(?=\s{0,64}\{)")
-_LONGEST_SEPARATOR = 256
+# A JSON record that does not end within so many bytes makes its file unreadable.
+_LONGEST_RECORD = 256 << 20
 
 
 def walk(root: str, skip: str | None, folders_per_task: int, batches: Batches) -> Batches:
@@ -43,7 +46,7 @@ def walk(root: str, skip: str | None, folders_per_task: int, batches: Batches) -
             folder = folders.popleft()
             for entry in files.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
                 path = posixpath.join(folder, entry.base_name)
-                if path == PARTIAL_FOLDER or (skip and re.fullmatch(skip, entry.base_name)):
+                if path.startswith(OWN_PREFIX) or (skip and re.fullmatch(skip, entry.base_name)):
                     continue
                 if entry.is_file:
                     yield path, entry.size, entry.mtime_ns
@@ -71,9 +74,9 @@ def read_pieces(root: str, cut: Cut, batches: Batches) -> Batches:
     files, base = open_root(root)
 
     def pieces() -> Iterator[tuple]:
-        for path, start, end in _rows(batches):
+        for path, start, end, *context in _rows(batches):
             with files.open_input_file(f"{base}/{path}") as file:
-                piece = cut(file, start, end)
+                piece = cut(file, start, end, *context)
             if piece is not None:
                 yield path, start, piece
 
@@ -86,27 +89,104 @@ def csv_piece(file: pa.NativeFile, start: int, end: int) -> bytes | None:
         return file.read()
     header_end = 0
     while header_end < file.size() and not file.read_at(header_end, 0).strip(b" \r\n"):
-        header_end = _next_boundary(file, header_end, _LINE_END)
-    first = max(header_end, _next_boundary(file, start, _LINE_END) if start else 0)
-    last = max(header_end, _next_boundary(file, end, _LINE_END))
+        header_end = _next_line(file, header_end)
+    first = max(header_end, _next_line(file, start) if start else 0)
+    last = max(header_end, _next_line(file, end))
     if start and first == last:
         return None
     return file.read_at(header_end, 0) + file.read_at(last - first, first)
 
 
-def json_piece(file: pa.NativeFile, start: int, end: int) -> bytes | None:
-    """The objects of a JSON array that belong to a byte range, as an array of their own.
+def survey_json(root: str, batches: Batches) -> Batches:
+    """For each byte range, its quotes, and how far it opens brackets between and within them."""
+    files, base = open_root(root)
+
+    def surveys() -> Iterator[tuple]:
+        for path, start, end in _rows(batches):
+            with files.open_input_file(f"{base}/{path}") as file:
+                _, quotes, steps = _json_marks(file, start, end)
+            odd = np.cumsum(quotes) % 2 == 1
+            yield path, start, end, quotes.sum(), steps[~odd].sum(), steps[odd].sum()
+
+    numbers = ("start", "end", "quotes", "opened_if_outside", "opened_if_inside")
+    return _batches(surveys(), file_path=pa.string(), **dict.fromkeys(numbers, pa.int64()))
+
+
+def json_piece(file: pa.NativeFile, start: int, end: int, quoted: int, depth: int) -> bytes | None:
+    """The elements of a JSON array that follow a comma in a byte range, as an array of their own.
 
-    Cuts fall on anything that looks like the comma between two objects. A cut inside a string or
-    a nested array leaves the piece before it unreadable, which is how the caller notices.
+    ``quoted`` and ``depth`` say whether the range starts in a string, and in how many brackets.
     """
-    first = _next_boundary(file, start, _BETWEEN_OBJECTS) if start else 0
-    last = _next_boundary(file, end, _BETWEEN_OBJECTS)
-    if start and first == last:
+    commas, quoted, depth = _outer_commas(file, start, end, quoted, depth)
+    if start and not len(commas):
         return None
-    piece = file.read_at(last - first, first)
-    opened = b"[" + piece if first else piece
-    return opened if last == file.size() else opened.removesuffix(b",") + b"]"
+    first, opening = (int(commas[0]) + 1, b"[") if start else (0, b"")
+    for at in range(end, file.size(), _READ_BYTES):
+        commas, quoted, depth = _outer_commas(file, at, at + _READ_BYTES, quoted, depth)
+        if len(commas):
+            return opening + file.read_at(int(commas[0]) - first, first) + b"]"
+        if at - end > _LONGEST_RECORD:
+            return b""
+    return opening + file.read_at(file.size() - first, first)
+
+
+def _outer_commas(
+    file: pa.NativeFile, start: int, end: int, quoted: int, depth: int
+) -> tuple[np.ndarray, int, int]:
+    """The commas of the outermost array in a byte range, and the state at the range's end."""
+    places, quotes, steps = _json_marks(file, start, end)
+    outside = ((quoted + np.cumsum(quotes)) % 2 == 0) & ~quotes
+    outermost = depth + np.cumsum(steps * outside) == 1
+    commas = places[outside & outermost & (steps == 0)]
+    return commas, (quoted + quotes.sum()) % 2, depth + steps[outside].sum()
+
+
+def _json_marks(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, ...]:
+    """A range's unescaped quotes, brackets and commas: place, whether a quote, change of depth.
+
+    Bytes beyond ASCII are passed over, since invalid ones may stand even inside an escape.
+    """
+    lead = start
+    while lead and (byte := file.read_at(1, lead - 1)) and (byte == b"\\" or not byte.isascii()):
+        lead -= 1
+    data = file.read_at(min(end, file.size()) - lead, lead)
+    plain = re.sub(rb"(?s)\\[\x80-\xff]*+.", lambda escape: b" " * len(escape[0]), data)
+    plain = plain[start - lead :]
+    is_mark = bytes(byte in b'"[]{},' for byte in range(256))
+    places = np.flatnonzero(np.frombuffer(plain.translate(is_mark), bool))
+    marks = np.frombuffer(plain, np.uint8)[places]
+    steps = np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))
+    return start + places, marks == ord('"'), steps
+
+
+def drop_records(root: str, batches: Batches) -> Batches:
+    """Replace each CSV file that loses records; gives every file's size and digest afterwards.
+
+    A file comes with a text that has an ``x`` for each of its records that goes and a ``-`` for
+    each that stays, or with none if all stay.
+    """
+    files, base = open_root(root)
+
+    def lines(path: str, verdicts: str) -> Iterator[bytes]:
+        after_header = iter(f"-{verdicts}")
+        with io.BufferedReader(files.open_input_file(f"{base}/{path}"), _READ_BYTES) as file:
+            for line in file:
+                is_blank = not line.removesuffix(b"\n").removesuffix(b"\r").strip(b" ")
+                if is_blank or next(after_header) == "-":
+                    yield line
+
+    def receipt(path: str, size: int, verdicts: str | None) -> tuple:
+        with files.open_input_file(f"{base}/{path}") as file:
+            # A file of another size was replaced by an earlier attempt of this task.
+            if verdicts is None or file.size() != size:
+                return path, file.size(), hashlib.file_digest(file, "sha256").hexdigest()
+        # Hadoop would refuse the new file for its old checksum, but ignores an empty one.
+        checksum = posixpath.join(posixpath.dirname(path), f".{posixpath.basename(path)}.crc")
+        if files.get_file_info(f"{base}/{checksum}").is_file:
+            _store(files, base, checksum, [])
+        return _store(files, base, path, lines(path, verdicts))
+
+    return _receipts(receipt(*row) for row in _rows(batches))
 
 
 def write(root: str, batches: Batches) -> Batches:
@@ -134,7 +214,7 @@ def _store(files: fs.FileSystem, base: str, path: str, chunks: Iterable[bytes])
     for folder in map(posixpath.dirname, (draft, final)):
         files.create_dir(folder)
     digest, size = hashlib.sha256(), 0
-    with files.open_output_stream(draft, compression=None) as file:
+    with files.open_output_stream(draft, compression=None, buffer_size=_READ_BYTES) as file:
         for chunk in chunks:
             size += file.write(chunk)
             digest.update(chunk)
@@ -142,12 +222,12 @@ def _store(files: fs.FileSystem, base: str, path: str, chunks: Iterable[bytes])
     return path, size, digest.hexdigest()
 
 
-def _next_boundary(file: pa.NativeFile, offset: int, separator: re.Pattern) -> int:
-    """Where the first separator at or after the offset ends, or else the file does."""
+def _next_line(file: pa.NativeFile, offset: int) -> int:
+    """Where the first line end at or after the offset ends, or else the file does."""
     size = file.size()
     for at in range(offset, size, _READ_BYTES):
-        if found := separator.search(file.read_at(_READ_BYTES + _LONGEST_SEPARATOR, at)):
-            return at + found.end()
+        if (found := file.read_at(_READ_BYTES, at).find(b"\n")) >= 0:
+            return at + found + 1
     return size
 
 

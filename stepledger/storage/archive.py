@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from stepledger.schemas import WAREHOUSE_FIELDS, WAREHOUSE_SCHEMA
 from stepledger.session import no_rows
 from stepledger.storage.location import Location
-from stepledger.storage.outputs import REJECTED, STAGING, read_csv, write_csv
+from stepledger.storage.outputs import ARCHIVE_MARKER, REJECTED, STAGING, read_csv, write_csv
 
 # A run's folder is named results_YYYYMMDD_HHMMSS.
 RUN_PREFIX = "results_"
@@ -43,6 +43,7 @@ class RunArchive:
 
     def stage(self, rows: DataFrame, stamp: str) -> None:
         """Write a run's batch where readers of the archive do not see it yet."""
+        (self._root / ARCHIVE_MARKER).make_folder()
         write_csv(rows, self._staged(stamp).uri, WAREHOUSE_FIELDS)
 
     def set_aside(self, rejected: DataFrame, stamp: str) -> None:

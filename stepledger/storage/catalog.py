@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -9,49 +10,76 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepledger.errors import StorageError
 from stepledger.schemas import WAREHOUSE_SCHEMA
-from stepledger.storage.scratch import materialize
 from stepledger.storage.warehouse import LoadTarget, as_warehouse_rows
 
-_LAST_RUN = "stepledger.last_run"
+_LOAD = "load_id"
 
 
 class CatalogWarehouse(LoadTarget):
-    """A load target with a name, partitioned by date, in the session's default table format.
+    """A Parquet table with a name, and a partition ``load_id`` for each append.
 
-    An append is all or nothing if that format has transactions. Plain Parquet has none: a load
-    that stops while Spark moves its files into place leaves a part of the batch.
+    An append writes to a folder that the table does not know yet. One statement then adds it as a
+    partition named after the run, so the rows and the note of their run appear together or not at
+    all. Any table with the warehouse's columns can be read. If the table has to be created, it is
+    stored at ``location``, or where the catalog chooses.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self._name = name
+        self._location = location
 
     def create(self) -> None:
-        provider = self.spark.conf.get("spark.sql.sources.default")
+        stored_at = "LOCATION :folder" if self._location else ""
         self._sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({WAREHOUSE_SCHEMA}) "
-            f"USING {provider} PARTITIONED BY (date_for)"
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({WAREHOUSE_SCHEMA}, {_LOAD} string) "
+            f"USING parquet PARTITIONED BY ({_LOAD}) {stored_at}",
+            folder=self._location,
         )
 
     def read(self) -> DataFrame:
-        return as_warehouse_rows(self.spark.table(self._name))
+        if not self.spark.catalog.tableExists(self._name):
+            raise StorageError(f"there is no table {self._name}")
+        rows = self.spark.table(self._name)
+        if _LOAD in rows.columns:
+            # Naming the loads keeps later appends out of the returned frame.
+            rows = rows.where(F.col(_LOAD).isin(self._loads()))
+        return as_warehouse_rows(rows)
 
     def newest_date(self) -> date | None:
         return self.read().agg(F.max("date_for")).first()[0]
 
     def last_run(self) -> str | None:
-        return dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect()).get(_LAST_RUN)
+        return max((load.partition("-")[0] for load in self._loads()), default="") or None
 
     @contextmanager
     def appending(self, rows: DataFrame, run_stamp: str | None = None) -> Iterator[DataFrame]:
-        rows = materialize(as_warehouse_rows(rows))
-        yield rows
-        in_table_order = rows.select(*self.spark.table(self._name).columns)
-        in_table_order.hint("rebalance", "date_for").write.insertInto(self._name)
-        if run_stamp:
-            note = f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_LAST_RUN}' = :stamp)"
-            self._sql(note, stamp=run_stamp)
-
-    def _sql(self, statement: str, **values: str) -> DataFrame:
+        self._require_loads()
+        described = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").collect()
+        root = next(row.data_type for row in described if row.col_name == "Location")
+        load = f"{run_stamp or ''}-{uuid.uuid4().hex}"
+        folder = f"{root}/_loads/{load}"
+        as_warehouse_rows(rows).sortWithinPartitions("date_for").write.parquet(folder)
+        yield self.spark.read.schema(WAREHOUSE_SCHEMA).parquet(folder)
+        self._commit(load, folder)
+
+    def _commit(self, load: str, folder: str) -> None:
+        self._sql(
+            f"ALTER TABLE IDENTIFIER(:name) ADD PARTITION ({_LOAD} = :load) LOCATION :folder",
+            load=load,
+            folder=folder,
+        )
+
+    def _loads(self) -> list[str]:
+        self._require_loads()
+        partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()
+        return [row[0].removeprefix(f"{_LOAD}=") for row in partitions]
+
+    def _require_loads(self) -> None:
+        if _LOAD not in self.spark.table(self._name).columns:
+            raise StorageError(f"{self._name} must be partitioned by {_LOAD} to take whole loads")
+
+    def _sql(self, statement: str, **values: str | None) -> DataFrame:
         return self.spark.sql(statement, args={"name": self._name, **values})

@@ -2,7 +2,8 @@
 
 An output folder holds its newest files in ``current``. A run writes beside it and swaps the two
 only once it has succeeded, so a failed run leaves the earlier output in place. Nothing is
-deleted: earlier outputs stay under ``_replaced``, which file readers skip.
+deleted: earlier outputs stay under ``_replaced``. A marker tells readers that a folder is such an
+output, so that they read ``current`` alone.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ REPLACED = "_replaced"
 REJECTED = "_rejected"
 INDEX = "_index"
 
-# Names of the files and folders that writers keep beside the data.
-BOOKKEEPING = rf"{STAGING}|{REPLACED}|{REJECTED}|{INDEX}|_temporary|_SUCCESS|\..*\.crc"
+# Empty folders by which the library knows its own outputs and archives.
+OUTPUT_MARKER = ".stepledger-output"
+ARCHIVE_MARKER = ".stepledger-archive"
 
 
 def current_folder(output: str) -> str:
@@ -33,9 +35,15 @@ def current_folder(output: str) -> str:
     return f"{output}/{CURRENT}"
 
 
+def mark_output(spark: SparkSession, output: str) -> None:
+    """Make a folder known as an output."""
+    (Location(spark, output) / OUTPUT_MARKER).make_folder()
+
+
 @contextmanager
 def replacing(spark: SparkSession, output: str) -> Iterator[str]:
     """Give a folder to write to, which becomes the output's current one if nothing fails."""
+    mark_output(spark, output)
     root = Location(spark, output)
     run = f"{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
     staged, current = root / STAGING / run, root / CURRENT

@@ -47,7 +47,7 @@ class Table:
     """A table in a folder.
 
     ``partition`` gives each row a whole number; partitions can be read and replaced on their
-    own. ``sort_by`` orders the rows in each file. An append can leave *marks*, such as the stamp
+    own. ``sort_by`` orders the rows in each file. A write can leave *marks*, such as the stamp
     of its run, which commit with its rows and so tell the next run how far the last one got.
     """
 
@@ -107,7 +107,9 @@ class Table:
         with self.appending(rows, marks) as stored:
             return stored
 
-    def replace(self, rows: DataFrame, partitions: Container[int] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Container[int] | None = None, marks: Marks | None = None
+    ) -> None:
         """Put the rows in place of what ``read`` gives for the partitions.
 
         Replaced files stay where they are, for readers that still use them.
@@ -115,7 +117,8 @@ class Table:
         head = self._head()
         replaced = head.within(partitions)
         kept = {folder: part for folder, part in head.folders.items() if folder not in replaced}
-        self._commit(head.followed_by(adopted=[], folders=kept | self._write(rows, head)))
+        folders, marks = kept | self._write(rows, head), head.marks | (marks or {})
+        self._commit(head.followed_by(adopted=[], folders=folders, marks=marks))
 
     def _write(self, rows: DataFrame, head: _Commit) -> dict[str, int]:
         schema, name = StructType.fromJson(head.schema), f"data/{uuid.uuid4().hex}"

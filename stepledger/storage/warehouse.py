@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from stepledger.schemas import WAREHOUSE_FIELDS, WAREHOUSE_SCHEMA
 from stepledger.storage.table import Table
 
 _LAST_RUN = "last_run"
+_IS_TIDY = "is_tidy"
 
 PendingAppend = AbstractContextManager[DataFrame]
 
@@ -30,6 +31,14 @@ class LoadTarget(Protocol):
     def read(self) -> DataFrame:
         """All stored rows."""
 
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """The rows dated in a range."""
+        return self.read().where(F.col("date_for").between(first, last))
+
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share a month, or the lack of a date, with any of these."""
+        return self.read()
+
     def newest_date(self) -> date | None:
         """The greatest stored date; none for a table without dates."""
 
@@ -67,13 +76,11 @@ class Warehouse(LoadTarget):
         return self._table.read()
 
     def read_dates(self, first: date, last: date) -> DataFrame:
-        """The rows dated in a range, read from its months only."""
         months = self._table.read(_months_between(first, last))
         return months.where(F.col("date_for").between(first, last))
 
     def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a month, or the lack of a date, with any of the rows."""
-        return self._table.read(set(rows.agg(F.collect_set(month_number("date_for"))).first()[0]))
+        return self._table.read(_months_of(rows))
 
     def newest_date(self) -> date | None:
         newest_month = self._table.read(sorted(self._table.partitions())[-1:])
@@ -83,19 +90,35 @@ class Warehouse(LoadTarget):
         return self._table.mark(_LAST_RUN)
 
     def appending(self, rows: DataFrame, run_stamp: str | None = None) -> PendingAppend:
-        return self._table.appending(rows, {_LAST_RUN: run_stamp} if run_stamp else None)
+        run = {_LAST_RUN: run_stamp} if run_stamp else {}
+        return self._table.appending(rows, run | {_IS_TIDY: False})
+
+    def is_tidy(self) -> bool:
+        """Whether the table is known to hold one row per person and day, with matching changes."""
+        return bool(self._table.mark(_IS_TIDY))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Put the rows in place of the whole table, all or nothing."""
-        self._table.replace(rows)
+    def replace_with_tidy(self, rows: DataFrame) -> None:
+        """Put tidy rows in place of the whole table, all or nothing."""
+        self._table.replace(rows, marks={_IS_TIDY: True})
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Put the rows in place of those of their person and day, rewriting their months only."""
+        if months := _months_of(rows):
+            others = self._table.read(months).join(rows, ["id", "date_for"], "left_anti")
+            self._table.replace(others.unionByName(as_warehouse_rows(rows)), months)
+
+    def remove(self, condition: Column) -> None:
+        """Take out the rows that meet a condition, rewriting their months only."""
+        if months := _months_of(self.read().where(condition)):
+            others = self._table.read(months).where(~condition.eqNullSafe(True))
+            self._table.replace(others, months, {_IS_TIDY: False})
 
     def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
         """Put the rows in place of those dated in a range, rewriting its months only."""
         edge_months = self._table.read({_month_of(first), _month_of(last)})
         outside = edge_months.where(~F.col("date_for").between(first, last).eqNullSafe(True))
-        self._table.replace(
-            as_warehouse_rows(rows).unionByName(outside), _months_between(first, last)
-        )
+        rows = as_warehouse_rows(rows).unionByName(outside)
+        self._table.replace(rows, _months_between(first, last), {_IS_TIDY: False})
 
 
 def as_warehouse_rows(rows: DataFrame) -> DataFrame:
@@ -103,6 +126,10 @@ def as_warehouse_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col(field.column).cast(field.kind) for field in WAREHOUSE_FIELDS))
 
 
+def _months_of(rows: DataFrame) -> set[int]:
+    return set(rows.agg(F.collect_set(month_number("date_for"))).first()[0])
+
+
 def _month_of(day: date) -> int:
     return day.year * 100 + day.month
 

@@ -31,7 +31,7 @@ def test_one_load_and_the_separate_tasks_store_the_same_rows(spark, tmp_path, ru
 
     run("extract --source @landing --target @two --output @handoff")
     run("transform --source @handoff --output @results")
-    assert "3 rows" in run("replay --archive @results --target @two --quarantine @aside")
+    assert "3 rows" in run("load-results --source @results --target @two --archive @runs")
     one, two = (Warehouse(spark, str(tmp_path / name)).read() for name in ("one", "two"))
     assert_same_rows(one, rows_of(two))
 
@@ -44,6 +44,19 @@ def test_one_load_and_the_separate_tasks_store_the_same_rows(spark, tmp_path, ru
     assert part.read_text().splitlines()[1:] == ["1,2016-04-03,9,0.0,0,5,0.0,0"]
 
 
+def test_reports_and_replay_take_a_catalog_table_and_erasure_a_folder(tmp_path, run):
+    table = "--target catalog --table replayed_days"
+    run("extract --source @raw --target @one --output @handoff")
+    run("load --source @raw --target @one --archive @archive")
+    assert "3 rows" in run(f"replay --archive @archive {table} --quarantine @aside")
+    assert "2016-04-02" in run(f"trend {table} --person 1 --output @trend")
+    run(f"listing {table} --first 2016-04-03 --last 2016-05-12 --output @listing")
+    (part,) = (tmp_path / "listing" / "current").glob("*.csv")
+    assert part.read_text().splitlines()[1:] == ["1,2016-04-03,9,0.0,0,5,0.0,0"]
+    run("erase --ids 1,2 --target @one --archive @archive --handoffs @handoff --output @report")
+    assert "03/24/2016" in run("watermark --target @one")
+
+
 def test_catching_up_and_streaming_against_the_warehouse(run):
     records = "%activity_records.parquet"
     run(f"catch-up --records {records} --target @days --archive @archive")

@@ -6,16 +6,27 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from stepledger.errors import RejectedInput
+from stepledger.functions.csv_text import restored_cell
+from stepledger.operators.wide import as_columns
 from stepledger.plans import cleaning, handoff, landing
 from stepledger.schemas import EXPORT_NAME, LINE_SCHEMA
-from stepledger.sources.csv_files import handoff_records, read_csv_files
+from stepledger.sources.csv_files import (
+    csv_pieces,
+    csv_tree,
+    handoff_records,
+    inferred_cells,
+    read_csv_files,
+)
 from stepledger.sources.exports import raw_records, read_exports
 from stepledger.sources.tree import FileTree, write_tree
+from stepledger.storage.location import Location
 from stepledger.storage.outputs import current_folder
 from tests.support.builders import day, frame, record, records_frame, write_files
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import Stop, stopping
 
 FILE_SCHEMA = "file_path string, file_bytes binary"
 
@@ -58,21 +69,25 @@ def test_recovery_stores_cleaned_copies_only(spark, tmp_path):
 @pytest.mark.parametrize("piece_bytes", [7, 300])
 def test_large_exports_are_read_in_pieces_with_the_same_result(spark, tmp_path, piece_bytes):
     plain = [{"Id": number} for number in range(100)]
-    tricky = [{"Id": number, "Note": "}, {", "Laps": [{}, {}]} for number in range(100)]
+    tricky = [{"Id": number, "Note": '"}, {\\', "Laps": [{}, {}]} for number in range(100)]
     readable = {"plain": json.dumps(plain, indent=1), "tricky": json.dumps(tricky)}
-    # These three are broken on purpose.
+    # These are broken on purpose.
     broken = {
         "cut": json.dumps(plain)[:-1],
         "middle": json.dumps(plain).replace("50", "5 0"),
         "twice": json.dumps(plain) * 2,
+        "comma": json.dumps(plain)[:-1] + " " * 400 + ",]",
+        "quote": json.dumps(plain).replace('"Id": 50', 'Id": 50'),
     }
     files = {f"{name}/{EXPORT_NAME}": text for name, text in (readable | broken).items()}
+    # An invalid byte inside each escape is deleted like any other.
+    files[f"tricky/{EXPORT_NAME}"] = readable["tricky"].encode().replace(b"\\", b"\\\xff")
     parsed = read_exports(spark, write_files(tmp_path, files), piece_bytes=piece_bytes)
 
     expected = [(f"{name}/{EXPORT_NAME}", n + 1, str(n)) for name in readable for n in range(100)]
     expected += [(f"{name}/{EXPORT_NAME}", None, None) for name in broken]
     assert_same_rows(raw_records(parsed).select("file_path", "position", "raw.Id"), expected)
-    assert parsed.where(f"file_path = 'plain/{EXPORT_NAME}'").count() > 5
+    assert parsed.where("size(records) > 20").isEmpty()
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 16, 200])
@@ -98,9 +113,11 @@ def test_the_handoff_has_all_keys_and_replaces_the_one_before(spark, tmp_path):
         {"Id": 1, "ActivityDate": "6/5/2016", "TooOld": 1},
         {"Id": "x", "ActivityDate": "6/8/2016", "Unsound": 1},
     )
-    before = contents(output)
-    assert not extract({"Id": 1, "ActivityDate": "1/1/2016"})
-    assert contents(output) == before
+    before, set_aside = contents(current_folder(output)), current_folder(f"{output}/_rejected")
+    assert spark.read.parquet(set_aside).first().status == "bad_value"
+    assert not extract({"Id": 1, "ActivityDate": "1/1/2016"}, {"ActivityDate": "never"})
+    assert contents(current_folder(output)) == before
+    assert spark.read.parquet(set_aside).first().status == "bad_date"
 
     (part,) = Path(current_folder(output)).glob("part-*")
     assert list(csv.reader(part.read_text().splitlines())) == [
@@ -108,7 +125,6 @@ def test_the_handoff_has_all_keys_and_replaces_the_one_before(spark, tmp_path):
         ["1", "6/6/2016", "", 'a,"b"\\nc', "other"],
         ["1", "06/07/2016", "5", "", ""],
     ]
-    assert spark.read.parquet(current_folder(f"{output}/_rejected")).first().status == "bad_value"
     assert handoff.transform(spark, output, str(tmp_path / "results")).count() == 2
 
 
@@ -151,3 +167,55 @@ def test_screening_keeps_each_record_once_on_its_side(spark, tmp_path):
     good, bad = (spark.read.parquet(current_folder(folder)) for folder in (clean, aside))
     assert rows_of(good.select("record_id")) == [(fine["record_id"],)]
     assert rows_of(bad.select("record_id", "rules")) == [(odd["record_id"], ["no_id", "negative"])]
+
+
+def test_a_foreign_tree_is_read_whole_whatever_its_names(spark, tmp_path):
+    paths = ["a/x.csv", "site/_index/x.csv", "_staging/x.csv", "current/x", ".x.crc", "_SUCCESS"]
+    files = {path: f"Id,ActivityDate\n{person},6/6/2016" for person, path in enumerate(paths)}
+    source, results = write_files(tmp_path / "handoff", files), str(tmp_path / "results")
+    for _ in range(2):
+        assert handoff.transform(spark, source, results).count() == len(paths)
+    for own in (results, current_folder(results)):
+        assert handoff_records(read_csv_files(spark, own)).count() == len(paths)
+
+
+def test_transform_keeps_its_results_if_the_handoff_is_empty_or_half_replaced(spark, tmp_path):
+    source = write_files(tmp_path / "in", {EXPORT_NAME: [{"Id": 1, "ActivityDate": "6/6/2016"}]})
+    folder, results = str(tmp_path / "handoff"), str(tmp_path / "results")
+    handoff.extract(spark, source, folder, day(0))
+    handoff.transform(spark, folder, results)
+    before = contents(results)
+    with stopping(Location, "move_to", on_call=4), pytest.raises(Stop):
+        handoff.extract(spark, source, folder, day(0))
+    for lacking in (folder, write_files(tmp_path / "empty", {})):
+        with pytest.raises(FileNotFoundError):
+            handoff.transform(spark, lacking, results)
+    assert contents(results) == before
+
+
+def test_the_handoff_takes_any_number_of_keys(spark, tmp_path):
+    wide = [
+        {"Id": person, "ActivityDate": "6/6/2016"} | {f"k{person}_{n}": n for n in range(100)}
+        for person in range(206)
+    ]
+    source, folder = write_files(tmp_path / "in", {EXPORT_NAME: wide}), str(tmp_path / "handoff")
+    assert handoff.extract(spark, source, folder, day(0))
+    (part,) = Path(current_folder(folder)).glob("part-*")
+    rows = list(csv.DictReader(part.read_text().splitlines()))
+    assert (len(rows), len(rows[0]), rows[205]["k205_99"]) == (206, 20_602, "99")
+
+
+def test_other_values_can_be_restored_from_the_handoff(spark, tmp_path):
+    texts = {"Break": "a\r\nb", "Escape": "a\\nb\\", " Padded ": ' "a", '}
+    spelled = {"Nested": '{"Id":1.50,"At":[1e400,"2.5"]}', "Long": "0.12345678901234567890123"}
+    record = json.dumps({"Id": 1.0, "ActivityDate": "6/6/2016"} | texts)[:-1]
+    record += "".join(f', "{key}": {value}' for key, value in spelled.items()) + "}"
+    source = write_files(tmp_path / "in", {EXPORT_NAME: f"[{record}]"})
+    folder = str(tmp_path / "handoff")
+    handoff.extract(spark, source, folder, day(0))
+
+    cells = inferred_cells(csv_pieces(csv_tree(spark, folder)))
+    restored = dict(cells.select(*(restored_cell(F.col(c)) for c in ("key", "text"))).collect())
+    assert restored == {"Id": "1.0", "ActivityDate": "6/6/2016"} | texts | spelled
+    wide = as_columns(cells, ["Id", "ActivityDate", "Absent"]).drop("file_path")
+    assert rows_of(wide) == [(1, 7, 1.0, "6/6/2016", None)]

@@ -3,14 +3,15 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 
 from stepledger.queries import files, loads, steps, streams
+from stepledger.queries.loads_sql import INCREMENTAL_LOAD_EXACT
 from stepledger.schemas import START_DATE
 from tests.support import by_hand
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, duckdb_on
 
 
 def table(data_dir, name):
@@ -223,26 +224,82 @@ def test_scan_json_lenient_utf8(result_of, data_dir):
 
 
 def test_scan_json_union_schema(result_of, data_dir):
-    objects = export_objects(data_dir)
-    wide = result_of(steps.scan_json_union_schema).toArrow()
-    keys = sorted({key for record in objects for key in record})
-    assert sorted(name.rstrip("_") for name in wide.column_names[2:]) == keys
-    assert wide.num_rows == len(objects)
-    if objects:
-        assert Counter(wide["Note"].to_pylist()) == Counter(r.get("Note") for r in objects)
-
-
-def test_scan_csv_infer(spark, data_dir):
-    objects = handoff_objects(data_dir)
-    wide = steps.scan_csv_infer(spark, data_dir)
-    kinds = {name.rstrip("_"): kind for name, kind in wide.dtypes}
-    assert kinds == {
-        key: by_hand.cell_type([record[key] for record in objects if record.get(key)])
-        for key in {key for record in objects for key in record}
-    }
-    convert = {"int": int, "bigint": int, "double": float, "string": str}
     expected = [
-        tuple(record.get(key) and convert[kind](record[key]) for key, kind in kinds.items())
-        for record in objects
+        (path, position, key, record[key] if key == "Note" else None)
+        for path, objects in by_hand.exports(table(data_dir, "landing_files"))
+        for position, record in enumerate(objects or [], 1)
+        for key in record or [None]
+    ]
+    cells = result_of(steps.scan_json_union_schema)
+    notes = cells.selectExpr("file_path", "position", "key", "if(key = 'Note', text, NULL)")
+    assert_same_rows(notes, expected)
+
+
+def test_scan_csv_infer(result_of, data_dir):
+    cells = [
+        (file["file_path"], position, key, record.get(key) or None)
+        for file in table(data_dir, "handoff_files")
+        for header in by_hand.csv_rows(file["file_text"])[:1]
+        for position, record in enumerate(by_hand.csv_records(file["file_text"]), 1)
+        for key in set(header)
+    ]
+    kinds = {
+        name: by_hand.cell_type([text for *_, key, text in cells if key == name and text])
+        for name in {key for *_, key, _ in cells}
+    }
+
+    def typed(kind, text):
+        whole = int(text) if text and kind in ("int", "bigint") else None
+        return kind, text, whole, float(text) if text and kind == "double" else None
+
+    expected = [(*place, key, *typed(kinds[key], text)) for *place, key, text in cells]
+    assert_same_rows(result_of(steps.scan_csv_infer), expected)
+
+
+def test_load_result_files(result_of, data_dir):
+    newest = newest_stored(data_dir)
+    results = by_hand.changes(by_hand.sound(handoff_objects(data_dir)))
+    expected = by_hand.with_text_id([row for row in results if row[1] != newest])
+    assert_same_rows(result_of(loads.load_result_files), expected)
+
+
+def test_refresh_dashboard(result_of, data_dir):
+    stored = stored_rows(data_dir) + duckdb_on(data_dir).sql(INCREMENTAL_LOAD_EXACT).fetchall()
+    dated = [row for row in stored if row[1]]
+    listing = [("listing", *row) for row in dated if row[1] >= date(2016, 3, 25)]
+    trend = [
+        ("trend", person, day, None, distance, calories, None, *changes)
+        for person, day, _, distance, calories, _, *changes in dated
+        if person == "4207315886"
+    ]
+    assert_same_rows(result_of(loads.refresh_dashboard), listing + trend)
+
+
+def test_erase_people(result_of, data_dir):
+    def is_erased(cell):
+        try:
+            return by_hand.number(cell, "bigint") in (4207315886, 9348821576)
+        except ValueError:
+            return False
+
+    def erase(text, id_of):
+        header, kept, verdicts = None, [], []
+        for line in re.findall(r"[^\n]*\n|[^\n]+", text):
+            is_record = bool(header and by_hand.csv_rows(line))
+            verdicts += [is_erased(id_of(header + line))] if is_record else []
+            kept += [] if is_record and verdicts[-1] else [line]
+            header = header or (line if by_hand.csv_rows(line) else None)
+        digest = hashlib.sha256("".join(kept).encode()).hexdigest()
+        return verdicts.count(True), verdicts.count(False), digest
+
+    stores = [
+        ("archive", "run_archives", lambda text: by_hand.csv_rows(text)[1][0]),
+        ("handoff", "handoff_files", lambda text: by_hand.csv_records(text)[0].get("Id")),
+    ]
+    stored = [is_erased(row[0]) for row in stored_rows(data_dir)]
+    expected = [("target", None, stored.count(True), stored.count(False), None)] + [
+        (store, file["file_path"], *erase(file["file_text"], id_of))
+        for store, name, id_of in stores
+        for file in table(data_dir, name)
     ]
-    assert_same_rows(wide, expected)
+    assert_same_rows(result_of(loads.erase_people), expected)

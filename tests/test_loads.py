@@ -208,3 +208,47 @@ def test_a_tracker_that_syncs_late_loses_no_days_per_person(spark, target, archi
     stamp, appended = load_records(late, target, archive, mode=LoadMode.PER_PERSON)
     assert rows_of(appended.select("id", "date_for", "total_steps_diff")) == [("2", day(1), 50)]
     assert RunArchive(spark, archive).read_rejected(stamp).first().status == "no_id"
+
+
+def test_a_strict_load_refuses_what_a_lenient_one_passed_over(spark, tmp_path, target, archive):
+    # The second export is cut off on purpose.
+    source = write_files(tmp_path / "in", {EXPORT_NAME: EARLY, f"b/{EXPORT_NAME}": '[{"Id": 1'})
+    load_exports(spark, source, target, archive)
+    write_files(tmp_path / "in", {f"c/{EXPORT_NAME}": LATER})
+    before = files_under(tmp_path)
+    with pytest.raises(RejectedInput, match=f"b/{EXPORT_NAME}"):
+        load_exports(spark, source, target, archive, strict=True)
+    assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize(
+    ("step", "stored"), [((CatalogWarehouse, "_commit"), 0), ((RunArchive, "publish"), 2)]
+)
+def test_a_stopped_catalog_load_restarts_to_a_whole_table(spark, archive, step, stored):
+    name = f"stopped_with_{stored}"
+    target = CatalogWarehouse(spark, name)
+    records = records_frame(spark, [record(1, day(0), 10), record(1, day(1), 30)])
+    with stopping(*step), pytest.raises(Stop):
+        load_records(records, target, archive)
+    earlier_view = target.read()
+    assert spark.table(name).count() == stored
+
+    load_records(records, target, archive)
+    assert (spark.table(name).count(), earlier_view.count()) == (2, stored)
+    assert RunArchive(spark, archive).stamps() == [target.last_run()]
+
+
+@pytest.mark.parametrize("mode", [LoadMode.EXACT, LoadMode.PER_PERSON])
+def test_a_typed_load_scans_its_source_twice(spark, target, archive, mode):
+    records = records_frame(spark, [record(1, day(0)), record(1, day(1)), record(1, "never")])
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    target.create()
+    target.append(stored_frame(spark, WHOLE_HISTORY))
+    load_records(records.mapInArrow(counted, records.schema), target, archive, mode=mode)
+    assert scanned.value == 2 * 3

@@ -117,3 +117,25 @@ def test_export_publishes_nothing_if_the_source_changes_meanwhile(spark, tmp_pat
     with pytest.raises(ControlTotalsDiffer):
         export.export_rows(shifting, str(tmp_path / "copy"))
     assert not (tmp_path / "copy" / "current").exists()
+
+
+def test_a_later_upsert_rewrites_only_the_months_that_change(spark, tmp_path, target, aside):
+    first = [record(1, day(offset), 1000 + offset) for offset in (30, 60, 90)]
+    late = record(1, day(40), 5)
+    maintenance.upsert_records(records_frame(spark, first), target, aside)
+    before = set(target.read().inputFiles())
+    merged = maintenance.upsert_records(records_frame(spark, [late, first[2]]), target, aside)
+
+    written = set(target.read().inputFiles()) - before
+    assert {path.split("/")[-2] for path in written} == {"part=201607", "part=201608"}
+    assert dict(merged.groupBy("action").count().collect()) == dict(kept=5, inserted=1, updated=1)
+    at_once = Warehouse(spark, str(tmp_path / "at once"))
+    at_once.create()
+    at_once.append(stored_frame(spark, STORED))
+    maintenance.upsert_records(records_frame(spark, [*first, late]), at_once, aside)
+    for rows in (target.read(), merged.drop("action")):
+        assert_same_rows(rows, rows_of(at_once.read()))
+
+    target.append(stored_frame(spark, [APRIL]))
+    maintenance.upsert_records(records_frame(spark, [late]), target, aside)
+    assert_same_rows(target.read(), rows_of(at_once.read()))
