@@ -8,6 +8,8 @@
    from lower shelves whose prefix meets a prefix there. See ``set_index`` for the skipping.
 4. A task gives only link counts and a spanning forest, never the pairs; the forests are merged
    into components.
+5. A huge family of near copies fills many shelves, and its sets first visit only a few of them.
+   Just those that this leaves outside the family's component go on to visit the rest.
 
 Shingles are told apart by 64-bit hashes.
 """
@@ -19,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -35,6 +37,7 @@ from stepledger.storage.scratch import materialize
 
 # Frequencies only steer the search, so a rare clash of shortened hashes does no harm.
 _FREQUENCY_KEY_BYTES = 4
+_HOSTS_AT_FIRST = 8
 _SETS = (
     "doc_id long, n_shingles long, digest binary, family long, tokens binary, "
     "prefix array<long>, largest array<long>"
@@ -47,51 +50,46 @@ def jaccard_components(
     *,
     shingle_words: int = 5,
     similarity: float = 0.8,
+    count_links: bool = False,
     shelf_shingles: int = 500_000,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked for, ``n_links``.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case. A
     shorter text is one shingle; a null or wordless one has none and links with nothing. Two rows
     link if their Jaccard similarity is at least ``similarity``, so ties at the threshold link.
     ``component_id`` is the smallest ``doc_id`` that links lead to. Repeated rows link like copies.
+
+    To ``count_links``, every pair of near copies must be settled, even inside one component. That
+    work grows with the square of a family's number of distinct sets.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     threshold = Threshold.of(similarity)
     counts = CorpusCounts.exchange(pack_blocks(documents), partial(_tally, shingle_words))
     sets = materialize(counts.apply(partial(_ordered_sets, shingle_words, threshold), _SETS))
+    shelves = _Shelves(sets, threshold, shelf_shingles)
 
-    shared = [F.first(name).alias(name) for name in sets.drop("doc_id", "digest").columns]
-    distinct = materialize(
-        sets.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *shared)
-    )
-    places = shelve(
-        distinct.select("digest", "family", "n_shingles", "prefix", "largest"),
-        "family",
-        "n_shingles",
-        shelf_shingles,
-    )
-    found = materialize(
-        _routes(materialize(places), shelf_shingles)
-        .join(distinct.drop("prefix", "largest"), "digest")
-        .groupBy("shelf", "wave")
-        .applyInArrow(lambda rows: _join_shelf(threshold, rows), _LINKS)
-    )
+    is_early = F.lit(count_links) | (F.col("rank") <= _HOSTS_AT_FIRST)
+    found = shelves.search(shelves.postings, shelves.hosts.where(is_early), first_time=True)
+    roots = component_roots(found.where("parent < node"))
+    if not (crowded := shelves.hosts.where(~is_early)).isEmpty():
+        postings = shelves.postings.join(crowded.select("prefix").distinct(), "prefix")
+        more = shelves.search(_outsiders(postings, roots), shelves.hosts, first_time=False)
+        roots = component_roots(roots.union(more.where("parent < node").select(roots.columns)))
 
     classes = (
         found.groupBy("digest", "node")
         .agg(F.sum("links").alias("n_links"))
-        .join(component_roots(found.where("parent < node")), "node", "left")
+        .join(roots, "node", "left")
         .select("digest", F.coalesce("parent", "node").alias("component_id"), "n_links")
     )
     rows = sets.select("doc_id", "n_shingles", "digest")
     alone = rows.where(F.col("digest").isNull()).withColumns(
         {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
     )
-    return rows.join(broadcast_if_small(classes), "digest").unionByName(alone).drop("digest")
+    result = rows.join(broadcast_if_small(classes), "digest").unionByName(alone).drop("digest")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -104,32 +102,68 @@ def drop_near_duplicates(
     return rows.join(dropped, rows["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _routes(places: DataFrame, capacity: int) -> DataFrame:
-    """Which sets go to which task: a ``shelf``'s members meet its visitors a ``wave`` at a time."""
-    postings = places.select(
-        "digest", "shelf", "n_shingles", F.inline(F.arrays_zip("prefix", "largest"))
-    )
-    hosts = postings.groupBy("prefix", F.col("shelf").alias("host")).agg(
-        F.min("n_shingles").alias("host_size"), F.max("largest").alias("host_largest")
-    )
-    visits = materialize(
-        postings.join(hosts, "prefix")
-        .where("shelf < host AND host_size <= largest AND n_shingles <= host_largest")
-        .select("digest", "n_shingles", F.col("host").alias("shelf"))
-        .distinct()
-    )
-    crowded = visits.groupBy("shelf").agg(F.ceil(F.sum("n_shingles") / capacity).alias("waves"))
-    members = places.select("digest", "shelf", F.lit(True).alias("member"))
-    visitors = visits.select("digest", "shelf", F.lit(False).alias("member"))
-    waves = F.coalesce("waves", F.lit(1))
-    attended = F.when(F.col("member"), F.sequence(F.lit(0), waves - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("digest"), waves))
-    )
-    return (
-        members.unionByName(visitors)
-        .join(broadcast_if_small(crowded.where("waves > 1")), "shelf", "left")
-        .select("digest", "shelf", "member", F.explode(attended).alias("wave"))
+class _Shelves:
+    """The distinct sets that may link, each on a shelf and named by a ``node``: its first id."""
+
+    def __init__(self, sets: DataFrame, threshold: Threshold, capacity: int):
+        self._threshold, self._capacity = threshold, capacity
+        same = [F.first(name).alias(name) for name in sets.drop("doc_id", "digest").columns]
+        self._sets = materialize(
+            sets.where(F.col("digest").isNotNull())
+            .groupBy("digest")
+            .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *same)
+        )
+        narrow = self._sets.drop("tokens", "copies")
+        self._places = materialize(shelve(narrow, "family", "n_shingles", capacity))
+        #: Each shingle of each ``prefix``, with the ``largest`` partner that its position allows.
+        self.postings = self._places.select(
+            "digest", "node", "shelf", "n_shingles", F.inline(F.arrays_zip("prefix", "largest"))
+        )
+        #: The same for whole shelves, with each one's ``rank`` among those that have the shingle.
+        self.hosts = materialize(
+            self.postings.groupBy("prefix", F.col("shelf").alias("host"))
+            .agg(F.min("n_shingles").alias("host_size"), F.max("largest").alias("host_largest"))
+            .withColumn("rank", F.rank().over(Window.partitionBy("prefix").orderBy(F.desc("host"))))
+        )
+
+    def search(self, postings: DataFrame, hosts: DataFrame, *, first_time: bool) -> DataFrame:
+        """Let the sets of some postings visit the hosts at which they may have a partner.
+
+        The first time, all sets take part, so a pair need only meet at the higher of its shelves,
+        and each shelf's members also probe each other, in wave 0.
+        """
+        visits = materialize(
+            postings.join(hosts, "prefix")
+            .where("shelf < host" if first_time else "shelf != host")
+            .where("host_size <= largest AND n_shingles <= host_largest")
+            .select("digest", "n_shingles", F.col("host").alias("shelf"))
+            .distinct()
+        )
+        # A shelf with many visitors meets them in several waves, each a task of its own.
+        visited = visits.groupBy("shelf").agg((F.sum("n_shingles") / self._capacity).alias("load"))
+        waves, first = F.coalesce(F.ceil("load"), F.lit(1)), F.lit(0 if first_time else 1)
+        own_wave = F.array(first + F.pmod(F.xxhash64("digest"), waves))
+        attended = F.when(F.col("member"), F.sequence(first, first + waves - 1)).otherwise(own_wave)
+        threshold = self._threshold
+        return materialize(
+            self._places.select("digest", "shelf", F.lit(True).alias("member"))
+            .union(visits.select("digest", "shelf", F.lit(False)))
+            .join(broadcast_if_small(visited), "shelf", "left" if first_time else "inner")
+            .select("digest", "shelf", "member", F.explode(attended).alias("wave"))
+            .join(self._sets.drop("prefix", "largest"), "digest")
+            .groupBy("shelf", "wave")
+            .applyInArrow(lambda rows: _join_shelf(threshold, rows), _LINKS)
+        )
+
+
+def _outsiders(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    """The postings outside their shingle's largest component; a missing link has at least one."""
+    labelled = materialize(
+        postings.join(roots, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
     )
+    sizes = labelled.groupBy("prefix", "parent").count()
+    largest = sizes.groupBy("prefix").agg(F.max_by("parent", "count").alias("main"))
+    return labelled.join(materialize(largest), "prefix").where("parent != main")
 
 
 def _shingle_sets(width: int, block: TextBlock) -> tuple[np.ndarray, Ragged]:

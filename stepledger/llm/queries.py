@@ -81,7 +81,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and links at a similarity of 0.85 between four-word shingles."""
+    """Each document's component of links at a similarity of 0.85 between four-word shingles."""
     return jaccard_components(read_documents(spark, data_dir), shingle_words=4, similarity=0.85)
 
 

@@ -47,7 +47,8 @@ def awkward_rows() -> list[Row]:
     """Nulls, empty and long texts, odd characters, copies, near copies and repeated rows."""
     base, passage = prose(1, 150), prose(2, 40)
     texts = [None, "", " ", " \n\t\x0b\x0c\r ", "one", "One", " one  ", "a b c", "a\tb\nc", "A B C"]
-    texts += ["É é İ K 😀 漢字 \x00 a b   c\u0085 　 d", "it's <|endoftext|> o'clock"]
+    texts += ["É é İ \u212a 😀 漢字 \x00 a\u00a0b \u2003 c\u0085 \u3000 d"]
+    texts += ["it's <|endoftext|> o'clock"]
     texts += ["x" * 5_000, "x" * 4_999 + "y", "la " * 400, prose(3, 30_000), prose(3, 20_000)]
     texts += [base, base, base.replace(" ", "  "), base.upper()]
     texts += [edited(base, seed, seed % 7) for seed in range(30)]

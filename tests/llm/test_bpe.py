@@ -13,8 +13,8 @@ from stepledger.llm.chunks import chunk, repair_joins
 from stepledger.llm.ragged import Ragged
 from tests.llm.corpora import frame, prose, tuples, with_ids
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x1c", " ", "\u0085", " ", "　", "'s", "'"]
-FRAGMENTS += ["'ll", "the", "ing", "a", "12", ".", ",", "...", "é", "漢", "😀"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\u00a0", "\u0085", "\u2003", "\u3000"]
+FRAGMENTS += ["'s", "'", "'ll", "the", "ing", "a", "12", ".", ",", "...", "é", "漢", "😀"]
 FRAGMENTS += ["<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=120).map("".join)
 

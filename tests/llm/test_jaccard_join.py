@@ -4,10 +4,11 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stepledger.llm import text_blocks
+from stepledger.llm import jaccard_join, text_blocks
 from stepledger.llm.components import component_roots
 from stepledger.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from stepledger.llm.ragged import Ragged, running_total
@@ -65,20 +66,24 @@ def test_skipping_loses_no_answer(base, changes, similarity):
 
 
 def test_components_and_link_counts(documents, rows):
-    found = jaccard_components(documents, shingle_words=4, similarity=0.85)
+    found = jaccard_components(documents, shingle_words=4, similarity=0.85, count_links=True)
     assert tuples(found) == brute_force(rows, 4, 0.85)
 
 
-def test_a_hot_family_a_chain_and_a_tie_across_many_shelves(spark, monkeypatch, no_broadcasts):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_hot_family_a_chain_and_a_tie_across_many_shelves(
+    spark, monkeypatch, no_broadcasts, count_links
+):
     monkeypatch.setattr(text_blocks, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(jaccard_join, "_HOSTS_AT_FIRST", 1)
     base, chain = prose(1, 120), prose(2, 400).split()
     texts = [edited(base, seed, seed % 5) for seed in range(150)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     # Five shingles, of which the first four are the whole of the next text: exactly 0.8.
     texts += ["a b c d e f g h i", "a b c d e f g h", "a b c d e f g"]
     rows = list(zip(random.Random(0).sample(range(1_000), len(texts)), texts))
-    found = jaccard_components(frame(spark, rows), shelf_shingles=1_500)
-    assert tuples(found) == brute_force(rows, 5, 0.8)
+    found = jaccard_components(frame(spark, rows), count_links=count_links, shelf_shingles=400)
+    assert tuples(found) == [row[: 3 + count_links] for row in brute_force(rows, 5, 0.8)]
 
 
 def test_dropping_keeps_the_first_of_each_component(spark):
