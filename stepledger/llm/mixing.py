@@ -70,7 +70,7 @@ class Mix:
         def cut(tokens: Column) -> Column:
             return F.transform("spans", lambda span: span.withField("words", _part(tokens, span)))
 
-        parts = texts.join(broadcast_if_small(spans, F.size("spans")), _KEY).select(
+        parts = texts.join(spans, _KEY).select(
             "origin.source", F.inline(let(words(F.col("text")), cut))
         )
         in_order = F.sort_array(F.collect_list(F.struct("at", "words")))
@@ -95,7 +95,7 @@ class Mix:
             lambda tokens: F.flatten(F.transform("spans", lambda span: _part(tokens, span))),
         )
         text = F.when(F.col("whole"), text).otherwise(F.array_join(taken, ""))
-        drawn = rows.join(broadcast_if_small(draws, F.size("spans")), _KEY)
+        drawn = rows.join(draws, _KEY)
         return drawn.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

@@ -48,14 +48,7 @@ class LikelihoodRatio:
         added to each raw count, and in proportion to each trusted count, so that a rare n-gram
         says little.
         """
-        chosen = (
-            identified(trusted)
-            .select(F.col("doc_id").cast("long"))
-            .distinct()
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_trusted)
-            .withColumn("trusted", F.lit(True))
-        )
+        chosen = _sample_ids(trusted, max_trusted).withColumn("trusted", F.lit(True))
         tokens = F.col("words")
         counts = (
             texts_of(documents)
@@ -143,6 +136,13 @@ class QualityRules:
         return let(let(words(text), measure), decide)
 
 
+def _sample_ids(rows: DataFrame, most: int) -> DataFrame:
+    """The ids with the smallest hashes; a filter first spares the sort all but twice as many."""
+    ids = identified(rows).select(F.col("doc_id").cast("long")).distinct()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    return ids.where(draw * ids.count() < 2 * most).orderBy(draw, "doc_id").limit(most)
+
+
 def _ngrams(tokens: Column, place: Column, buckets: int) -> list[Column]:
     """The hash buckets of the word at a place, of it and the next word, and of its ending."""
     word = F.get(tokens, place)
