@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -50,3 +50,12 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     folder = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize a result, and free the scratch folders that were made to compute it."""
+    folder = f"{scratch_folder(spark, 'step')}/rows"
+    with scratch_scope():
+        rows = compute()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

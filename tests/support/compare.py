@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stepledger.sources.dataset import TABLE_SCHEMAS
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -46,8 +45,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection that has a dataset's tables as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
