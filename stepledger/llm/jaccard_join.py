@@ -33,7 +33,7 @@ from stepledger.llm.set_index import SetIndex, Threshold
 from stepledger.llm.text import identified
 from stepledger.llm.text_blocks import TextBlock, pack_blocks
 from stepledger.llm.word_hashes import Words, ascii_lower, window_hashes
-from stepledger.storage.scratch import materialize
+from stepledger.storage.scratch import materialize, materialize_alone
 
 # Frequencies only steer the search, so a rare clash of shortened hashes does no harm.
 _FREQUENCY_KEY_BYTES = 4
@@ -66,8 +66,12 @@ def jaccard_components(
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     threshold = Threshold.of(similarity)
-    counts = CorpusCounts.exchange(pack_blocks(documents), partial(_tally, shingle_words))
-    sets = materialize(counts.apply(partial(_ordered_sets, shingle_words, threshold), _SETS))
+
+    def ordered_sets() -> DataFrame:
+        counts = CorpusCounts.exchange(pack_blocks(documents), partial(_tally, shingle_words))
+        return counts.apply(partial(_ordered_sets, shingle_words, threshold), _SETS)
+
+    sets = materialize_alone(documents.sparkSession, ordered_sets)
     shelves = _Shelves(sets, threshold, shelf_shingles)
 
     is_early = F.lit(count_links) | (F.col("rank") <= _HOSTS_AT_FIRST)
