@@ -8,6 +8,8 @@ and an empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stepledger.llm import bpe
 from stepledger.llm.exact_dedup import drop_exact_duplicates
 from stepledger.llm.jaccard_join import drop_near_duplicates
 from stepledger.llm.queries import fit_quality_rules, read_documents, training_mix
-from stepledger.storage.scratch import scratch_folder, scratch_scope
+from stepledger.storage.scratch import materialize_alone
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the token ``ids`` of each row of the mix."""
-    return bpe.encode(docs).select("doc_id", "n_tokens", "ids")
+    """The token ``ids`` of each row of the mix, and a digest of the text that they decode to."""
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return bpe.encode(docs, round_trip=True).select("doc_id", "n_tokens", "ids", digest)
 
 
 STAGES = [
@@ -62,9 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     stage's own intermediate tables are freed before the next one starts.
     """
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        folder = f"{scratch_folder(spark, name)}/documents"
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+    for _, stage in STAGES:
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
