@@ -6,7 +6,7 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepledger.functions.columns import constant_array, row_in_partition
@@ -17,7 +17,7 @@ from stepledger.operators.deltas import daily_deltas
 from stepledger.operators.records import keep_evidence, split_by_status
 from stepledger.operators.shares import activity_profile
 from stepledger.operators.wide import union_of_keys
-from stepledger.schemas import CHANGE_FIELDS, SHARE_FIELDS
+from stepledger.schemas import CHANGE_FIELDS, NUMBER_FIELDS, SHARE_FIELDS
 from stepledger.sources.csv_files import csv_pieces, csv_tree, handoff_records
 from stepledger.sources.exports import export_records, read_exports
 from stepledger.storage.outputs import (
@@ -96,7 +96,12 @@ def _write_handoff(records: DataFrame, keys: list[str], folder: str) -> None:
 
     The lines are written as text, since the CSV writer refuses keys that differ in case alone.
     """
+
+    def value(key: Column) -> Column:
+        is_number = key.isin([field.key for field in NUMBER_FIELDS])
+        return F.when(is_number, F.trim(F.col("raw")[key])).otherwise(F.col("raw")[key])
+
     header = constant_array(keys, "string")
-    line = csv_line(F.transform(header, lambda key: F.col("raw")[key]))
+    line = csv_line(F.transform(header, value))
     text = F.concat_ws("\n", F.when(row_in_partition() == 0, csv_line(header)), line)
     records.select(text).write.option("maxRecordsPerFile", 0).text(folder)

@@ -96,14 +96,15 @@ def load_records(
     start_date: date = START_DATE,
     mode: LoadMode = LoadMode.OVERLAP,
 ) -> LoadResult:
-    """Load typed records, setting aside those without a valid date.
+    """Load typed records, setting aside, once, those without a valid date.
 
     The records are scanned twice: for the few columns and dates that count, and for the rejects.
     """
     run = LoadRun.begin(target, RunArchive(records.sparkSession, archive))
     accepted, rejected = screen_records(records, require_id=mode == LoadMode.PER_PERSON)
     needed = project_measures(since(accepted, run.first_needed(start_date, mode)))
-    return run.load(Screened(materialize(needed), rejected), start_date, mode)
+    source = Screened(materialize(needed), run.archive.not_set_aside(rejected))
+    return run.load(source, start_date, mode)
 
 
 def load_month_by_month(

@@ -50,6 +50,15 @@ class RunArchive:
         """Keep the input that a run could not use."""
         rejected.write.parquet(self._rejected(stamp).uri)
 
+    def not_set_aside(self, records: DataFrame) -> DataFrame:
+        """The typed records that no published run has set aside yet."""
+        published = {f"{RUN_PREFIX}{stamp}" for stamp in self.stamps()}
+        folder = self._root / REJECTED
+        if not (earlier := [(folder / name).uri for name in folder.names() if name in published]):
+            return records
+        known = self.spark.read.schema("record_id bigint").parquet(*earlier)
+        return records.join(known, "record_id", "left_anti")
+
     def publish(self, stamp: str) -> None:
         """Show a staged run in the archive; does nothing if it shows already."""
         staged = self._staged(stamp)

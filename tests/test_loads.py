@@ -238,6 +238,15 @@ def test_a_stopped_catalog_load_restarts_to_a_whole_table(spark, archive, step,
     assert RunArchive(spark, archive).stamps() == [target.last_run()]
 
 
+def test_a_typed_record_is_set_aside_by_one_run_only(spark, target, archive):
+    records = []
+    for offset, text in enumerate(("never", "soon")):
+        records += [record(1, day(offset)), record(1, text)]
+        stamp = load_records(records_frame(spark, records), target, archive).run_stamp
+        set_aside = RunArchive(spark, archive).read_rejected(stamp)
+        assert rows_of(set_aside.select("activity_date")) == [(text,)]
+
+
 @pytest.mark.parametrize("mode", [LoadMode.EXACT, LoadMode.PER_PERSON])
 def test_a_typed_load_scans_its_source_twice(spark, target, archive, mode):
     records = records_frame(spark, [record(1, day(0)), record(1, day(1)), record(1, "never")])
