@@ -1,4 +1,8 @@
-"""Clustering the records of one cell of a shared account by their traits.
+"""Clustering the records of one cell of a shared account into trackers.
+
+Each tracker is a heavy-tailed cloud of traits, fitted by expectation-maximisation. Two facts about
+trackers sharpen the assignment: one sends at most about one final record a day, and records that
+arrive within seconds of each other tend to be one upload.
 
 This module is sent to the executors with each job, so it imports nothing from the package.
 """
@@ -8,14 +12,23 @@ from __future__ import annotations
 import numpy as np
 
 # Clustering starts with too many clusters, since not every tracker sends every day.
-_CLUSTERS_PER_DAILY_RECORD = 2.5
+_CLUSTERS_PER_DAILY_RECORD = 2
 _LEAST_RECORDS = 8
 _SEED_CANDIDATES = 4
-_ITERATIONS = 8
+_ITERATIONS = 20
+_DEGREES_OF_FREEDOM = 8
+
+# A tracker's chance to send on a day is its rate over about this many days around it.
+_ACTIVITY_DAYS = 5
+_DAILY_CHANCE = (0.002, 0.9)
+
+# How much likelier a tracker is to have sent a record, given that it sent one so shortly before.
+_UPLOAD_GAP = np.timedelta64(10, "s")
+_UPLOAD_ODDS = 500
 
 # Two clusters are one tracker if they lie within this squared distance and share few days.
-_SAME_TRACKER = 25.0
-_MOST_SHARED_DAYS = 0.4
+_SAME_TRACKER = 18.0
+_MOST_SHARED_DAYS = 0.35
 
 # A record further off than this attracts a new cluster no more than any other stranger does.
 _STRANGER = 40.0
@@ -26,70 +39,125 @@ def whiten(traits: np.ndarray, scatter: np.ndarray) -> np.ndarray:
     return np.einsum("nt,at->na", traits, np.linalg.inv(np.linalg.cholesky(scatter)))
 
 
-def cluster_trackers(traits: np.ndarray, scatter: np.ndarray, dates: np.ndarray) -> np.ndarray:
-    """A tracker label per record. Those with NaN traits are matched on the traits they have."""
-    is_shown = ~np.isnan(traits)
-    is_complete = is_shown.all(axis=1)
-    labels = np.zeros(len(traits), dtype=np.int64)
-    if not is_complete.any():
-        return labels
-    _, days, per_day = np.unique(dates, return_inverse=True, return_counts=True)
-    signatures = whiten(traits[is_complete], scatter)
-    wanted = np.median(per_day[days]) * _CLUSTERS_PER_DAILY_RECORD
-    clusters = _k_means(signatures, min(wanted, len(signatures) / _LEAST_RECORDS))
-    labels[is_complete] = _join_alternating(signatures, clusters, days[is_complete])
-
-    centres = _means(traits[is_complete], labels[is_complete])
-    for shown in np.unique(is_shown[~is_complete], axis=0):
-        alike, part = (is_shown == shown).all(axis=1), scatter[np.ix_(shown, shown)]
-        own, known = whiten(traits[alike][:, shown], part), whiten(centres[:, shown], part)
-        labels[alike] = _squared_distances(own, known).argmin(axis=1)
-    return labels
-
+def cluster_trackers(
+    traits: np.ndarray, scatter: np.ndarray, dates: np.ndarray, arrivals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each record's tracker label, and its squared distance from that tracker's usual traits.
 
-def _k_means(points: np.ndarray, count: float) -> np.ndarray:
-    """Greedy k-means++, then iterations in which far records count for little."""
+    The records are given in order of arrival. NaN traits are left aside.
+    """
+    is_shown = ~np.isnan(traits)
+    complete = traits[is_shown.all(axis=1)]
+    if not len(complete):
+        return np.zeros(len(traits), dtype=np.int64), np.full(len(traits), np.inf)
+    calendar = _Calendar(dates, arrivals)
+    wanted = calendar.usual_records * _CLUSTERS_PER_DAILY_RECORD
+    seeds = _seeds(whiten(complete, scatter), min(wanted, len(complete) / _LEAST_RECORDS))
+    centres = complete[seeds]
+    chances = np.full((calendar.length, len(centres)), 0.5, np.float32)
+    for _ in range(_ITERATIONS):
+        closeness = 1 / (1 + _distances(traits, is_shown, centres, scatter) / _DEGREES_OF_FREEDOM)
+        tails = (_DEGREES_OF_FREEDOM + is_shown.sum(axis=1, keepdims=True, dtype=np.float32)) / 2
+        fit = (closeness / closeness.max(axis=1, keepdims=True)).clip(min=0.01) ** tails
+        odds = fit * (chances / (1 - chances))[calendar.days]
+        shares = _shares(calendar.one_a_day(calendar.with_uploads(_shares(odds))))
+
+        weights = (shares * closeness).T
+        centres = (weights @ np.nan_to_num(traits) + 1e-3 * centres) / (weights @ is_shown + 1e-3)
+        sizes = shares.sum(axis=0)
+        alive = sizes >= min(sizes.max(), _LEAST_RECORDS / 2)
+        centres, chances = centres[alive], calendar.chances(shares[:, alive])
+    labels = shares[:, alive].argmax(axis=1)
+    misfit = _distances(traits, is_shown, centres, scatter)[np.arange(len(labels)), labels]
+    return _join_alternating(whiten(centres, scatter), labels, calendar), misfit.astype(float)
+
+
+class _Calendar:
+    """What the records' dates and times of arrival say about who sent them."""
+
+    def __init__(self, dates: np.ndarray, arrivals: np.ndarray):
+        distinct, self.days, per_day = np.unique(dates, return_inverse=True, return_counts=True)
+        self.length, self.usual_records = len(distinct), np.median(per_day[self.days])
+        self._is_final = (arrivals.astype(dates.dtype) > dates)[:, None]
+        self._by_day, self._day_starts = np.argsort(self.days), np.cumsum(per_day) - per_day
+        in_one_upload = (np.diff(arrivals) <= _UPLOAD_GAP) & (np.diff(self.days) != 0)
+        self._followed = np.flatnonzero(in_one_upload)
+        nearness = np.exp(-np.abs(distinct[:, None] - distinct).astype(float) / _ACTIVITY_DAYS)
+        self._smoothing = (nearness / nearness.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def chances(self, shares: np.ndarray) -> np.ndarray:
+        """Each tracker's chance of a final record on each day."""
+        return (self._smoothing @ self._daily(shares * self._is_final)).clip(*_DAILY_CHANCE)
+
+    def with_uploads(self, shares: np.ndarray) -> np.ndarray:
+        """The odds of each record and tracker, raised by the records just before and after it."""
+        odds = shares.copy()
+        odds[self._followed] *= 1 + _UPLOAD_ODDS * shares[self._followed + 1]
+        odds[self._followed + 1] *= 1 + _UPLOAD_ODDS * shares[self._followed]
+        return odds
+
+    def one_a_day(self, odds: np.ndarray) -> np.ndarray:
+        """The odds, lowered where another final record of the day claims the tracker.
+
+        These are two rounds of belief propagation for a matching of records to trackers.
+        """
+        stray, free = odds.max(axis=1, keepdims=True) / 100, odds
+        for _ in range(2):
+            claims = odds / (free.sum(axis=1, keepdims=True) - free + stray) * self._is_final
+            free = odds / (1 + (self._daily(claims)[self.days] - claims) * self._is_final)
+        return free
+
+    def _daily(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values[self._by_day], self._day_starts)
+
+
+def _seeds(points: np.ndarray, count: float) -> list[int]:
+    """Points that lie well apart, by greedy k-means++."""
     random = np.random.default_rng(0)
     seeds, nearest = [], np.full(len(points), _STRANGER)
     while len(seeds) < count and nearest.sum() > 0:
-        candidates = points[random.choice(len(points), _SEED_CANDIDATES, p=nearest / nearest.sum())]
-        outcomes = np.minimum(_squared_distances(candidates, points), nearest)
+        candidates = random.choice(len(points), _SEED_CANDIDATES, p=nearest / nearest.sum())
+        outcomes = np.minimum(_squared_distances(points[candidates], points), nearest)
         best = outcomes.sum(axis=1).argmin()
         seeds.append(candidates[best])
         nearest = outcomes[best]
-    centres = np.array(seeds)
-    for _ in range(_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        labels = _renumber(distances.argmin(axis=1))
-        centres = _means(points, labels, 1 / (points.shape[1] + distances.min(axis=1)))
-    return labels
+    return seeds
+
+
+def _distances(
+    traits: np.ndarray, is_shown: np.ndarray, centres: np.ndarray, scatter: np.ndarray
+) -> np.ndarray:
+    """Each record's squared distance to each centre, in the traits that the record shows."""
+    distances = np.empty((len(traits), len(centres)), np.float32)
+    patterns = is_shown @ (1 << np.arange(is_shown.shape[1]))
+    for pattern in np.unique(patterns):
+        alike = np.flatnonzero(patterns == pattern)
+        shown = is_shown[alike[0]]
+        part = scatter[np.ix_(shown, shown)]
+        own, known = whiten(traits[alike][:, shown], part), whiten(centres[:, shown], part)
+        distances[alike] = _squared_distances(own.astype(np.float32), known.astype(np.float32))
+    return distances
 
 
-def _join_alternating(points: np.ndarray, labels: np.ndarray, days: np.ndarray) -> np.ndarray:
+def _join_alternating(centres: np.ndarray, labels: np.ndarray, calendar: _Calendar) -> np.ndarray:
     """Join near clusters that take turns: one tracker sends one record a day, two send two."""
+    apart = _squared_distances(centres, centres)
     while True:
-        centres = _means(points, labels)
-        active = np.zeros((len(centres), days.max() + 1))
-        active[labels, days] = 1
+        active = np.zeros((len(centres), calendar.length))
+        active[labels, calendar.days] = 1
         shared = active @ active.T
-        distances = _squared_distances(centres, centres)
         fewer_days = np.minimum.outer(shared.diagonal(), shared.diagonal())
-        distances[shared > _MOST_SHARED_DAYS * fewer_days] = np.inf
+        distances = np.where(shared < _MOST_SHARED_DAYS * fewer_days, apart, np.inf)
         own, partner = np.arange(len(centres)), distances.argmin(axis=1)
         joins = (partner[partner] == own) & (distances.min(axis=1) <= _SAME_TRACKER)
         if not joins.any():
             return labels
-        labels = _renumber(np.where(joins, np.minimum(own, partner), own)[labels])
-
-
-def _renumber(labels: np.ndarray) -> np.ndarray:
-    return np.unique(labels, return_inverse=True)[1]
+        labels = np.where(joins, np.minimum(own, partner), own)[labels]
 
 
-def _means(points: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1) -> np.ndarray:
-    weighted = np.c_[points, np.ones(len(points))].T * weights
-    sums = np.column_stack([np.bincount(labels, axis) for axis in weighted])
-    return sums[:, :-1] / sums[:, -1:]
+def _shares(odds: np.ndarray) -> np.ndarray:
+    odds = odds / odds.max(axis=1, keepdims=True) + np.float32(1e-12)
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

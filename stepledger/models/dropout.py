@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.models.linear import LinearModel
@@ -18,39 +17,43 @@ from stepledger.storage.scratch import materialize
 PERIOD_DAYS = 28
 FEATURES = ("quiet_days", "log_quiet_days", "recent_days", "last_week_days")
 
-# The model learns from these earlier days, whose following period is known in full.
-_TRAINING_AGES = tuple(range(PERIOD_DAYS, PERIOD_DAYS + 42, 7))
-
 _REGULARIZATION = 1e-3
 
 
 def dropout_risk(records: DataFrame, as_of: date, model_output: str) -> DataFrame:
     """For everyone who recorded in the period up to ``as_of``, the chance of none in the next.
 
-    A logistic regression learns from the same question asked on earlier dates, and is saved to
-    ``model_output``. Nothing dated after ``as_of`` is used.
+    A logistic regression learns from the same question asked in every earlier week whose
+    answer is known, and is saved to ``model_output``. Nothing dated after ``as_of`` is used.
     """
     age = F.datediff(F.lit(as_of), "date_for")
     people = materialize(
-        identified(records)
-        .where(age.between(0, max(_TRAINING_AGES) + PERIOD_DAYS - 1))
-        .groupBy("id")
-        .agg(F.collect_set(age).alias("ages"))
+        identified(records).where(age >= 0).groupBy("id").agg(F.collect_set(age).alias("ages"))
     )
-    model = _fit(_situations(people, _TRAINING_AGES))
+    model = _fit(_situations(people, _answered_weeks()))
     model.save(records.sparkSession, model_output)
     risk = 1 / (1 + F.exp(-model.predict()))
-    return _situations(people, [0]).select("id", "recent_days", risk.alias("risk"))
+    return _situations(people, F.lit([0])).select("id", "recent_days", risk.alias("risk"))
+
+
+def _answered_weeks() -> Column:
+    """How many days back, in whole weeks and at least a period, a person was recently active."""
+
+    def weeks_that_see(age: Column) -> Column:
+        return F.array(*(age - age % 7 - later for later in range(0, PERIOD_DAYS, 7)))
+
+    weeks = F.array_distinct(F.flatten(F.transform("ages", weeks_that_see)))
+    return F.filter(weeks, lambda back: back >= PERIOD_DAYS)
 
 
-def _situations(people: DataFrame, days_back: Sequence[int]) -> DataFrame:
+def _situations(people: DataFrame, days_back: Column) -> DataFrame:
     """The features of those active on each earlier day, and whether they ``stopped`` after it."""
     back = F.col("back")
     recent = F.filter("ages", lambda age: (age - back).between(0, PERIOD_DAYS - 1))
     went_on = F.exists("ages", lambda age: (back - age).between(1, PERIOD_DAYS))
     quiet_days = F.array_min("recent") - back
     return (
-        people.withColumn("back", F.explode(F.lit(list(days_back))))
+        people.withColumn("back", F.explode(days_back))
         .withColumn("recent", recent)
         .where(F.size("recent") > 0)
         .select(

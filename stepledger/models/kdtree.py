@@ -41,6 +41,24 @@ class KdTree:
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
         return nodes - (1 << self.depth)
 
+    def cells_beside(self, points: np.ndarray, reach: float, most: int) -> np.ndarray:
+        """Each point's cell, then those across the ``most`` nearest cuts above it.
+
+        A cut that is further off than ``reach`` gives the point's own cell again. A point lies on
+        every cut of an axis on which it is NaN.
+        """
+        rows, own = np.arange(len(points)), self.cell_of(points)
+        above = (own[:, None] + (1 << self.depth)) >> np.arange(self.depth, 0, -1)
+        gaps = np.nan_to_num(np.abs(points[rows[:, None], self.axes[above]] - self.cuts[above]))
+        found = [own]
+        for crossed in np.argsort(gaps, axis=1, kind="stable").T[:most]:
+            nodes = np.ones(len(points), dtype=np.int64)
+            for level in range(self.depth):
+                side = points[rows, self.axes[nodes]] >= self.cuts[nodes]
+                nodes = 2 * nodes + (side ^ (crossed == level))
+            found.append(np.where(gaps[rows, crossed] <= reach, nodes - (1 << self.depth), own))
+        return np.column_stack(found)
+
     def cells_near(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's index with every cell that comes within its squared distance ``reach``."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
@@ -96,6 +114,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _middle(values: np.ndarray) -> float:
     """The mean, which falls between two clusters if there are two, kept to the middle third."""
     cut = np.clip(values.mean(), values[len(values) // 3], values[2 * len(values) // 3])

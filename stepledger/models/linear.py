@@ -1,8 +1,8 @@
-"""Linear models, fitted from one pass of sums."""
+"""Linear models, fitted from one pass of means and covariances."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -51,25 +51,17 @@ class LinearModel(NamedTuple):
         return cls(terms.pop(_INTERCEPT), terms)
 
 
-def moments(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Moments | None:
+def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of the rows that have all the columns; none without such a row."""
-
-    def sums_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights, *values = (column.to_numpy() for column in batch.columns)
-            matrix = np.stack([np.ones(len(weights)), *values])
-            sums = np.einsum("in,jn->ij", matrix * weights, matrix).ravel()
-            yield pa.record_batch({"at": np.arange(len(sums)), "total": sums})
-
-    values = [F.col(weight) if weight else F.lit(1), *map(F.col, columns)]
-    complete = rows.dropna(subset=list(columns)).select(*(v.cast("double") for v in values))
-    partial = complete.mapInArrow(sums_of_products, "at bigint, total double")
-    totals = sorted(partial.groupBy("at").sum("total").collect())
-    if not totals:
-        return None
-    sums = np.array([total for _, total in totals]).reshape(len(values), len(values))
-    count, mean = sums[0, 0], sums[0, 1:] / sums[0, 0]
-    return Moments(count, mean, sums[1:, 1:] / count - np.outer(mean, mean))
+    complete = rows.dropna(subset=list(columns)).select(*(F.col(c).cast("double") for c in columns))
+    # A group for each row of the matrix keeps the generated code small.
+    lines = (
+        complete.select("*", F.posexplode(F.array(*columns)).alias("line", "own"))
+        .groupBy("line")
+        .agg(F.count("*"), F.avg("own"), *(F.covar_pop("own", name) for name in columns))
+    )
+    found = np.array(sorted(lines.collect()))
+    return Moments(found[0, 1], found[:, 2], found[:, 3:]) if len(found) else None
 
 
 def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel | None:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepledger.functions.columns import constant_array
 from stepledger.functions.dates import format_load_date
 from stepledger.operators.days import step_days
 from stepledger.storage.scratch import materialize
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def adjusted_ratings(records: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Fit steps as a person's rating plus a date's effect, by least squares.
@@ -41,19 +40,21 @@ def adjusted_ratings(records: DataFrame, tolerance: float = 0.01) -> DataFrame:
         .sort_by("day")
     )
     days, counts, excess = (column.to_numpy() for column in calendar.columns)
-    people = people.select("id", "mean", F.col("series.day").alias("days"))
+    known = constant_array(days.tolist(), "int")
+    places = F.transform("series.day", lambda day: F.array_position(known, day).cast("int") - 1)
+    people = materialize(people.select("id", "mean", places.alias("days")))
 
     def explained_by(effects: np.ndarray) -> np.ndarray:
-        return counts * effects - _absorbed(people, days, effects)
+        return counts * effects - _absorbed(people, effects)
 
     effects = _conjugate_gradients(explained_by, excess, counts, tolerance)
     effects -= effects @ counts / max(counts.sum(), 1)
 
-    ratings = _with_mean_effect(people, days, effects).select(
+    ratings = people.select(
         F.lit("person").alias("kind"),
         F.col("id").cast("string").alias("label"),
         F.size("days").cast("bigint").alias("observations"),
-        (F.col("mean") - F.col("mean_effect")).alias("effect"),
+        (F.col("mean") - _mean_effect(effects)).alias("effect"),
     )
     dates = pa.table({"day": days, "observations": counts, "effect": effects})
     label = format_load_date(F.date_from_unix_date("day"))
@@ -86,10 +87,10 @@ def _conjugate_gradients(
     raise ArithmeticError("the date effects did not settle")
 
 
-def _absorbed(people: DataFrame, days: np.ndarray, effects: np.ndarray) -> np.ndarray:
+def _absorbed(people: DataFrame, effects: np.ndarray) -> np.ndarray:
     """Per date, how much of the effects the ratings of its people take up."""
     totals = (
-        _with_mean_effect(people.select("days"), days, effects)
+        people.select("days", _mean_effect(effects).alias("mean_effect"))
         .select(F.explode("days").alias("day"), "mean_effect")
         .groupBy("day")
         .sum("mean_effect")
@@ -97,15 +98,7 @@ def _absorbed(people: DataFrame, days: np.ndarray, effects: np.ndarray) -> np.nd
     return totals.toArrow().sort_by("day").column(1).to_numpy()
 
 
-def _with_mean_effect(people: DataFrame, days: np.ndarray, effects: np.ndarray) -> DataFrame:
-    """Add the mean effect of each person's days."""
-
-    def add(batches: Batches) -> Batches:
-        for batch in batches:
-            own = batch.column("days")
-            found = effects[np.searchsorted(days, own.flatten().to_numpy())]
-            lengths = own.value_lengths().to_numpy()
-            means = np.add.reduceat(found, np.cumsum(lengths) - lengths) / lengths
-            yield batch.append_column("mean_effect", pa.array(means))
-
-    return people.mapInArrow(add, people.withColumn("mean_effect", F.lit(0.0)).schema.toNullable())
+def _mean_effect(effects: np.ndarray) -> Column:
+    """The mean effect of a person's ``days``, which are places in the calendar."""
+    table = constant_array(effects.tolist(), "double")
+    return F.aggregate("days", F.lit(0.0), lambda total, day: total + table[day]) / F.size("days")

@@ -16,7 +16,6 @@ from stepledger.models.linear import inverse_spread, moments
 from stepledger.operators.days import person_days
 from stepledger.operators.records import having
 from stepledger.schemas import MINUTES
-from stepledger.session import shuffle_width
 from stepledger.storage.outputs import current_folder, publish_parquet
 from stepledger.storage.scratch import materialize
 
@@ -84,7 +83,7 @@ def _fit(people: DataFrame, segments: int) -> Segmentation:
         return Segmentation(origin, origin, [origin])
     scaling = Segmentation(found.mean.tolist(), inverse_spread(found).tolist(), [])
     # The seeded start draws rows by their place, so a fixed layout makes reruns agree.
-    tasks = min(shuffle_width(people.sparkSession), int(np.ceil(found.count / _PEOPLE_PER_TASK)))
+    tasks = int(np.ceil(found.count / _PEOPLE_PER_TASK))
     vectors = (
         people.repartition(tasks, "id")
         .sortWithinPartitions("id")

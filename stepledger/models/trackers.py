@@ -7,15 +7,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stepledger.models import clustering
-from stepledger.models.cells import cell_of, fit_cells
+from stepledger.models.cells import fit_cells
 from stepledger.models.clustering import cluster_trackers, whiten
-from stepledger.models.kdtree import as_matrix
+from stepledger.models.kdtree import as_lists, as_matrix
 from stepledger.models.traits import has_all_traits, is_final, learn_traits
 from stepledger.operators.days import ARRIVAL_ORDER, DAY_KEY, latest_version
 from stepledger.operators.deltas import changes_from
-from stepledger.operators.ranking import with_position
 from stepledger.operators.records import having, identified, with_finite_distance
 from stepledger.operators.skew import lookup
 from stepledger.schemas import DIFFS, MEASURES, MINUTES, TOTALS
@@ -27,6 +27,10 @@ _RECORD = (*ARRIVAL_ORDER, "activity_date", *MEASURES)
 _KEPT = (*DAY_KEY, *ARRIVAL_ORDER, *TOTALS)
 _LEAST_DAYS = 7
 
+# A record is also clustered across its nearest borders, within so many of a wearer's deviations.
+_BORDER_WIDTH = 3.0
+_BORDERS_PER_RECORD = 3
+
 
 def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> DataFrame:
     """Each dated record of a shared account with its ``tracker``, and its changes in that series.
@@ -36,8 +40,8 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
     sync, weighted by how steady each is in ordinary accounts. A tracker is named after its first
     record. Where ``has_all_traits`` is false, as on an unworn day, the match is less sure.
 
-    A large account is first divided into cells of similar records, of about ``cell_records``
-    and never over twice that. A tracker on the border of two cells comes out as two series.
+    Every account is divided into cells of similar records, about ``cell_records`` in each. Cells
+    overlap at their borders, and clusters that share their records there are joined into one.
     """
     deliveries = identified(records).select(*DAY_KEY, *_RECORD)
     days = materialize(_account_days(deliveries))
@@ -50,20 +54,29 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
         model.standardise(with_finite_distance(shared)).select(*_KEPT, "size", "traits")
     )
 
-    def name_trackers(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("record_id")
-        labels = cluster_trackers(as_matrix(cell["traits"]), scatter, cell["date_for"].to_numpy())
-        _, first, tracker = np.unique(labels, return_index=True, return_inverse=True)
-        return cell.append_column("tracker", cell["record_id"].take(first[tracker]))
+    def label(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
+        times = (cell[name].to_numpy() for name in ("date_for", "received_at"))
+        labels, misfit = cluster_trackers(as_matrix(cell["traits"]), scatter, *times)
+        return cell.append_column("label", [labels]).append_column("misfit", [misfit])
 
     cells = _in_cells(described, scatter, cell_records)
-    schema = cells.withColumn("tracker", F.col("record_id")).schema
-    series = Window.partitionBy("tracker").orderBy("date_for", *ARRIVAL_ORDER)
-    paired = (
+    schema = StructType(list(cells.schema)).add("label", "long").add("misfit", "double")
+    # Where a missing trait leaves a record's cell open, its home is the one in which it fits best.
+    best_first = F.when(has_all_traits(), F.col("rank")).otherwise(F.round("misfit", 2))
+    choice = F.row_number().over(Window.partitionBy("record_id").orderBy(best_first, "rank"))
+    clustered = materialize(
         cells.groupBy("id", "cell", "part")
-        .applyInArrow(name_trackers, schema)
-        .withColumn("previous", F.lag(F.struct(*TOTALS)).over(series))
-        .withColumn("has_all_traits", has_all_traits())
+        .applyInArrow(label, schema)
+        .withColumns({"cluster": F.xxhash64("id", "cell", "part", "label"), "is_home": choice == 1})
+        .select(*_KEPT, "cluster", "is_home", has_all_traits().alias("has_all_traits"))
+    )
+    series = Window.partitionBy("whole")
+    previous = F.lag(F.struct(*TOTALS)).over(series.orderBy("date_for", *ARRIVAL_ORDER))
+    paired = (
+        clustered.where("is_home")
+        .join(_join_across_cells(clustered), "cluster")
+        .withColumns({"tracker": F.min("record_id").over(series), "previous": previous})
     )
     changes = changes_from(paired, F.col("previous"), "record_id", "tracker", "has_all_traits")
     return changes.select(
@@ -89,24 +102,58 @@ def _account_days(rows: DataFrame) -> DataFrame:
 
 
 def _in_cells(described: DataFrame, scatter: np.ndarray, cell_records: int) -> DataFrame:
-    """Add the ``cell`` within the account, and the ``part`` that bounds an overfull one."""
+    """Each record in its own ``cell``, with ``rank`` 0, and in those whose border it is near.
+
+    Records that no cut can part, such as those without traits, fill a cell of several ``part``s.
+    """
 
     @F.arrow_udf("array<double>")
     def signature(traits: pa.Array) -> pa.Array:
-        values = whiten(np.nan_to_num(as_matrix(traits)), scatter).round(3)
-        return pa.ListArray.from_arrays(np.arange(len(traits) + 1) * len(scatter), values.ravel())
+        values = as_matrix(traits)
+        whitened = whiten(np.nan_to_num(values), scatter).round(3)
+        return as_lists(np.where(np.isnan(values), np.nan, whitened))
 
-    count, largest = described.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
-    if largest <= cell_records:
-        return described.withColumns({"cell": F.lit(0), "part": F.lit(0)})
+    count, largest = described.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(1))).first()
     signed = described.withColumn("vector", signature("traits"))
-    tree = fit_cells(signed, count, ((largest - 1) // cell_records).bit_length())
-    placed = signed.withColumn("leaf", cell_of(tree)).drop("vector")
+    depth = ((largest - 1) // cell_records).bit_length()
+    tree = fit_cells(signed.where(has_all_traits()), count, depth)
+
+    @F.arrow_udf("array<bigint>")
+    def leaves(vectors: pa.Array) -> pa.Array:
+        return as_lists(tree.cells_beside(as_matrix(vectors), _BORDER_WIDTH, _BORDERS_PER_RECORD))
+
     halvings = F.greatest(F.ceil(F.log2(F.col("size") / cell_records)), F.lit(0))
     leaves_per_cell = F.pow(2, F.greatest(tree.depth - halvings, F.lit(0)))
-    cells = with_position(placed, "id", "leaf", "traits", "record_id").withColumn(
-        "cell", F.floor(F.col("leaf") / leaves_per_cell)
+    near = F.array_distinct(F.transform("leaves", lambda leaf: F.floor(leaf / leaves_per_cell)))
+    located = signed.withColumn("leaves", leaves("vector"))
+    placed = materialize(located.select(*_KEPT, "traits", F.posexplode(near).alias("rank", "cell")))
+    room = cell_records * (2 + _BORDERS_PER_RECORD)
+    parts = placed.groupBy("id", "cell").agg(F.ceil(F.count("*") / room).alias("parts"))
+    part = F.pmod(F.xxhash64("record_id", "cell"), "parts")
+    return lookup(placed, parts, ["id", "cell"]).withColumn("part", part)
+
+
+def _join_across_cells(clustered: DataFrame) -> DataFrame:
+    """For each ``cluster``, the one that stands for its ``whole`` tracker.
+
+    A cluster joins a larger one of another cell that has taken most of its home records as well.
+    """
+    homes = clustered.where("is_home").select("record_id", "cluster")
+    sizes = homes.groupBy("cluster").agg(F.count("*").alias("size"))
+    guests = clustered.where("NOT is_home").select("record_id", F.col("cluster").alias("host"))
+    joins = materialize(
+        homes.join(guests, "record_id")
+        .groupBy("cluster", "host")
+        .count()
+        .join(sizes, "cluster")
+        .join(sizes.toDF("host", "host_size"), "host")
+        .where("2 * count > size AND (host_size > size OR host_size = size AND host > cluster)")
+        .groupBy("cluster")
+        .agg(F.max_by("host", F.struct("count", "host")).alias("host"))
+        .withColumnRenamed("cluster", "whole")
     )
-    starts = cells.groupBy("id", "cell").agg(F.min("position").alias("start"))
-    part = F.floor((F.col("position") - F.col("start")) / (2 * cell_records))
-    return lookup(cells, starts, ["id", "cell"]).withColumn("part", part)
+    wholes = sizes.select("cluster", F.col("cluster").alias("whole"))
+    for _ in range(_BORDERS_PER_RECORD):
+        onward = wholes.join(joins, "whole", "left")
+        wholes = onward.select("cluster", F.coalesce("host", "whole").alias("whole"))
+    return wholes

@@ -9,17 +9,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepledger.functions.columns import evaluated_once
+from stepledger.functions.columns import all_of, evaluated_once
 from stepledger.functions.numbers import finite
 from stepledger.models.linear import inverse_spread, moments
 from stepledger.operators.shares import total_minutes
 from stepledger.schemas import MINUTES_PER_DAY, STEP_COUNTER_LIMIT
+from stepledger.storage.scratch import materialize
 
 # Ratios to fewer steps than this are mostly rounding.
 _LEAST_STEPS = 200
 
 # No trait is taken to be steadier than this share of its variance over everyone.
-_LEAST_WITHIN_SHARE = 0.02
+_LEAST_WITHIN_SHARE = 0.005
+
+# A record is an outlier if a measured trait is this many deviations from its wearer's mean.
+_OUTLIER = 4
+_YES_OR_NO = ("pads_dates", "tracks_all_day")
 
 
 class TraitModel(NamedTuple):
@@ -48,20 +53,31 @@ def has_all_traits() -> Column:
 
 
 def learn_traits(days: DataFrame) -> TraitModel:
-    """Learn from accounts with one tracker each how traits vary, overall and within a wearer."""
+    """Learn from accounts with one tracker each how traits vary, overall and within a wearer.
+
+    A first pass finds the records that are far from their wearer's usual, and a second one learns
+    without them.
+    """
     names = list(_traits())
     identity, wearer = np.eye(len(names)), Window.partitionBy("id")
-    values = {name: F.col("traits")[at] for at, name in enumerate(names)}
+    values = (F.col("traits")[at].alias(name) for at, name in enumerate(names))
     deviations = {f"own_{name}": F.col(name) - F.avg(name).over(wearer) for name in names}
-    complete = _with_traits(days).where(has_all_traits()).withColumns(values)
-    found = moments(complete.withColumns(deviations), [*names, *deviations])
-    if found is None:
+    complete = _with_traits(days).where(has_all_traits()).select("id", *values)
+    complete = materialize(complete.withColumns(deviations))
+    rough = moments(complete, list(deviations))
+    if rough is None:
         return TraitModel(np.zeros(len(names)), np.zeros(len(names)), identity)
+    is_usual = all_of(
+        F.col(f"own_{name}") ** 2 <= _OUTLIER**2 * variance
+        for name, variance in zip(names, np.diag(rough.covariance).tolist(), strict=True)
+        if name not in _YES_OR_NO and variance > 0
+    )
+    found = moments(complete.where(is_usual).withColumns(deviations), [*names, *deviations])
+    found = found or moments(complete, [*names, *deviations])
     overall, own = slice(len(names)), slice(len(names), None)
     scale = inverse_spread(found)[overall]
-    total, within = (found.covariance[at, at] * np.outer(scale, scale) for at in (overall, own))
-    scatter = within + _LEAST_WITHIN_SHARE * (total + identity / 10)
-    return TraitModel(found.mean[overall], scale, scatter)
+    scatter = found.covariance[own, own] * np.outer(scale, scale) + _LEAST_WITHIN_SHARE * identity
+    return TraitModel(found.mean[overall], scale, scatter.round(6))
 
 
 def _with_traits(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepledger.models import calories, dropout, forecast, imputation, segments, trackers, wear
-from stepledger.models.linear import LinearModel
+from stepledger.models.linear import LinearModel, moments
 from stepledger.models.neighbours import nearest_neighbours
 from stepledger.models.ratings import adjusted_ratings
 from stepledger.operators.records import dated
@@ -176,6 +176,19 @@ def test_dropout_risk_ranks_leavers_first_without_seeing_the_future(spark, sampl
     assert_same_rows(models.dropout_risk(spark, sample_dir), rows_of(result))
 
 
+def test_dropout_risk_learns_from_people_who_left_long_ago(spark, tmp_path):
+    leavers = [record(person, day(at)) for person in range(5) for at in range(-300, -260 + person)]
+    stayers = [record(9, day(at)) for at in range(-300, 1)] + [record(8, day(-25))]
+    scored = dropout.dropout_risk(records_frame(spark, leavers + stayers), day(0), str(tmp_path))
+    risk = {row.id: row.risk for row in scored.collect()}
+    assert risk[9] < 0.2 and risk[8] > 0.8
+
+
+def test_moments_keep_their_precision_far_from_zero(spark):
+    found = moments(spark.range(3).selectExpr("1e9 + id AS x", "-2 * id AS y"), ["x", "y"])
+    assert found.covariance == pytest.approx(np.array([[2, -4], [-4, 8]]) / 3)
+
+
 def test_imputation_covers_missing_and_held_out_days(result_of, data_dir):
     expected = [
         (row.id, row.date_for, pd.notna(row.total_steps))
@@ -245,11 +258,16 @@ def test_worn_day_summary_skips_unworn_days(spark):
     assert_same_rows(wear.worn_day_summary(records), [(1, 6, 4, 6400.0, 8000.0, 4500.0, 4000 / 3)])
 
 
-@pytest.mark.parametrize("cell_records", [8192, 500])
-def test_known_people_merged_into_one_account_are_told_apart(spark, sample_dir, cell_records):
+@pytest.mark.parametrize(
+    ("people", "least_records", "cell_records", "right"),
+    [(12, 120, 8192, 0.82), (12, 120, 300, 0.82), (200, 30, 8192, 0.59)],
+)
+def test_known_people_merged_into_one_account_are_told_apart(
+    spark, sample_dir, people, least_records, cell_records, right
+):
     records = Dataset(spark, sample_dir).records()
-    sizes = records.groupBy("id").count().where("count BETWEEN 120 AND 160").orderBy("id")
-    is_merged = F.col("id").isin([row.id for row in sizes.take(12)])
+    sizes = records.groupBy("id").count().where(F.col("count").between(least_records, 160))
+    is_merged = F.col("id").isin([row.id for row in sizes.dropna().orderBy("id").take(people)])
     truth = dated(records.where(is_merged)).select("record_id", F.col("id").alias("wearer"))
     merged = records.withColumn("id", F.when(is_merged, 1).otherwise(F.col("id")))
 
@@ -257,8 +275,8 @@ def test_known_people_merged_into_one_account_are_told_apart(spark, sample_dir,
     own = result[result.id == 1].merge(truth.distinct().toPandas(), how="outer", validate="1:1")
     table = pd.crosstab(own.tracker, own.wearer).to_numpy()
     assert set(result.id) <= {1, 9100457203, 9348821576, 9672090841} and table.sum() == len(own)
-    assert table.max(axis=1).sum() >= 0.75 * len(own)
-    assert table.max(axis=0).sum() >= (0.75 if cell_records > len(own) else 0.55) * len(own)
+    purity, completeness = (table.max(axis).sum() / len(own) for axis in (1, 0))
+    assert table.shape[1] == people and min(purity, completeness) >= right
 
     mixed = own.sort_values(["date_for", "record_id"]).calories.diff().abs().mean()
     assert own.calories_diff.abs().mean() < 0.7 * mixed
