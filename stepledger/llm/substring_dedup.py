@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepledger.llm.placement import broadcast_if_small, shelve, with_partition
+from stepledger.llm.placement import shelve, with_partition
 from stepledger.llm.ragged import Ragged, run_bounds, running_total
 from stepledger.llm.relative_lz import ReferenceBlocks
 from stepledger.llm.repeat_filter import RepeatFilter
 from stepledger.llm.text import text_version, texts_of
 from stepledger.llm.word_hashes import Words, shifted_views, window_hashes
 from stepledger.llm.workers import Batches, pieces
+from stepledger.session import shuffle_width
 from stepledger.storage.scratch import materialize
 
 _BYTES_PER_WORD = 6
@@ -56,20 +57,22 @@ def duplicate_spans(
         .mapInArrow(partial(_reference_blocks, window, repeats), _BLOCKS)
         .withColumn("block", F.monotonically_increasing_id())
     )
-    shelved = shelve(blocks, "family", "length", shelf_words)
+    # A small corpus gets smaller shelves, so that all tasks have a like share of the work.
+    fair_share = words // (2 * shuffle_width(texts.sparkSession)) + _MOST_BLOCK_WINDOWS
+    shelved = shelve(blocks, "family", "length", min(shelf_words, fair_share))
 
     seeds = shelved.groupBy("shelf").applyInArrow(
         lambda rows: _seeds(window, rows), "seed long, shelf long, doc_id long, block long"
     )
     same_seed = Window.partitionBy("seed").orderBy("doc_id", "block")
     earliest = F.first(F.struct("doc_id", "block")).over(same_seed)
-    loans = (
+    loans = materialize(
         seeds.withColumn("earliest", earliest)
         .where("earliest.doc_id < doc_id")
         .select("shelf", "earliest.block")
         .distinct()
     )
-    borrowed = blocks.join(broadcast_if_small(loans), "block").withColumn("target", F.lit(False))
+    borrowed = blocks.join(loans, "block").withColumn("target", F.lit(False))
     return (
         shelved.withColumn("target", F.lit(True))
         .unionByName(borrowed)
@@ -88,13 +91,12 @@ def remove_repeated_passages(
     text comes back empty.
     """
     spans = duplicate_spans(documents, window=window, shelf_words=shelf_words)
-    spans = spans.groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("start", "length")).alias("spans")
-    )
+    listed = F.collect_set(F.struct("start", "length")).alias("spans")
+    spans = materialize(spans.groupBy("doc_id", "version").agg(listed))
     return (
         texts_of(documents)
         .withColumn("version", text_version())
-        .join(broadcast_if_small(spans, F.size("spans")), ["doc_id", "version"], "left")
+        .join(spans, ["doc_id", "version"], "left")
         .mapInArrow(_cut_out, "doc_id long, n_words long, n_removed long, text string")
     )
 
