@@ -87,9 +87,7 @@ def upsert_records(
     )
     if not target.is_tidy():
         _set_aside_keyless(stored, f"{quarantine}/stored")
-        merged = _merged_days(incoming, stored)
-        target.replace_with_tidy(merged)
-        return merged
+        return target.replace_with_tidy(_merged_days(incoming, stored), "action")
 
     theirs = stored.join(incoming.select("id").distinct(), "id", "left_semi")
     is_merged = F.col("action") != "kept"
@@ -138,9 +136,9 @@ def repair(target: Warehouse, quarantine: str) -> DataFrame:
     was_right = (F.col("stored_rows") == 1) & all_of(
         F.col("before")[name].eqNullSafe(F.col(name)) for name in values
     )
-    repaired = day_to_day_deltas(days, "stored_rows", "before")
-    target.replace_with_tidy(repaired)
-    return repaired.where(~was_right).drop("before")
+    repaired = day_to_day_deltas(days, "stored_rows", "before").withColumn("was_right", was_right)
+    repaired = target.replace_with_tidy(repaired, "stored_rows", "was_right")
+    return repaired.where(~F.col("was_right")).drop("was_right")
 
 
 def _set_aside_keyless(stored: DataFrame, quarantine: str) -> None:

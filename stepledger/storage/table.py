@@ -108,17 +108,25 @@ class Table:
             return stored
 
     def replace(
-        self, rows: DataFrame, partitions: Container[int] | None = None, marks: Marks | None = None
-    ) -> None:
-        """Put the rows in place of what ``read`` gives for the partitions.
-
-        Replaced files stay where they are, for readers that still use them.
+        self,
+        rows: DataFrame,
+        partitions: Container[int] | None = None,
+        marks: Marks | None = None,
+        notes: tuple[str, ...] = (),
+    ) -> DataFrame:
+        """Put the rows in place of what ``read`` gives for the partitions; returns them as stored.
+
+        The columns named in ``notes`` are stored and returned with them, but are no part of the
+        table. Replaced files stay where they are, for readers that still use them.
         """
         head = self._head()
         replaced = head.within(partitions)
         kept = {folder: part for folder, part in head.folders.items() if folder not in replaced}
-        folders, marks = kept | self._write(rows, head), head.marks | (marks or {})
-        self._commit(head.followed_by(adopted=[], folders=folders, marks=marks))
+        noted = StructType([*StructType.fromJson(head.schema), *(rows.schema[n] for n in notes)])
+        with_notes = dataclasses.replace(head, schema=noted.jsonValue())
+        added, marks = self._write(rows, with_notes), head.marks | (marks or {})
+        self._commit(head.followed_by(adopted=[], folders=kept | added, marks=marks))
+        return self._scan(with_notes, self._paths(added))
 
     def _write(self, rows: DataFrame, head: _Commit) -> dict[str, int]:
         schema, name = StructType.fromJson(head.schema), f"data/{uuid.uuid4().hex}"

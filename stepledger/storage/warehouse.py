@@ -97,9 +97,9 @@ class Warehouse(LoadTarget):
         """Whether the table is known to hold one row per person and day, with matching changes."""
         return bool(self._table.mark(_IS_TIDY))
 
-    def replace_with_tidy(self, rows: DataFrame) -> None:
-        """Put tidy rows in place of the whole table, all or nothing."""
-        self._table.replace(rows, marks={_IS_TIDY: True})
+    def replace_with_tidy(self, rows: DataFrame, *notes: str) -> DataFrame:
+        """Put tidy rows in place of the whole table; returns them as stored, with their notes."""
+        return self._table.replace(rows, marks={_IS_TIDY: True}, notes=notes)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Put the rows in place of those of their person and day, rewriting their months only."""
