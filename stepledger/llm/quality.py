@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepledger.functions.columns import all_of, let, sum_of
+from stepledger.functions.columns import all_of, let
 from stepledger.llm.text import WORD, identified, texts_of, whole_text, words
 
 _SYMBOL = "[#*$%&|<>]"
-_REPEAT_WINDOW = 3
 _STEPS_PER_NAT = 1_000
+_FEW_REPEATS = 100
 
 
 @dataclass(frozen=True)
@@ -46,18 +47,22 @@ class LikelihoodRatio:
 
         Of more than ``max_trusted`` trusted ids, that many are chosen by hash. ``smoothing`` is
         added to each raw count, and in proportion to each trusted count, so that a rare n-gram
-        says little.
+        says little. The number of ``buckets`` must be a power of two.
         """
+        if buckets.bit_count() != 1:
+            raise ValueError(f"{buckets} is no power of two")
         chosen = _sample_ids(trusted, max_trusted).withColumn("trusted", F.lit(True))
-        tokens = F.col("words")
+        word, following = F.col("word"), F.get("words", F.col("place") + 1)
+        pair = F.when(following.isNotNull(), _hash_pair(F.hash(word), F.hash(following)))
         counts = (
             texts_of(documents)
             .join(F.broadcast(chosen), "doc_id", "left")
             .select("trusted", words(F.col("text")).alias("words"))
-            .select("trusted", tokens, F.posexplode_outer(tokens).alias("place", "word"))
-            .where(F.col("place").isNotNull())
-            .select("trusted", F.explode(F.array(*_ngrams(tokens, F.col("place"), buckets))))
-            .groupBy("col")
+            .select("*", F.posexplode_outer("words").alias("place", "word"))
+            .where(word.isNotNull())
+            .select("trusted", F.explode(F.array(F.hash(word), pair, _ending(word))))
+            .where(F.col("col").isNotNull())
+            .groupBy(_bucket(F.col("col"), buckets))
             .agg(F.count("*"), F.count("trusted"))
             .collect()
         )
@@ -69,16 +74,18 @@ class LikelihoodRatio:
                 log_ratios[bucket] = round(_STEPS_PER_NAT * math.log(ratio))
         return cls(tuple(log_ratios))
 
-    def score(self, tokens: Column) -> Column:
-        """The mean log ratio of the n-grams of a list of words."""
+    def score(self, ngrams: Column) -> Column:
+        """The mean log ratio of a list of n-gram hashes."""
         # Spark folds this into one constant array, far faster than it builds one from literals.
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<long>")
 
-        def at(_: Column, place: Column) -> Column:
-            return sum_of(table[bucket] for bucket in _ngrams(tokens, place, len(self.log_ratios)))
+        def add(total: Column, ngram: Column) -> Column:
+            return total + F.get(table, _bucket(ngram, len(self.log_ratios)))
 
-        count = F.size(tokens).cast("long") * len(_ngrams(tokens, F.lit(0), 1))
-        return _total(F.transform(tokens, at)) / F.greatest(count, F.lit(1)) / _STEPS_PER_NAT
+        def mean(hashes: Column) -> Column:
+            return F.aggregate(hashes, _zero(), add) / F.greatest(F.size(hashes), F.lit(1))
+
+        return let(ngrams, mean) / _STEPS_PER_NAT
 
 
 @dataclass(frozen=True)
@@ -119,12 +126,20 @@ class QualityRules:
         return identified(documents).where(self._verdict(whole_text())["kept"])
 
     def _verdict(self, text: Column) -> Column:
-        def measure(tokens: Column) -> Column:
+        def measure(tokens: Column, hashes: Column, pairs: Column) -> Column:
+            ngrams = F.concat(hashes, pairs, F.transform(tokens, _ending))
+            suspects = let(_longer(hashes, pairs), _suspect_starts)
             return F.struct(
                 F.size(tokens).cast("long").alias("n_words"),
                 F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
-                _repeat_words(tokens).alias("n_repeat_words"),
-                self.model.score(tokens).alias("score"),
+                _repeat_words(tokens, suspects).alias("n_repeat_words"),
+                self.model.score(ngrams).alias("score"),
+            )
+
+        def with_hashes(tokens: Column) -> Column:
+            return let(
+                F.transform(tokens, lambda word: F.hash(word)),
+                lambda hashes: let(_longer(hashes, hashes), partial(measure, tokens, hashes)),
             )
 
         def decide(found: Column) -> Column:
@@ -133,7 +148,7 @@ class QualityRules:
             kept = ~failed & (found["score"] >= self.min_score)
             return found.withField("base_failed", failed).withField("kept", kept)
 
-        return let(let(words(text), measure), decide)
+        return let(let(words(text), with_hashes), decide)
 
 
 def _sample_ids(rows: DataFrame, most: int) -> DataFrame:
@@ -143,35 +158,70 @@ def _sample_ids(rows: DataFrame, most: int) -> DataFrame:
     return ids.where(draw * ids.count() < 2 * most).orderBy(draw, "doc_id").limit(most)
 
 
-def _ngrams(tokens: Column, place: Column, buckets: int) -> list[Column]:
-    """The hash buckets of the word at a place, of it and the next word, and of its ending."""
-    word = F.get(tokens, place)
-    ngrams = [[word], [word, F.get(tokens, place + 1)], [F.substring(word, -2, 2)]]
-    return [F.pmod(F.hash(F.lit(kind), *parts), buckets) for kind, parts in enumerate(ngrams)]
+def _hash_pair(one: Column, other: Column) -> Column:
+    return F.hash(one, other)
+
+
+def _ending(word: Column) -> Column:
+    return F.hash(F.substring(word, -2, 2))
+
+
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return ngram.bitwiseAND(buckets - 1)
+
+
+def _longer(hashes: Column, ngrams: Column) -> Column:
+    """The hashes of the n-grams that are a word longer than the given ones."""
+    count = F.greatest(F.size(ngrams) - 1, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, count), F.slice(ngrams, 2, count), _hash_pair)
+
+
+def _suspect_starts(windows: Column) -> Column:
+    """The places of at least those windows whose hash occurs twice.
+
+    Most texts repeat few windows, and sorting hashes is far cheaper than sorting words.
+    """
+
+    def twice(ordered: Column) -> Column:
+        return let(
+            F.slice(ordered, 2, F.size(ordered)),
+            lambda following: F.filter(ordered, lambda one, at: one == F.get(following, at)),
+        )
+
+    def places(repeated: Column) -> Column:
+        found = F.transform(windows, lambda one, at: F.when(F.array_contains(repeated, one), at))
+        return (
+            F.when(F.size(repeated) == 0, F.array())
+            .when(F.size(repeated) <= _FEW_REPEATS, F.array_except(found, F.array(F.lit(None))))
+            .otherwise(F.sequence(F.lit(0), F.size(windows) - 1))
+        )
+
+    return let(F.array_distinct(let(F.sort_array(windows), twice)), places)
+
 
+def _repeat_words(tokens: Column, suspects: Column) -> Column:
+    """Sort the suspect windows by their words, then measure what equal neighbours cover."""
+    names = ("first", "second", "third")
 
-def _repeat_words(tokens: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, then measure what those cover."""
-    count = F.size(tokens) - _REPEAT_WINDOW + 1
-    parts = [F.slice(tokens, 1 + shift, count) for shift in range(_REPEAT_WINDOW)]
-    windows = F.sort_array(F.arrays_zip(*parts, F.sequence(F.lit(1), count)))
-    *word_fields, start_field = map(str, range(_REPEAT_WINDOW + 1))
+    def window_at(start: Column) -> Column:
+        parts = (F.get(tokens, start + shift).alias(name) for shift, name in enumerate(names))
+        return F.struct(*parts, start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def equals(window: Column, place: Column) -> Column:
-            return all_of(window[name] == F.get(ordered, place)[name] for name in word_fields)
+            return all_of(window[name] == F.get(ordered, place)[name] for name in names)
 
         repeated = F.filter(ordered, lambda one, at: equals(one, at - 1) | equals(one, at + 1))
-        return F.sort_array(repeated[start_field])
+        return F.sort_array(repeated["start"])
 
     def covered(starts: Column) -> Column:
         def up_to_next(start: Column, place: Column) -> Column:
-            return F.least(F.get(starts, place + 1) - start, F.lit(_REPEAT_WINDOW))
+            return F.least(F.get(starts, place + 1) - start, F.lit(len(names)))
 
-        return _total(F.transform(starts, up_to_next))
+        return F.aggregate(F.transform(starts, up_to_next), _zero(), lambda total, n: total + n)
 
-    return F.when(count > 1, let(let(windows, repeated_starts), covered)).otherwise(0)
+    return let(let(F.sort_array(F.transform(suspects, window_at)), repeated_starts), covered)
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+def _zero() -> Column:
+    return F.lit(0).cast("long")
