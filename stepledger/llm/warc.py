@@ -32,8 +32,9 @@ _RECORDS = pa.schema(
         "offset": pa.int64(),
         "skip": pa.int64(),
         "length": pa.int64(),
-        "warc_head": pa.string(),
-        "http_head": pa.string(),
+        **dict.fromkeys(("record_id", "type", "url", "date", "profile", "truncated"), pa.string()),
+        "status": pa.int32(),
+        "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
         "fault": pa.string(),
     }
 )
@@ -52,21 +53,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
     raw = files.select("path").mapInArrow(_read_files, from_arrow_schema(_RECORDS))
-
-    def field(name: str) -> Column:
-        value = F.regexp_extract(_unfolded("warc_head"), rf"(?im)^{name}:[ \t]*(.*\S)", 1)
-        return F.nullif(value, F.lit(""))
-
-    lines = F.regexp_extract_all(_unfolded("http_head"), F.lit(r"\n([^\s:]+:[^\r\n]*)"), 1)
     return raw.select(
-        field("WARC-Record-ID").alias("record_id"),
-        F.lower(field("WARC-Type")).alias("warc_type"),
-        F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("url"),
-        field("WARC-Date").try_cast("timestamp").alias("date"),
-        field("WARC-Profile").alias("profile"),
-        field("WARC-Truncated").alias("truncated"),
-        F.regexp_extract("http_head", r"^\S+ +(\d{3})", 1).try_cast("int").alias("status"),
-        F.transform(lines, _header).alias("headers"),
+        "record_id",
+        F.lower("type").alias("warc_type"),
+        F.btrim("url", F.lit("<>")).alias("url"),
+        F.col("date").try_cast("timestamp").alias("date"),
+        "profile",
+        "truncated",
+        "status",
+        "headers",
         F.struct("file", "offset", "skip", "length").alias("location"),
         "fault",
     )
@@ -99,15 +94,6 @@ def write_warc(rows: DataFrame, fields: Mapping[str, Column], block: Column, fol
     records.mapInArrow(write, "file string").write.format("noop").mode("append").save()
 
 
-def _unfolded(column: str) -> Column:
-    return F.regexp_replace(column, r"\r?\n[ \t]+", " ")
-
-
-def _header(line: Column) -> Column:
-    parts = F.split(line, ":", 2)
-    return F.struct(parts[0].alias("name"), F.btrim(parts[1], F.lit(" \t")).alias("value"))
-
-
 def _open(uri: str) -> io.BufferedReader:
     files, path = open_root(uri)
     return io.BufferedReader(files.open_input_file(path), 1 << 16)

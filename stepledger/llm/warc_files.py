@@ -12,18 +12,27 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
 _READ_BYTES = 8 << 10
 _LONGEST_HEAD = 1 << 20
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)\s*$", re.IGNORECASE | re.MULTILINE)
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_HEADER = re.compile(r"\n([^\s:]+):([^\r\n]*)")
+_STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
+_WARC_FIELDS = ("record-id", "type", "target-uri", "date", "profile", "truncated")
 _BLANK_LINES = (b"\r\n", b"\n")
 
 
 class Record(NamedTuple):
-    """A record's heads, and its payload's place: ``skip`` bytes into the member at ``offset``."""
+    """A record's fields. Its payload lies ``skip`` bytes into the gzip member at ``offset``."""
 
     offset: int
     skip: int | None = None
     length: int | None = None
-    warc_head: str | None = None
-    http_head: str | None = None
+    record_id: str | None = None
+    warc_type: str | None = None
+    url: str | None = None
+    date: str | None = None
+    profile: str | None = None
+    truncated: str | None = None
+    status: int | None = None
+    headers: list[tuple[str, str]] | None = None
     fault: str | None = None
 
 
@@ -73,19 +82,23 @@ def _records_in_stream(stream: BinaryIO, offset: int) -> Iterator[Record]:
 
 
 def _record(stream: BinaryIO, offset: int) -> Record:
-    warc_head = _head(stream, _LONGEST_HEAD)
-    text = warc_head.decode(errors="replace")
-    if not (stated := _CONTENT_LENGTH.search(warc_head)):
-        return Record(offset, stream.tell(), warc_head=text, fault="no length")
-    start, length = stream.tell(), int(stated[1])
-    opening = stream.readline(min(length, _LONGEST_HEAD))
-    http_head = None
-    if opening.startswith(b"HTTP/"):
+    warc_head = _head(stream, _LONGEST_HEAD).decode(errors="replace")
+    named = {name.lower(): value for name, value in _headers(f"\n{warc_head}")}
+    fields = [named.get(f"warc-{name}") or None for name in _WARC_FIELDS]
+    if not named.get("content-length", "").isdecimal():
+        return Record(offset, stream.tell(), None, *fields, fault="no length")
+    start, length = stream.tell(), int(named["content-length"])
+    opening, status, headers = stream.readline(min(length, _LONGEST_HEAD)), None, None
+    if status_line := _STATUS.match(opening):
         opening += _head(stream, min(length, _LONGEST_HEAD) - len(opening))
-        http_head = opening.decode("latin-1")
+        status, headers = int(status_line[1]), _headers(opening.decode("latin-1"))
     fault = None if _pass_over(stream, length - len(opening)) else "cut off"
-    heads = len(http_head or "")
-    return Record(offset, start + heads, length - heads, text, http_head, fault)
+    http_head = len(opening) if status_line else 0
+    return Record(offset, start + http_head, length - http_head, *fields, status, headers, fault)
+
+
+def _headers(head: str) -> list[tuple[str, str]]:
+    return [(name, value.strip(" \t")) for name, value in _HEADER.findall(_FOLD.sub(" ", head))]
 
 
 def _head(stream: BinaryIO, limit: int) -> bytes:
