@@ -9,22 +9,22 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import count, islice
+from itertools import batched, chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stepledger.llm.ragged import Ragged, running_total
-from stepledger.llm.word_hashes import is_space
+from stepledger.llm.word_hashes import is_space, span_hashes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_UNITS = 600_000
-_LONGEST_REMEMBERED_UNIT = 64
+_CACHE_SLOTS, _CACHE_UNITS, _CACHE_BYTES = 1 << 23, 1 << 21, 24 << 20
 _UNITS_PER_CALL = 4_096
 
 
@@ -80,14 +80,14 @@ class ByteBpe:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokens = _token_bytes(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
         self.id_type = np.dtype(np.uint16 if len(self._tokens) <= 1 << 16 else np.uint32)
+        self._known = _UnitCache(self.id_type)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text."""
         bounds = unit_bounds(texts)
         units = Ragged(texts.values, bounds).binary().dictionary_encode()
-        ids = self._encode_units(units.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = self._known.ids_of(Ragged.of(units.dictionary), self._encode_units)
         return ids.take(units.indices).joined(np.searchsorted(bounds, texts.offsets))
 
     def spell(self, ids: Ragged) -> Ragged:
@@ -112,21 +112,53 @@ class ByteBpe:
         """Where each token starts in the text that the ids spell, and where the last one ends."""
         return running_total(self._tokens.sizes.take(ids))
 
-    def _encode_units(self, units: list[bytes]) -> Ragged:
-        if len(self._known) > _REMEMBERED_UNITS:
-            # Frequent units tend to be met first, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_UNITS // 2))
-        packed = list(map(self._known.get, units))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _UNITS_PER_CALL):
-            places = new[start : start + _UNITS_PER_CALL]
-            texts = [units[place].decode() for place in places]
+    def _encode_units(self, units: Ragged) -> Ragged:
+        rows = []
+        for texts in batched(np.asarray(units.binary().cast(pa.string())), _UNITS_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                packed[place] = array(self.id_type.char, encoding.ids).tobytes()
-                if len(units[place]) <= _LONGEST_REMEMBERED_UNIT:
-                    self._known[units[place]] = packed[place]
-        return Ragged.of(pa.array(packed, pa.binary()), self.id_type)
+            rows += [encoding.ids for encoding in encodings]
+        sizes = np.fromiter(map(len, rows), np.int64)
+        return Ragged(np.fromiter(chain.from_iterable(rows), self.id_type), running_total(sizes))
+
+
+class _UnitCache:
+    """The ids of units met before, in arrays of fixed size that are emptied when they are full."""
+
+    def __init__(self, id_type: np.dtype):
+        self._entry_at = np.zeros(_CACHE_SLOTS, np.int32)
+        self._units, self._ids = (
+            Ragged(np.empty(_CACHE_BYTES, kind), np.zeros(_CACHE_UNITS + 2, np.int32))
+            for kind in (np.uint8, id_type)
+        )
+        # Entry 0 is the empty unit, which unused slots point to.
+        self._entries = 1
+
+    def ids_of(self, units: Ragged, encode: Callable[[Ragged], Ragged]) -> Ragged:
+        """The ids of distinct units. A hash finds an entry, and the unit's bytes confirm it."""
+        slots = span_hashes(units.values, units.offsets[:-1], units.offsets[1:]) % _CACHE_SLOTS
+        entries = self._entry_at[slots]
+        known = np.asarray(pc.equal(self._stored(self._units, entries).binary(), units.binary()))
+        new = np.flatnonzero(~known)
+        new_ids = encode(new_units := units.take(new))
+        ids = self._stored(self._ids, entries).followed_by(new_ids)
+        self._remember(slots[new], new_units, new_ids)
+        return ids.take(np.where(known, np.arange(len(units)), len(units) + np.cumsum(~known) - 1))
+
+    def _remember(self, slots: np.ndarray, units: Ragged, ids: Ragged) -> None:
+        bytes_then = int(self._units.offsets[self._entries]) + len(units.values)
+        if self._entries + len(units) > _CACHE_UNITS or bytes_then > _CACHE_BYTES:
+            self._entry_at[:], self._entries = 0, 1
+            return
+        first, self._entries = self._entries, self._entries + len(units)
+        self._entry_at[slots] = np.arange(first, self._entries)
+        for store, rows in ((self._units, units), (self._ids, ids)):
+            start = store.offsets[first]
+            store.values[start : start + len(rows.values)] = rows.values
+            store.offsets[first : self._entries + 1] = start + rows.offsets
+
+    @staticmethod
+    def _stored(store: Ragged, entries: np.ndarray) -> Ragged:
+        return Ragged.slices(store.values, store.offsets[entries], store.offsets[entries + 1])
 
 
 def unit_bounds(texts: Ragged) -> np.ndarray:

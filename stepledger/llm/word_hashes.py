@@ -24,6 +24,23 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice ``data[start:end]``, taken eight bytes at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    sizes = ends - starts
+    head = eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+    hashes = scrambled(sizes.astype(np.uint64) * _MULTIPLIER ^ head)
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONGEST_VECTOR_WORD, 8):
+        left = sizes[longer] - done
+        part = eights[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[longer] = scrambled(hashes[longer] ^ part)
+        longer = longer[left > 8]
+    for span in longer:
+        hashes[span] = xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
 def sequence_hashes(*items: np.ndarray) -> np.ndarray:
     """The hash of each sequence, given the hashes of its first, second, ... item."""
     combined = items[0].copy()
@@ -74,20 +91,8 @@ class Words:
         return cls(texts.values, starts, ends, np.searchsorted(starts, texts.offsets))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data) + 1, "<u8", np.pad(self.data, (0, 8)), strides=(1,))
-        sizes = self.ends - self.starts
-        head = eights[self.starts] & _FIRST_BYTES.take(sizes, mode="clip")
-        hashes = scrambled(sizes.astype(np.uint64) * _MULTIPLIER ^ head)
-        longer = np.flatnonzero(sizes > 8)
-        for done in range(8, _LONGEST_VECTOR_WORD, 8):
-            left = sizes[longer] - done
-            part = eights[self.starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
-            hashes[longer] = scrambled(hashes[longer] ^ part)
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def window_starts(self, width: int) -> Ragged:
         """For each text, the words at which ``width`` consecutive words of that text begin."""

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stepledger.llm import bpe
+from stepledger.llm import bpe, byte_bpe
 from stepledger.llm.byte_bpe import codec_of, read_definition
 from stepledger.llm.chunks import chunk, repair_joins
 from stepledger.llm.ragged import Ragged
@@ -35,6 +35,15 @@ def test_repaired_chunks_equal_the_whole_text(codec, tokenizer, texts, mean_byte
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_a_cache_that_clashes_and_overflows_changes_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_CACHE_SLOTS", 64)
+    monkeypatch.setattr(byte_bpe, "_CACHE_UNITS", 100)
+    monkeypatch.setattr(byte_bpe, "_CACHE_BYTES", 600)
+    small = byte_bpe.ByteBpe(read_definition())
+    for text in [*(prose(seed, 7 * seed) for seed in range(30)), "x" * 700, prose(1, 20)]:
+        assert small.encode(Ragged.of(pa.array([text])))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose(1, 2_000)
     first, second = (
