@@ -30,7 +30,7 @@ from stepledger.storage.scratch import materialize
 _KEY = ["doc_id", "origin", "version"]
 _LANES = 4_096
 _PERMUTATION_ROUNDS = 32
-_SLOTS_PER_TASK = 1 << 24
+_SLOTS_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -217,7 +217,8 @@ def _draw_sources(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     """A row for each slot: its ``shard``, its source, and which ``draw`` of that source it is."""
     spark = sources.sparkSession
     total, count = sources.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.count("*")).first()
-    slots = spark.range(0, total, 1, max(core_count(spark), total // _SLOTS_PER_TASK)).select(
+    tasks = max(core_count(spark), total // _SLOTS_PER_TASK)
+    slots = spark.range(0, total, 1, tasks).select(
         _quotient(F.col("id"), shard_blocks).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed), "id"), max(total, 1)).alias("ticket"),
     )
@@ -226,9 +227,9 @@ def _draw_sources(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     first = _before("count", Window.partitionBy("origin").orderBy("shard"))
     within_quota = F.greatest(F.lit(0), F.least(F.col("count"), F.col("tickets") - first))
     counts = materialize(counts.count().withColumns({"first": first, "kept": within_quota}))
-    kept = counts.where(F.col("kept") > 0).select(
-        "shard", "origin", _each_of(F.col("first"), F.col("kept")).alias("draw")
-    )
+    # The counts are few, so they are spread by the number of slots that they stand for.
+    kept = counts.where(F.col("kept") > 0).repartition(tasks, "shard", "origin")
+    kept = kept.select("shard", "origin", _each_of(F.col("first"), F.col("kept")).alias("draw"))
 
     spare = counts.withColumn("spare", F.col("count") - F.col("kept")).where(F.col("spare") > 0)
     spare = spare.withColumn("first", _before("spare", Window.orderBy("shard", "origin")))
