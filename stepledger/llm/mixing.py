@@ -62,7 +62,7 @@ class Mix:
 
         Only the last block of a source's epoch can be short.
         """
-        texts = identified(documents).select(*_key(), whole_text().alias("text"))
+        texts = _once_each(documents, whole_text().alias("text"))
         spans = self.spans.groupBy(_KEY).agg(
             F.collect_list(F.struct("shard", "slot", "at", "start", "length")).alias("spans")
         )
@@ -82,13 +82,13 @@ class Mix:
         """The mix as documents with all their columns: a row for each epoch that takes from one.
 
         A document that an epoch takes whole is unchanged. Of one that lies partly in blocks not
-        drawn, the text is cut down to the words taken.
+        drawn, the text is cut down to the words taken. Of rows that share a place, one is given.
         """
         draws = self.spans.groupBy(*_KEY, "epoch").agg(
             (F.sum("length") == F.max("size")).alias("whole"),
             F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"),
         )
-        rows = identified(documents).select(*_key(), F.struct("*").alias("row"))
+        rows = _once_each(documents, F.struct("*").alias("row"))
         text = F.col("row.text")
         taken = let(
             F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0),
@@ -284,6 +284,11 @@ def _key() -> list[Column]:
     return [F.col("doc_id").cast("long"), origin.alias("origin"), text_version().alias("version")]
 
 
+def _once_each(documents: DataFrame, carried: Column) -> DataFrame:
+    """One row for each place in the mix; a join on the key that follows needs no other shuffle."""
+    return identified(documents).select(*_key(), carried).dropDuplicates(_KEY)
+
+
 def _before(amount: str, order: WindowSpec) -> Column:
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

@@ -85,6 +85,15 @@ def test_the_mix_does_not_depend_on_order_or_partitions(spark, numbered, no_broa
     assert sorted(again) == sorted(numbered[2])
 
 
+def test_repeated_rows_add_nothing_to_the_mix(spark, numbered):
+    documents, mix, blocks = numbered
+    repeated = frame(spark, NUMBERED + NUMBERED[::3] + NUMBERED[1:2] * 200)
+    again = small_mix(repeated)
+    assert sorted(again.blocks(repeated).collect()) == sorted(blocks)
+    expected = tuples(mix.documents(documents), "doc_id", "text")
+    assert tuples(again.documents(repeated), "doc_id", "text") == expected
+
+
 def test_permutations_are_one_to_one_and_differ_by_key(spark):
     counts = spark.range(1, 60).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)))
     images = counts.select("id", *(permuted(F.col("col"), F.col("id"), F.lit(k)) for k in (1, 2)))
