@@ -17,9 +17,8 @@ from stepledger.plans.export import export_warehouse
 from stepledger.plans.load import load_exports, load_month_by_month, load_records, read_watermark
 from stepledger.queries.index import all_queries
 from stepledger.schemas import DELIVERY_SCHEMA, LINE_SCHEMA, START_DATE, WAREHOUSE_FIELDS
-from stepledger.sources.exports import is_json, read_exports
+from stepledger.sources.exports import read_exports
 from stepledger.sources.feeds import parquet_feed
-from stepledger.sources.tree import FileTree
 from stepledger.storage.catalog import CatalogWarehouse
 from stepledger.storage.database import DatabaseWarehouse
 from stepledger.storage.outputs import publish_csv, publish_parquet
@@ -164,13 +163,19 @@ def repair(spark: SparkSession, target: str, quarantine: str) -> None:
 
 
 def erase(
-    spark: SparkSession, ids: str, target: str, archive: str, handoffs: str, output: str
+    spark: SparkSession,
+    ids: str,
+    target: str,
+    archive: str,
+    handoffs: str,
+    output: str,
+    table: str = DEFAULT_TABLE,
 ) -> None:
     """Erase people, given as ids with commas between, from the warehouse and its CSV files."""
     if not re.fullmatch(r"-?\d+(,-?\d+)*", ids):
         raise RejectedInput(f"{ids} is no list of ids")
     people = [int(person) for person in ids.split(",")]
-    report = erasure.erase_people(people, Warehouse(spark, target), archive, handoffs)
+    report = erasure.erase_people(people, _target(spark, target, table), archive, handoffs)
     publish_parquet(report, output).groupBy("store").sum("removed_records", "kept_records").show()
 
 
@@ -211,8 +216,7 @@ def gate(spark: SparkSession, source: str, output: str, since: date = START_DATE
 
 def recover(spark: SparkSession, source: str, destination: str) -> None:
     """Store cleaned copies of the JSON files that hold invalid UTF-8."""
-    files = FileTree.scan(spark, source).where(is_json()).read()
-    landing.recover_utf8(files, destination).show(truncate=False)
+    landing.recover_utf8(spark, source, destination).show(truncate=False)
 
 
 def validate(

@@ -15,10 +15,10 @@ from stepledger.sources import tree_tasks
 from stepledger.sources.csv_files import csv_pieces, csv_tree, split_header
 from stepledger.sources.tree import RECEIPT_SCHEMA, FileTree
 from stepledger.storage.scratch import materialize
-from stepledger.storage.warehouse import Warehouse
+from stepledger.storage.warehouse import LoadTarget
 
 
-def erase_people(ids: Collection[int], target: Warehouse, archive: str, handoff: str) -> DataFrame:
+def erase_people(ids: Collection[int], target: LoadTarget, archive: str, handoff: str) -> DataFrame:
     """Remove every record of the given people, and report on each file and on the target.
 
     Each affected CSV file is replaced under its own path, without those lines and otherwise byte
@@ -33,12 +33,14 @@ def erase_people(ids: Collection[int], target: Warehouse, archive: str, handoff:
         ),
     }
     is_erased = _is_among(F.regexp_replace(F.trim("id"), r'\A"(.*)"\z', "$1"), ids)
-    report = target.read().select(
-        F.lit("target").alias("store"),
-        F.lit(None).cast("string").alias("file_path"),
-        F.count_if(is_erased).alias("removed_records"),
-        F.count_if(~is_erased).alias("kept_records"),
-        F.lit(None).cast("string").alias("sha256"),
+    report = materialize(
+        target.read().select(
+            F.lit("target").alias("store"),
+            F.lit(None).cast("string").alias("file_path"),
+            F.count_if(is_erased).alias("removed_records"),
+            F.count_if(~is_erased).alias("kept_records"),
+            F.lit(None).cast("string").alias("sha256"),
+        )
     )
     for store, (tree, id_place) in stores.items():
         erased = _erase_from_files(tree, id_place, ids)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepledger.functions.json_text import json_objects
-from stepledger.functions.utf8 import drop_invalid_utf8, is_utf8
-from stepledger.sources.exports import is_json
-from stepledger.sources.tree import FileTree, write_tree
+from stepledger.functions.utf8 import is_utf8
+from stepledger.sources import tree_tasks
+from stepledger.sources.exports import is_json, parse_tree
+from stepledger.sources.tree import PIECE_BYTES, FileTree
 from stepledger.storage.scratch import materialize
 
 
@@ -20,23 +20,29 @@ def ingest_tree(spark: SparkSession, source: str, destination: str) -> DataFrame
     return FileTree.scan(spark, source).copy_to(destination)
 
 
-def recover_utf8(files: DataFrame, destination: str) -> DataFrame:
-    """Store a cleaned copy of each JSON file that holds invalid UTF-8, and report on it.
+def recover_utf8(
+    spark: SparkSession, source: str, destination: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Store a cleaned copy of each JSON file under ``source`` that holds invalid UTF-8.
 
-    ``files`` has ``file_path`` and ``file_bytes``. The report gives the number of bytes dropped,
-    the digest of the rest, and its number of records, which is null if it is still unreadable.
+    The report gives each one's number of bytes dropped, the digest of the rest, and its number of
+    records, which is null if it is still unreadable. Files are checked and counted in pieces and
+    copied as streams, so they may be of any size.
     """
-    content, text = F.col("file_bytes"), F.col("text")
-    damaged = files.where(is_json() & ~is_utf8(content))
-    cleaned = materialize(
-        damaged.select(
-            "file_path", F.length(content).alias("size"), drop_invalid_utf8(content).alias("text")
-        )
+    tree = FileTree.scan(spark, source).where(is_json())
+    pieces = tree.read_pieces(tree_tasks.utf8_piece, tree.ranges(piece_bytes))
+    invalid = pieces.where(~is_utf8(F.col("file_bytes"))).select("file_path").distinct()
+    damaged = FileTree.of(tree.root, materialize(tree.listing.join(invalid, "file_path")))
+    counts = materialize(
+        parse_tree(damaged, piece_bytes=piece_bytes)
+        .groupBy("file_path")
+        .agg(F.sum(F.array_size("records")).alias("records"))
     )
-    write_tree(cleaned.withColumn("file_bytes", text.cast("binary")), destination)
-    return cleaned.select(
-        "file_path",
-        (F.col("size") - F.octet_length(text)).cast("bigint").alias("bytes_dropped"),
-        F.sha2(text, 256).alias("clean_sha256"),
-        F.array_size(json_objects(text)).cast("bigint").alias("records"),
+    copies = damaged.copy_to(destination, tree_tasks.without_invalid_utf8)
+    dropped = (F.col("size_bytes") - F.col("clean_bytes")).alias("bytes_dropped")
+    return (
+        copies.toDF("file_path", "clean_bytes", "clean_sha256")
+        .join(damaged.listing, "file_path")
+        .join(counts, "file_path")
+        .select("file_path", dropped, "clean_sha256", "records")
     )

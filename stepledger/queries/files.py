@@ -53,7 +53,7 @@ def source_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_invalid_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cleaned copies of the JSON files with invalid UTF-8; gives what each one lost."""
     data = Dataset(spark, data_dir)
-    return landing.recover_utf8(data.files("landing_files"), data.folder("recovered"))
+    return landing.recover_utf8(spark, data.unpack("landing_files"), data.folder("recovered"))
 
 
 def json_union_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,8 @@ def _parse_in_pieces(tree: FileTree, shape: str, piece_bytes: int) -> DataFrame:
 
 def _with_json_state(tree: FileTree, piece_bytes: int) -> DataFrame:
     """Byte ranges, each with whether it starts ``quoted`` and at which ``depth`` of brackets."""
-    surveys = tree.ranges(piece_bytes).mapInArrow(
-        partial(tree_tasks.survey_json, tree.root),
+    tallies = tree.ranges(piece_bytes).mapInArrow(
+        partial(tree_tasks.tally_json, tree.root),
         "file_path string, start long, end long, quotes long, "
         "opened_if_outside long, opened_if_inside long",
     )
@@ -99,7 +99,7 @@ def _with_json_state(tree: FileTree, piece_bytes: int) -> DataFrame:
     inside = F.col("quoted") == 1
     opened = F.when(inside, F.col("opened_if_inside")).otherwise(F.col("opened_if_outside"))
     return tree.spread(
-        surveys.withColumn("quoted", before(F.col("quotes")) % 2).select(
+        tallies.withColumn("quoted", before(F.col("quotes")) % 2).select(
             "file_path", "start", "end", "quoted", before(opened).alias("depth")
         )
     )

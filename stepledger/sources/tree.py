@@ -117,11 +117,14 @@ class FileTree:
         read = partial(tree_tasks.read_pieces, self.root, cut)
         return ranges.mapInArrow(read, "file_path string, start bigint, file_bytes binary")
 
-    def copy_to(self, destination: str) -> DataFrame:
-        """Copy the files to the same paths under another root; returns their sizes and digests."""
+    def copy_to(self, destination: str, rewrite: tree_tasks.Rewrite = iter) -> DataFrame:
+        """Stream the files through ``rewrite`` to the same paths under another root.
+
+        Returns the sizes and digests of the copies.
+        """
         folder = Location(self.listing.sparkSession, destination)
         folder.make_folder()
-        copy = partial(tree_tasks.copy, self.root, folder.uri)
+        copy = partial(tree_tasks.copy, self.root, folder.uri, rewrite)
         return materialize(self._paths().mapInArrow(copy, RECEIPT_SCHEMA))
 
     def spread(self, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ This module is sent to the executors with each job, so it imports nothing from t
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import io
 import posixpath
@@ -20,6 +21,7 @@ from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
 Cut = Callable[..., bytes | None]
+Rewrite = Callable[[Iterator[bytes]], Iterator[bytes]]
 
 # What the library keeps for itself at the root of a tree has a name that starts like this.
 OWN_PREFIX = ".stepledger-"
@@ -97,11 +99,27 @@ def csv_piece(file: pa.NativeFile, start: int, end: int) -> bytes | None:
     return file.read_at(header_end, 0) + file.read_at(last - first, first)
 
 
-def survey_json(root: str, batches: Batches) -> Batches:
+def utf8_piece(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The characters that start in a byte range; a file is valid exactly if all its pieces are."""
+
+    def character_start(offset: int) -> int:
+        offset = min(offset, file.size())
+        return offset + re.match(rb"[\x80-\xbf]*", file.read_at(3, offset)).end()
+
+    first = character_start(start) if start else 0
+    return file.read_at(character_start(end) - first, first)
+
+
+def without_invalid_utf8(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The bytes that belong to well-formed sequences, which may run from one chunk to the next."""
+    return (text.encode() for text in codecs.iterdecode(chunks, "utf-8", "ignore"))
+
+
+def tally_json(root: str, batches: Batches) -> Batches:
     """For each byte range, its quotes, and how far it opens brackets between and within them."""
     files, base = open_root(root)
 
-    def surveys() -> Iterator[tuple]:
+    def tallies() -> Iterator[tuple]:
         for path, start, end in _rows(batches):
             with files.open_input_file(f"{base}/{path}") as file:
                 _, quotes, steps = _json_marks(file, start, end)
@@ -109,7 +127,7 @@ def survey_json(root: str, batches: Batches) -> Batches:
             yield path, start, end, quotes.sum(), steps[~odd].sum(), steps[odd].sum()
 
     numbers = ("start", "end", "quotes", "opened_if_outside", "opened_if_inside")
-    return _batches(surveys(), file_path=pa.string(), **dict.fromkeys(numbers, pa.int64()))
+    return _batches(tallies(), file_path=pa.string(), **dict.fromkeys(numbers, pa.int64()))
 
 
 def json_piece(file: pa.NativeFile, start: int, end: int, quoted: int, depth: int) -> bytes | None:
@@ -195,7 +213,7 @@ def write(root: str, batches: Batches) -> Batches:
     return _receipts(_store(files, base, path, [content]) for path, content in _rows(batches))
 
 
-def copy(source: str, destination: str, batches: Batches) -> Batches:
+def copy(source: str, destination: str, rewrite: Rewrite, batches: Batches) -> Batches:
     """Stream the given files from one tree to the same paths in another."""
     source_files, source_base = open_root(source)
     files, base = open_root(destination)
@@ -204,7 +222,7 @@ def copy(source: str, destination: str, batches: Batches) -> Batches:
         with source_files.open_input_file(f"{source_base}/{path}") as file:
             yield from iter(lambda: file.read(16 * _READ_BYTES), b"")
 
-    return _receipts(_store(files, base, path, chunks(path)) for (path,) in _rows(batches))
+    return _receipts(_store(files, base, path, rewrite(chunks(path))) for (path,) in _rows(batches))
 
 
 def _store(files: fs.FileSystem, base: str, path: str, chunks: Iterable[bytes]) -> tuple:

@@ -7,14 +7,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepledger.errors import StorageError
 from stepledger.schemas import WAREHOUSE_SCHEMA
+from stepledger.storage.location import Location
 from stepledger.storage.warehouse import LoadTarget, as_warehouse_rows
 
 _LOAD = "load_id"
+_REWRITE = "stepledger.rewrite"
 
 
 class CatalogWarehouse(LoadTarget):
@@ -43,10 +45,13 @@ class CatalogWarehouse(LoadTarget):
         if not self.spark.catalog.tableExists(self._name):
             raise StorageError(f"there is no table {self._name}")
         rows = self.spark.table(self._name)
-        if _LOAD in rows.columns:
-            # Naming the loads keeps later appends out of the returned frame.
-            rows = rows.where(F.col(_LOAD).isin(self._loads()))
-        return as_warehouse_rows(rows)
+        if _LOAD not in rows.columns:
+            return as_warehouse_rows(rows)
+        rewritten = self._rewritten_loads()
+        # Naming the loads keeps later appends out of the returned frame.
+        in_place = [load for load in self._loads() if load not in rewritten]
+        rows = as_warehouse_rows(rows.where(F.col(_LOAD).isin(in_place)))
+        return rows.union(self._scan(*rewritten.values())) if rewritten else rows
 
     def newest_date(self) -> date | None:
         return self.read().agg(F.max("date_for")).first()[0]
@@ -57,20 +62,60 @@ class CatalogWarehouse(LoadTarget):
     @contextmanager
     def appending(self, rows: DataFrame, run_stamp: str | None = None) -> Iterator[DataFrame]:
         self._require_loads()
-        described = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").collect()
-        root = next(row.data_type for row in described if row.col_name == "Location")
         load = f"{run_stamp or ''}-{uuid.uuid4().hex}"
-        folder = f"{root}/_loads/{load}"
+        folder = self._folder(load).uri
         as_warehouse_rows(rows).sortWithinPartitions("date_for").write.parquet(folder)
-        yield self.spark.read.schema(WAREHOUSE_SCHEMA).parquet(folder)
+        yield self._scan(folder)
         self._commit(load, folder)
 
+    def remove(self, condition: Column) -> None:
+        """Write the affected loads again without the rows, and point their partitions there.
+
+        Partitions move one at a time, so a table property first names the new folder. From that
+        statement on, ``read`` shows the whole change, and the next removal completes a stopped one.
+        """
+        self._require_loads()
+        self._move_partitions()
+        rows = self.spark.table(self._name)
+        if not (loads := rows.where(condition).agg(F.collect_set(_LOAD)).first()[0]):
+            return
+        rewrite = uuid.uuid4().hex
+        folder = self._folder(rewrite)
+        kept = rows.where(F.col(_LOAD).isin(loads) & ~condition.eqNullSafe(True))
+        kept.sortWithinPartitions(_LOAD, "date_for").write.parquet(folder.uri, partitionBy=_LOAD)
+        for load in loads:
+            (folder / f"{_LOAD}={load}").make_folder()
+        self._alter(f"SET TBLPROPERTIES ('{_REWRITE}' = :rewrite)", rewrite=rewrite)
+        self._move_partitions()
+
+    def _rewritten_loads(self) -> dict[str, str]:
+        """The new folder of each load in a removal whose partitions have not all moved yet."""
+        properties = dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect())
+        if _REWRITE not in properties:
+            return {}
+        folder = self._folder(properties[_REWRITE])
+        parts = (name for name in folder.names() if name.startswith(f"{_LOAD}="))
+        return {part.removeprefix(f"{_LOAD}="): (folder / part).uri for part in parts}
+
+    def _move_partitions(self) -> None:
+        if rewritten := self._rewritten_loads():
+            for load, folder in rewritten.items():
+                self._move(load, folder)
+            self._alter(f"UNSET TBLPROPERTIES ('{_REWRITE}')")
+
+    def _move(self, load: str, folder: str) -> None:
+        self._alter(f"PARTITION ({_LOAD} = :load) SET LOCATION :folder", load=load, folder=folder)
+
     def _commit(self, load: str, folder: str) -> None:
-        self._sql(
-            f"ALTER TABLE IDENTIFIER(:name) ADD PARTITION ({_LOAD} = :load) LOCATION :folder",
-            load=load,
-            folder=folder,
-        )
+        self._alter(f"ADD PARTITION ({_LOAD} = :load) LOCATION :folder", load=load, folder=folder)
+
+    def _folder(self, name: str) -> Location:
+        described = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").collect()
+        root = next(row.data_type for row in described if row.col_name == "Location")
+        return Location(self.spark, f"{root}/_loads/{name}")
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(WAREHOUSE_SCHEMA).parquet(*folders)
 
     def _loads(self) -> list[str]:
         self._require_loads()
@@ -81,5 +126,8 @@ class CatalogWarehouse(LoadTarget):
         if _LOAD not in self.spark.table(self._name).columns:
             raise StorageError(f"{self._name} must be partitioned by {_LOAD} to take whole loads")
 
+    def _alter(self, change: str, **values: str) -> None:
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) {change}", **values)
+
     def _sql(self, statement: str, **values: str | None) -> DataFrame:
         return self.spark.sql(statement, args={"name": self._name, **values})

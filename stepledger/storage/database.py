@@ -9,7 +9,7 @@ from datetime import date
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 
 from stepledger.errors import StorageError
 from stepledger.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_FIELDS
@@ -83,6 +83,15 @@ class DatabaseWarehouse(LoadTarget):
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def remove(self, condition: Column) -> None:
+        """Find how the ids that meet the condition are spelled, and delete them in one go."""
+        spellings = self.read().where(condition).select("id").distinct().collect()
+        with self._transaction() as connection:
+            delete = connection.prepareStatement(f"DELETE FROM {self._table} WHERE Id = ?")
+            for (spelling,) in spellings:
+                delete.setString(1, spelling)
+                delete.execute()
+
     def _move(self, staging: str, expected: int, run_stamp: str | None) -> None:
         staged = self._fetch(f"SELECT COUNT(*) AS staged FROM {staging}")[0]
         if staged != expected:

@@ -56,6 +56,9 @@ class LoadTarget(Protocol):
         with self.appending(rows, run_stamp) as stored:
             return stored
 
+    def remove(self, condition: Column) -> None:
+        """Take out all of the rows whose ``id`` meets a condition, or none."""
+
 
 class Warehouse(LoadTarget):
     """The warehouse as Parquet in a folder, partitioned by month and sorted by date.

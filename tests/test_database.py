@@ -5,10 +5,11 @@ import uuid
 import pytest
 
 from stepledger.errors import StorageError
+from stepledger.plans.erasure import erase_people
 from stepledger.plans.export import export_warehouse
 from stepledger.plans.load import load_records
 from stepledger.storage.database import DatabaseWarehouse
-from tests.support.builders import day, record, records_frame, stored_frame
+from tests.support.builders import day, record, records_frame, stored_frame, write_files
 from tests.support.compare import assert_same_rows
 
 ROW = ("1", day(0), 10, 1.0, 2000, 0, 0.0, 0)
@@ -51,3 +52,14 @@ def test_rows_staged_twice_are_not_loaded(spark, target, monkeypatch):
     with pytest.raises(StorageError):
         target.append(rows)
     assert target.read().isEmpty()
+
+
+def test_erasure_deletes_every_spelling_of_an_id(spark, tmp_path, target):
+    target.create()
+    ids = ("12", " 12.0", "120", None)
+    target.append(stored_frame(spark, [(person, *ROW[1:]) for person in ids]))
+    folders = [write_files(tmp_path / name, {"a.csv": "Id\n12\n"}) for name in ("runs", "handoff")]
+    for removed in (2, 0):
+        report = erase_people([12], target, *folders).where("store = 'target'")
+        assert_same_rows(report.select("removed_records", "kept_records"), [(removed, 2)])
+    assert_same_rows(target.read().select("id"), [("120",), (None,)])

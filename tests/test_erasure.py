@@ -6,9 +6,10 @@ from stepledger.plans.erasure import erase_people
 from stepledger.plans.load import load_records
 from stepledger.plans.maintenance import replay_archives
 from stepledger.storage.archive import RunArchive
+from stepledger.storage.catalog import CatalogWarehouse
 from stepledger.storage.location import Location
 from stepledger.storage.warehouse import Warehouse
-from tests.support.builders import day, record, records_frame, write_files
+from tests.support.builders import day, record, records_frame, stored_frame, write_files
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stop, stopping
 
@@ -34,3 +35,26 @@ def test_erasure_after_a_stop_and_again(spark, tmp_path):
     for rows in (target.read(), RunArchive(spark, archive).read_all()):
         assert_same_rows(rows.select("id"), [("120",), (None,), ("7",)])
     assert target.read_dates(day(40), day(40)).inputFiles() == july
+
+
+def test_a_stopped_erasure_never_shows_in_part_in_a_catalog_table(spark, tmp_path):
+    target = CatalogWarehouse(spark, "erased_days")
+    target.create()
+    loads = {"20160607_000000": ["12", "7"], "20160608_000000": ["12.0"], "20160609_000000": [None]}
+    for stamp, ids in loads.items():
+        rows = [(person, day(0), 10, 1.0, 2000, 0, 0.0, 0) for person in ids]
+        target.append(stored_frame(spark, rows), stamp)
+    folders = [write_files(tmp_path / name, {"a.csv": "Id\n12\n"}) for name in ("runs", "handoff")]
+    left = [("7",), (None,)]
+
+    with stopping(CatalogWarehouse, "_alter"), pytest.raises(Stop):
+        erase_people([12], target, *folders)
+    assert target.read().count() == 4
+    with stopping(CatalogWarehouse, "_move", on_call=2), pytest.raises(Stop):
+        erase_people([12], target, *folders)
+    assert_same_rows(target.read().select("id"), left)
+
+    report = erase_people([12], target, *folders).where("store = 'target'")
+    assert_same_rows(report.select("removed_records", "kept_records"), [(0, 2)])
+    assert_same_rows(spark.table("erased_days").select("id"), left)
+    assert target.last_run() == max(loads)

@@ -1,6 +1,7 @@
 """Reading trees and large files, and the jobs that pass files on."""
 
 import csv
+import hashlib
 import json
 from pathlib import Path
 
@@ -61,9 +62,29 @@ def test_a_path_may_not_leave_the_tree(spark, tmp_path):
 
 def test_recovery_stores_cleaned_copies_only(spark, tmp_path):
     # The invalid byte is put in for this test.
-    files = [("a/x.json", b'[{"a\xffb":1}]'), ("y.json", b"[]"), ("z.txt", b"\xff")]
-    landing.recover_utf8(frame(spark, files, FILE_SCHEMA), str(tmp_path))
-    assert contents(tmp_path) == {"a/x.json": b'[{"ab":1}]'}
+    files = {"a/x.json": b'[{"a\xffb":1}]', "y.json": b"[]", "z.txt": b"\xff"}
+    landing.recover_utf8(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    assert contents(tmp_path / "out") == {"a/x.json": b'[{"ab":1}]'}
+
+
+def test_recovery_in_pieces_takes_no_cut_character_for_damage(spark, tmp_path):
+    # The invalid bytes are put in for this test.
+    clean = json.dumps([{"Note": "é漢😀\ufffd" * n} for n in range(9)], ensure_ascii=False).encode()
+    files = {
+        "valid.json": clean,
+        "empty.json": b"",
+        "first.json": b"\x80" + clean,
+        "last.json": clean + b"\xf0\x9f\x98",
+        "inside.json": clean.replace("😀".encode(), "😀".encode() + b"\x80" * 9, 1),
+        "cut.json": b"\xed\xa0\x80" + clean[:-1],
+    }
+    source, destination = write_files(tmp_path / "in", files), tmp_path / "out"
+    report = landing.recover_utf8(spark, source, str(destination), piece_bytes=7)
+    whole, cut = (hashlib.sha256(content).hexdigest() for content in (clean, clean[:-1]))
+    rescued = {"first.json": 1, "last.json": 3, "inside.json": 9}
+    expected = [(path, dropped, whole, 9) for path, dropped in rescued.items()]
+    assert_same_rows(report, [*expected, ("cut.json", 3, cut, None)])
+    assert contents(destination) == dict.fromkeys(rescued, clean) | {"cut.json": clean[:-1]}
 
 
 @pytest.mark.parametrize("piece_bytes", [7, 300])
