@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from stepledger.operators.records import is_fault
 from stepledger.sources.tree import LISTING_SCHEMA, FileTree
 from stepledger.storage.location import Location
-from stepledger.storage.outputs import current_folder, publish_parquet
+from stepledger.storage.outputs import current_folder
 
 
 class ExportIndex:
     """The newest sound date of each export, as of the file's size and time of change.
 
     With it, a load's work follows what has landed rather than the whole history. It only saves
-    work: without the index, or with an outdated one, a load gives the same rows.
+    work: without the index, or with an outdated one, a load gives the same rows. Each entry stays
+    true of its version of a file, so entries are only added, and a stopped update does no harm.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        current = Location(spark, current_folder(folder))
+        self._folder = Location(spark, current_folder(folder))
         reader = spark.read.schema(f"{LISTING_SCHEMA}, newest date, has_fault boolean")
-        self._entries = reader.parquet(current.uri) if current.exists() else None
+        self._entries = reader.parquet(self._folder.uri) if self._folder.exists() else None
 
     def exists(self) -> bool:
         """Whether an earlier load has left an index."""
@@ -44,6 +44,5 @@ class ExportIndex:
         )
         entries = parsed.listing.join(newest, "file_path", "left")
         if self._entries is not None:
-            others = self._entries.join(parsed.listing, "file_path", "left_anti")
-            entries = entries.unionByName(others)
-        publish_parquet(entries, self._folder)
+            entries = entries.join(self._entries, parsed.listing.columns, "left_anti")
+        entries.hint("rebalance").write.parquet(self._folder.uri, mode="append")

@@ -13,6 +13,7 @@ from stepledger.schemas import EXPORT_NAME
 from stepledger.storage.archive import RunArchive
 from stepledger.storage.catalog import CatalogWarehouse
 from stepledger.storage.location import Location
+from stepledger.storage.outputs import INDEX
 from stepledger.storage.warehouse import Warehouse
 from tests.support.builders import day, record, records_frame, stored_frame, write_files
 from tests.support.compare import assert_same_rows, rows_of
@@ -123,6 +124,9 @@ def test_spent_exports_are_skipped_until_they_change(spark, tmp_path, target, ar
     assert load(c=[third]) == ({"b", "c"}, [5])
     assert load(a=[first, fourth]) == ({"a", "c"}, [7])
 
+    written = spark.read.parquet(*map(str, Path(archive, INDEX).rglob("*.parquet")))
+    assert sorted(row.file_path[0] for row in written.collect()) == ["a", "a", "b", "c"]
+
 
 def test_loads_into_a_catalog_table(spark, archive):
     target = CatalogWarehouse(spark, "loaded_days")
