@@ -9,6 +9,8 @@ This module is sent to the executors with each job, so it imports nothing from t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 # Clustering starts with too many clusters, since not every tracker sends every day.
@@ -50,15 +52,15 @@ def cluster_trackers(
     complete = traits[is_shown.all(axis=1)]
     if not len(complete):
         return np.zeros(len(traits), dtype=np.int64), np.full(len(traits), np.inf)
+    if 2 * len(complete) < len(traits):
+        return _cluster_complete_first(traits, scatter, dates, arrivals)
     calendar = _Calendar(dates, arrivals)
     wanted = calendar.usual_records * _CLUSTERS_PER_DAILY_RECORD
     seeds = _seeds(whiten(complete, scatter), min(wanted, len(complete) / _LEAST_RECORDS))
     centres = complete[seeds]
     chances = np.full((calendar.length, len(centres)), 0.5, np.float32)
     for _ in range(_ITERATIONS):
-        closeness = 1 / (1 + _distances(traits, is_shown, centres, scatter) / _DEGREES_OF_FREEDOM)
-        tails = (_DEGREES_OF_FREEDOM + is_shown.sum(axis=1, keepdims=True, dtype=np.float32)) / 2
-        fit = (closeness / closeness.max(axis=1, keepdims=True)).clip(min=0.01) ** tails
+        closeness, fit = _fit(_distances(traits, is_shown, centres, scatter), is_shown)
         odds = fit * (chances / (1 - chances))[calendar.days]
         shares = _shares(calendar.one_a_day(calendar.with_uploads(_shares(odds))))
 
@@ -72,6 +74,32 @@ def cluster_trackers(
     return _join_alternating(whiten(centres, scatter), labels, calendar), misfit.astype(float)
 
 
+def _cluster_complete_first(
+    traits: np.ndarray, scatter: np.ndarray, dates: np.ndarray, arrivals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Find the trackers among all complete records, then match the others to them day by day.
+
+    Records that lack traits gather in a few cells from all over an account. Where they are the
+    majority, their number would pass for that of the cell's trackers and break each into several.
+    """
+    is_shown, calendar = ~np.isnan(traits), _Calendar(dates, arrivals)
+    known = is_shown.all(axis=1)
+    labels, misfit = np.full(len(traits), -1), np.zeros(len(traits))
+    found, misfit[known] = cluster_trackers(traits[known], scatter, dates[known], arrivals[known])
+    _, labels[known], sizes = np.unique(found, return_inverse=True, return_counts=True)
+    centres = np.column_stack([np.bincount(labels[known], own) / sizes for own in traits[known].T])
+    chances = calendar.known_chances(labels)
+    for day, rows in enumerate(calendar.rows_by_day()):
+        distances = _distances(traits[rows], is_shown[rows], centres, scatter)
+        odds = _fit(distances, is_shown[rows])[1] * chances[day] / (1 - chances[day])
+        odds = calendar.with_known_uploads(_shares(odds), rows, labels)
+        is_open = ~known[rows]
+        odds[~is_open] = labels[rows[~is_open], None] == np.arange(len(centres))
+        best = calendar.one_on_day(odds, rows)[is_open].argmax(axis=1)
+        labels[rows[is_open]], misfit[rows[is_open]] = best, distances[is_open, best]
+    return labels, misfit
+
+
 class _Calendar:
     """What the records' dates and times of arrival say about who sent them."""
 
@@ -89,6 +117,17 @@ class _Calendar:
         """Each tracker's chance of a final record on each day."""
         return (self._smoothing @ self._daily(shares * self._is_final)).clip(*_DAILY_CHANCE)
 
+    def known_chances(self, labels: np.ndarray) -> np.ndarray:
+        """The same chances, from the records whose label is not -1."""
+        sent = np.zeros((self.length, labels.max() + 1), np.float32)
+        counted = (labels >= 0) & self._is_final[:, 0]
+        np.add.at(sent, (self.days[counted], labels[counted]), 1)
+        return (self._smoothing @ sent).clip(*_DAILY_CHANCE)
+
+    def rows_by_day(self) -> list[np.ndarray]:
+        """The indices of each day's records."""
+        return np.split(self._by_day, self._day_starts[1:])
+
     def with_uploads(self, shares: np.ndarray) -> np.ndarray:
         """The odds of each record and tracker, raised by the records just before and after it."""
         odds = shares.copy()
@@ -96,21 +135,45 @@ class _Calendar:
         odds[self._followed + 1] *= 1 + _UPLOAD_ODDS * shares[self._followed]
         return odds
 
+    def with_known_uploads(
+        self, shares: np.ndarray, rows: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """The same odds for some rows, from the neighbours whose label is not -1."""
+        odds = shares.copy()
+        for step in (-1, 1):
+            linked = np.flatnonzero(np.isin(rows + min(step, 0), self._followed))
+            senders = labels[rows[linked] + step]
+            odds[linked[senders >= 0], senders[senders >= 0]] *= 1 + _UPLOAD_ODDS
+        return odds
+
     def one_a_day(self, odds: np.ndarray) -> np.ndarray:
-        """The odds, lowered where another final record of the day claims the tracker.
+        """The odds, lowered where another final record of the day claims the tracker."""
+        return _match(odds, self._is_final, lambda claims: self._daily(claims)[self.days])
 
-        These are two rounds of belief propagation for a matching of records to trackers.
-        """
-        stray, free = odds.max(axis=1, keepdims=True) / 100, odds
-        for _ in range(2):
-            claims = odds / (free.sum(axis=1, keepdims=True) - free + stray) * self._is_final
-            free = odds / (1 + (self._daily(claims)[self.days] - claims) * self._is_final)
-        return free
+    def one_on_day(self, odds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The same for the rows of a single day."""
+        return _match(odds, self._is_final[rows], lambda claims: claims.sum(axis=0))
 
     def _daily(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[self._by_day], self._day_starts)
 
 
+def _match(odds: np.ndarray, is_final: np.ndarray, day_total: Callable) -> np.ndarray:
+    """Two passes of belief propagation for a matching of each day's final records to trackers."""
+    stray, free = odds.max(axis=1, keepdims=True) / 100, odds
+    for _ in range(2):
+        claims = odds / (free.sum(axis=1, keepdims=True) - free + stray) * is_final
+        free = odds / (1 + (day_total(claims) - claims) * is_final)
+    return free
+
+
+def _fit(distances: np.ndarray, is_shown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each record's closeness to each centre, and its likelihood there against that at its best."""
+    closeness = 1 / (1 + distances / _DEGREES_OF_FREEDOM)
+    tails = (_DEGREES_OF_FREEDOM + is_shown.sum(axis=1, keepdims=True, dtype=np.float32)) / 2
+    return closeness, (closeness / closeness.max(axis=1, keepdims=True)).clip(min=0.01) ** tails
+
+
 def _seeds(points: np.ndarray, count: float) -> list[int]:
     """Points that lie well apart, by greedy k-means++."""
     random = np.random.default_rng(0)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +28,7 @@ cloudpickle.register_pickle_by_value(clustering)
 
 _RECORD = (*ARRIVAL_ORDER, "activity_date", *MEASURES)
 _KEPT = (*DAY_KEY, *ARRIVAL_ORDER, *TOTALS)
+_CELL = ["id", "cell"]
 _LEAST_DAYS = 7
 
 # A record is also clustered across its nearest borders, within so many of a wearer's deviations.
@@ -42,6 +46,7 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
 
     Every account is divided into cells of similar records, about ``cell_records`` in each. Cells
     overlap at their borders, and clusters that share their records there are joined into one.
+    A cell that turns out overfull is cut again by traits, and every cell is clustered as a whole.
     """
     deliveries = identified(records).select(*DAY_KEY, *_RECORD)
     days = materialize(_account_days(deliveries))
@@ -66,9 +71,9 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
     best_first = F.when(has_all_traits(), F.col("rank")).otherwise(F.round("misfit", 2))
     choice = F.row_number().over(Window.partitionBy("record_id").orderBy(best_first, "rank"))
     clustered = materialize(
-        cells.groupBy("id", "cell", "part")
+        cells.groupBy(*_CELL)
         .applyInArrow(label, schema)
-        .withColumns({"cluster": F.xxhash64("id", "cell", "part", "label"), "is_home": choice == 1})
+        .withColumns({"cluster": F.xxhash64(*_CELL, "label"), "is_home": choice == 1})
         .select(*_KEPT, "cluster", "is_home", has_all_traits().alias("has_all_traits"))
     )
     series = Window.partitionBy("whole")
@@ -102,10 +107,7 @@ def _account_days(rows: DataFrame) -> DataFrame:
 
 
 def _in_cells(described: DataFrame, scatter: np.ndarray, cell_records: int) -> DataFrame:
-    """Each record in its own ``cell``, with ``rank`` 0, and in those whose border it is near.
-
-    Records that no cut can part, such as those without traits, fill a cell of several ``part``s.
-    """
+    """Each record in its own ``cell``, with ``rank`` 0, and in those whose border it is near."""
 
     @F.arrow_udf("array<double>")
     def signature(traits: pa.Array) -> pa.Array:
@@ -127,10 +129,60 @@ def _in_cells(described: DataFrame, scatter: np.ndarray, cell_records: int) -> D
     near = F.array_distinct(F.transform("leaves", lambda leaf: F.floor(leaf / leaves_per_cell)))
     located = signed.withColumn("leaves", leaves("vector"))
     placed = materialize(located.select(*_KEPT, "traits", F.posexplode(near).alias("rank", "cell")))
-    room = cell_records * (2 + _BORDERS_PER_RECORD)
-    parts = placed.groupBy("id", "cell").agg(F.ceil(F.count("*") / room).alias("parts"))
-    part = F.pmod(F.xxhash64("record_id", "cell"), "parts")
-    return lookup(placed, parts, ["id", "cell"]).withColumn("part", part)
+    return _split_overfull(placed, signature("traits"), cell_records * (2 + _BORDERS_PER_RECORD))
+
+
+def _split_overfull(placed: DataFrame, vector: Column, room: int) -> DataFrame:
+    """Halve the cells of more than ``room`` rows by traits, for as long as that relieves them.
+
+    No cut parts records that are all alike or that lack its trait, so a cell that these fill
+    stays whole.
+    """
+    is_overfull = (F.count("*") > room) & (2 * F.count_if(has_all_traits()) > room)
+    settled = []
+    for rank in itertools.count(_BORDERS_PER_RECORD + 1):
+        loads = placed.groupBy(*_CELL).agg(is_overfull.alias("is_overfull"))
+        overfull = materialize(loads.where("is_overfull"))
+        if overfull.isEmpty():
+            break
+        signed = placed.join(overfull, _CELL, "semi").withColumn("vector", vector)
+        cuts = materialize(_cuts(signed.where(has_all_traits())))
+        settled.append(placed.join(cuts, _CELL, "anti"))
+        placed = materialize(_halves(signed.join(cuts, _CELL), rank))
+    return reduce(DataFrame.unionByName, settled, placed)
+
+
+def _cuts(signed: DataFrame) -> DataFrame:
+    """Each cell's widest ``axis``, with a ``cut`` at the mean, kept to the middle third."""
+    value = F.col("value")
+    thirds = F.percentile(value, [1 / 3, 2 / 3])
+    middle = F.round(F.least(F.greatest(F.avg(value), thirds[0]), thirds[1]), 3)
+    # Vectors have three decimals, so this leaves records on both sides.
+    cut = F.greatest(middle, F.min(value) + 0.001) - 0.0005
+    return (
+        signed.select(*_CELL, F.posexplode("vector").alias("axis", "value"))
+        .groupBy(*_CELL, "axis")
+        .agg(
+            F.round(F.var_pop(value), 6).alias("spread"),
+            cut.alias("cut"),
+            (F.min(value) < F.max(value)).alias("varies"),
+        )
+        .where("varies")
+        .groupBy(*_CELL)
+        .agg(F.max(F.struct("spread", "axis", "cut")).alias("widest"))
+        .select(*_CELL, "widest.axis", "widest.cut")
+    )
+
+
+def _halves(signed: DataFrame, rank: int) -> DataFrame:
+    """Each row on its side of its ``cut``. A cell's own records near it cross too, at ``rank``."""
+    offset = F.nanvl(F.get("vector", "axis"), F.lit(None)) - F.col("cut")
+    side = F.coalesce(offset >= 0, F.lit(False))
+    crosses = (F.col("rank") == 0) & F.coalesce(F.abs(offset) <= _BORDER_WIDTH, F.lit(True))
+    own = F.struct("rank", F.xxhash64("cell", side).alias("cell"))
+    across = F.struct(F.lit(rank).alias("rank"), F.xxhash64("cell", ~side).alias("cell"))
+    places = F.when(crosses, F.array(own, across)).otherwise(F.array(own))
+    return signed.select(*_KEPT, "traits", F.inline(places))
 
 
 def _join_across_cells(clustered: DataFrame) -> DataFrame:
@@ -150,10 +202,10 @@ def _join_across_cells(clustered: DataFrame) -> DataFrame:
         .where("2 * count > size AND (host_size > size OR host_size = size AND host > cluster)")
         .groupBy("cluster")
         .agg(F.max_by("host", F.struct("count", "host")).alias("host"))
-        .withColumnRenamed("cluster", "whole")
     )
-    wholes = sizes.select("cluster", F.col("cluster").alias("whole"))
-    for _ in range(_BORDERS_PER_RECORD):
-        onward = wholes.join(joins, "whole", "left")
-        wholes = onward.select("cluster", F.coalesce("host", "whole").alias("whole"))
-    return wholes
+    # Hosts only grow along a chain of joins, so every chain ends. Each pass halves its length.
+    while not joins.join(joins.toDF("host", "next"), "host").isEmpty():
+        onward = joins.join(joins.toDF("host", "next"), "host", "left")
+        joins = materialize(onward.select("cluster", F.coalesce("next", "host").alias("host")))
+    wholes = sizes.join(joins, "cluster", "left")
+    return wholes.select("cluster", F.coalesce("host", "cluster").alias("whole"))

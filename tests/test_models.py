@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from stepledger.operators.records import dated
 from stepledger.queries import models
 from stepledger.queries.shared_sql import DATED, PERSON_DAYS, STEP_DAYS
 from stepledger.sources.dataset import Dataset
-from tests.support.builders import day, record, records_frame
+from tests.support.builders import day, frame, record, records_frame
 from tests.support.compare import assert_same_rows, duckdb_on, rows_of
 
 
@@ -282,6 +282,64 @@ def test_known_people_merged_into_one_account_are_told_apart(
     assert own.calories_diff.abs().mean() < 0.7 * mixed
 
 
+def wearer_records(account, wearer, days=100):
+    """Made-up daily records of one of 36 wearers whose traits lie well apart."""
+    noise = random.Random(wearer).gauss
+    for offset in range(days):
+        steps = round(noise(8000, 400))
+        distance = steps * noise(0.0005, 0.000002) * 1.2 ** (wearer % 6)
+        burnt = round(noise(1500, 6) * 1.2 ** (wearer // 6))
+        minutes = (round(noise(30, 3)), round(noise(20, 3)), round(noise(200, 10)), 900)
+        arrival = datetime.combine(day(offset + 1), time()) + timedelta(minutes=35 * wearer)
+        yield record(account, day(offset), steps, distance, burnt, minutes, arrival)
+
+
+@pytest.mark.parametrize(("wearers", "unworn_a_day"), [(12, 0), (3, 12)])
+def test_trackers_stay_whole_in_a_cell_that_overflows(spark, monkeypatch, wearers, unworn_a_day):
+    # A tree without cuts puts the account's 1,200 or 1,500 records in a cell with room for 500.
+    monkeypatch.setattr("stepledger.models.cells.MAX_DEPTH", 0)
+    ordinary = [row for wearer in range(36) for row in wearer_records(100 + wearer, wearer)]
+    series = [list(wearer_records(1, 3 * wearer)) for wearer in range(wearers)]
+    unworn = [
+        record(1, day(at), 0, 0.0, None, (0, 0, 0, idle), datetime.combine(day(at), time(23, idle)))
+        for at in range(100)
+        for idle in range(unworn_a_day)
+    ]
+    shared = [row for rows in series for row in rows] + unworn
+
+    result = trackers.split_shared_accounts(records_frame(spark, ordinary + shared), 100).toPandas()
+    assert sorted(result.record_id) == [row["record_id"] for row in shared]
+    found = [result.set_index("record_id").loc[[row["record_id"] for row in own]] for own in series]
+    assert [own.tracker.nunique() for own in found] == [1] * wearers
+    assert result.tracker.nunique() == wearers
+    if not unworn:
+        for own in found:
+            assert list(own.calories_diff[1:]) == list(np.diff(own.calories))
+
+
+def test_an_overfull_cell_is_cut_until_it_fits_unless_its_records_are_alike(spark):
+    at = F.col("record_id")
+    placed = spark.range(1200).toDF("record_id").withColumn("id", at % 2)
+    placed = placed.withColumns(
+        {name: F.lit(0) for name in (*trackers._KEPT, "rank") if name not in placed.columns}
+        | {"cell": F.lit(0).cast("bigint"), "traits": F.array(F.col("id") * at / 2)}
+    )
+    rows = trackers._split_overfull(placed, F.col("traits"), 200).toPandas()
+    assert sorted(rows[rows["rank"] == 0].record_id) == list(range(1200))
+    sizes = rows.groupby(["id", "cell"]).size()
+    assert list(sizes[0]) == [600] and len(sizes[1]) == 4 and sizes[1].max() <= 200
+    # Three records on either side of each of the three cuts lie near enough to cross it.
+    assert sizes[1].sum() == 600 + 3 * 6
+
+
+def test_a_long_chain_of_joined_clusters_is_one_tracker(spark):
+    homes = [(at, at, True) for at in range(12)]
+    guests = [(at, at + 1, False) for at in range(10)]
+    clustered = frame(spark, homes + guests, "record_id bigint, cluster bigint, is_home boolean")
+    expected = [(at, 10) for at in range(11)] + [(11, 11)]
+    assert_same_rows(trackers._join_across_cells(clustered), expected)
+
+
 def test_corrections_do_not_make_an_account_shared(spark):
     def sent(person, offset, steps, minutes):
         arrival = datetime.combine(day(offset + 1), time(9))
