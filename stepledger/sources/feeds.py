@@ -25,6 +25,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A row may bring a person's whole state with it, and a Python worker holds a batch of them.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 

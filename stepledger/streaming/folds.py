@@ -31,10 +31,11 @@ def fold_by_person(
     fields = np.dtype([(name, _NUMPY_TYPES[kind]) for name, kind in rows.dtypes])
     fold = histories.Fold(fields, condense, changes)
     packed = rows.mapInArrow(lambda batches: fold.pack(batches), "id bigint, history binary")
-    return packed.groupBy("id").applyInPandasWithState(
+    updated = packed.groupBy("id").applyInPandasWithState(
         lambda key, arrivals, state: fold.update(key, arrivals, state),
-        schema,
+        f"{schema}, is_change boolean",
         "history binary",
         "update",
         GroupStateTimeout.NoTimeout,
     )
+    return updated.where("is_change").drop("is_change")

@@ -44,13 +44,20 @@ class Fold:
     def update(
         self, _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """Add one id's packed histories to its state, and give the rows that this changes."""
+        """Add one id's packed histories to its state, and give the rows that this changes.
+
+        A worker holds updated states until it has enough rows to send with them. An id without a
+        change therefore gives one blank row, whose ``is_change`` is false.
+        """
         before = after = np.frombuffer(state.get[0] if state.exists else b"", self.fields)
         for packed in arrivals:
             arrived = np.frombuffer(b"".join(packed["history"]), self.fields)
             after = self.condense(np.concatenate([after, arrived]))
         state.update((after.tobytes(),))
-        yield pd.DataFrame(self.changes(before, after))
+        changed = self.changes(before, after)
+        if not (is_change := len(changed["id"]) > 0):
+            changed = {name: np.zeros(1, column.dtype) for name, column in changed.items()}
+        yield pd.DataFrame(changed | {"is_change": is_change})
 
     def _by_id(self, held: list[np.ndarray]) -> pa.RecordBatch:
         rows = self.condense(np.concatenate(held))
