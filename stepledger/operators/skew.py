@@ -22,15 +22,19 @@ def share_sample(rows: DataFrame) -> DataFrame:
     """A random sample, drawn in one scan. It steers work to tasks and never affects a result.
 
     It holds at most ``SAMPLED_PER_SHARE`` rows per share. The session sets the number of shares,
-    up to 65,536, so the sample does not grow with the data.
+    up to 65,536, so the sample does not grow with the data. One row of each full share estimates
+    in ``share_rows`` how many rows the share has.
     """
     shares = min(_SHARES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SHARES)
     place = F.row_number().over(Window.partitionBy(F.floor("draw")).orderBy("draw"))
+    # The more rows a share has, the less of its range its lowest draws cover.
+    size = F.try_divide(F.lit(_SMALLEST_SHARE * (1 - 1 / SAMPLED_PER_SHARE)), F.col("draw") % 1)
     return (
         rows.sample(fraction=SAMPLED_PER_SHARE / _SMALLEST_SHARE, seed=1)
         .withColumn("draw", F.rand(seed=1 << 32) * shares)
         .withColumn("place", place)
         .where(F.col("place") <= SAMPLED_PER_SHARE)
+        .withColumn("share_rows", F.when(F.col("place") == SAMPLED_PER_SHARE, size))
         .drop("draw", "place")
     )
 

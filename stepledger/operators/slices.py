@@ -8,6 +8,7 @@ second pass has to stitch the slices together. Any choice of cuts gives the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -16,6 +17,10 @@ from pyspark.sql.types import ArrayType
 
 from stepledger.functions.columns import all_of
 from stepledger.operators.skew import SAMPLED_PER_SHARE, key_among, share_sample
+from stepledger.session import core_count
+
+# Spark sizes tasks by compressed bytes, and narrow rows take many times as much to sort.
+_ROWS_PER_TASK = 500_000
 
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -31,7 +36,8 @@ class SlicedSeries:
         self._order = [name for name in rows.columns if name not in keys]
         self._rows = rows.select(*self._keys, *self._order)
         self._row = F.struct(*self._rows.columns)
-        drawn = self._draw()
+        drawn, size = self._draw()
+        self._tasks = math.ceil(size / _ROWS_PER_TASK)
         self._cuts = [cut for cut in drawn if cut.repeats == 0]
         self._floods = [cut for cut in drawn if cut.repeats == 1]
 
@@ -62,6 +68,8 @@ class SlicedSeries:
             rows = rows.withColumn("slice", self._count_before(self._cuts))
         else:
             rows = rows.withColumn("slice", F.lit(None).cast("int"))
+        if self._tasks > core_count(rows.sparkSession):
+            rows = rows.repartition(self._tasks, *self._keys, *(["slice"] if self.is_cut else []))
         return rows.withColumn("previous", previous).where("is_own").drop("is_own")
 
     def surplus_copies(self) -> DataFrame | None:
@@ -74,22 +82,25 @@ class SlicedSeries:
         flood = self._rows.where(self._is_flood())
         return flood.groupBy(*flood.columns).agg((F.count("*") - 1).alias("copies"))
 
-    def _draw(self) -> list[Row]:
-        """One sampled row per share that a series fills, in order; equal rows count ``repeats``."""
+    def _draw(self) -> tuple[list[Row], float]:
+        """One sampled row per share that a series fills, in order, and about how many rows exist.
+
+        Equal rows count their ``repeats``.
+        """
         series = Window.partitionBy(*self._keys).orderBy(*self._order)
         place = F.col("place")
-        drawn = (
-            share_sample(self._rows)
-            .withColumns({"place": F.row_number().over(series), "rank": F.rank().over(series)})
-            .where(place % SAMPLED_PER_SHARE == 0)
+        drawn = share_sample(self._rows).withColumns(
+            {"place": F.row_number().over(series), "rank": F.rank().over(series)}
         )
         cut = F.struct(
             F.to_json(self._row, _LOSSLESS_JSON).alias("text"),
             F.xxhash64(*self._keys).alias("series"),
             F.floor((place - F.col("rank")) / SAMPLED_PER_SHARE).alias("repeats"),
         )
-        in_order = F.sort_array(F.collect_list(F.struct(self._row, cut.alias("cut"))))
-        return drawn.agg(in_order["cut"]).collect()[0][0]
+        chosen = F.when(place % SAMPLED_PER_SHARE == 0, F.struct(self._row, cut.alias("cut")))
+        in_order = F.sort_array(F.collect_list(chosen))
+        cuts, size = drawn.agg(in_order["cut"], F.sum("share_rows")).collect()[0]
+        return cuts, size or 0
 
     def _is_flood(self) -> Column:
         nearest = F.get(self._literal(self._floods), self._count_before(self._floods))

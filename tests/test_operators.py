@@ -89,6 +89,19 @@ def test_slices_and_the_sample_are_bounded(spark):
     assert slices.agg(F.max("count")).first()[0] < 0.1 * 2_000_000
 
 
+@pytest.mark.parametrize("size", [60_000, 240_000])
+def test_a_task_sorts_no_more_rows_as_the_series_multiply(spark, monkeypatch, size):
+    monkeypatch.setattr("stepledger.operators.slices._ROWS_PER_TASK", 2000, raising=False)
+    at = F.col("id")
+    rows = spark.range(size).select((at % (size // 20)).alias("key"), at.alias("value"))
+    paired = SlicedSeries(rows, ["key"]).with_previous()
+    follows = F.col("value") - F.col("previous.value") == size // 20
+    tasks = paired.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(follows)).collect()
+    _, counts, right = zip(*tasks)
+    assert (sum(counts), sum(right)) == (size, size - size // 20)
+    assert max(counts) < 4000
+
+
 def test_versions_run_on_across_the_slices_of_a_busy_day(spark):
     times = [datetime(2016, 7, 1) + timedelta(microseconds=at) for at in range(20_000)]
     opening = [*range(0, 3000, 3), 15_000, 19_999]
