@@ -25,8 +25,8 @@ def fold_by_person(
     """The ``changes`` that each micro-batch makes to the histories of the ids in it.
 
     ``rows`` has ``bigint`` columns without nulls, and ``double`` columns. Each task condenses its
-    own rows before the shuffle, so the calendar bounds what a shared account sends from a task and
-    what it keeps. A micro-batch reads and writes the state of its own ids only.
+    own rows before the shuffle, a stretch at a time, so the calendar bounds what a shared account
+    sends from each and what it keeps. A micro-batch reads and writes the state of its own ids only.
     """
     fields = np.dtype([(name, _NUMPY_TYPES[kind]) for name, kind in rows.dtypes])
     fold = histories.Fold(fields, condense, changes)

@@ -18,7 +18,8 @@ from pyspark.sql.streaming.state import GroupState
 
 NO_DAY = -(1 << 62)
 
-_ROWS_PER_FLUSH = 1 << 20
+# A task holds several copies of so many rows while it sorts them.
+_ROWS_PER_FLUSH = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,15 @@ class Fold:
     changes: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce a partition's rows to one packed history per id."""
-        held = []
+        """Reduce each stretch of a partition's rows to one packed history per id."""
+        held, count = [], 0
         for batch in batches:
             columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
             held.append(np.asarray(np.rec.fromarrays(columns, self.fields)))
-            if sum(map(len, held)) >= _ROWS_PER_FLUSH:
+            count += len(batch)
+            if count >= _ROWS_PER_FLUSH:
                 yield self._by_id(held)
-                held = []
+                held, count = [], 0
         if held:
             yield self._by_id(held)
 
@@ -62,7 +64,9 @@ class Fold:
     def _by_id(self, held: list[np.ndarray]) -> pa.RecordBatch:
         rows = self.condense(np.concatenate(held))
         firsts = np.flatnonzero(_opens_run(rows["id"]))
-        histories = [history.tobytes() for history in np.split(rows, firsts[1:])]
+        offsets = (np.append(firsts, len(rows)) * rows.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+        histories = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
         return pa.record_batch({"id": rows["id"][firsts], "history": histories})
 
 
