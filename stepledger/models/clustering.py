@@ -9,8 +9,6 @@ This module is sent to the executors with each job, so it imports nothing from t
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 
 # Clustering starts with too many clusters, since not every tracker sends every day.
@@ -35,6 +33,9 @@ _MOST_SHARED_DAYS = 0.35
 # A record further off than this attracts a new cluster no more than any other stranger does.
 _STRANGER = 40.0
 
+# Records meet the centres about so many at a time, so that their odds stay in the CPU's cache.
+_BLOCK_ROWS = 128
+
 
 def whiten(traits: np.ndarray, scatter: np.ndarray) -> np.ndarray:
     """The traits on axes along which one wearer's records scatter by 1."""
@@ -57,21 +58,33 @@ def cluster_trackers(
     calendar = _Calendar(dates, arrivals)
     wanted = calendar.usual_records * _CLUSTERS_PER_DAILY_RECORD
     seeds = _seeds(whiten(complete, scatter), min(wanted, len(complete) / _LEAST_RECORDS))
+    space, blocks = _Space(traits, scatter), calendar.blocks()
+    values = np.c_[np.nan_to_num(traits), is_shown].astype(np.float32)
     centres = complete[seeds]
     chances = np.full((calendar.length, len(centres)), 0.5, np.float32)
     for _ in range(_ITERATIONS):
-        closeness, fit = _fit(_distances(traits, is_shown, centres, scatter), is_shown)
-        odds = fit * (chances / (1 - chances))[calendar.days]
-        shares = _shares(calendar.one_a_day(calendar.with_uploads(_shares(odds))))
-
-        weights = (shares * closeness).T
-        centres = (weights @ np.nan_to_num(traits) + 1e-3 * centres) / (weights @ is_shown + 1e-3)
-        sizes = shares.sum(axis=0)
+        model = _Model(space, centres, chances)
+        sums, sizes = np.zeros((len(centres), values.shape[1])), np.zeros(len(centres))
+        sent = np.empty_like(chances)
+        for block in blocks:
+            closeness, relative, odds = model.assign(block)
+            to_shares = 1 / _row_sums(odds)
+            sizes += to_shares[:, 0] @ odds
+            sent[block.days] = (block.finals * to_shares.T) @ odds
+            odds *= relative
+            sums += odds.T @ (values[block.rows] * (to_shares * closeness))
+
+        totals, counts = np.hsplit(sums, 2)
+        centres = (totals + 1e-3 * centres) / (counts + 1e-3)
         alive = sizes >= min(sizes.max(), _LEAST_RECORDS / 2)
-        centres, chances = centres[alive], calendar.chances(shares[:, alive])
-    labels = shares[:, alive].argmax(axis=1)
-    misfit = _distances(traits, is_shown, centres, scatter)[np.arange(len(labels)), labels]
-    return _join_alternating(whiten(centres, scatter), labels, calendar), misfit.astype(float)
+        centres, chances = centres[alive], calendar.chances(sent[:, alive])
+
+    labels, misfit = np.empty(len(traits), np.int64), np.empty(len(traits))
+    fitted = _Model(space, centres, chances)
+    for block in blocks:
+        labels[block.rows] = best = model.assign(block)[2][:, alive].argmax(axis=1)
+        misfit[block.rows] = _chosen(fitted.distances(block.rows), best)[:, 0].clip(min=0)
+    return _join_alternating(whiten(centres, scatter), labels, calendar), misfit
 
 
 def _cluster_complete_first(
@@ -82,21 +95,19 @@ def _cluster_complete_first(
     Records that lack traits gather in a few cells from all over an account. Where they are the
     majority, their number would pass for that of the cell's trackers and break each into several.
     """
-    is_shown, calendar = ~np.isnan(traits), _Calendar(dates, arrivals)
-    known = is_shown.all(axis=1)
+    known, calendar = ~np.isnan(traits).any(axis=1), _Calendar(dates, arrivals)
     labels, misfit = np.full(len(traits), -1), np.zeros(len(traits))
     found, misfit[known] = cluster_trackers(traits[known], scatter, dates[known], arrivals[known])
     _, labels[known], sizes = np.unique(found, return_inverse=True, return_counts=True)
     centres = np.column_stack([np.bincount(labels[known], own) / sizes for own in traits[known].T])
-    chances = calendar.known_chances(labels)
-    for day, rows in enumerate(calendar.rows_by_day()):
-        distances = _distances(traits[rows], is_shown[rows], centres, scatter)
-        odds = _fit(distances, is_shown[rows])[1] * chances[day] / (1 - chances[day])
-        odds = calendar.with_known_uploads(_shares(odds), rows, labels)
+    model = _Model(_Space(traits, scatter), centres, calendar.known_chances(labels))
+    for block in calendar.blocks(size=1):
+        rows = block.rows
+        odds = block.with_known_uploads(model.odds(rows, calendar.days[rows])[2], labels)
         is_open = ~known[rows]
         odds[~is_open] = labels[rows[~is_open], None] == np.arange(len(centres))
-        best = calendar.one_on_day(odds, rows)[is_open].argmax(axis=1)
-        labels[rows[is_open]], misfit[rows[is_open]] = best, distances[is_open, best]
+        labels[rows[is_open]] = best = block.one_a_day(odds)[is_open].argmax(axis=1)
+        misfit[rows[is_open]] = _chosen(model.distances(rows[is_open]), best)[:, 0].clip(min=0)
     return labels, misfit
 
 
@@ -106,102 +117,167 @@ class _Calendar:
     def __init__(self, dates: np.ndarray, arrivals: np.ndarray):
         distinct, self.days, per_day = np.unique(dates, return_inverse=True, return_counts=True)
         self.length, self.usual_records = len(distinct), np.median(per_day[self.days])
-        self._is_final = (arrivals.astype(dates.dtype) > dates)[:, None]
+        self.is_final = arrivals.astype(dates.dtype) > dates
         self._by_day, self._day_starts = np.argsort(self.days), np.cumsum(per_day) - per_day
         in_one_upload = (np.diff(arrivals) <= _UPLOAD_GAP) & (np.diff(self.days) != 0)
-        self._followed = np.flatnonzero(in_one_upload)
+        self.is_linked = {1: np.append(in_one_upload, False), -1: np.append(False, in_one_upload)}
         nearness = np.exp(-np.abs(distinct[:, None] - distinct).astype(float) / _ACTIVITY_DAYS)
         self._smoothing = (nearness / nearness.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def chances(self, shares: np.ndarray) -> np.ndarray:
-        """Each tracker's chance of a final record on each day."""
-        return (self._smoothing @ self._daily(shares * self._is_final)).clip(*_DAILY_CHANCE)
+    def chances(self, sent: np.ndarray) -> np.ndarray:
+        """Each tracker's chance of a final record on each day, from how many it sent on each."""
+        return (self._smoothing @ sent).clip(*_DAILY_CHANCE)
 
     def known_chances(self, labels: np.ndarray) -> np.ndarray:
         """The same chances, from the records whose label is not -1."""
         sent = np.zeros((self.length, labels.max() + 1), np.float32)
-        counted = (labels >= 0) & self._is_final[:, 0]
+        counted = (labels >= 0) & self.is_final
         np.add.at(sent, (self.days[counted], labels[counted]), 1)
-        return (self._smoothing @ sent).clip(*_DAILY_CHANCE)
-
-    def rows_by_day(self) -> list[np.ndarray]:
-        """The indices of each day's records."""
-        return np.split(self._by_day, self._day_starts[1:])
-
-    def with_uploads(self, shares: np.ndarray) -> np.ndarray:
-        """The odds of each record and tracker, raised by the records just before and after it."""
-        odds = shares.copy()
-        odds[self._followed] *= 1 + _UPLOAD_ODDS * shares[self._followed + 1]
-        odds[self._followed + 1] *= 1 + _UPLOAD_ODDS * shares[self._followed]
-        return odds
-
-    def with_known_uploads(
-        self, shares: np.ndarray, rows: np.ndarray, labels: np.ndarray
-    ) -> np.ndarray:
-        """The same odds for some rows, from the neighbours whose label is not -1."""
-        odds = shares.copy()
-        for step in (-1, 1):
-            linked = np.flatnonzero(np.isin(rows + min(step, 0), self._followed))
-            senders = labels[rows[linked] + step]
+        return self.chances(sent)
+
+    def blocks(self, size: int = _BLOCK_ROWS) -> list[_Days]:
+        """The records in runs of whole days, about ``size`` in each unless a day has more."""
+        firsts = np.flatnonzero(np.diff(self._day_starts // size)) + 1
+        return [_Days(self, rows) for rows in np.split(self._by_day, self._day_starts[firsts])]
+
+
+class _Days:
+    """The ``rows`` of some whole ``days``; ``finals`` marks each day's final records among them."""
+
+    def __init__(self, calendar: _Calendar, rows: np.ndarray):
+        self.rows = rows
+        self.days, self._day_of = np.unique(calendar.days[rows], return_inverse=True)
+        is_on_day = self._day_of == np.arange(len(self.days))[:, None]
+        self.finals = (is_on_day & calendar.is_final[rows]).astype(np.float32)
+        self._interim = np.flatnonzero(~calendar.is_final[rows])
+        self._linked = {step: np.flatnonzero(own[rows]) for step, own in calendar.is_linked.items()}
+        self.with_neighbours = np.r_[rows, *(rows[at] + step for step, at in self._linked.items())]
+        self.their_days = calendar.days[self.with_neighbours]
+
+    def with_uploads(self, odds: np.ndarray) -> np.ndarray:
+        """The rows' odds out of those ``with_neighbours``, raised by the records next to each."""
+        own, others = odds[: len(self.rows)], odds[len(self.rows) :]
+        others *= _UPLOAD_ODDS / _row_sums(others)
+        others += 1
+        for linked in self._linked.values():
+            own[linked] *= others[: len(linked)]
+            others = others[len(linked) :]
+        return own
+
+    def with_known_uploads(self, odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Raise the rows' odds in place, by the neighbours whose label is not -1."""
+        for step, linked in self._linked.items():
+            senders = labels[self.rows[linked] + step]
             odds[linked[senders >= 0], senders[senders >= 0]] *= 1 + _UPLOAD_ODDS
         return odds
 
     def one_a_day(self, odds: np.ndarray) -> np.ndarray:
-        """The odds, lowered where another final record of the day claims the tracker."""
-        return _match(odds, self._is_final, lambda claims: self._daily(claims)[self.days])
+        """The odds, lowered where another final record of the day claims the tracker.
 
-    def one_on_day(self, odds: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The same for the rows of a single day."""
-        return _match(odds, self._is_final[rows], lambda claims: claims.sum(axis=0))
+        These are two passes of belief propagation for a matching of final records to trackers.
+        """
+        stray, free = _chosen(odds, odds.argmax(axis=1)) / 100, odds
+        for _ in range(2):
+            claims = (_row_sums(free) + stray) - free
+            np.divide(odds, claims, out=claims)
+            free = (1 + self.finals @ claims)[self._day_of]
+            free -= claims
+            free[self._interim] = 1
+            np.divide(odds, free, out=free)
+        return free
 
-    def _daily(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values[self._by_day], self._day_starts)
 
+class _Space:
+    """The parts of the records' squared distances that do not depend on the centres.
 
-def _match(odds: np.ndarray, is_final: np.ndarray, day_total: Callable) -> np.ndarray:
-    """Two passes of belief propagation for a matching of each day's final records to trackers."""
-    stray, free = odds.max(axis=1, keepdims=True) / 100, odds
-    for _ in range(2):
-        claims = odds / (free.sum(axis=1, keepdims=True) - free + stray) * is_final
-        free = odds / (1 + (day_total(claims) - claims) * is_final)
-    return free
-
+    Records that show the same traits have the same one of the ``patterns``, and of the ``metrics``.
+    """
 
-def _fit(distances: np.ndarray, is_shown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each record's closeness to each centre, and its likelihood there against that at its best."""
-    closeness = 1 / (1 + distances / _DEGREES_OF_FREEDOM)
-    tails = (_DEGREES_OF_FREEDOM + is_shown.sum(axis=1, keepdims=True, dtype=np.float32)) / 2
-    return closeness, (closeness / closeness.max(axis=1, keepdims=True)).clip(min=0.01) ** tails
+    def __init__(self, traits: np.ndarray, scatter: np.ndarray):
+        is_shown, axes = ~np.isnan(traits), np.linalg.cholesky(scatter)
+        self.scatter, self.shown = scatter, is_shown.sum(axis=1)
+        codes = is_shown @ (1 << np.arange(len(scatter)))
+        _, firsts, self.patterns = np.unique(codes, return_index=True, return_inverse=True)
+        self.metrics = np.zeros((len(firsts), *scatter.shape))
+        self.terms = np.empty((len(traits), len(scatter) + 1), np.float32)
+        for pattern, (metric, shown) in enumerate(zip(self.metrics, is_shown[firsts], strict=True)):
+            metric[np.ix_(shown, shown)] = np.linalg.inv(scatter[np.ix_(shown, shown)])
+            alike = self.patterns == pattern
+            own = np.nan_to_num(traits[alike])
+            pull = own @ metric
+            self.terms[alike] = np.c_[-2 * pull @ axes, (pull * own).sum(axis=1)]
+
+
+class _Model:
+    """The trackers' centres and daily chances, against which any rows of a cell can be weighed."""
+
+    def __init__(self, space: _Space, centres: np.ndarray, chances: np.ndarray):
+        self._space, self._daily_odds = space, chances / (1 - chances)
+        factors = np.c_[whiten(centres, space.scatter), np.ones(len(centres))]
+        self._factors = factors.T.astype(np.float32, order="C")
+        self._norms = (centres @ space.metrics * centres).sum(axis=2).astype(np.float32)
+
+    def distances(self, rows: np.ndarray) -> np.ndarray:
+        """Each record's squared distance to each centre, in the traits that the record shows."""
+        distances = self._space.terms[rows] @ self._factors
+        distances += self._norms[self._space.patterns[rows]]
+        return distances
+
+    def odds(self, rows: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each record's closeness to its nearest centre, that to each against it, and its odds."""
+        relative = self.distances(rows)
+        nearest = _chosen(relative, relative.argmin(axis=1))
+        if nearest.min() < 0:
+            relative, nearest = relative.clip(min=0), nearest.clip(min=0)
+        relative += _DEGREES_OF_FREEDOM
+        np.divide(nearest + _DEGREES_OF_FREEDOM, relative, out=relative)
+        relative[relative < 0.01] = 0.01
+        odds = _half_powers(relative, _DEGREES_OF_FREEDOM + self._space.shown[rows])
+        odds *= self._daily_odds[days]
+        return 1 / (1 + nearest / _DEGREES_OF_FREEDOM), relative, odds
+
+    def assign(self, block: _Days) -> tuple[np.ndarray, ...]:
+        """The same for a block's rows, with odds that heed uploads and one record a day."""
+        closeness, relative, odds = self.odds(block.with_neighbours, block.their_days)
+        own = slice(len(block.rows))
+        return closeness[own], relative[own], block.one_a_day(block.with_uploads(odds))
+
+
+def _half_powers(base: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """Each row to the power of its ``halves`` / 2, at least 2; the commonest one by squaring."""
+    usual = int(np.bincount(halves).argmax())
+    power = base * base
+    *bits, half = f"{usual:b}"[1:]
+    for place, bit in enumerate(bits):
+        if place:
+            power *= power
+        if bit == "1":
+            power *= base
+    if half == "1":
+        power *= np.sqrt(base)
+    others = np.flatnonzero(halves != usual)
+    power[others] = base[others] ** (halves[others, None] / 2).astype(np.float32)
+    return power
 
 
 def _seeds(points: np.ndarray, count: float) -> list[int]:
     """Points that lie well apart, by greedy k-means++."""
     random = np.random.default_rng(0)
     seeds, nearest = [], np.full(len(points), _STRANGER)
+    norms, factors = (points**2).sum(axis=1), np.ascontiguousarray(-2 * points.T)
     while len(seeds) < count and nearest.sum() > 0:
         candidates = random.choice(len(points), _SEED_CANDIDATES, p=nearest / nearest.sum())
-        outcomes = np.minimum(_squared_distances(points[candidates], points), nearest)
+        outcomes = points[candidates] @ factors
+        outcomes += norms[candidates, None]
+        outcomes += norms
+        outcomes[outcomes < 0] = 0
+        np.minimum(outcomes, nearest, out=outcomes)
         best = outcomes.sum(axis=1).argmin()
         seeds.append(candidates[best])
         nearest = outcomes[best]
     return seeds
 
 
-def _distances(
-    traits: np.ndarray, is_shown: np.ndarray, centres: np.ndarray, scatter: np.ndarray
-) -> np.ndarray:
-    """Each record's squared distance to each centre, in the traits that the record shows."""
-    distances = np.empty((len(traits), len(centres)), np.float32)
-    patterns = is_shown @ (1 << np.arange(is_shown.shape[1]))
-    for pattern in np.unique(patterns):
-        alike = np.flatnonzero(patterns == pattern)
-        shown = is_shown[alike[0]]
-        part = scatter[np.ix_(shown, shown)]
-        own, known = whiten(traits[alike][:, shown], part), whiten(centres[:, shown], part)
-        distances[alike] = _squared_distances(own.astype(np.float32), known.astype(np.float32))
-    return distances
-
-
 def _join_alternating(centres: np.ndarray, labels: np.ndarray, calendar: _Calendar) -> np.ndarray:
     """Join near clusters that take turns: one tracker sends one record a day, two send two."""
     apart = _squared_distances(centres, centres)
@@ -218,9 +294,12 @@ def _join_alternating(centres: np.ndarray, labels: np.ndarray, calendar: _Calend
         labels = np.where(joins, np.minimum(own, partner), own)[labels]
 
 
-def _shares(odds: np.ndarray) -> np.ndarray:
-    odds = odds / odds.max(axis=1, keepdims=True) + np.float32(1e-12)
-    return odds / odds.sum(axis=1, keepdims=True)
+def _chosen(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return values[np.arange(len(values)), columns, None]
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return np.einsum("rc->r", values)[:, None]
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from stepledger.operators.deltas import changes_from
 from stepledger.operators.records import having, identified, with_finite_distance
 from stepledger.operators.skew import lookup
 from stepledger.schemas import DIFFS, MEASURES, MINUTES, TOTALS
+from stepledger.session import core_count
 from stepledger.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(clustering)
@@ -50,11 +51,12 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
     """
     deliveries = identified(records).select(*DAY_KEY, *_RECORD)
     days = materialize(_account_days(deliveries))
-    accounts = days.where("is_shared").groupBy("id").agg(F.sum("size").alias("size"))
+    accounts = materialize(days.where("is_shared").groupBy("id").agg(F.sum("size").alias("size")))
     model = learn_traits(days.where(~F.col("is_shared")))
     scatter = model.scatter
 
-    shared = having(lookup(deliveries, accounts, ["id"]), "size").distinct()
+    sized = having(lookup(records.select("id", *_RECORD), accounts, ["id"]), "size")
+    shared = identified(sized).select(*DAY_KEY, *_RECORD, "size").distinct()
     described = materialize(
         model.standardise(with_finite_distance(shared)).select(*_KEPT, "size", "traits")
     )
@@ -63,18 +65,25 @@ def split_shared_accounts(records: DataFrame, cell_records: int = 8_192) -> Data
         cell = cell.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
         times = (cell[name].to_numpy() for name in ("date_for", "received_at"))
         labels, misfit = cluster_trackers(as_matrix(cell["traits"]), scatter, *times)
-        return cell.append_column("label", [labels]).append_column("misfit", [misfit])
+        kept = cell.drop_columns("traits")
+        return kept.append_column("label", [labels]).append_column("misfit", [misfit])
 
     cells = _in_cells(described, scatter, cell_records)
-    schema = StructType(list(cells.schema)).add("label", "long").add("misfit", "double")
+    cells = cells.withColumn("has_all_traits", has_all_traits())
+    fields = list(cells.drop("traits").schema)
+    schema = StructType(fields).add("label", "long").add("misfit", "double")
     # Where a missing trait leaves a record's cell open, its home is the one in which it fits best.
-    best_first = F.when(has_all_traits(), F.col("rank")).otherwise(F.round("misfit", 2))
+    best_first = F.when(F.col("has_all_traits"), F.col("rank")).otherwise(F.round("misfit", 2))
     choice = F.row_number().over(Window.partitionBy("record_id").orderBy(best_first, "rank"))
+    # A cell costs far more than its bytes suggest, so Spark would put too many in each task.
+    most_rows = described.count() * (1 + _BORDERS_PER_RECORD)
+    tasks = max(core_count(records.sparkSession), most_rows // cell_records)
     clustered = materialize(
-        cells.groupBy(*_CELL)
+        cells.repartition(tasks, *_CELL)
+        .groupBy(*_CELL)
         .applyInArrow(label, schema)
         .withColumns({"cluster": F.xxhash64(*_CELL, "label"), "is_home": choice == 1})
-        .select(*_KEPT, "cluster", "is_home", has_all_traits().alias("has_all_traits"))
+        .select(*_KEPT, "cluster", "is_home", "has_all_traits")
     )
     series = Window.partitionBy("whole")
     previous = F.lag(F.struct(*TOTALS)).over(series.orderBy("date_for", *ARRIVAL_ORDER))

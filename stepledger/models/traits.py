@@ -6,12 +6,12 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.functions.columns import all_of, evaluated_once
 from stepledger.functions.numbers import finite
-from stepledger.models.linear import inverse_spread, moments
+from stepledger.models.linear import Moments, inverse_spread
 from stepledger.operators.shares import total_minutes
 from stepledger.schemas import MINUTES_PER_DAY, STEP_COUNTER_LIMIT
 from stepledger.storage.scratch import materialize
@@ -26,6 +26,9 @@ _LEAST_WITHIN_SHARE = 0.005
 _OUTLIER = 4
 _YES_OR_NO = ("pads_dates", "tracks_all_day")
 
+# A trait that varies less than this within wearers is constant, and marks no outliers.
+_ROUNDING_VARIANCE = 1e-18
+
 
 class TraitModel(NamedTuple):
     """How traits are standardised, and how one wearer's standardised traits scatter."""
@@ -59,25 +62,68 @@ def learn_traits(days: DataFrame) -> TraitModel:
     without them.
     """
     names = list(_traits())
-    identity, wearer = np.eye(len(names)), Window.partitionBy("id")
+    identity = np.eye(len(names))
     values = (F.col("traits")[at].alias(name) for at, name in enumerate(names))
-    deviations = {f"own_{name}": F.col(name) - F.avg(name).over(wearer) for name in names}
     complete = _with_traits(days).where(has_all_traits()).select("id", *values)
-    complete = materialize(complete.withColumns(deviations))
-    rough = moments(complete, list(deviations))
-    if rough is None:
+    wearers = materialize(
+        complete.groupBy("id").agg(
+            F.count("*").alias("days"),
+            *(F.avg(name).alias(f"mean_{name}") for name in names),
+            *(F.var_pop(name).alias(f"variance_{name}") for name in names),
+        )
+    )
+    rough = wearers.agg(*(_pooled(F.col(f"variance_{name}")) for name in names)).first()
+    if rough[0] is None:
         return TraitModel(np.zeros(len(names)), np.zeros(len(names)), identity)
     is_usual = all_of(
-        F.col(f"own_{name}") ** 2 <= _OUTLIER**2 * variance
-        for name, variance in zip(names, np.diag(rough.covariance).tolist(), strict=True)
-        if name not in _YES_OR_NO and variance > 0
+        _deviation(name) ** 2 <= _OUTLIER**2 * variance
+        for name, variance in zip(names, rough, strict=True)
+        if name not in _YES_OR_NO and variance > _ROUNDING_VARIANCE
+    )
+    centred = complete.join(wearers, "id")
+    overall, within = _spreads(centred.where(is_usual), names) or _spreads(centred, names)
+    scale = inverse_spread(overall)
+    scatter = within * np.outer(scale, scale) + _LEAST_WITHIN_SHARE * identity
+    return TraitModel(overall.mean, scale, scatter.round(6))
+
+
+def _spreads(centred: DataFrame, names: list[str]) -> tuple[Moments, np.ndarray] | None:
+    """The traits' moments over everyone, and their covariance within a wearer; none without rows.
+
+    Each record only adds to its wearer's sums, from which both follow.
+    """
+    upper = np.triu_indices(len(names))
+    pairs = [(names[a], names[b]) for a, b in zip(*upper, strict=True)]
+    days = F.count("*")
+    shift = {name: F.sum(_deviation(name)) / days for name in names}
+    within = (F.sum(_deviation(a) * _deviation(b)) / days - shift[a] * shift[b] for a, b in pairs)
+    wearers = centred.groupBy("id").agg(
+        days.alias("days"),
+        F.array(*(F.sum(name) / days for name in names)).alias("means"),
+        F.array(*within).alias("within"),
+    )
+    a, b = (F.col("means")[F.lit(side.tolist())[F.col("pair")]] for side in upper)
+    entries = (
+        wearers.select("days", "means", F.posexplode("within").alias("pair", "own"))
+        .groupBy("pair")
+        .agg(F.sum("days"), _pooled(a), _pooled(a * b), _pooled(F.col("own")))
     )
-    found = moments(complete.where(is_usual).withColumns(deviations), [*names, *deviations])
-    found = found or moments(complete, [*names, *deviations])
-    overall, own = slice(len(names)), slice(len(names), None)
-    scale = inverse_spread(found)[overall]
-    scatter = found.covariance[own, own] * np.outer(scale, scale) + _LEAST_WITHIN_SHARE * identity
-    return TraitModel(found.mean[overall], scale, scatter.round(6))
+    if not (found := sorted(entries.collect())):
+        return None
+    _, counts, means, *halves = np.array(found).T
+    mean = means[upper[0] == upper[1]]
+    products, own = matrices = np.zeros((2, len(names), len(names)))
+    matrices[:, *upper] = matrices[:, *upper[::-1]] = halves
+    return Moments(counts[0], mean, own + products - np.outer(mean, mean)), own
+
+
+def _deviation(name: str) -> Column:
+    return F.col(name) - F.col(f"mean_{name}")
+
+
+def _pooled(value: Column) -> Column:
+    """Aggregate: the mean of the wearers' values, each weighted by its ``days``."""
+    return F.sum(value * F.col("days")) / F.sum("days")
 
 
 def _with_traits(rows: DataFrame) -> DataFrame:

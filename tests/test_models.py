@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from datetime import date, datetime, time, timedelta
 
 import numpy as np
@@ -10,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepledger.models import calories, dropout, forecast, imputation, segments, trackers, wear
+from stepledger.models.clustering import cluster_trackers
 from stepledger.models.linear import LinearModel, moments
 from stepledger.models.neighbours import nearest_neighbours
 from stepledger.models.ratings import adjusted_ratings
+from stepledger.models.traits import _with_traits, learn_traits
 from stepledger.operators.records import dated
 from stepledger.queries import models
 from stepledger.queries.shared_sql import DATED, PERSON_DAYS, STEP_DAYS
@@ -332,6 +335,44 @@ def test_an_overfull_cell_is_cut_until_it_fits_unless_its_records_are_alike(spar
     assert sizes[1].sum() == 600 + 3 * 6
 
 
+def test_a_crowded_cell_is_clustered_without_holding_all_its_odds():
+    wearers, days = 120, 80
+    noise = np.random.default_rng(0).normal
+    wearer, offset = np.tile(np.arange(wearers), days), np.repeat(np.arange(days), wearers)
+    traits = 4 * noise(size=(wearers, 11))[wearer] + noise(size=(len(wearer), 11))
+    traits[::7, :2] = np.nan
+    dates = np.datetime64("2016-05-01") + offset
+    arrivals = dates + 1 + wearer.astype("timedelta64[m]")
+
+    tracemalloc.start()
+    labels, _ = cluster_trackers(traits, np.eye(11), dates, arrivals)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    table = pd.crosstab(labels, wearer).to_numpy()
+    assert min(table.max(axis).sum() for axis in (0, 1)) > 0.97 * len(wearer)
+    all_odds = len(wearer) * 2 * wearers * np.float32().itemsize
+    assert peak < all_odds
+
+
+def test_learnt_traits_equal_a_row_by_row_computation(spark):
+    rows = [row for at in range(12) for row in wearer_records(at, 3 * at, days=20 + 5 * at)]
+    rows[0]["calories"] *= 3
+    days = dated(records_frame(spark, rows))
+    described = _with_traits(days).toPandas()
+    values = pd.DataFrame(described.traits.tolist(), described.id)
+    own = values - values.groupby("id").transform("mean")
+    usual = values[(own.abs() <= 4 * own.std(ddof=0) + 1e-12).all(axis=1)]
+    assert len(usual) < len(values)
+
+    model = learn_traits(days)
+    within = (usual - usual.groupby("id").transform("mean")).cov(ddof=0).to_numpy()
+    scale = np.array([1 / spread if spread else 0 for spread in usual.std(ddof=0)])
+    assert model.mean == pytest.approx(usual.mean().to_numpy())
+    assert model.scale == pytest.approx(scale)
+    scatter = within * np.outer(scale, scale) + 0.005 * np.eye(11)
+    assert model.scatter == pytest.approx(scatter, abs=1e-6)
+
+
 def test_a_long_chain_of_joined_clusters_is_one_tracker(spark):
     homes = [(at, at, True) for at in range(12)]
     guests = [(at, at + 1, False) for at in range(10)]
