@@ -22,9 +22,19 @@ from stepledger.llm.chunks import chunk, fingerprints, repair_joins
 from stepledger.llm.placement import SideTable, with_partition
 from stepledger.llm.ragged import Ragged, places_in, running_total
 from stepledger.llm.text import texts_of
-from stepledger.llm.workers import PIECE_BYTES, Batches, piece_ranges, pieces, ship_library
+from stepledger.llm.workers import (
+    PIECE_BYTES,
+    Batches,
+    piece_ranges,
+    pieces,
+    release_unused,
+    send_in_pieces,
+    ship_library,
+)
 from stepledger.storage.scratch import materialize
 
+_BYTES_ENCODED_AT_ONCE = 512 << 10
+
 
 def encode(
     documents: DataFrame,
@@ -42,6 +52,7 @@ def encode(
     mean size is ``chunk_bytes``. ``round_trip`` adds ``decoded``, the ids decoded again.
     """
     ship_library(documents.sparkSession)
+    send_in_pieces(documents.sparkSession)
     tasks = _ChunkTasks(read_definition(tokenizer_path), chunk_bytes)
     texts = with_partition(texts_of(documents))
 
@@ -79,6 +90,13 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     )
 
 
+def _small_pieces(batches: Batches) -> Batches:
+    """Pieces whose arrays take little memory beside the tokenizer, and leave none behind."""
+    for batch in batches:
+        yield from pieces([batch], _BYTES_ENCODED_AT_ONCE)
+        release_unused()
+
+
 @dataclass(frozen=True)
 class _ChunkTasks:
     """The work of the three scans."""
@@ -88,7 +106,7 @@ class _ChunkTasks:
 
     def count(self, batches: Batches) -> Batches:
         found = []
-        for batch in pieces(batches):
+        for batch in _small_pieces(batches):
             partition = batch["partition"][0]
             found.append(fingerprints(chunk(Ragged.of(batch["text"]), self.chunk_bytes)))
         if found:
@@ -102,7 +120,7 @@ class _ChunkTasks:
             rows = duties.rows_for(partition)
             return set() if rows is None else set(rows["fingerprint"].to_numpy().tolist())
 
-        for batch in pieces(batches):
+        for batch in _small_pieces(batches):
             if not (wanted := open_duties(batch["partition"][0].as_py())):
                 continue
             chunks = chunk(Ragged.of(batch["text"]), self.chunk_bytes)
@@ -118,7 +136,7 @@ class _ChunkTasks:
     ) -> Batches:
         codec = codec_of(self.definition)
         delivered = cache(lambda partition: _SharedChunks(codec, shared.rows_for(partition)))
-        for batch in pieces(batches):
+        for batch in _small_pieces(batches):
             texts = Ragged.of(batch["text"])
             chunks = chunk(texts, self.chunk_bytes)
             draft, reused = delivered(batch["partition"][0].as_py()).encode(chunks)

@@ -10,7 +10,6 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import batched, chain, count
 from pathlib import Path
 
@@ -21,6 +20,7 @@ from tokenizers import Tokenizer
 
 from stepledger.llm.ragged import Ragged, running_total
 from stepledger.llm.word_hashes import is_space, span_hashes
+from stepledger.llm.workers import worker_cache
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -64,7 +64,7 @@ def ids_column(ids: Ragged, packed: bool) -> pa.Array:
     return wide.binary() if packed else wide.lists()
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def codec_of(definition: str) -> ByteBpe:
     """This worker's codec, which it keeps from task to task."""
     return ByteBpe(definition)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stepledger.llm.ragged import Ragged, run_bounds, running_total
 from stepledger.llm.text_blocks import TextBlock
-from stepledger.llm.workers import Batches
+from stepledger.llm.workers import Batches, make_room
 from stepledger.session import shuffle_width
 from stepledger.storage.scratch import materialize
 
@@ -79,6 +79,7 @@ class CorpusCounts:
         answers = self.answers.where(chosen).select("block", "table", "owner", "totals")
 
         def call(block: pa.Table, received: pa.Table) -> pa.Table:
+            make_room()
             return use(TextBlock.of(block), _totals_by_table(received))
 
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(call, schema)
@@ -86,6 +87,7 @@ class CorpusCounts:
 
 def _ask(tallies: Callable[[TextBlock], Iterable[Tally]], owners: int, batches: Batches) -> Batches:
     for block in (TextBlock.of(batch, row) for batch in batches for row in range(len(batch))):
+        make_room()
         for table, keys, counts, key_bytes in tallies(block):
             owner = (((keys >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)).view(np.int64)
             bounds = run_bounds(owner)
@@ -102,6 +104,7 @@ def _ask(tallies: Callable[[TextBlock], Iterable[Tally]], owners: int, batches:
 
 
 def _add_up(requests: pa.Table) -> pa.Table:
+    make_room()
     sent, key_bytes = Ragged.of(requests["keys"]), requests["key_bytes"][0].as_py()
     keys = np.pad(sent.values.reshape(-1, key_bytes), ((0, 0), (0, 8 - key_bytes)))
     _, place = np.unique(keys.ravel().view("<u8"), return_inverse=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from stepledger.llm import golomb
 from stepledger.llm.placement import SideTable, with_partition
 from stepledger.llm.ragged import Ragged, places_in, ranges, run_bounds, running_total
-from stepledger.llm.workers import Batches, piece_ranges, ship_library
+from stepledger.llm.workers import Batches, make_room, piece_ranges, ship_library
 from stepledger.session import shuffle_width
 
 Fingerprints = Callable[[pa.RecordBatch], np.ndarray]
@@ -91,6 +91,7 @@ class RepeatFilter:
 
 
 def _send(cells: _Cells, fingerprints: Fingerprints, batches: Batches) -> Batches:
+    make_room()
     held, wave = [], 0
     for batch in batches:
         partition = batch["partition"][0].as_py()

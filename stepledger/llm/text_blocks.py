@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stepledger.llm.ragged import Ragged, running_total
 from stepledger.llm.text import texts_of
-from stepledger.llm.workers import Batches, pieces, ship_library
+from stepledger.llm.workers import Batches, make_room, pieces, send_in_pieces, ship_library
 from stepledger.storage.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
@@ -51,6 +51,7 @@ def pack_blocks(documents: DataFrame, kind: Column | int = 0) -> DataFrame:
     A block holds documents of one ``kind``, a whole number computed from ``doc_id`` and ``text``.
     """
     ship_library(documents.sparkSession)
+    send_in_pieces(documents.sparkSession)
     texts = texts_of(documents).withColumn("kind", F.lit(kind))
     blocks = texts.mapInArrow(partial(_pack, BLOCK_BYTES), _BLOCKS)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
@@ -58,6 +59,7 @@ def pack_blocks(documents: DataFrame, kind: Column | int = 0) -> DataFrame:
 
 
 def _pack(block_bytes: int, batches: Batches) -> Batches:
+    make_room()
     waiting: dict[int, list[pa.RecordBatch]] = defaultdict(list)
     for batch in pieces(batches):
         for kind in batch["kind"].unique().to_pylist():

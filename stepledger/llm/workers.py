@@ -1,11 +1,12 @@
-"""What the Python workers need: this library's code, and input in pieces of bounded size."""
+"""What the Python workers need: this library's code, input in bounded pieces, and room."""
 
 from __future__ import annotations
 
 import io
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -25,7 +26,10 @@ Batches = Iterator[pa.RecordBatch]
 
 PIECE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
+_cache_clearers: list[Callable[[], None]] = []
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -45,13 +49,42 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def send_in_pieces(spark: SparkSession) -> None:
+    """Have the session send workers about a piece at a time, unless it has a bound of its own.
+
+    Spark's default batch can be a whole partition of texts, held several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, PIECE_BYTES)
+
+
+def worker_cache[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Keep a function's last result from task to task, until other work calls ``make_room``."""
+    cached = lru_cache(maxsize=1)(build)
+    _cache_clearers.append(cached.cache_clear)
+    return cached
+
+
+def make_room() -> None:
+    """Give back what earlier work left in this worker, which Spark reuses from job to job."""
+    for clear in _cache_clearers:
+        clear()
+    release_unused()
+
+
+def release_unused() -> None:
+    """Give back freed pages. The system's allocator is the one behind NumPy and the tokenizer."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def piece_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into ranges whose sizes, apart from the last row's, add up to less than a limit."""
     return pairwise(run_bounds(running_total(sizes)[:-1] // limit).tolist())
 
 
-def pieces(batches: Iterable[pa.RecordBatch]) -> Batches:
+def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Batches:
     """The rows in batches with so little ``text`` that arrays with an entry per byte stay small."""
     for batch in batches:
-        for start, end in piece_ranges(pc.binary_length(batch["text"]).to_numpy(), PIECE_BYTES):
+        for start, end in piece_ranges(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, end - start)
