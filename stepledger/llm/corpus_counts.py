@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepledger.llm.ragged import Ragged, run_bounds, running_total
+from stepledger.llm.ragged import Ragged, number_in_place, run_bounds, running_total
 from stepledger.llm.text_blocks import TextBlock
-from stepledger.llm.workers import Batches, make_room
+from stepledger.llm.workers import Batches, make_room, with_room
 from stepledger.session import shuffle_width
 from stepledger.storage.scratch import materialize
 
@@ -79,8 +79,7 @@ class CorpusCounts:
         answers = self.answers.where(chosen).select("block", "table", "owner", "totals")
 
         def call(block: pa.Table, received: pa.Table) -> pa.Table:
-            make_room()
-            return use(TextBlock.of(block), _totals_by_table(received))
+            return with_room(use, TextBlock.of(block), _totals_by_table(received))
 
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(call, schema)
 
@@ -88,26 +87,32 @@ class CorpusCounts:
 def _ask(tallies: Callable[[TextBlock], Iterable[Tally]], owners: int, batches: Batches) -> Batches:
     for block in (TextBlock.of(batch, row) for batch in batches for row in range(len(batch))):
         make_room()
-        for table, keys, counts, key_bytes in tallies(block):
-            owner = (((keys >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)).view(np.int64)
-            bounds = run_bounds(owner)
-            low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
-            same = dict(table=table, block=block.number, kind=block.kind, key_bytes=key_bytes)
-            yield pa.record_batch(
-                {name: np.full(len(bounds) - 1, value) for name, value in same.items()}
-                | {
-                    "owner": owner[bounds[:-1]],
-                    "keys": Ragged(low_bytes, bounds * key_bytes).binary(),
-                    "counts": _to_varints(counts).joined(bounds).binary(),
-                }
-            )
+        yield from map(partial(_requests, block, owners), tallies(block))
+
+
+def _requests(block: TextBlock, owners: int, tally: Tally) -> pa.RecordBatch:
+    table, keys, counts, key_bytes = tally
+    owner = (((keys >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)).view(np.int64)
+    bounds = run_bounds(owner)
+    owner = owner[bounds[:-1]]
+    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
+    same = dict(table=table, block=block.number, kind=block.kind, key_bytes=key_bytes)
+    return pa.record_batch(
+        {name: np.full(len(owner), value) for name, value in same.items()}
+        | {
+            "owner": owner,
+            "keys": Ragged(low_bytes, bounds * key_bytes).binary(),
+            "counts": _to_varints(counts).joined(bounds).binary(),
+        }
+    )
 
 
 def _add_up(requests: pa.Table) -> pa.Table:
     make_room()
     sent, key_bytes = Ragged.of(requests["keys"]), requests["key_bytes"][0].as_py()
     keys = np.pad(sent.values.reshape(-1, key_bytes), ((0, 0), (0, 8 - key_bytes)))
-    _, place = np.unique(keys.ravel().view("<u8"), return_inverse=True)
+    place = keys.ravel().view("<i8")
+    number_in_place(place)
     counts = _from_varints(Ragged.of(requests["counts"]).values)
     totals = np.bincount(place, counts).astype(np.int64)
     answers = _to_varints(totals[place]).joined(sent.offsets // key_bytes)

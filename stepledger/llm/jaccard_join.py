@@ -16,8 +16,7 @@ Shingles are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +27,18 @@ from xxhash import xxh3_128_digest
 from stepledger.llm.components import component_roots
 from stepledger.llm.corpus_counts import CorpusCounts, Tally, Totals
 from stepledger.llm.placement import broadcast_if_small, shelve
-from stepledger.llm.ragged import Ragged, ranges, running_total
+from stepledger.llm.ragged import Ragged, number_in_place, ranges, run_starts, running_total
 from stepledger.llm.set_index import SetIndex, Threshold
 from stepledger.llm.text import identified
 from stepledger.llm.text_blocks import TextBlock, pack_blocks
 from stepledger.llm.word_hashes import Words, ascii_lower, window_hashes
+from stepledger.llm.workers import piece_ranges, with_room
 from stepledger.storage.scratch import materialize, materialize_alone
 
 # Frequencies only steer the search, so a rare clash of shortened hashes does no harm.
 _FREQUENCY_KEY_BYTES = 4
 _HOSTS_AT_FIRST = 8
+_BYTES_HASHED_AT_ONCE = 512 << 10
 _SETS = (
     "doc_id long, n_shingles long, digest binary, family long, tokens binary, "
     "prefix array<long>, largest array<long>"
@@ -156,7 +157,7 @@ class _Shelves:
             .select("digest", "shelf", "member", F.explode(attended).alias("wave"))
             .join(self._sets.drop("prefix", "largest"), "digest")
             .groupBy("shelf", "wave")
-            .applyInArrow(lambda rows: _join_shelf(threshold, rows), _LINKS)
+            .applyInArrow(lambda rows: with_room(_join_shelf, threshold, rows), _LINKS)
         )
 
 
@@ -170,25 +171,34 @@ def _outsiders(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.join(materialize(largest), "prefix").where("parent != main")
 
 
-def _shingle_sets(width: int, block: TextBlock) -> tuple[np.ndarray, Ragged]:
-    """A block's distinct shingle hashes, ascending, and each set as ascending places among them."""
-    words = Words.of(ascii_lower(block.texts))
+def _shingles(width: int, texts: Ragged) -> Ragged:
+    """The hashes of each text's shingles, repeated ones too."""
+    words = Words.of(ascii_lower(texts))
     lengths = np.diff(words.offsets)
     padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
     hashes = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
     firsts = running_total(lengths + padding)[:-1]
     counts = np.maximum(lengths + padding - width + 1, 0)
-    shingles = Ragged.slices(window_hashes(hashes, width), firsts, firsts + counts)
+    return Ragged.slices(window_hashes(hashes, width), firsts, firsts + counts)
+
+
+def _shingle_sets(width: int, block: TextBlock) -> tuple[np.ndarray, Ragged]:
+    """A block's distinct shingle hashes, ascending, and each set as ascending places among them."""
+    stretches = piece_ranges(block.texts.sizes, _BYTES_HASHED_AT_ONCE)
+    parts = (_shingles(width, block.texts.take(np.arange(*rows))) for rows in stretches)
+    shingles = reduce(Ragged.followed_by, parts)
 
-    keys, places = np.unique(shingles.values, return_inverse=True)
-    pairs = np.sort((shingles.row_of_values() << 32) | places)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return keys, Ragged(pairs & 0xFFFFFFFF, pairs.searchsorted(np.arange(len(counts) + 1) << 32))
+    keys = number_in_place(shingles.values)
+    pairs, row_marks = shingles.values.view(np.int64), np.arange(len(shingles) + 1) << 32
+    pairs |= np.repeat(row_marks[:-1], shingles.sizes)
+    pairs.sort()
+    pairs = pairs[run_starts(pairs)]
+    return keys, Ragged(pairs & 0xFFFFFFFF, pairs.searchsorted(row_marks))
 
 
-def _tally(width: int, block: TextBlock) -> Iterator[Tally]:
+def _tally(width: int, block: TextBlock) -> list[Tally]:
     keys, sets = _shingle_sets(width, block)
-    yield Tally(0, keys, np.bincount(sets.values), _FREQUENCY_KEY_BYTES)
+    return [Tally(0, keys, np.bincount(sets.values), _FREQUENCY_KEY_BYTES)]
 
 
 def _ordered_sets(width: int, threshold: Threshold, block: TextBlock, totals: Totals) -> pa.Table:
@@ -230,10 +240,11 @@ def _join_shelf(threshold: Threshold, rows: pa.Table) -> pa.Table:
     sizes, copies, nodes = (rows[name].to_numpy() for name in ("n_shingles", "copies", "node"))
     members = int(rows["member"].to_numpy().sum())
     hashed = Ragged.of(rows["tokens"], np.int64)
-    distinct, numbered = np.unique(hashed.values, return_inverse=True)
+    numbered = hashed.values.copy()
+    universe = len(number_in_place(numbered))
     sets = Ragged(numbered, hashed.offsets)
     indexed = Ragged(numbered[: sets.offsets[members]], sets.offsets[: members + 1])
-    index = SetIndex(indexed, sizes[:members], len(distinct), threshold)
+    index = SetIndex(indexed, sizes[:members], universe, threshold)
 
     links, parents = np.zeros(len(rows), np.int64), nodes.copy()
     for probe in range(members if rows["wave"][0].as_py() else 0, len(rows)):

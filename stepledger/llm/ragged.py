@@ -31,6 +31,24 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(border)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Which values are the first of a run of equal ones."""
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    return first
+
+
+def number_in_place(values: np.ndarray) -> np.ndarray:
+    """Give the distinct values, ascending, and overwrite each value with its place among them."""
+    order = values.argsort()
+    values[:] = values[order]
+    first = run_starts(values)
+    distinct = values[first]
+    first[:1] = False
+    values[order] = np.cumsum(first, dtype=np.min_scalar_type(len(values)))
+    return distinct
+
+
 def places_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value in an ascending array; -1 if it is not there."""
     if not len(ordered):

@@ -22,6 +22,14 @@ BLOCK_BYTES = 6 << 20
 _BLOCKS = "kind long, doc_ids array<long>, sizes array<long>, texts binary"
 _BLOCKS_PER_FILE = 4
 _COMPRESSION_LEVEL = 3
+# A block is large, unique and compressed already. Parquet's codecs and vectored reads would each
+# keep buffers as large as a file outside the heap, and a page would hold all blocks of the file.
+_PARQUET_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,7 @@ def pack_blocks(documents: DataFrame, kind: Column | int = 0) -> DataFrame:
     texts = texts_of(documents).withColumn("kind", F.lit(kind))
     blocks = texts.mapInArrow(partial(_pack, BLOCK_BYTES), _BLOCKS)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return materialize(numbered, _BLOCKS_PER_FILE)
+    return materialize(numbered, _BLOCKS_PER_FILE, _PARQUET_OPTIONS)
 
 
 def _pack(block_bytes: int, batches: Batches) -> Batches:

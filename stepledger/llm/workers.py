@@ -78,6 +78,14 @@ def release_unused() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def with_room[T](work: Callable[..., T], *arguments: object) -> T:
+    """Call a function that needs large arrays, and give back their memory afterwards."""
+    make_room()
+    result = work(*arguments)
+    make_room()
+    return result
+
+
 def piece_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into ranges whose sizes, apart from the last row's, add up to less than a limit."""
     return pairwise(run_bounds(running_total(sizes)[:-1] // limit).tolist())

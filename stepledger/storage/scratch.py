@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -41,15 +41,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+def materialize(
+    rows: DataFrame, rows_per_file: int = 0, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute the rows once into scratch Parquet and read them from there.
 
     Very large rows need ``rows_per_file``, because a reader holds thousands of rows at a time.
+    The ``options`` go to both the writer and the reader.
     """
-    spark = rows.sparkSession
+    spark, options = rows.sparkSession, options or {}
     folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).options(**options).parquet(folder)
+    return spark.read.schema(rows.schema).options(**options).parquet(folder)
 
 
 def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

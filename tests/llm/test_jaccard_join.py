@@ -1,9 +1,12 @@
 """The join finds exactly the links that comparing all pairs finds."""
 
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +14,7 @@ from hypothesis import strategies as st
 from stepledger.llm import jaccard_join, text_blocks
 from stepledger.llm.components import component_roots
 from stepledger.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from stepledger.llm.ragged import Ragged, running_total
+from stepledger.llm.ragged import Ragged, number_in_place, running_total
 from stepledger.llm.set_index import SetIndex, Threshold
 from tests.llm.corpora import awkward_rows, edited, frame, lower_words, prose, tuples, with_ids
 
@@ -86,6 +89,37 @@ def test_a_hot_family_a_chain_and_a_tie_across_many_shelves(
     assert tuples(found) == [row[: 3 + count_links] for row in brute_force(rows, 5, 0.8)]
 
 
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)), st.integers(0, 600))
+def test_numbering_in_place_agrees_with_numpy(some, more):
+    values = np.array([*some, *range(more)], np.int64)
+    distinct, places = np.unique(values, return_inverse=True)
+    assert number_in_place(values).tolist() == distinct.tolist()
+    assert values.tolist() == places.tolist()
+
+
+def test_the_sets_of_a_large_block_are_whole_and_made_in_little_memory():
+    texts = [prose(seed, 500) for seed in range(600)] * 2
+    block = text_blocks.TextBlock(0, 0, np.arange(len(texts)), Ragged.of(pa.array(texts)))
+    tracemalloc.start()
+    try:
+        keys, sets = jaccard_join._shingle_sets(4, block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    words = [lower_words(text) for text in texts]
+    expected = [set(zip(own, own[1:], own[2:], own[3:])) for own in words]
+    assert sets.sizes.tolist() == [len(own) for own in expected]
+    assert len(keys) == len(set().union(*expected))
+    assert all(np.array_equal(sets[row], sets[row + 600]) for row in range(600))
+    assert peak < 40 * sum(map(len, words))
+
+
+def test_blocks_are_not_compressed_twice(spark):
+    (file,) = text_blocks.pack_blocks(frame(spark, [(1, prose(1, 100))]).coalesce(1)).inputFiles()
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    assert {column["compression"] for column in columns} == {"UNCOMPRESSED"}
+
+
 def test_dropping_keeps_the_first_of_each_component(spark):
     rows = awkward_rows()
     documents = frame(spark, rows)
